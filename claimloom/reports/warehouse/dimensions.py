@@ -1,0 +1,26 @@
+"""Putting names to the ids on a claim."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimloom.operators.joins import lookup
+
+
+def with_provider(claims: DataFrame, providers: DataFrame, how: str = "left") -> DataFrame:
+    """Add the provider's name, specialty and state.
+
+    Providers grow with the data and one can hold most claims, so this join spreads hot keys.
+    """
+    attributes = providers.select("provider_id", "provider_name", "specialty", "state")
+    return lookup(claims, attributes, ["provider_id"], spread_by="claim_id", how=how)
+
+
+def with_payer(claims: DataFrame, payers: DataFrame, how: str = "left") -> DataFrame:
+    """Add the payer's name and type. Spark broadcasts the list if its files are small."""
+    return claims.join(payers.select("payer_id", "payer_name", "payer_type"), "payer_id", how)
+
+
+def with_category(claims: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
+    """Add ``diagnosis_category``, null for an unknown code. The code list is small as well."""
+    categories = diagnosis_codes.select("icd10_code", F.col("category").alias("diagnosis_category"))
+    return claims.join(categories, "icd10_code", "left")
