@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimloom import policy
-from claimloom.functions.parsing import matches
+from claimloom.functions.parsing import iso_date, matches
 from claimloom.schemas import BILL_KEY, PERCENT
 
 
@@ -52,14 +52,24 @@ def is_underpaid(gap_pct: int = policy.UNDERPAID_GAP_PCT) -> Column:
     return has_status(policy.APPROVED) & short
 
 
+def _is_day(name: str) -> Column:
+    return iso_date(F.col(name).cast("string")).isNotNull()
+
+
 def submitted_after(as_of: date | Column) -> Column:
-    """Whether the submission lies in the future; false without a date."""
-    return holds(F.col("submission_date") > F.lit(as_of))
+    """Whether the submission lies in the future; false without a readable date.
+
+    This and the next test also work on unparsed dates. ISO dates sort like their text, so only the
+    few rows that look wrong have to be parsed.
+    """
+    looks_later = F.col("submission_date") > F.lit(as_of).cast("string")
+    return holds(looks_later & _is_day("submission_date"))
 
 
 def submitted_before_service() -> Column:
-    """Whether the claim was filed before the care it bills; false if a date is missing."""
-    return holds(F.col("service_date") > F.col("submission_date"))
+    """Whether the claim was filed before the care it bills; false without two readable dates."""
+    looks_earlier = F.col("submission_date") < F.col("service_date")
+    return holds(looks_earlier & _is_day("submission_date") & _is_day("service_date"))
 
 
 def processing_days() -> Column:

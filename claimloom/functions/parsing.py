@@ -8,7 +8,7 @@ from claimloom.schemas import MONEY
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _AMOUNT = r"-?[0-9]{1,10}(\.[0-9]{1,2})?"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_NEXT_CSV_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)",|([^,"]*+),)'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -26,17 +26,11 @@ def amount(text: Column) -> Column:
     return F.when(matches(text, _AMOUNT), text.try_cast(MONEY))
 
 
-def is_csv_record(line: Column, width: int) -> Column:
-    """Whether the line holds exactly ``width`` fields, each plain or properly quoted."""
-    return matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}+")
-
-
 def csv_fields(line: Column) -> Column:
-    """The fields of a well-formed line as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-
+    """The unquoted fields of a CSV line, followed by the rest of it that could not be read.
 
-def unquote(field: Column) -> Column:
-    """The text of a CSV field; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    So a well-formed line ends in an empty element. One pass of the pattern ends each field with a
+    line break, which no line contains. Only a quoted field can then still hold doubled quotes.
+    """
+    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), _NEXT_CSV_FIELD, "$1$2\n")
+    return F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")

@@ -14,6 +14,7 @@ from claimloom.functions.measures import named
 from claimloom.models.peers import Design, PeerModel, describe, train
 from claimloom.policy import APPROVED
 from claimloom.session import concurrently, materialise
+from claimloom.sources.tables import Table
 
 # The customary cut-off for a robust z-score.
 UNUSUAL_SCORE = 3.5
@@ -90,7 +91,7 @@ def unusual_billing(
         .when(payment > threshold, "high payment")
         .when(payment < -threshold, "low payment")
     )
-    return expected.select(
+    scores = expected.select(
         *identity,
         "claim_amount",
         *named(
@@ -103,3 +104,4 @@ def unusual_billing(
             finding=finding,
         ),
     )
+    return Table(claims.sparkSession, f"{location}/scores").replace(scores)

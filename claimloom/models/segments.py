@@ -71,8 +71,10 @@ def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
 def provider_segments(
     claims: DataFrame, location: str, segments: int = 4, min_claims: int = 10
 ) -> DataFrame:
-    """Give each provider a ``segment``, and store their centres and sizes as ``segment_centres``."""
-    members = _with_segment(checkpoint(provider_profiles(claims, min_claims)), segments)
+    """Store each provider's ``segment`` as ``members``, and each segment's centre and size."""
+    profiles = checkpoint(provider_profiles(claims, min_claims))
+    table = Table(claims.sparkSession, f"{location}/members")
+    members = table.replace(_with_segment(profiles, segments))
     centres = members.groupBy("segment").agg(
         row_count().alias("providers"), *(F.avg(name).alias(name) for name in MEASURES)
     )

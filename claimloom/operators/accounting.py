@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count
-from claimloom.operators.cleaning import coerce_dates, correct_records
+from claimloom.operators.cleaning import correct_records
 from claimloom.schemas import BILL_KEY
 
 NULL_IDS = "drop_null_ids"
@@ -25,21 +25,16 @@ STEP_NOTES = {
 _ROW_STEPS = (NULL_IDS, FUTURE_DATES, DATE_SEQUENCE)
 
 
-def failed_step(as_of: date) -> Column:
-    """The first test that a record with parsed dates fails on its own; null if it passes all."""
-    return (
+def with_failed_step(raw: DataFrame, as_of: date) -> DataFrame:
+    """Add ``step``: the first test that the record fails on its own; null if it passes all."""
+    return raw.withColumn(
+        "step",
         F.when(claim.lacks_ids(), NULL_IDS)
         .when(claim.submitted_after(as_of), FUTURE_DATES)
-        .when(claim.submitted_before_service(), DATE_SEQUENCE)
+        .when(claim.submitted_before_service(), DATE_SEQUENCE),
     )
 
 
-def with_failed_step(raw: DataFrame, as_of: date) -> DataFrame:
-    """Add :func:`failed_step` as ``step``, leaving the dates as the sender wrote them."""
-    as_sent = coerce_dates(raw.withColumn("_as_sent", F.struct(*raw.columns)))
-    return as_sent.select("_as_sent.*", failed_step(as_of).alias("step"))
-
-
 def surviving_records(raw: DataFrame, as_of: date) -> DataFrame:
     """The ``ingest_seq`` of each record that reaches the clean table."""
     bills = correct_records(raw, as_of).groupBy(*BILL_KEY)
@@ -59,15 +54,15 @@ def transform_report(raw: DataFrame, clean: DataFrame, as_of: date) -> DataFrame
     missing amounts to malformed codes, each as its step meets them, so a record can count twice.
     """
     step = F.col("step")
-    tested = coerce_dates(raw).withColumn("step", failed_step(as_of))
-    counts = tested.agg(
+    counts = with_failed_step(raw, as_of).agg(
         *named(
             total_rows_in=row_count(),
             rows_corrected=F.count_if(~claim.lacks_ids() & F.isnull("claim_amount"))
             + F.count_if(step.isNull() & claim.has_invalid_code()),
             **{name: F.count_if(step == name) for name in _ROW_STEPS},
         )
-    ).withColumn("total_rows_out", clean.agg(row_count()).scalar())
+    )
+    counts = counts.withColumn("total_rows_out", clean.agg(row_count()).scalar())
 
     rows_in, rows_out = F.col("total_rows_in"), F.col("total_rows_out")
     steps, before = [], rows_in

@@ -27,8 +27,12 @@ def drop_null_ids(records: DataFrame) -> DataFrame:
 
 def specialty_medians(records: DataFrame, approximate: bool = False) -> DataFrame:
     """The median amount of each specialty. The null specialty gets the median of all records."""
-    own_and_overall = F.array_distinct(F.array(F.col(_SPECIALTY), F.lit(None)))
-    basis = records.withColumn(_SPECIALTY, F.explode(own_and_overall))
+    overall = F.col("overall")
+    basis = (
+        records.select("*", F.explode(F.lit([False, True])).alias("overall"))
+        .where(overall | F.isnotnull(_SPECIALTY))
+        .withColumn(_SPECIALTY, F.when(~overall, F.col(_SPECIALTY)))
+    )
     if approximate:
         return approximate_medians(basis, _SPECIALTY, "claim_amount")
     return exact_medians(basis, _SPECIALTY, "claim_amount", row_id="ingest_seq")
@@ -90,7 +94,10 @@ def drop_invalid_date_sequence(records: DataFrame) -> DataFrame:
 
 def standardise_dates(records: DataFrame, as_of: date | Column) -> DataFrame:
     """Parse the dates and drop impossible submissions. The decision date is not checked."""
-    return drop_invalid_date_sequence(drop_future_submissions(coerce_dates(records), as_of))
+    types = dict(records.dtypes)
+    if not types["service_date"] == types["submission_date"] == "string":
+        records = coerce_dates(records)
+    return coerce_dates(drop_invalid_date_sequence(drop_future_submissions(records, as_of)))
 
 
 def flag_invalid_codes(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators import joins
-from claimloom.session import checkpoint
+from claimloom.session import materialise
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -42,16 +42,20 @@ def _hubs(df: DataFrame, column: str, max_rows: int) -> dict[int, int]:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the edges ``(a, b)``; connected nodes get the same member as ``label``."""
-    edges = checkpoint(_simplified(edges))
+    """Label the nodes of the edges ``(a, b)``; connected nodes get the same member as ``label``.
+
+    Each pass is written out. A checkpoint would cut the lineage too, but would inherit size
+    estimates that multiply with every join, until planning takes longer than the work.
+    """
+    edges = materialise(_simplified(edges), "edges")
     passes = []
     while size := edges.count():
-        targets = checkpoint(_merge_targets(edges, seed=len(passes)))
+        targets = materialise(_merge_targets(edges, seed=len(passes)), "merge-targets")
         passes.append((targets, size))
         merged = edges.withColumn("edge", F.hash("a", "b"))
         for end in ("a", "b"):
             merged = relabel(merged, end, targets, "edge", _hubs(edges, end, size))
-        edges = checkpoint(_simplified(merged))
+        edges = materialise(_simplified(merged), "edges")
 
     # Unwinding from the smallest graph touches each pass's table only once.
     labels = edges.toDF("node", "label")

@@ -57,14 +57,16 @@ def duplicate_claims(raw: DataFrame, as_of: date) -> DataFrame:
 
 def _linked_records(raw: DataFrame) -> DataFrame:
     """Records with a link, and the first record with their claim id (``a``) and bill (``b``)."""
-    records = drop_null_ids(raw)
-    first = F.min("ingest_seq")
-    by_id = _in_repeated_groups(records.where(F.col("claim_id") != ""), ["claim_id"], a=first)
-    by_bill = _in_repeated_groups(records.dropna(subset=BILL_KEY), BILL_KEY, b=first)
+    claim_id = F.when(F.col("claim_id") != "", F.col("claim_id"))
+    bill = F.when(F.least(*map(F.isnotnull, BILL_KEY)), F.struct(*BILL_KEY))
+    links = F.stack(F.lit(2), claim_id, F.lit(None), F.lit(None), bill).alias("by_id", "by_bill")
+    keyed = drop_null_ids(raw).select("ingest_seq", "claim_id", links)
+    keyed = keyed.dropna("all", subset=["by_id", "by_bill"])
+    first, is_by_id = F.col("first"), F.isnotnull("by_id")
     return (
-        by_id.unionByName(by_bill, allowMissingColumns=True)
+        _in_repeated_groups(keyed, ["by_id", "by_bill"], first=F.min("ingest_seq"))
         .groupBy("ingest_seq", "claim_id")
-        .agg(*named(a=F.min("a"), b=F.min("b")))
+        .agg(*named(a=F.min(F.when(is_by_id, first)), b=F.min(F.when(~is_by_id, first))))
     )
 
 
@@ -75,10 +77,11 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
     cluster is everything connected through any number of links. Groups are the nodes of the graph
     and only records that bridge two groups are edges, so it is far smaller than the feed.
     """
-    linked = checkpoint(_linked_records(raw).withColumn("cluster", F.coalesce("a", "b")))
+    linked = materialise(_linked_records(raw), "linked-records")
     labels = connected_components(linked.select("a", "b"))
+    linked = linked.select("ingest_seq", "claim_id", F.coalesce("a", "b").alias("cluster"))
     members = relabel(linked, "cluster", labels, "ingest_seq", find_hot_keys(linked, ["cluster"]))
-    members = checkpoint(members.drop("a", "b"))
+    members = materialise(members, "cluster-members")
     clusters = members.groupBy("cluster").agg(
         *named(
             cluster_id=F.min("ingest_seq"),

@@ -39,23 +39,11 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
 
 def _slice_count(on: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
-    if not hot_keys:
-        return F.lit(1)
     key = F.xxhash64(*on)
     slices = F.create_map(*map(F.lit, chain.from_iterable(hot_keys.items())))
     return F.when(key.isin(*hot_keys), slices[key]).otherwise(1)
 
 
-def own_slice(on: Sequence[str], hot_keys: Mapping[int, int], spread_by: str) -> Column:
-    """The slice of its key that a row belongs to. A retried task picks the same one."""
-    return F.pmod(F.hash(spread_by), _slice_count(on, hot_keys))
-
-
-def every_slice(on: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
-    """Repeat a row once for each slice of its key."""
-    return F.explode(F.sequence(F.lit(0), _slice_count(on, hot_keys) - 1))
-
-
 def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -89,8 +77,10 @@ def lookup(
         return _join(rows, table, on, how, nulls_match)
     if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
         raise TypeError(f"Columns {list(on)} must have the same types on both sides.")
-    sliced = rows.withColumn("_slice", own_slice(on, hot_keys, spread_by))
-    repeated = table.withColumn("_slice", every_slice(on, hot_keys))
+    slices = _slice_count(on, hot_keys)
+    # A hash and not a random number, so that a retried task sends each row the same way.
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
+    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(sliced, repeated, [*on, "_slice"], how, nulls_match).drop("_slice")
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count
 
-# Percentiles are off by at most one rank in this many.
-PERCENTILE_ACCURACY = 500
+# A KLL quantile sketch of this size takes about 25 KB, and errs by under 0.3% of the ranks.
+QUANTILE_SKETCH_SIZE = 1_024
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 
-def payer_percentiles(claims: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Range, median and 90th percentile of three measures per payer, by month and for ``all``."""
+def _monthly_quantile_sketches(claims: DataFrame) -> DataFrame:
+    """Per payer, month and measure with any values: their count and range, and a sketch."""
     measures = {
         "processing_days": claim.processing_days(),
         "claim_amount": F.col("claim_amount"),
@@ -22,7 +22,7 @@ def payer_percentiles(claims: DataFrame, accuracy: int = PERCENTILE_ACCURACY) ->
     }
     values = claims.where(F.isnotnull("payer_id")).select(
         "payer_id",
-        F.explode(F.array(claim.year_month(), F.lit("all"))).alias("period"),
+        claim.service_month().alias("month"),
         *(value.cast("double").alias(name) for name, value in measures.items()),
     )
     summaries = (
@@ -32,18 +32,39 @@ def payer_percentiles(claims: DataFrame, accuracy: int = PERCENTILE_ACCURACY) ->
                 value_count=F.count(name),
                 min_value=F.min(name),
                 max_value=F.max(name),
-                percentiles=F.percentile_approx(name, [0.5, 0.9], accuracy),
+                sketch=F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE),
             )
         )
         for name in measures
     )
     return (
-        values.groupBy("payer_id", "period")
+        values.groupBy("payer_id", "month")
         .agg(F.array(*summaries).alias("summaries"))
-        .select("payer_id", "period", F.inline("summaries"))
+        .select("payer_id", "month", F.inline("summaries"))
         .where(F.col("value_count") > 0)
-        .withColumns({"p50": F.col("percentiles")[0], "p90": F.col("percentiles")[1]})
-        .drop("percentiles")
+    )
+
+
+def payer_percentiles(claims: DataFrame) -> DataFrame:
+    """Range, median and 90th percentile of three measures per payer, by month and for ``all``.
+
+    The whole history is merged from the monthly sketches, so each claim is sketched once.
+    """
+    period = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
+    merged = F.kll_merge_agg_double("sketch")
+    return (
+        _monthly_quantile_sketches(claims)
+        .withColumn("period", period)
+        .groupBy("payer_id", "period", "measure")
+        .agg(
+            *named(
+                value_count=F.sum("value_count"),
+                min_value=F.min("min_value"),
+                max_value=F.max("max_value"),
+                p50=F.kll_sketch_get_quantile_double(merged, F.lit(0.5)),
+                p90=F.kll_sketch_get_quantile_double(merged, F.lit(0.9)),
+            )
+        )
     )
 
 

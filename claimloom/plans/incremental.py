@@ -9,38 +9,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.claims import year_month
 from claimloom.operators import changes as change_log
 from claimloom.operators import cleaning
+from claimloom.schemas import BILL_KEY
 from claimloom.session import concurrently, materialise
 from claimloom.sources.audit_log import AuditLog, Entry
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
 
 
+def _merge_bills(table: Table, batch: DataFrame) -> int:
+    """Merge a written batch of clean rows into the table; return how many of them won a place."""
+    stored = table.read().select(F.struct(*BILL_KEY).alias("bill"), "ingest_seq")
+    rivals = materialise(
+        batch.select(F.struct(*BILL_KEY).alias("bill"), "ingest_seq", "year_month")
+        .join(stored.withColumnRenamed("ingest_seq", "stored_seq"), "bill")
+        .drop("bill"),
+        "rival-records",
+    )
+    batch_wins = F.col("ingest_seq") > F.col("stored_seq")
+    winners = batch.join(rivals.where(~batch_wins), "ingest_seq", "left_anti")
+    ousted = rivals.where(batch_wins).select(F.col("stored_seq").alias("ingest_seq"), "year_month")
+    # The calendar bounds this set.
+    months = {month for (month,) in ousted.select("year_month").distinct().collect()}
+    survivors = table.read(lambda month: month in months).join(ousted, "ingest_seq", "left_anti")
+    table.replace_partitions(winners, lambda month: month in months, carried=survivors)
+    return winners.count()
+
+
 def merge_batch(batch: DataFrame, location: str, as_of: date, batch_no: int) -> None:
     """Clean a batch of raw records on its own and merge it into the clean table.
 
-    A record replaces the stored one of its bill only if it arrived later. The service date is part
-    of a bill's identity, so only the months that occur in the batch are read and rewritten.
+    A record replaces the stored one of its bill only if its ``ingest_seq`` is higher. Matching
+    reads just the key columns of the table. New bills are appended, and a month is rewritten only
+    if it loses a row.
     """
     store = ClaimStore(batch.sparkSession, location)
-    records = cleaning.correct_records(batch, as_of)
-    # The calendar bounds this: one count per month.
-    rows_by_month = dict(records.groupBy(year_month()).count().collect())
-    rows = cleaning.add_features(records, as_of).withColumns(
-        {"batch_no": F.lit(batch_no), "is_stored": F.lit(False)}
-    )
-
-    def touched(month: str | None) -> bool:
-        return month in rows_by_month
-
+    clean = cleaning.clean_claims(batch, as_of).withColumn("batch_no", F.lit(batch_no))
     if store.clean.exists:
-        stored = store.clean.read(touched).withColumn("is_stored", F.lit(True))
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    store.clean.replace_partitions(cleaning.deduplicate(rows, "is_stored").drop("is_stored"), touched)
-    offered = sum(rows_by_month.values())
-    store.audit_log.append(Entry("MERGE", "claims_clean", offered, f"Merged batch {batch_no}"))
+        merged = _merge_bills(store.clean, materialise(clean, "clean-batch"))
+    else:
+        merged = store.clean.replace(clean).count()
+    store.audit_log.append(Entry("MERGE", "claims_clean", merged, f"Merged batch {batch_no}"))
 
 
 def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str) -> None:

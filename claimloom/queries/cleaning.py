@@ -9,23 +9,18 @@ from claimloom.operators import accounting, cleaning, duplicates
 from claimloom.queries.snapshot import AS_OF
 from claimloom.schemas import DATE_COLUMNS
 from claimloom.session import fresh_location
-from claimloom.sources.inputs import read_input
+from claimloom.sources.inputs import read_feed
 from claimloom.sources.store import ClaimStore
 
 
-def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed as it was received."""
-    return read_input(spark, data_dir, "raw_claims")
-
-
 def clean_claims(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The clean table: one corrected and enriched row per bill."""
-    return cleaning.clean_claims(raw_claims(spark, data_dir), as_of)
+    return cleaning.clean_claims(read_feed(spark, data_dir), as_of)
 
 
 def clean_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with both ids, their missing amounts and denial reasons filled in."""
-    raw = raw_claims(spark, data_dir).withColumn("amount_was_missing", F.isnull("claim_amount"))
+    raw = read_feed(spark, data_dir).withColumn("amount_was_missing", F.isnull("claim_amount"))
     return cleaning.clean_missing_values(raw).select(
         "ingest_seq",
         "claim_id",
@@ -39,18 +34,18 @@ def clean_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_impute_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate medians for the missing amounts, from one scan where exact ones need two."""
-    return cleaning.approximate_imputations(cleaning.drop_null_ids(raw_claims(spark, data_dir)))
+    return cleaning.approximate_imputations(cleaning.drop_null_ids(read_feed(spark, data_dir)))
 
 
 def standardise_dates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The parsed dates of the records whose submission is possible."""
-    kept = cleaning.standardise_dates(raw_claims(spark, data_dir), as_of)
+    kept = cleaning.standardise_dates(read_feed(spark, data_dir), as_of)
     return kept.select("ingest_seq", "claim_id", *DATE_COLUMNS)
 
 
 def flag_invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's diagnosis code before and after malformed ones are replaced."""
-    raw = raw_claims(spark, data_dir).withColumn("original_code", F.col("icd10_code"))
+    raw = read_feed(spark, data_dir).withColumn("original_code", F.col("icd10_code"))
     return cleaning.flag_invalid_codes(raw).select(
         "ingest_seq", "original_code", "icd10_code", "icd10_flag", "diagnosis", "diagnosis_category"
     )
@@ -58,25 +53,25 @@ def flag_invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten derived columns of every record, with no other cleaning."""
-    raw = raw_claims(spark, data_dir)
+    raw = read_feed(spark, data_dir)
     enriched = cleaning.add_features(cleaning.coerce_dates(raw), as_of)
     return enriched.drop(*(name for name in raw.columns if name != "ingest_seq"))
 
 
 def duplicate_claims(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each record removed as a duplicate, beside the one that replaced it."""
-    return duplicates.duplicate_claims(raw_claims(spark, data_dir), as_of)
+    return duplicates.duplicate_claims(read_feed(spark, data_dir), as_of)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of one bill, followed across new claim numbers and corrected amounts."""
-    return duplicates.duplicate_clusters(raw_claims(spark, data_dir))
+    return duplicates.duplicate_clusters(read_feed(spark, data_dir))
 
 
 def rejected_claims(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Quarantine the records that cleaning drops, so that their senders can correct them."""
     quarantine = ClaimStore(spark, fresh_location(spark, "rejected-claims")).rejected_claims
-    stored = quarantine.replace(accounting.rejected_claims(raw_claims(spark, data_dir), as_of))
+    stored = quarantine.replace(accounting.rejected_claims(read_feed(spark, data_dir), as_of))
     return stored.select(
         "ingest_seq",
         "step",
@@ -91,5 +86,5 @@ def rejected_claims(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def transform_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows entering and leaving each dropping step, with the totals dropped and corrected."""
-    raw = raw_claims(spark, data_dir)
+    raw = read_feed(spark, data_dir)
     return accounting.transform_report(raw, accounting.surviving_records(raw, as_of), as_of)

@@ -10,11 +10,11 @@ from claimloom.functions.claims import holds
 from claimloom.functions.measures import named, row_count, total
 from claimloom.operators import accounting, cleaning
 from claimloom.plans import etl, incremental
-from claimloom.queries.cleaning import raw_claims
 from claimloom.queries.snapshot import AS_OF
 from claimloom.session import fresh_location
 from claimloom.sources import deliveries, inputs
 from claimloom.sources.audit_log import load_entry, now
+from claimloom.sources.inputs import read_feed, read_input
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
 from claimloom.streaming.replay import periods
@@ -45,7 +45,7 @@ def _size(table: Table) -> Column:
 
 def _restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     folder = fresh_location(spark, "csv-deliveries")
-    deliveries.write_deliveries(inputs.read_input(spark, data_dir, "claim_file_lines"), folder)
+    deliveries.write_deliveries(read_input(spark, data_dir, "claim_file_lines"), folder)
     return folder
 
 
@@ -60,22 +60,22 @@ def extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log what each source delivered, and total it."""
     store = ClaimStore(spark, fresh_location(spark, "extraction"))
-    log = store.extraction_log.replace(inputs.extraction_log(raw_claims(spark, data_dir), now()))
+    log = store.extraction_log.replace(inputs.extraction_log(read_feed(spark, data_dir), now()))
     return inputs.extraction_summary(log)
 
 
 def append_audit_log(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A copy of the warehouse's audit log after one more load has been entered."""
     log = ClaimStore(spark, fresh_location(spark, "audit-log")).audit_log
-    log.adopt(inputs.read_input(spark, data_dir, "claim_audit_log"))
-    log.append(load_entry(accounting.surviving_records(raw_claims(spark, data_dir), as_of).count()))
+    log.adopt(read_input(spark, data_dir, "claim_audit_log"))
+    log.append(load_entry(accounting.surviving_records(read_feed(spark, data_dir), as_of).count()))
     return log.read()
 
 
 def run_etl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the full load, and sum it up in one row from its report and tables."""
     location = fresh_location(spark, "etl")
-    etl.run_etl(raw_claims(spark, data_dir), location, as_of)
+    etl.run_etl(read_feed(spark, data_dir), location, as_of)
     store = ClaimStore(spark, location)
     return spark.read.json(store.report_path, _REPORT_FIGURES, multiLine=True).select(
         F.col("pipeline_status").alias("run_status"),
@@ -103,7 +103,7 @@ def restart_etl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     def stop(table: Table) -> None:
         raise _PlannedStop(table.location)
 
-    raw, location = raw_claims(spark, data_dir), fresh_location(spark, "etl-restart")
+    raw, location = read_feed(spark, data_dir), fresh_location(spark, "etl-restart")
     etl.run_etl(raw, location, LOAD_BEFORE_RESTART)
     with suppress(_PlannedStop):
         etl.run_etl(raw, location, as_of, on_written=stop)
@@ -123,7 +123,7 @@ def restart_etl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 def incremental_clean_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the clean table from three batches, the last of which is delivered twice."""
     location = fresh_location(spark, "incremental-load")
-    batches = list(enumerate(periods(raw_claims(spark, data_dir), "sent_at", BATCH_STARTS), 1))
+    batches = list(enumerate(periods(read_feed(spark, data_dir), "sent_at", BATCH_STARTS), 1))
     for batch_no, batch in [*batches, batches[-1]]:
         incremental.merge_batch(batch, location, as_of, batch_no)
     merged = ClaimStore(spark, location).clean.read()
@@ -145,7 +145,7 @@ def incremental_clean_load(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def refresh_recent_months(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Refresh the recent months of an earlier load, and show each month as it then stands."""
-    raw, location = raw_claims(spark, data_dir), fresh_location(spark, "month-refresh")
+    raw, location = read_feed(spark, data_dir), fresh_location(spark, "month-refresh")
     ClaimStore(spark, location).clean.replace(cleaning.clean_claims(raw, LOAD_BEFORE_REFRESH))
     incremental.refresh_months(raw, location, as_of, FIRST_REFRESHED_MONTH)
     months = ClaimStore(spark, location).clean.read().groupBy("year_month")
@@ -163,6 +163,6 @@ def refresh_recent_months(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def merge_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse's claims after the change log has been applied."""
     ledger = incremental.ClaimLedger(spark, fresh_location(spark, "change-merge"))
-    ledger.adopt(inputs.read_input(spark, data_dir, "claims"))
-    ledger.merge(inputs.read_input(spark, data_dir, "claim_changes"))
+    ledger.adopt(read_input(spark, data_dir, "claims"))
+    ledger.merge(read_input(spark, data_dir, "claim_changes"))
     return ledger.claims()

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import constraints, duplicates, quality
 from claimloom.plans.warehouse import check_keys
-from claimloom.queries.cleaning import clean_claims, raw_claims
+from claimloom.queries.cleaning import clean_claims
 from claimloom.queries.snapshot import AS_OF
 from claimloom.session import fresh_location
-from claimloom.sources.inputs import WAREHOUSE_TABLES, read_inputs
+from claimloom.sources.inputs import WAREHOUSE_TABLES, read_feed, read_inputs
 from claimloom.sources.store import ClaimStore
 
 
@@ -20,7 +20,7 @@ def validate_clean_claims(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def validate_sources(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The verdict of each quality rule on each source, before cleaning."""
-    return quality.validate_sources(raw_claims(spark, data_dir), as_of)
+    return quality.validate_sources(read_feed(spark, data_dir), as_of)
 
 
 def rule_violations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -36,7 +36,7 @@ def error_flags(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers and payers that the feed describes in several ways."""
-    return duplicates.attribute_conflicts(raw_claims(spark, data_dir))
+    return duplicates.attribute_conflicts(read_feed(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,11 +83,8 @@ def stream_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_claim_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets raised soon after their claim was entered, matched as both arrive."""
-    job = EarlyTickets(
-        read_input(spark, data_dir, "providers"),
-        fresh_location(spark, "early-tickets"),
-        known_tickets=read_input(spark, data_dir, "claim_errors"),
-    )
+    providers = read_input(spark, data_dir, "providers")
+    job = EarlyTickets(providers, fresh_location(spark, "early-tickets"))
     inboxes = {table: fresh_location(spark, "inbox") for table in ("claims", "claim_errors")}
     pairs = zip(*(_arrivals(spark, data_dir, table, inbox) for table, inbox in inboxes.items()))
     replay(
@@ -95,7 +92,7 @@ def stream_claim_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
         [partial(concurrently, spark, pair) for pair in pairs],
         lambda: job.start(*(read_inbox(spark, inbox, table) for table, inbox in inboxes.items())),
     )
-    return job.matches.read()
+    return job.matches.read().drop("batch_id")
 
 
 def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

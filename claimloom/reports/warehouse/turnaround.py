@@ -10,7 +10,7 @@ from claimloom.functions import claims as claim
 from claimloom.functions.exact import percent
 from claimloom.functions.measures import day_percentile, mean, named, row_count
 from claimloom.operators.joins import lookup_small
-from claimloom.session import checkpoint
+from claimloom.session import cached, checkpoint
 
 _FACTORS = {"payer": "payer_id", "claim_type": "claim_type", "provider": "provider_id"}
 
@@ -109,17 +109,14 @@ def bottleneck_attribution(claims: DataFrame, sweeps: int = 10) -> DataFrame:
         .agg(*named(claims=row_count(), days=F.sum("days")))
         .repartition("provider_id")
         .sortWithinPartitions("provider_id")
-        .persist()
     )
-    try:
+    with cached(totals):
         overall = totals.agg(F.sum("days") / F.sum("claims")).first()[0] or 0.0
         cells = totals.withColumn("excess", F.col("days") - F.col("claims") * overall)
         fitted = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in _FACTORS})
         for _ in range(sweeps):
             fitted = _sweep(cells, fitted)
         return checkpoint(_effects(fitted, overall))
-    finally:
-        totals.unpersist()
 
 
 def _effects(fitted: DataFrame, overall: float) -> DataFrame:

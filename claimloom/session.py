@@ -68,6 +68,20 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a ``with`` block.
+
+    They are computed at once, so that Spark knows their size when it plans a join with them. The
+    lineage stays, so a lost block is computed again.
+    """
+    try:
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, so that the tail of one leaves no executors idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -69,7 +69,7 @@ def _delivery_name() -> Column:
 def _typed(name: str, text: Column) -> Column:
     if name in DATE_COLUMNS:
         return parsing.iso_date(text)
-    return parsing.amount(text) if name in AMOUNT_COLUMNS else text
+    return parsing.amount(text) if name in AMOUNT_COLUMNS else F.when(text != "", text)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -78,17 +78,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An unreadable date or amount becomes null and does not reject its line. ``position`` counts up
     by one within a split.
     """
-    text = F.col("line_text")
-    split = lines.select(
-        "*",
-        F.monotonically_increasing_id().alias("position"),
-        F.when(parsing.is_csv_record(text, len(RECORD)), parsing.csv_fields(text)).alias("fields"),
+    text, fields, width = F.col("line_text"), F.col("fields"), len(RECORD)
+    is_record = (F.size(fields) == width + 1) & (F.get(fields, width) == "")
+    split = (
+        lines.withColumn("fields", parsing.csv_fields(text))
+        .withColumn("fields", F.when(is_record, fields))
+        .withColumn("position", F.monotonically_increasing_id())
     )
-    fields = F.col("fields")
     return split.select(
         *_SPLIT,
         "position",
-        *(_typed(name, parsing.unquote(fields[i])).alias(name) for i, name in enumerate(RECORD)),
+        *(_typed(name, fields[index]).alias(name) for index, name in enumerate(RECORD)),
         F.when(fields.isNull(), text).alias("rejected_line"),
     )
 

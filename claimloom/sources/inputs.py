@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import named, row_count
-from claimloom.schemas import DATE_COLUMNS, INPUT_TABLES, RECORD, TIMESTAMP
+from claimloom.operators.cleaning import coerce_dates
+from claimloom.schemas import INPUT_TABLES, RECORD, TIMESTAMP
 from claimloom.session import materialise
 
 WAREHOUSE_TABLES = (
@@ -30,6 +31,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw claim records, as they were received."""
+    return read_input(spark, data_dir, "raw_claims")
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Several tables of one folder, by name."""
     return {table: read_input(spark, data_dir, table) for table in tables}
@@ -38,17 +44,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
 def extract_dataframe(df: DataFrame, source_name: str) -> DataFrame:
     """Make a feed of any DataFrame with the twenty claim columns.
 
-    Values are cast to the declared types, and become null where that fails, as for NaN. Dates are
-    left for cleaning to parse. Without an ``ingest_seq`` the present row order is the arrival
-    order, and is written down so that every later scan sees the same numbers.
+    Values are cast to the declared types, and become null where that fails, as for NaN. Without an
+    ``ingest_seq`` the present row order is the arrival order, and is written down so that every
+    later scan sees the same numbers.
     """
     numbered = "ingest_seq" in df.columns
     arrival = F.col("ingest_seq").cast("long") if numbered else F.monotonically_increasing_id()
-    values = {
-        name: F.col(name) if name in DATE_COLUMNS else F.col(name).try_cast(data_type)
-        for name, data_type in RECORD.items()
-    }
-    feed = df.select(*named(ingest_seq=arrival, **values, source_name=F.lit(source_name)))
+    values = {name: F.col(name).try_cast(data_type) for name, data_type in RECORD.items()}
+    columns = named(ingest_seq=arrival, **values, source_name=F.lit(source_name))
+    feed = coerce_dates(df).select(*columns)
     return feed if numbered else materialise(feed, "feed")
 
 

@@ -73,25 +73,36 @@ class Table:
         Choosing ``partitions`` here, and not with a filter, spares listing the others and tells
         Spark the true size of what is read.
         """
-        if not self.exists:
-            raise FileNotFoundError(f"There is no table at {self.location}.")
-        schema = StructType.fromJson(self._version["schema"])
-        folders = self._partitions(partitions) if partitions else self.folders
-        reader = self.spark.read.schema(schema).option("basePath", self._loads)
-        return reader.parquet(*(f"{self._loads}/{folder}" for folder in folders)).select(schema.names)
+        return self._scan(self._partitions(partitions) if partitions else self.folders)
+
+    def last_load(self) -> DataFrame:
+        """The rows that the last write put into the table."""
+        return self._scan([f for f in self.folders if f.startswith(self._version["load"])])
 
     def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
-        self._publish(df, [], notes)
+        self._publish(self._gathered(df), [], notes)
         return self.read()
 
     def append(self, df: DataFrame, **notes: Any) -> None:
         """Add rows to the table."""
-        self._publish(df, self.folders, notes)
+        self._publish(self._gathered(df), self.folders, notes)
+
+    def replace_partitions(
+        self, df: DataFrame, replaced: PartitionTest, carried: DataFrame | None = None
+    ) -> None:
+        """In one step, drop the partitions whose value is ``replaced`` and add the rows of ``df``.
+
+        ``carried`` are rows of the dropped partitions to keep. They are copied without a shuffle.
+        """
+        rows = self._gathered(df)
+        if carried is not None:
+            rows = rows.unionByName(carried, allowMissingColumns=True)
+        self._publish(rows, self._partitions(lambda value: not replaced(value)), {})
 
-    def replace_partitions(self, df: DataFrame, replaced: PartitionTest) -> None:
-        """Drop the partitions whose value is ``replaced`` and put the rows of ``df`` there."""
-        self._publish(df, self._partitions(lambda value: not replaced(value)), {})
+    def compact(self) -> None:
+        """Rewrite the table as a single load, once many small appends have made it slow to read."""
+        self.replace(self.read(), **self.notes)
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced and unfinished loads. Ask only while no job is writing."""
@@ -103,6 +114,18 @@ class Table:
         )
         return [f"{self._loads}/{folder}" for folder in stored if folder not in used]
 
+    def _gathered(self, df: DataFrame) -> DataFrame:
+        """Rows brought together by partition, for large files. Spark splits a large partition."""
+        return df.hint("rebalance", self.partition_by) if self.partition_by else df
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+        schema = StructType.fromJson(self._version["schema"])
+        paths = [f"{self._loads}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self._loads)
+        return reader.parquet(*paths).select(*schema.names)
+
     def _partitions(self, wanted: PartitionTest) -> list[str]:
         if not self.partition_by:
             raise ValueError(f"The table at {self.location} is not partitioned.")
@@ -115,14 +138,11 @@ class Table:
 
     def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         load = f"load={uuid.uuid4()}"
-        writer = df.write
-        if self.partition_by:
-            # Rebalancing splits a large partition over many tasks and keeps a small one in one file.
-            writer = df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self._loads}/{load}")
+        df.write.parquet(f"{self._loads}/{load}", partitionBy=self.partition_by)
         number = self._version["number"] + 1
         version = {
             "number": number,
+            "load": load,
             "folders": kept + self._folders_of(load),
             "notes": notes,
             "schema": df.schema.jsonValue(),
@@ -159,6 +179,11 @@ class KeyedTable:
         """Current rows and those superseded since the last compaction, with their ``upsert_no``."""
         return self._table.read()
 
+    def last_upsert(self) -> DataFrame:
+        """The rows that the last upsert inserted or replaced."""
+        rows = self._table.last_load().where(F.col("upsert_no") == self.notes["upsert_no"])
+        return rows.drop("upsert_no")
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those with the non-null keys that ``only`` holds."""
         rows = self.history() if only is None else self.history().join(only, self.keys, "left_semi")

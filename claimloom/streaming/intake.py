@@ -12,11 +12,11 @@ from claimloom.operators import cleaning
 from claimloom.operators.accounting import with_failed_step
 from claimloom.operators.quality import daily_defects
 from claimloom.schemas import BILL_KEY
-from claimloom.session import concurrently
+from claimloom.session import cached
 from claimloom.sources import deliveries
 from claimloom.sources.audit_log import now
 from claimloom.sources.tables import KeyedTable, Table
-from claimloom.streaming.runtime import append_once, lacks_batch, start_stream, upsert_once
+from claimloom.streaming.runtime import append_once, start_stream, upsert_once
 
 
 class ClaimIntake:
@@ -48,10 +48,9 @@ class ClaimIntake:
         return accepted.unionByName(refused, allowMissingColumns=True)
 
     def _route(self, raw: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.quarantine, batch_id):
-            as_of = self.as_of or now().date()
-            refused = with_failed_step(raw, as_of).where(F.isnotnull("step"))
-            self.quarantine.append(refused, batch_id=batch_id, as_of=as_of.isoformat())
+        as_of = self.as_of or now().date()
+        refused = with_failed_step(raw, as_of).where(F.isnotnull("step"))
+        append_once(self.quarantine, refused, batch_id, as_of=as_of.isoformat())
         # A batch resumed after midnight must be split by the same date for both tables.
         as_of = date.fromisoformat(self.quarantine.notes["as_of"])
         passed = cleaning.standardise_dates(cleaning.drop_null_ids(raw), as_of)
@@ -80,12 +79,10 @@ class DeliveryIntake:
         return deliveries.receipts(self.accepted.read(), self.quarantine.read())
 
     def _route(self, lines: DataFrame, batch_id: int) -> None:
-        delivered = deliveries.number_lines(deliveries.parse_lines(lines))
-        routes = [
-            (self.accepted, deliveries.accepted_records(delivered).drop("ingest_seq")),
-            (self.quarantine, deliveries.rejected_lines(delivered)),
-        ]
-        concurrently(self.spark, [partial(append_once, *route, batch_id) for route in routes])
+        with cached(deliveries.number_lines(deliveries.parse_lines(lines))) as delivered:
+            records = deliveries.accepted_records(delivered).drop("ingest_seq")
+            append_once(self.accepted, records, batch_id)
+            append_once(self.quarantine, deliveries.rejected_lines(delivered), batch_id)
 
 
 class LatestBills:

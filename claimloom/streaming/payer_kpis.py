@@ -10,8 +10,9 @@ from claimloom.functions.measures import named
 from claimloom.operators import changes as change_log
 from claimloom.policy import APPROVED, DENIED, PENDING
 from claimloom.schemas import LONG, MONEY_TOTAL
+from claimloom.session import cached
 from claimloom.sources.tables import Table
-from claimloom.streaming.runtime import lacks_batch, start_stream
+from claimloom.streaming.runtime import append_once, lacks_batch, last_batch, start_stream
 
 _COUNTS = ("total_claims", "approved", "denied", "pending")
 _MONEY = ("total_billed", "total_approved")
@@ -45,7 +46,7 @@ class PayerKpis:
     def __init__(self, claims: DataFrame, location: str):
         self.location = location
         self._initial = change_log.states_of_claims(claims)
-        self._moves = Table(claims.sparkSession, f"{location}/applied_changes", "batch")
+        self._moves = Table(claims.sparkSession, f"{location}/applied_changes")
         self._sums = Table(claims.sparkSession, f"{location}/payer_sums")
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,7 +64,7 @@ class PayerKpis:
         if lacks_batch(self._moves, batch_id):
             self._record_moves(states, batch_id)
         if lacks_batch(self._sums, batch_id):
-            moves = self._moves.read(lambda batch: batch == str(batch_id))
+            moves = last_batch(self._moves)
             so_far = self._sums.read() if self._sums.exists else _contributions(self._initial)
             taken_back = _contributions(moves.select("before.*"), sign=-1)
             parts = so_far.unionByName(taken_back).unionByName(_contributions(moves))
@@ -73,15 +74,9 @@ class PayerKpis:
         known = self._initial
         if self._moves.exists:
             known = known.unionByName(self._moves.read().select(*known.columns))
-        proposed = change_log.latest_states(states).persist()
-        try:
-            # Once the batch is cached Spark knows its size, and broadcasts it if it is small.
-            proposed.count()
+        with cached(change_log.latest_states(states)) as proposed:
             before = change_log.latest_states(known.join(proposed, "claim_id", "left_semi"))
-            moves = change_log.transitions(before, proposed)
-            self._moves.append(moves.withColumn("batch", F.lit(str(batch_id))), batch_id=batch_id)
-        finally:
-            proposed.unpersist()
+            append_once(self._moves, change_log.transitions(before, proposed), batch_id)
 
 
 def _summed(parts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.schemas import INPUT_TABLES
@@ -15,6 +16,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a progress metric would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,10 +40,16 @@ def lacks_batch(table: Table | KeyedTable, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) < batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless the table already has it."""
+def append_once(table: Table, rows: DataFrame, batch_id: int, **notes: str) -> None:
+    """Append a batch, marked with its ``batch_id``, unless the table already has it."""
     if lacks_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+        marked = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table.append(marked, batch_id=batch_id, **notes)
+
+
+def last_batch(table: Table) -> DataFrame:
+    """The rows of the batch that was appended last."""
+    return table.last_load().where(F.col("batch_id") == table.notes["batch_id"]).drop("batch_id")
 
 
 def upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
@@ -48,12 +57,8 @@ def upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     if lacks_batch(table, batch_id):
         table.upsert(rows, batch_id=batch_id)
     else:
-        advance_state(rows)
-
-
-def advance_state(batch: DataFrame) -> None:
-    """Compute a batch and discard it. Spark saves a stream's state only when its output is read."""
-    batch.write.format("noop").mode("append").save()
+        # Spark saves a stream's state only when its output is read.
+        rows.write.format("noop").mode("append").save()
 
 
 def start_stream(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.claims import has_status, holds, sla_threshold
 from claimloom.operators.changes import states_of_changes
 from claimloom.policy import PENDING
+from claimloom.session import cached
 from claimloom.sources.tables import KeyedTable
 from claimloom.streaming.runtime import lacks_batch, start_stream, upsert_once
 
@@ -62,24 +63,25 @@ class SlaAlerts:
         upsert_once(self._deadlines, changed, batch_id)
         if not lacks_batch(self.alerts, batch_id):
             return
-        history = self._deadlines.history()
-        just_changed = F.col("upsert_no") == self._deadlines.notes["upsert_no"]
-        last_change = history.where(just_changed).agg(F.max("changed_on")).first()[0]
+        changed = self._deadlines.last_upsert()
+        last_change = changed.agg(F.max("changed_on")).first()[0]
         clock = max(filter(None, [self.clock, last_change]), default=None)
 
         # Only a claim that just changed, or whose due date the clock just passed, can be affected.
         due = F.col("due_date")
-        just_due = (due >= F.lit(self.clock)) & (due < F.lit(clock))
-        affected = history.where(just_changed | just_due).select("claim_id")
+        passed = self._deadlines.history().where((due >= F.lit(self.clock)) & (due < F.lit(clock)))
+        with cached(changed.select("claim_id").union(passed.select("claim_id"))) as affected:
+            news = self._news(affected, clock)
+            self.alerts.upsert(news, batch_id=batch_id, clock=clock and clock.isoformat())
+
+    def _news(self, affected: DataFrame, clock: date | None) -> DataFrame:
+        """The alerts to raise, amend or clear among the affected claims."""
         verdicts = self._deadlines.read(only=affected).select(
-            "claim_id", *_DETAILS, holds(due < F.lit(clock)).alias("is_open")
+            "claim_id", *_DETAILS, holds(F.col("due_date") < F.lit(clock)).alias("is_open")
         )
-        self.alerts.upsert(self._news(verdicts), batch_id=batch_id, clock=clock and str(clock))
-
-    def _news(self, verdicts: DataFrame) -> DataFrame:
-        """The verdicts that raise, amend or clear an alert."""
         if not self.alerts.exists:
             return verdicts.where("is_open")
-        earlier = self.alerts.read().select("claim_id", F.col("is_open").alias("was_open"))
+        was_open = F.col("is_open").alias("was_open")
+        earlier = self.alerts.read(only=affected).select("claim_id", was_open)
         compared = verdicts.join(earlier, "claim_id", "left")
         return compared.where(F.col("is_open") | F.col("was_open")).drop("was_open")

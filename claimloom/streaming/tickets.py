@@ -1,90 +1,89 @@
-"""Matching error tickets to newly entered claims as both arrive."""
+"""Matching error tickets to newly entered claims as both arrive.
 
-from collections.abc import Mapping
+Spark's stream-to-stream join would have to keep every claim and ticket in its state for ever, since
+none may be dropped for being late, and it cannot split a claim that has very many tickets. So both
+streams are appended to narrow tables instead, and each batch joins what is new on one side with
+what has arrived on the other.
+"""
+
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.claims import seconds_between
-from claimloom.operators.joins import every_slice, find_hot_keys, lookup, own_slice
-from claimloom.sources import files
+from claimloom.operators.joins import lookup
+from claimloom.schemas import TIMESTAMP
+from claimloom.session import cached, concurrently
 from claimloom.sources.tables import Table
-from claimloom.streaming.runtime import advance_state, append_once, start_stream
-
-# A ticket is an early one if it is raised within this many hours of its claim being entered.
-EARLY_HOURS = 720
-
-_CLAIM = ["claim_id"]
-
-
-def _early_tickets(claims: DataFrame, tickets: DataFrame, hot_keys: Mapping[int, int]) -> DataFrame:
-    claims = claims.where(F.isnotnull("created_at")).select(
-        "claim_id",
-        "claim_amount",
-        "provider_id",
-        "created_at",
-        every_slice(_CLAIM, hot_keys).alias("slice"),
-    )
-    tickets = tickets.dropna(subset=["claim_id", "detected_at"]).select(
-        "error_id",
-        "claim_id",
-        "error_type",
-        "error_severity",
-        "detected_at",
-        own_slice(_CLAIM, hot_keys, spread_by="error_id").alias("slice"),
-    )
-    seconds = seconds_between("created_at", "detected_at")
-    return (
-        tickets.join(claims, ["claim_id", "slice"])
-        .where(seconds.between(0, EARLY_HOURS * 3600))
-        .select(
-            "error_id",
-            "claim_id",
-            "error_type",
-            "error_severity",
-            "claim_amount",
-            "provider_id",
-            ((seconds * 10**6).cast("long") / (3600 * 10**6)).alias("hours_to_detect"),
-        )
-    )
+from claimloom.streaming.runtime import append_once, lacks_batch, last_batch, start_stream
 
+# A ticket is an early one if it is raised within this time of its claim being entered.
+EARLY = timedelta(days=30)
 
-class EarlyTickets:
-    """Appends each early ticket to ``matches`` with its claim and provider, whichever came first.
+_CLAIM = ("claim_id", "claim_amount", "provider_id", "created_at")
+_TICKET = ("error_id", "claim_id", "error_type", "error_severity", "detected_at")
+
+
+def _within_reach(stored: DataFrame, clock: str, new: DataFrame, new_clock: str) -> DataFrame:
+    """The stored rows near enough in time to match a new one. Parquet skips the other files."""
+    span = new.agg(F.min(new_clock).cast("string"), F.max(new_clock).cast("string")).first()
+    first, last = (F.lit(time).cast(TIMESTAMP) for time in span)
+    return stored.where(F.col(clock).between(first - EARLY, last + EARLY)).drop("batch_id")
+
+
+def _early(tickets: DataFrame, claims: DataFrame) -> DataFrame:
+    entered = F.col("created_at")
+    paired = lookup(tickets, claims, ["claim_id"], spread_by="error_id", how="inner")
+    return paired.where(F.col("detected_at").between(entered, entered + EARLY))
 
-    Spark cannot split a hot key of a streaming join while it runs. So the claims with very many
-    tickets are looked up in ``known_tickets`` at the first start and spread over several state
-    partitions. The choice is stored, because the state is laid out by it.
-    """
 
-    def __init__(self, providers: DataFrame, location: str, known_tickets: DataFrame | None = None):
+class EarlyTickets:
+    """Appends each early ticket to ``matches``, with its claim and the provider to be told."""
+
+    def __init__(self, providers: DataFrame, location: str):
         self.spark = providers.sparkSession
         self.location = location
         self.matches = Table(self.spark, f"{location}/early_tickets")
+        self._claims = Table(self.spark, f"{location}/seen_claims")
+        self._tickets = Table(self.spark, f"{location}/seen_tickets")
         self._names = providers.select("provider_id", "provider_name")
-        self._known_tickets = known_tickets
 
-    def start(self, claims: DataFrame, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, claims: DataFrame, tickets: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Start or resume on a stream of claims and a stream of tickets."""
-        matches = _early_tickets(claims, tickets, self._hot_claims())
-        return start_stream(matches, self.location, self._append, every)
-
-    def _hot_claims(self) -> dict[int, int]:
-        path = f"{self.location}/hot_claims.json"
-        if not files.exists(self.spark, path):
-            known = self._known_tickets
-            hot_keys = {} if known is None else find_hot_keys(known.dropna(subset=_CLAIM), _CLAIM)
-            files.publish_json(self.spark, path, list(hot_keys.items()))
-        return dict(files.read_json(self.spark, path))
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            advance_state(batch)
-            with_names = lookup(batch, self._names, ["provider_id"], spread_by="error_id")
-            *ticket_and_claim, hours = batch.columns
-            rows = with_names.select(*ticket_and_claim, "provider_name", hours)
-            append_once(self.matches, rows, batch_id)
-        finally:
-            batch.unpersist()
+        both = claims.select(*_CLAIM).unionByName(tickets.select(*_TICKET), allowMissingColumns=True)
+        return start_stream(both.where(F.isnotnull("claim_id")), self.location, self._match, every)
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        sides = {
+            self._claims: batch.where(F.isnotnull("created_at")).select(*_CLAIM),
+            self._tickets: batch.where(F.isnotnull("detected_at")).select(*_TICKET),
+        }
+        concurrently(self.spark, [partial(append_once, *side, batch_id) for side in sides.items()])
+        if lacks_batch(self.matches, batch_id):
+            with cached(self._new_matches(batch_id)) as matches:
+                append_once(self.matches, self._addressed(matches), batch_id)
+
+    def _new_matches(self, batch_id: int) -> DataFrame:
+        new_claims, new_tickets = last_batch(self._claims), last_batch(self._tickets)
+        earlier_tickets = self._tickets.read().where(F.col("batch_id") < batch_id)
+        claims = _within_reach(self._claims.read(), "created_at", new_tickets, "detected_at")
+        waiting = _within_reach(earlier_tickets, "detected_at", new_claims, "created_at")
+        return _early(new_tickets, claims).unionByName(_early(waiting, new_claims))
+
+    def _addressed(self, matches: DataFrame) -> DataFrame:
+        microseconds = (seconds_between("created_at", "detected_at") * 10**6).cast("long")
+        return lookup(matches, self._names, ["provider_id"], spread_by="error_id").select(
+            "error_id",
+            "claim_id",
+            "error_type",
+            "error_severity",
+            "claim_amount",
+            "provider_id",
+            "provider_name",
+            (microseconds / (3600 * 10**6)).alias("hours_to_detect"),
+        )
