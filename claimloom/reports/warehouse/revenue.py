@@ -48,12 +48,16 @@ def revenue_at_risk_rollup(claims: DataFrame, payers: DataFrame) -> DataFrame:
     )
     keys = ("payer_type", "payer_id", "month")
     levels = F.lit(["month", "payer", "payer_type", "total"])
+    # Spark's rollup has no grand total without input, so it always gets one row that adds nothing.
+    nothing = claims.sparkSession.range(1, numPartitions=1).toDF("total_claims")
     return (
         with_payer(months, payers)
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup(*keys)
         .agg(
             *named(level=levels[F.bit_count(F.grouping_id())], total_claims=F.sum("total_claims")),
             *(total(name).alias(name) for name in money),
         )
+        .where((F.col("total_claims") > 0) | (F.col("level") == "total"))
         .select("level", *keys, "total_claims", *money)
     )

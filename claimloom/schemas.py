@@ -100,6 +100,14 @@ AUDIT_LOG = declare(
     executed_at=TIMESTAMP,
 )
 
+RECEIPTS = declare(
+    file_name=TEXT,
+    accepted_rows=LONG,
+    rejected_rows=LONG,
+    missing_amounts=LONG,
+    total_billed=MONEY_TOTAL,
+)
+
 INPUT_TABLES = {
     "raw_claims": declare(
         ingest_seq=LONG,

@@ -9,6 +9,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -55,6 +57,12 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(df.sparkSession)

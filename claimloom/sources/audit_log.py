@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.schemas import AUDIT_LOG
+from claimloom.session import no_rows
 from claimloom.sources import files
 
 
@@ -52,8 +53,9 @@ class AuditLog:
 
     def read(self) -> DataFrame:
         """All entries; none if the log has not been created yet."""
-        paths = [self.location] if files.exists(self.spark, self.location) else []
-        return self.spark.read.schema(AUDIT_LOG).parquet(*paths)
+        if not files.exists(self.spark, self.location):
+            return no_rows(self.spark, AUDIT_LOG)
+        return self.spark.read.schema(AUDIT_LOG).parquet(self.location)
 
     def adopt(self, history: DataFrame) -> None:
         """Create the log from entries that were kept elsewhere."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.latest import latest_per_key
+from claimloom.session import no_rows
 from claimloom.sources import files
 
 PartitionTest = Callable[[str | None], bool]
@@ -122,6 +123,8 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.location}.")
         schema = StructType.fromJson(self._version["schema"])
+        if not folders:
+            return no_rows(self.spark, schema)
         paths = [f"{self._loads}/{folder}" for folder in folders]
         reader = self.spark.read.schema(schema).option("basePath", self._loads)
         return reader.parquet(*paths).select(*schema.names)

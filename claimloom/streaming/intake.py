@@ -11,8 +11,8 @@ from claimloom.functions.measures import row_count
 from claimloom.operators import cleaning
 from claimloom.operators.accounting import with_failed_step
 from claimloom.operators.quality import daily_defects
-from claimloom.schemas import BILL_KEY
-from claimloom.session import cached
+from claimloom.schemas import BILL_KEY, RECEIPTS
+from claimloom.session import cached, no_rows
 from claimloom.sources import deliveries
 from claimloom.sources.audit_log import now
 from claimloom.sources.tables import KeyedTable, Table
@@ -76,6 +76,8 @@ class DeliveryIntake:
 
     def receipts(self) -> DataFrame:
         """What became of each delivery so far."""
+        if not self.quarantine.exists:
+            return no_rows(self.spark, RECEIPTS)
         return deliveries.receipts(self.accepted.read(), self.quarantine.read())
 
     def _route(self, lines: DataFrame, batch_id: int) -> None:
