@@ -9,12 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.clock import today
 from claimloom.models import anomalies, forecasts, segments
 from claimloom.operators.accounting import rejected_claims
 from claimloom.plans import analysis, database_load, etl, incremental, warehouse
+from claimloom.queries.catalog import QUERIES
 from claimloom.session import build_session
 from claimloom.sources import files, inputs
-from claimloom.sources.audit_log import now
 from claimloom.sources.database import Database
 from claimloom.sources.store import ClaimStore
 from claimloom.streaming import intake
@@ -48,6 +49,13 @@ def _tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     return warehouse.open_star_schema(spark, args.warehouse)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Clean a Parquet feed, replace the clean table and print the audit report."""
     report = etl.run_etl(_feed(spark, args), args.store, args.as_of, args.approximate)
@@ -78,7 +86,8 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
 
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV exports and dashboard tables, and print the headline figures."""
-    analysis.run_analysis(_clean(spark, args), args.output)["headline_kpis"].show(vertical=True)
+    outputs = analysis.run_analysis(_clean(spark, args), args.output)
+    outputs["headline_kpis"].read().show(vertical=True)
 
 
 def load_database(spark: SparkSession, args: Arguments) -> None:
@@ -133,6 +142,17 @@ def score_billing(spark: SparkSession, args: Arguments) -> None:
     scores.groupBy("finding").count().show()
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the ready-made queries on a folder of tables."""
+    _deliver(QUERIES[args.name](spark, args.tables), args)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL statement on the warehouse's tables and the executive view."""
+    warehouse.register_views(_tables(spark, args))
+    _deliver(spark.sql(args.statement), args)
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job."""
     inbox, output, every = args.inbox, args.output, args.every
@@ -143,21 +163,21 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     fixed = partial(inputs.read_input, spark, inbox)
     match args.job:
         case "ingest":
-            query = intake.ClaimIntake(spark, output).start(arriving("raw_claims"), every)
+            running = intake.ClaimIntake(spark, output).start(arriving("raw_claims"), every)
         case "deliveries":
-            query = intake.DeliveryIntake(spark, output).start(f"{inbox}/deliveries", every)
+            running = intake.DeliveryIntake(spark, output).start(f"{inbox}/deliveries", every)
         case "deduplicate":
-            query = intake.LatestBills(spark, output).start(arriving("raw_claims"), every)
+            running = intake.LatestBills(spark, output).start(arriving("raw_claims"), every)
         case "quality":
-            query = intake.DailyQuality(spark, output).start(arriving("raw_claims"), every)
+            running = intake.DailyQuality(spark, output).start(arriving("raw_claims"), every)
         case "payer-kpis":
-            query = PayerKpis(fixed("claims"), output).start(arriving("claim_changes"), every)
+            running = PayerKpis(fixed("claims"), output).start(arriving("claim_changes"), every)
         case "tickets":
             job = EarlyTickets(fixed("providers"), output)
-            query = job.start(arriving("claims"), arriving("claim_errors"), every)
+            running = job.start(arriving("claims"), arriving("claim_errors"), every)
         case "sla-alerts":
-            query = SlaAlerts(spark, output).start(arriving("claim_changes"), every)
-    query.awaitTermination()
+            running = SlaAlerts(spark, output).start(arriving("claim_changes"), every)
+    running.awaitTermination()
 
 
 _COMMANDS = {
@@ -175,13 +195,14 @@ _COMMANDS = {
     forecast: ("outcome", "warehouse", "output", "cutoff"),
     segment_providers: ("warehouse", "output"),
     score_billing: ("warehouse", "output"),
+    query: ("name", "tables", "--rows", "--save-to"),
+    sql: ("warehouse", "statement", "--rows", "--save-to"),
     stream: ("job", "inbox", "output", "--every"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
-    today = now().date()
     arguments = {
         "feed": {"help": "Parquet file or folder of raw claim records"},
         "deliveries": {"help": "folder of delivered CSV files"},
@@ -196,7 +217,12 @@ def build_parser() -> argparse.ArgumentParser:
         "cutoff": {"type": date.fromisoformat, "help": "first day that training does not see"},
         "job": {"choices": _STREAMS},
         "inbox": {"help": "folder with a subfolder per arriving table, and fixed <table>.parquet"},
-        "--as-of": {"type": date.fromisoformat, "default": today, "help": "default: today in UTC"},
+        "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+        "tables": {"help": "folder of <table>.parquet files"},
+        "statement": {"help": "such as 'SELECT * FROM vw_executive_kpis'"},
+        "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
+        "--save-to": {"help": "write all rows to this new Parquet folder and print none"},
+        "--as-of": {"type": date.fromisoformat, "default": today(), "help": "default: today, UTC"},
         "--approximate": {"action": "store_true", "help": "impute with approximate medians"},
         "--jdbc-options": {"help": "JSON file of JDBC options, such as user and password"},
         "--every": {"help": "keep running, such as every '1 minute'; default: catch up and stop"},

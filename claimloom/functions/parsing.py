@@ -29,8 +29,11 @@ def amount(text: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a CSV line, followed by the rest of it that could not be read.
 
-    So a well-formed line ends in an empty element. One pass of the pattern ends each field with a
-    line break, which no line contains. Only a quoted field can then still hold doubled quotes.
+    So a well-formed line ends in an empty element. Where there are quotes, one pass of the pattern
+    ends each field with a line break, which no line contains. Only a quoted field can then still
+    hold doubled quotes.
     """
-    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), _NEXT_CSV_FIELD, "$1$2\n")
-    return F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    closed = F.concat(line, F.lit(","))
+    one_per_line = F.regexp_replace(closed, _NEXT_CSV_FIELD, "$1$2\n")
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(closed, ","))

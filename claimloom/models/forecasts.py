@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count, total
 from claimloom.models.peers import Design, PeerModel, describe, train
+from claimloom.operators.dimensions import with_payer
 from claimloom.policy import APPROVED, DENIED, PENDING
-from claimloom.reports.warehouse.dimensions import with_payer
 from claimloom.schemas import MONEY
 from claimloom.session import materialise
 from claimloom.sources import files

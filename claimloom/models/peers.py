@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import submission_lag_days
 from claimloom.functions.measures import named, row_count
+from claimloom.operators.dimensions import with_category, with_provider
 from claimloom.operators.joins import lookup
-from claimloom.reports.warehouse.dimensions import with_category, with_provider
 from claimloom.session import checkpoint
 from claimloom.sources import files
 from claimloom.sources.tables import Table
@@ -78,11 +78,7 @@ def _with_effects(
     effect = F.zeroifnull((peer_sum - peers * mean) / (peers + HALF_TRUST_CLAIMS))
     for factor in design.factors:
         levels = totals.read(lambda name, factor=factor: name == factor).drop("factor")
-        claims = claims.select("*", _level(factor))
-        if factor == "provider_id":
-            claims = lookup(claims, levels, ["level"], spread_by="claim_id")
-        else:
-            claims = claims.join(levels, "level", "left")
+        claims = lookup(claims.select("*", _level(factor)), levels, ["level"], spread_by="claim_id")
         claims = claims.withColumn(f"{factor}_effect", effect).drop(*levels.columns)
     return claims
 
@@ -92,7 +88,8 @@ def _regress(rows: DataFrame, design: Design) -> dict:
     assembled = VectorAssembler(inputCols=design.inputs, outputCol="features").transform(matrix)
     fit = GeneralizedLinearRegression(family=design.family, regParam=_RIDGE).fit(assembled)
     weights = (round(float(weight), DECIMALS) for weight in fit.coefficients)
-    return {"intercept": round(fit.intercept, DECIMALS), "weights": dict(zip(design.inputs, weights))}
+    intercept = round(fit.intercept, DECIMALS)
+    return {"intercept": intercept, "weights": dict(zip(design.inputs, weights))}
 
 
 def train(claims: DataFrame, design: Design, location: str) -> None:
@@ -105,7 +102,7 @@ def train(claims: DataFrame, design: Design, location: str) -> None:
         row_count(), F.round(F.avg("label"), DECIMALS), F.min("label") < F.max("label")
     ).first()
     totals = Table(spark, f"{location}/peer_totals", partition_by="factor")
-    totals.replace(_peer_totals(examples, design))
+    totals.replace(_peer_totals(examples, design).hint("rebalance", "factor"))
     saved = {"design": design._asdict(), "training_claims": size, "mean": mean or 0.0}
     if varies:
         saved |= _regress(_with_effects(examples, design, totals, mean, trained_on=True), design)

@@ -56,11 +56,10 @@ def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # K-means picks its starts by position, so reruns agree only if the rows lie in the same order.
     tasks = math.ceil(size / _PROVIDERS_PER_TASK)
-    ordered = checkpoint(points.repartition(tasks, "provider_id").sortWithinPartitions("provider_id"))
-    fits = [
-        partial(KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit, ordered) for seed in _SEEDS
-    ]
-    models = concurrently(profiles.sparkSession, fits)
+    ordered = points.repartition(tasks, "provider_id").sortWithinPartitions("provider_id")
+    ordered = checkpoint(ordered)
+    starts = (KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3) for seed in _SEEDS)
+    models = concurrently(profiles.sparkSession, [partial(start.fit, ordered) for start in starts])
     best = min(models, key=lambda model: round(model.summary.trainingCost / size, 9))
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

@@ -14,7 +14,7 @@ from claimloom.functions import claims as claim
 from claimloom.functions.parsing import iso_date
 from claimloom.operators.joins import lookup_small
 from claimloom.operators.latest import latest_per_key
-from claimloom.operators.medians import approximate_medians, exact_medians
+from claimloom.operators.medians import amount_sketches, exact_medians, sketched_medians
 from claimloom.schemas import BILL_KEY, DATE_COLUMNS, RECORD
 
 _SPECIALTY = "provider_specialty"
@@ -25,17 +25,22 @@ def drop_null_ids(records: DataFrame) -> DataFrame:
     return records.where(~claim.lacks_ids())
 
 
-def specialty_medians(records: DataFrame, approximate: bool = False) -> DataFrame:
-    """The median amount of each specialty. The null specialty gets the median of all records."""
+def _also_overall(rows: DataFrame) -> DataFrame:
+    """Each row under its specialty if it has one, and once more under the null specialty."""
     overall = F.col("overall")
-    basis = (
-        records.select("*", F.explode(F.lit([False, True])).alias("overall"))
+    return (
+        rows.select("*", F.explode(F.lit([False, True])).alias("overall"))
         .where(overall | F.isnotnull(_SPECIALTY))
         .withColumn(_SPECIALTY, F.when(~overall, F.col(_SPECIALTY)))
     )
+
+
+def specialty_medians(records: DataFrame, approximate: bool = False) -> DataFrame:
+    """The median amount of each specialty. The null specialty gets the median of all records."""
     if approximate:
-        return approximate_medians(basis, _SPECIALTY, "claim_amount")
-    return exact_medians(basis, _SPECIALTY, "claim_amount", row_id="ingest_seq")
+        sketches = amount_sketches(records, _SPECIALTY, "claim_amount")
+        return sketched_medians(_also_overall(sketches), _SPECIALTY)
+    return exact_medians(_also_overall(records), _SPECIALTY, "claim_amount", row_id="ingest_seq")
 
 
 def _with_median(records: DataFrame, medians: DataFrame) -> DataFrame:
@@ -154,11 +159,17 @@ def clean_claims(
     raw: DataFrame,
     as_of: date,
     sla_days: Mapping[str, int] = policy.SLA_DAYS,
+    *,
     approximate: bool = False,
+    gather_months: bool = False,
 ) -> DataFrame:
     """The clean table: one corrected and enriched row per bill.
 
-    Claim rows are shuffled once, to find duplicates. The derived columns are added afterwards so
-    that they do not travel through that shuffle.
+    Claim rows are shuffled once, to find duplicates. ``gather_months`` adds a shuffle that gives a
+    table partitioned by month large files; Spark splits a large month over many tasks. The derived
+    columns are added last, so that they travel through neither shuffle.
     """
-    return add_features(deduplicate(correct_records(raw, as_of, approximate)), as_of, sla_days)
+    bills = deduplicate(correct_records(raw, as_of, approximate))
+    if gather_months:
+        bills = bills.withColumn("month", claim.service_month()).hint("rebalance", "month")
+    return add_features(bills.drop("month"), as_of, sla_days)

@@ -10,7 +10,7 @@ analysis", 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators import joins
+from claimloom.operators.joins import lookup
 from claimloom.session import materialise
 
 
@@ -29,18 +29,18 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def relabel(
-    df: DataFrame, column: str, labels: DataFrame, spread_by: str, hot_keys: dict[int, int]
+    df: DataFrame,
+    column: str,
+    labels: DataFrame,
+    spread_by: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without a label stays."""
     table = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    found = joins.lookup(df, table, [column], spread_by=spread_by, hot_keys=hot_keys)
+    found = lookup(df, table, [column], spread_by=spread_by, keys_from=keys_from)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _hubs(df: DataFrame, column: str, max_rows: int) -> dict[int, int]:
-    return joins.find_hot_keys(df, [column]) if max_rows > joins.ROWS_PER_SLICE else {}
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges ``(a, b)``; connected nodes get the same member as ``label``.
 
@@ -49,16 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialise(_simplified(edges), "edges")
     passes = []
-    while size := edges.count():
+    while not edges.isEmpty():
         targets = materialise(_merge_targets(edges, seed=len(passes)), "merge-targets")
-        passes.append((targets, size))
+        passes.append(targets)
         merged = edges.withColumn("edge", F.hash("a", "b"))
         for end in ("a", "b"):
-            merged = relabel(merged, end, targets, "edge", _hubs(edges, end, size))
+            merged = relabel(merged, end, targets, spread_by="edge", keys_from=edges)
         edges = materialise(_simplified(merged), "edges")
 
     # Unwinding from the smallest graph touches each pass's table only once.
     labels = edges.toDF("node", "label")
-    for targets, size in reversed(passes):
-        labels = relabel(targets, "label", labels, "node", _hubs(targets, "label", size))
+    for targets in reversed(passes):
+        labels = relabel(targets, "label", labels, spread_by="node")
     return labels

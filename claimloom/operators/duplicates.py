@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import named, row_count
 from claimloom.operators.cleaning import correct_records, drop_null_ids
 from claimloom.operators.components import connected_components, relabel
-from claimloom.operators.joins import find_hot_keys, lookup
+from claimloom.operators.joins import lookup
 from claimloom.schemas import BILL_KEY
 from claimloom.session import checkpoint, materialise
 
@@ -55,18 +55,29 @@ def duplicate_claims(raw: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _links(raw: DataFrame) -> DataFrame:
+    """Up to two rows per record: its claim id and its bill, both in the columns of the bill key.
+
+    Flat columns sort several times faster than structs.
+    """
+    by_id = F.col("by_id")
+    is_complete = F.least(*map(F.isnotnull, BILL_KEY))
+    id_as_bill = dict.fromkeys(BILL_KEY) | {"patient_id": F.col("claim_id")}
+    return (
+        drop_null_ids(raw)
+        .select("ingest_seq", "claim_id", *BILL_KEY, F.explode(F.lit([True, False])).alias("by_id"))
+        .where(F.when(by_id, F.col("claim_id") != "").otherwise(is_complete))
+        .withColumns({c: F.when(by_id, part).otherwise(F.col(c)) for c, part in id_as_bill.items()})
+    )
+
+
 def _linked_records(raw: DataFrame) -> DataFrame:
     """Records with a link, and the first record with their claim id (``a``) and bill (``b``)."""
-    claim_id = F.when(F.col("claim_id") != "", F.col("claim_id"))
-    bill = F.when(F.least(*map(F.isnotnull, BILL_KEY)), F.struct(*BILL_KEY))
-    links = F.stack(F.lit(2), claim_id, F.lit(None), F.lit(None), bill).alias("by_id", "by_bill")
-    keyed = drop_null_ids(raw).select("ingest_seq", "claim_id", links)
-    keyed = keyed.dropna("all", subset=["by_id", "by_bill"])
-    first, is_by_id = F.col("first"), F.isnotnull("by_id")
+    first, by_id = F.col("first"), F.col("by_id")
     return (
-        _in_repeated_groups(keyed, ["by_id", "by_bill"], first=F.min("ingest_seq"))
+        _in_repeated_groups(_links(raw), [*BILL_KEY, "by_id"], first=F.min("ingest_seq"))
         .groupBy("ingest_seq", "claim_id")
-        .agg(*named(a=F.min(F.when(is_by_id, first)), b=F.min(F.when(~is_by_id, first))))
+        .agg(*named(a=F.min(F.when(by_id, first)), b=F.min(F.when(~by_id, first))))
     )
 
 
@@ -80,8 +91,7 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
     linked = materialise(_linked_records(raw), "linked-records")
     labels = connected_components(linked.select("a", "b"))
     linked = linked.select("ingest_seq", "claim_id", F.coalesce("a", "b").alias("cluster"))
-    members = relabel(linked, "cluster", labels, "ingest_seq", find_hot_keys(linked, ["cluster"]))
-    members = materialise(members, "cluster-members")
+    members = materialise(relabel(linked, "cluster", labels, "ingest_seq"), "cluster-members")
     clusters = members.groupBy("cluster").agg(
         *named(
             cluster_id=F.min("ingest_seq"),

@@ -15,9 +15,9 @@ ROWS_PER_SLICE = 100_000
 # joined as usual.
 MAX_HOT_KEYS = 1_000
 
-# A computed table is broadcast only if it is measured to be within both bounds.
+# No table is broadcast beyond this size, and a computed one not beyond this many rows either.
+MAX_BROADCAST_BYTES = 10 << 20
 MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 16 << 20
 
 _SAMPLED_ROWS_PER_SLICE = 100
 
@@ -44,6 +44,11 @@ def _slice_count(on: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
     return F.when(key.isin(*hot_keys), slices[key]).otherwise(1)
 
 
+def _planned_bytes(table: DataFrame) -> int:
+    """The size that Spark derives from the files behind a table; vast if it knows of none."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -63,16 +68,18 @@ def lookup(
     spread_by: str,
     how: str = "left",
     nulls_match: bool = False,
-    hot_keys: Mapping[int, int] | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has one row per key.
 
-    The rows of a hot key are spread over several tasks by ``spread_by``, a column that varies
-    within the key, and only the table rows of hot keys are repeated. Unless ``hot_keys`` are
-    given, finding them evaluates ``rows`` once more, so pass a scan or a checkpoint.
+    A table whose files are small is broadcast. Otherwise the rows of a hot key are spread over
+    several tasks by ``spread_by``, a column that varies within the key, and only the table rows of
+    hot keys are repeated. Finding those keys evaluates ``rows`` once more, or ``keys_from`` if
+    that is a cheaper way to the same key columns.
     """
-    if hot_keys is None:
-        hot_keys = find_hot_keys(rows, on)
+    if _planned_bytes(table) <= MAX_BROADCAST_BYTES:
+        return _join(rows, F.broadcast(table), on, how, nulls_match)
+    hot_keys = find_hot_keys(rows if keys_from is None else keys_from, on)
     if not hot_keys:
         return _join(rows, table, on, how, nulls_match)
     if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):

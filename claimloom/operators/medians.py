@@ -7,8 +7,8 @@ from claimloom.operators.joins import lookup_small
 from claimloom.operators.ordering import sum_before
 from claimloom.schemas import MONEY
 
-# An approximate median is off by at most one rank in this many.
-APPROXIMATE_ACCURACY = 2_000
+# A KLL quantile sketch of this size takes about 100 KB, and errs by under 0.1% of the ranks.
+SKETCH_SIZE = 4_096
 
 
 def _price_band(amount: Column) -> Column:
@@ -61,9 +61,18 @@ def exact_medians(df: DataFrame, key: str, amount: str, row_id: str) -> DataFram
     )
 
 
-def approximate_medians(df: DataFrame, key: str, amount: str) -> DataFrame:
-    """``key``, ``median`` and ``basis_rows`` from one scan, through a mergeable quantile sketch."""
+def amount_sketches(df: DataFrame, key: str, amount: str) -> DataFrame:
+    """``key``, ``basis_rows`` and a mergeable quantile ``sketch`` of the amounts, from one scan."""
     return df.groupBy(key).agg(
-        F.percentile_approx(amount, 0.5, APPROXIMATE_ACCURACY).alias("median"),
         F.count(amount).alias("basis_rows"),
+        F.kll_sketch_agg_double(F.col(amount).cast("double"), SKETCH_SIZE).alias("sketch"),
+    )
+
+
+def sketched_medians(sketches: DataFrame, key: str) -> DataFrame:
+    """``key``, ``basis_rows`` and the approximate ``median`` of all the key's sketches together."""
+    rows = F.sum("basis_rows")
+    middle = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(0.5))
+    return sketches.groupBy(key).agg(
+        rows.alias("basis_rows"), F.when(rows > 0, middle).cast(MONEY).alias("median")
     )

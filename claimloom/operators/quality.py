@@ -62,7 +62,7 @@ def _result(rule: str, label: str, passed: Column, figure: Column) -> Column:
 def _check_rules(
     records: DataFrame, as_of: date, bill: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Eight result rows for each group of ``by``, from a single aggregation."""
+    """For each group of ``by``, an array of the eight ``results``, from a single aggregation."""
     rules = row_rules(as_of)
     counts = records.groupBy(*by).agg(
         row_count().alias("total_rows"),
@@ -73,23 +73,42 @@ def _check_rules(
     surplus, rows = F.col(DUPLICATE_RULE), F.greatest("total_rows", F.lit(1))
     rate = F.concat(percent(surplus, rows).cast(PERCENT).cast("string"), F.lit("%"))
     results.append(_result(DUPLICATE_RULE, "Dup rate", surplus * 100 < rows, rate))
-    return counts.withColumn("results", F.array(*results)).select(
-        *by,
-        "total_rows",
-        F.inline("results"),
-        verdict(~F.array_contains("results.status", FAIL)).alias("overall_status"),
-    )
+    return counts.select(*by, "total_rows", F.array(*results).alias("results"))
+
+
+def _overall_status() -> Column:
+    return verdict(~F.array_contains("results.status", FAIL)).alias("overall_status")
 
 
 def validate_clean_claims(clean: DataFrame, as_of: date) -> DataFrame:
     """Each rule's verdict on the clean table, and the verdict on all of them."""
-    return _check_rules(clean, as_of, bill=["dedup_hash"]).drop("total_rows")
+    checked = _check_rules(clean, as_of, bill=["dedup_hash"])
+    return checked.select(F.inline("results"), _overall_status())
+
+
+def validation_report(clean: DataFrame, as_of: date) -> DataFrame:
+    """The same verdicts in one row: the rules ``passed`` and ``failed``, and how many they are."""
+    passed = F.filter("results", lambda result: result.status == PASS)
+    failed = F.filter("results", lambda result: result.status == FAIL)
+    return _check_rules(clean, as_of, bill=["dedup_hash"]).select(
+        *named(
+            passed=passed,
+            failed=failed,
+            total_rules=F.size("results"),
+            pass_count=F.size(passed),
+            fail_count=F.size(failed),
+        ),
+        _overall_status(),
+    )
 
 
 def validate_sources(raw: DataFrame, as_of: date) -> DataFrame:
     """Each rule's verdict on each source's uncleaned records, to show which sender needs fixing."""
-    results = _check_rules(coerce_dates(raw), as_of, bill=BILL_KEY, by=["source_name"])
-    return results.select("source_name", "rule", "total_rows", "violations", "status")
+    return (
+        _check_rules(coerce_dates(raw), as_of, bill=BILL_KEY, by=["source_name"])
+        .select("*", F.inline("results"))
+        .select("source_name", "rule", "total_rows", "violations", "status")
+    )
 
 
 def rule_violations(clean: DataFrame, as_of: date) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count
+from claimloom.operators.subtotals import subtotals
 
 # A KLL quantile sketch of this size takes about 25 KB, and errs by under 0.3% of the ranks.
 QUANTILE_SKETCH_SIZE = 1_024
@@ -80,15 +81,10 @@ def reach_sketches(claims: DataFrame) -> DataFrame:
 
 
 def estimated_reach(sketches: DataFrame) -> DataFrame:
-    """Distinct patients and providers by payer, month, both and neither, from the sketches alone."""
-    levels = F.lit(["payer_month", "payer", "month", "total"])
-    measures = {
-        "total_claims": F.sum("total_claims"),
-        "unique_patients": F.hll_sketch_estimate(F.hll_union_agg("patients")),
-        "active_providers": F.hll_sketch_estimate(F.hll_union_agg("providers")),
-    }
-    return (
-        sketches.cube("payer_id", "month")
-        .agg(*named(level=levels[F.grouping_id()], **measures))
-        .select("level", "payer_id", "month", *measures)
+    """Distinct patients and providers by payer, month, both and neither, from sketches alone."""
+    return subtotals(
+        sketches,
+        {"payer_month": ["payer_id", "month"], "payer": ["payer_id"], "month": ["month"]},
+        unique_patients=F.hll_sketch_estimate(F.hll_union_agg("patients")),
+        active_providers=F.hll_sketch_estimate(F.hll_union_agg("providers")),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.reports.analysis import dashboard, denials, kpis, leakage, performance, turnaround
 from claimloom.session import concurrently
-from claimloom.sources import exports
+from claimloom.sources import exports, files
 from claimloom.sources.tables import Table
 
 EXPORTS = {
@@ -38,23 +38,21 @@ DASHBOARD_TABLES = {
 }
 
 
-def run_analysis(clean: DataFrame, folder: str) -> dict[str, DataFrame]:
+def run_analysis(clean: DataFrame, folder: str) -> dict[str, Table]:
     """Replace the twelve CSV exports in ``folder`` and the tables in ``<folder>/dashboard``.
 
-    Returns the dashboard tables as stored. ``clean`` should be the stored table: each report scans
-    just the columns it needs, which costs less than caching all of them would.
+    Returns them all by name. ``<folder>/exports.json`` is written last, and tells BI tools where
+    the files of each export lie. ``clean`` should be the stored table: each report scans just the
+    columns it needs, which costs less than caching all of them would.
     """
-    spark = clean.sparkSession
-    tables = {name: Table(spark, f"{folder}/dashboard/{name}") for name in DASHBOARD_TABLES}
-
-    def export(name: str) -> None:
-        exports.write_export(EXPORTS[name](clean), folder, name)
+    spark, reports = clean.sparkSession, EXPORTS | DASHBOARD_TABLES
+    outputs = {name: exports.Export(spark, f"{folder}/{name}") for name in EXPORTS}
+    outputs |= {name: Table(spark, f"{folder}/dashboard/{name}") for name in DASHBOARD_TABLES}
 
     def store(name: str) -> None:
-        tables[name].replace(DASHBOARD_TABLES[name](clean))
+        outputs[name].replace(reports[name](clean))
 
-    concurrently(
-        spark,
-        [partial(export, name) for name in EXPORTS] + [partial(store, name) for name in tables],
-    )
-    return {name: table.read() for name, table in tables.items()}
+    concurrently(spark, [partial(store, name) for name in outputs])
+    current = {name: outputs[name].paths[0] for name in EXPORTS}
+    files.write_json(spark, f"{folder}/exports.json", current)
+    return outputs

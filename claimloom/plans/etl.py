@@ -8,12 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.clock import now
 from claimloom.functions.measures import row_count
 from claimloom.operators import accounting, quality
 from claimloom.operators.cleaning import clean_claims
 from claimloom.session import concurrently
 from claimloom.sources import deliveries, files
-from claimloom.sources.audit_log import load_entry, now
+from claimloom.sources.audit_log import load_entry
 from claimloom.sources.inputs import extraction_log
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
@@ -49,21 +50,11 @@ def _transformation_section(raw: DataFrame, clean: DataFrame, as_of: date) -> di
     }
 
 
-def validation_report(clean: DataFrame, as_of: date) -> dict[str, Any]:
-    """Check the quality rules, warn of each failure, and return the results by outcome."""
-    rules = quality.validate_clean_claims(clean, as_of).drop("overall_status").collect()
-    passed = [rule.asDict() for rule in rules if rule.status == quality.PASS]
-    failed = [rule.asDict() for rule in rules if rule.status == quality.FAIL]
-    for rule in failed:
+def _validation_section(clean: DataFrame, as_of: date) -> dict[str, Any]:
+    section = quality.validation_report(clean, as_of).first().asDict(recursive=True)
+    for rule in section["failed"]:
         logger.warning("Quality rule %(rule)s failed (%(detail)s).", rule)
-    return {
-        "passed": passed,
-        "failed": failed,
-        "total_rules": len(rules),
-        "pass_count": len(passed),
-        "fail_count": len(failed),
-        "overall_status": quality.FAIL if failed else quality.PASS,
-    }
+    return section
 
 
 def run_etl(
@@ -88,18 +79,19 @@ def run_etl(
         on_written(table)
         return stored
 
+    def load() -> DataFrame:
+        cleaned = clean_claims(raw, as_of, approximate=approximate, gather_months=True)
+        return replace(store.clean, cleaned)
+
+    log = extraction_log(raw, started)
     clean, extraction = concurrently(
-        spark,
-        [
-            lambda: replace(store.clean, clean_claims(raw, as_of, approximate=approximate)),
-            lambda: _extraction_section(extraction_log(raw, started), store.extraction_log),
-        ],
+        spark, [load, lambda: _extraction_section(log, store.extraction_log)]
     )
     transformation, validation, _ = concurrently(
         spark,
         [
             lambda: _transformation_section(raw, clean, as_of),
-            lambda: validation_report(clean, as_of),
+            lambda: _validation_section(clean, as_of),
             lambda: replace(store.error_flags, quality.error_flags(clean)),
         ],
     )

@@ -19,37 +19,50 @@ from claimloom.sources.tables import Table
 
 
 def _merge_bills(table: Table, batch: DataFrame) -> int:
-    """Merge a written batch of clean rows into the table; return how many of them won a place."""
-    stored = table.read().select(F.struct(*BILL_KEY).alias("bill"), "ingest_seq")
+    """Merge a written batch of clean rows into the table; return how many of them won a place.
+
+    Only counts per month are collected, and the calendar bounds those.
+    """
+    bill = F.struct(*BILL_KEY).alias("bill")
+    arrived = dict(batch.groupBy("year_month").count().collect())
+    stored = table.read(lambda month: month in arrived)
     rivals = materialise(
-        batch.select(F.struct(*BILL_KEY).alias("bill"), "ingest_seq", "year_month")
-        .join(stored.withColumnRenamed("ingest_seq", "stored_seq"), "bill")
+        batch.select(bill, "ingest_seq", "year_month")
+        .join(stored.select(bill, F.col("ingest_seq").alias("stored_seq")), "bill")
         .drop("bill"),
         "rival-records",
     )
-    batch_wins = F.col("ingest_seq") > F.col("stored_seq")
-    winners = batch.join(rivals.where(~batch_wins), "ingest_seq", "left_anti")
-    ousted = rivals.where(batch_wins).select(F.col("stored_seq").alias("ingest_seq"), "year_month")
-    # The calendar bounds this set.
-    months = {month for (month,) in ousted.select("year_month").distinct().collect()}
-    survivors = table.read(lambda month: month in months).join(ousted, "ingest_seq", "left_anti")
-    table.replace_partitions(winners, lambda month: month in months, carried=survivors)
-    return winners.count()
+    wins = F.col("ingest_seq") > F.col("stored_seq")
+    contests = rivals.groupBy("year_month", wins).count().collect()
+    merged = sum(arrived.values()) - sum(count for _, won, count in contests if not won)
+    if merged:
+        rewritten = {month for month, won, _ in contests if won}
+        ousted = rivals.where(wins).select(F.col("stored_seq").alias("ingest_seq"))
+        kept = table.read(lambda month: month in rewritten).join(ousted, "ingest_seq", "left_anti")
+        table.replace_partitions(
+            batch.join(rivals.where(~wins), "ingest_seq", "left_anti")
+            .hint("rebalance", "year_month")
+            .unionByName(kept, allowMissingColumns=True),
+            lambda month: month in rewritten,
+        )
+    return merged
 
 
 def merge_batch(batch: DataFrame, location: str, as_of: date, batch_no: int) -> None:
     """Clean a batch of raw records on its own and merge it into the clean table.
 
     A record replaces the stored one of its bill only if its ``ingest_seq`` is higher. Matching
-    reads just the key columns of the table. New bills are appended, and a month is rewritten only
-    if it loses a row.
+    reads just the key columns of the months that the batch touches. New bills are appended, and a
+    month is rewritten only if it loses a row.
     """
     store = ClaimStore(batch.sparkSession, location)
-    clean = cleaning.clean_claims(batch, as_of).withColumn("batch_no", F.lit(batch_no))
-    if store.clean.exists:
-        merged = _merge_bills(store.clean, materialise(clean, "clean-batch"))
-    else:
+    is_first = not store.clean.exists
+    clean = cleaning.clean_claims(batch, as_of, gather_months=is_first)
+    clean = clean.withColumn("batch_no", F.lit(batch_no))
+    if is_first:
         merged = store.clean.replace(clean).count()
+    else:
+        merged = _merge_bills(store.clean, materialise(clean, "clean-batch"))
     store.audit_log.append(Entry("MERGE", "claims_clean", merged, f"Merged batch {batch_no}"))
 
 
@@ -58,14 +71,14 @@ def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str)
 
     Medians still come from the whole feed, but only the recent records are shuffled and written.
     """
-    date.fromisoformat(f"{first_month}-01")
+    first_day = date.fromisoformat(f"{first_month}-01")
     store = ClaimStore(raw.sparkSession, location)
-    recent = F.col("year_month") >= first_month
+    clean = cleaning.clean_claims(raw, as_of, gather_months=True)
     store.clean.replace_partitions(
-        cleaning.clean_claims(raw, as_of).where(recent),
+        clean.where(F.col("service_date") >= first_day),
         lambda month: month is not None and month >= first_month,
     )
-    loaded = store.clean.read().where(recent).count()
+    loaded = store.clean.last_load().count()
     store.audit_log.append(
         Entry("REFRESH", "claims_clean", loaded, f"Refreshed the months from {first_month}")
     )
@@ -89,7 +102,7 @@ class ClaimLedger:
         return change_log.current_claims(self.states.read())
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the valid changes, quarantine the others and log what happened to how many claims."""
+        """Apply the valid changes, quarantine the others and log how many claims were affected."""
         counts, _ = concurrently(
             self.spark, [lambda: self._apply(changes), lambda: self._quarantine(changes)]
         )

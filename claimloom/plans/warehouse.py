@@ -6,6 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.clock import now
+from claimloom.functions.claims import processing_days
 from claimloom.operators import constraints, star
 from claimloom.reports.warehouse import (
     backlog,
@@ -17,7 +19,6 @@ from claimloom.reports.warehouse import (
     turnaround,
 )
 from claimloom.session import concurrently
-from claimloom.sources.audit_log import now
 from claimloom.sources.inputs import WAREHOUSE_TABLES
 from claimloom.sources.tables import Table
 
@@ -49,6 +50,14 @@ def open_star_schema(spark: SparkSession, location: str) -> dict[str, DataFrame]
     return {name: Table(spark, f"{location}/{name}").read() for name in WAREHOUSE_TABLES}
 
 
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Let ``spark.sql`` read the tables and the executive view. Claims get their turnaround."""
+    claims = tables["claims"].withColumn("processing_days", processing_days())
+    views = {**tables, "claims": claims, overview.EXECUTIVE_VIEW: overview.executive_kpis(claims)}
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+
+
 def check_keys(
     tables: Mapping[str, DataFrame],
     location: str,

@@ -1,7 +1,7 @@
 """Ready-made queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
-They wire the library to ``<data_dir>/<table>.parquet`` with the dates in :mod:`.snapshot`. Those that
-store something use a fresh location in the shared checkpoint folder and return what they read back.
+They wire the library to ``<data_dir>/<table>.parquet`` with the dates in :mod:`.snapshot`. Those
+that store something use a fresh location in the shared folder and return what they read back.
 
 Each ``*_sql`` module states the results of the module beside it in plain DuckDB SQL, and the tests
 compare the two.

@@ -25,7 +25,8 @@ SELECT count(*) AS total_claims, {tally(_APPROVED)} AS approved_claims,
        {rounded(f"100 * {_PAID}", _BILLED)} AS collection_ratio_pct,
        {money("payment_gap")} AS total_financial_leakage,
        {rate("icd10_flag = 1")} AS icd10_error_rate_pct,
-       count(DISTINCT patient_id) AS unique_patients, count(DISTINCT provider_id) AS unique_providers
+       count(DISTINCT patient_id) AS unique_patients,
+       count(DISTINCT provider_id) AS unique_providers
 FROM clean
 """
 

@@ -50,7 +50,8 @@ def possible_submissions(source: str, today: str = TODAY) -> str:
     """The rows of a feed that pass both date tests, with parsed dates."""
     return f"""
     SELECT * FROM ({with_dates(source)})
-    WHERE (submission_date > {today}) IS NOT TRUE AND (service_date > submission_date) IS NOT TRUE"""
+    WHERE (submission_date > {today}) IS NOT TRUE
+      AND (service_date > submission_date) IS NOT TRUE"""
 
 
 def cleaned(source: str, today: str = TODAY) -> str:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.clock import now
 from claimloom.functions.claims import holds
 from claimloom.functions.measures import named, row_count, total
 from claimloom.operators import accounting, cleaning
@@ -13,7 +14,7 @@ from claimloom.plans import etl, incremental
 from claimloom.queries.snapshot import AS_OF
 from claimloom.session import fresh_location
 from claimloom.sources import deliveries, inputs
-from claimloom.sources.audit_log import load_entry, now
+from claimloom.sources.audit_log import load_entry
 from claimloom.sources.inputs import read_feed, read_input
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
@@ -49,6 +50,11 @@ def _restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def extract_dataframe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the feed as one source, with every column in its declared type."""
+    return inputs.extract_dataframe(read_feed(spark, data_dir), "raw_claims")
+
+
 def extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered CSV files into typed records, and quarantine the broken lines."""
     delivered = deliveries.read_deliveries(spark, _restored_deliveries(spark, data_dir), "\n")
@@ -98,7 +104,7 @@ def run_etl_from_csv(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def restart_etl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """A recovery drill: load, stop the next load halfway, start it again, and show the audit log."""
+    """A recovery drill: load, stop the next load halfway, restart it, and show the audit log."""
 
     def stop(table: Table) -> None:
         raise _PlannedStop(table.location)
@@ -146,7 +152,8 @@ def incremental_clean_load(spark: SparkSession, data_dir: str, as_of: date = AS_
 def refresh_recent_months(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Refresh the recent months of an earlier load, and show each month as it then stands."""
     raw, location = read_feed(spark, data_dir), fresh_location(spark, "month-refresh")
-    ClaimStore(spark, location).clean.replace(cleaning.clean_claims(raw, LOAD_BEFORE_REFRESH))
+    earlier = cleaning.clean_claims(raw, LOAD_BEFORE_REFRESH, gather_months=True)
+    ClaimStore(spark, location).clean.replace(earlier)
     incremental.refresh_months(raw, location, as_of, FIRST_REFRESHED_MONTH)
     months = ClaimStore(spark, location).clean.read().groupBy("year_month")
     return months.agg(

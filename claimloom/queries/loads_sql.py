@@ -26,6 +26,10 @@ FROM (SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:(?:{_FIELD}),)
       FROM claim_file_lines WHERE line_no <> 1 AND line_text <> '')
 """
 
+EXTRACT_DATAFRAME = f"""
+SELECT * EXCLUDE (sent_at) REPLACE ('raw_claims' AS source_name) FROM ({with_dates("raw_claims")})
+"""
+
 EXTRACT_CSV = f"SELECT * EXCLUDE (ingest_seq) FROM ({with_dates(f'({_DELIVERED})')})"
 
 RUN_ETL_FROM_CSV = f"""

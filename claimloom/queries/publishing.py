@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import named, row_count, total
+from claimloom.operators.dimensions import with_category, with_payer, with_provider
 from claimloom.operators.quality import is_flagged
 from claimloom.plans import analysis, database_load, warehouse
 from claimloom.queries.cleaning import clean_claims
 from claimloom.queries.snapshot import AS_OF
-from claimloom.reports.warehouse.dimensions import with_category, with_payer, with_provider
 from claimloom.session import concurrently, fresh_location
 from claimloom.sources import exports
 from claimloom.sources.database import Database, embedded_database_url
@@ -37,21 +37,18 @@ def _stored_clean_claims(spark: SparkSession, data_dir: str, as_of: date) -> Dat
 
 def export_master(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the claim-level CSV export for BI tools, and read it back."""
-    master = exports.master_claims(clean_claims(spark, data_dir, as_of))
-    folder = fresh_location(spark, "exports")
-    exports.write_export(master, folder, exports.MASTER_EXPORT)
-    return exports.read_export(spark, folder, exports.MASTER_EXPORT, master.schema)
+    export = exports.Export(spark, f"{fresh_location(spark, 'exports')}/{exports.MASTER_EXPORT}")
+    return export.replace(exports.master_claims(clean_claims(spark, data_dir, as_of)))
 
 
 def run_analysis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the whole analysis on the stored clean table, and list the size of each export."""
-    folder = fresh_location(spark, "exports")
-    analysis.run_analysis(_stored_clean_claims(spark, data_dir, as_of), folder)
+    clean = _stored_clean_claims(spark, data_dir, as_of)
+    outputs = analysis.run_analysis(clean, fresh_location(spark, "exports"))
 
     def size(name: str) -> DataFrame:
-        export = exports.read_export(spark, folder, name)
-        width = F.lit(len(export.columns))
-        return export.agg(*named(export_name=F.lit(name), row_count=row_count(), column_count=width))
+        rows, width = outputs[name].read(), F.lit(len(outputs[name].header()))
+        return rows.agg(*named(export_name=F.lit(name), row_count=row_count(), column_count=width))
 
     sizes = concurrently(spark, [partial(size, name) for name in analysis.EXPORTS])
     return reduce(DataFrame.unionByName, sizes)

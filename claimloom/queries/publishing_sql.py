@@ -17,7 +17,8 @@ FROM ({CLEAN_CLAIMS})
 """
 
 RUN_ANALYSIS = "\nUNION ALL\n".join(
-    f"SELECT 'pbi_{name}' AS export_name, count(*) AS row_count, {width} AS column_count FROM ({sql})"
+    f"""SELECT 'pbi_{name}' AS export_name, count(*) AS row_count, {width} AS column_count
+        FROM ({sql})"""
     for name, width, sql in [
         ("master_claims", 29, CLEAN_CLAIMS),
         ("provider_performance", 10, analysis_sql.PROVIDER_PERFORMANCE),

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.operators import constraints, duplicates, quality
 from claimloom.plans.warehouse import check_keys
@@ -18,6 +19,14 @@ def validate_clean_claims(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return quality.validate_clean_claims(clean_claims(spark, data_dir, as_of), as_of)
 
 
+def validation_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """One row that names the quality rules which the clean table passes and fails."""
+    report = quality.validation_report(clean_claims(spark, data_dir, as_of), as_of)
+    return report.withColumns(
+        {name: F.array_join(F.sort_array(f"{name}.rule"), ", ") for name in ("passed", "failed")}
+    )
+
+
 def validate_sources(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The verdict of each quality rule on each source, before cleaning."""
     return quality.validate_sources(read_feed(spark, data_dir), as_of)

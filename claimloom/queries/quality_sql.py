@@ -43,6 +43,14 @@ SELECT rule, if(passed, 'PASS', 'FAIL') AS status, violations, detail,
 FROM results
 """
 
+VALIDATION_REPORT = f"""
+SELECT coalesce(string_agg(rule, ', ' ORDER BY rule) FILTER (WHERE status = 'PASS'), '') AS passed,
+       coalesce(string_agg(rule, ', ' ORDER BY rule) FILTER (WHERE status = 'FAIL'), '') AS failed,
+       count(*)::INT AS total_rules, ({tally("status = 'PASS'")})::INT AS pass_count,
+       ({tally("status = 'FAIL'")})::INT AS fail_count, min(overall_status) AS overall_status
+FROM ({VALIDATE_CLEAN_CLAIMS})
+"""
+
 _SOURCE_COUNTS = _ALL.join(
     f"""SELECT source_name, '{rule}' AS rule, count(*) AS total_rows, {tally(broken)} AS violations,
                violations = 0 AS passed
@@ -98,7 +106,8 @@ def _key_check(table: str, column: str, kind: str) -> str:
     SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS key_kind,
            count(*) AS total_rows, count(*) - count({column}) AS null_rows,
            (SELECT count({column})
-            FROM (SELECT {column} FROM {table} GROUP BY ALL HAVING count(*) > 1)) AS repeated_values,
+            FROM (SELECT {column} FROM {table} GROUP BY ALL HAVING count(*) > 1))
+               AS repeated_values,
            count({column}) - count(DISTINCT {column}) AS surplus_rows
     FROM {table}"""
 

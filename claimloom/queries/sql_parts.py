@@ -35,7 +35,7 @@ def money(amount: str, condition: str = "true") -> str:
 
 def rounded(numerator: str, denominator: str, places: int = 2) -> str:
     """A quotient rounded half away from zero, in integers, as DuckDB divides decimals inexactly."""
-    top, bottom = (f"(({part})::DECIMAL(34, 2) * 100)::HUGEINT" for part in (numerator, denominator))
+    top, bottom = (f"(({x})::DECIMAL(34, 2) * 100)::HUGEINT" for x in (numerator, denominator))
     unit = 10**places
     units = f"((2 * {unit} * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
     return f"((sign({top}) * sign({bottom}) * {units})::DOUBLE / {unit})"

@@ -7,6 +7,7 @@ _DENIED = "status = 'Denied'"
 _PENDING = "status = 'Pending'"
 _UNDERPAID = "status = 'Approved' AND approved_amount < claim_amount * 0.8"
 _MONTH = "date_trunc('month', service_date)::DATE"
+_CODES = "(SELECT DISTINCT ON (icd10_code) * FROM diagnosis_codes ORDER BY code_id)"
 
 STATUS_DISTRIBUTION = f"""
 SELECT status, count(*) AS total_claims,
@@ -234,7 +235,7 @@ SELECT claim_id, ({TODAY} - submission_date)::INT AS days_pending, claim_amount,
         WHERE claim_errors.claim_id = claims.claim_id AND resolved_at IS NULL) AS error_count,
        if(days_pending <= 30, 'MEDIUM', if(days_pending <= 45, 'HIGH', 'CRITICAL')) AS priority_flag
 FROM claims JOIN providers USING (provider_id) JOIN payers USING (payer_id)
-    LEFT JOIN diagnosis_codes USING (icd10_code)
+    LEFT JOIN {_CODES} USING (icd10_code)
 WHERE {_PENDING} AND {TODAY} - submission_date > 15
 ORDER BY 2 DESC, 8 DESC
 """
@@ -261,7 +262,7 @@ FROM (SELECT *, claim_amount - approved_amount AS gap,
              {rounded("100 * gap", "claim_amount")}::DECIMAL(18, 2) AS gap_pct
       FROM claims WHERE {_UNDERPAID})
     SEMI JOIN providers USING (provider_id) JOIN payers USING (payer_id)
-    LEFT JOIN diagnosis_codes USING (icd10_code)
+    LEFT JOIN {_CODES} USING (icd10_code)
 GROUP BY 1, 2, 3 ORDER BY total_leakage DESC
 """
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimloom import policy
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count
+from claimloom.operators.dimensions import with_category, with_payer, with_provider
 from claimloom.operators.ordering import sum_so_far
-from claimloom.reports.warehouse.dimensions import with_category, with_payer, with_provider
 from claimloom.schemas import MONEY_TOTAL
 
 

@@ -19,7 +19,7 @@ def status_distribution(claims: DataFrame) -> DataFrame:
         .agg(
             *named(
                 total_claims=row_count(),
-                pct_of_total=percent(row_count(), F.sum(row_count()).over(Window.partitionBy())),
+                pct_of_total=percent(row_count(), claims.agg(row_count()).scalar()),
                 avg_claim_amount=mean("claim_amount"),
                 total_billed=total("claim_amount"),
                 total_approved=total("approved_amount"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from claimloom import policy
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import billed_with_status, mean, named, row_count, total
-from claimloom.reports.warehouse.dimensions import with_category, with_payer, with_provider
+from claimloom.operators.dimensions import with_category, with_payer, with_provider
+from claimloom.operators.subtotals import subtotals
 
 
 def underpayment_leakage(
@@ -46,18 +47,10 @@ def revenue_at_risk_rollup(claims: DataFrame, payers: DataFrame) -> DataFrame:
     months = claims.groupBy("payer_id", claim.service_month().alias("month")).agg(
         *named(total_claims=row_count(), **money)
     )
-    keys = ("payer_type", "payer_id", "month")
-    levels = F.lit(["month", "payer", "payer_type", "total"])
-    # Spark's rollup has no grand total without input, so it always gets one row that adds nothing.
-    nothing = claims.sparkSession.range(1, numPartitions=1).toDF("total_claims")
-    return (
-        with_payer(months, payers)
-        .unionByName(nothing, allowMissingColumns=True)
-        .rollup(*keys)
-        .agg(
-            *named(level=levels[F.bit_count(F.grouping_id())], total_claims=F.sum("total_claims")),
-            *(total(name).alias(name) for name in money),
-        )
-        .where((F.col("total_claims") > 0) | (F.col("level") == "total"))
-        .select("level", *keys, "total_claims", *money)
-    )
+    levels = {
+        "month": ["payer_type", "payer_id", "month"],
+        "payer": ["payer_type", "payer_id"],
+        "payer_type": ["payer_type"],
+    }
+    typed = months.join(payers, "payer_id", "left")
+    return subtotals(typed, levels, **{name: total(name) for name in money})

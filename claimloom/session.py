@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.sources.files import discard_on_exit
+
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
@@ -73,6 +75,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers skip columns and Spark knows the size."""
     path = fresh_location(df.sparkSession, purpose)
     df.write.parquet(path)
+    discard_on_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

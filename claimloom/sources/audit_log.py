@@ -1,13 +1,13 @@
 """The append-only log of what was loaded and when. It assumes one writer at a time."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.clock import now
 from claimloom.schemas import AUDIT_LOG
 from claimloom.session import no_rows
 from claimloom.sources import files
@@ -23,11 +23,6 @@ class Entry(NamedTuple):
     status: str = "SUCCESS"
 
 
-def now() -> datetime:
-    """The present time in UTC, without a zone, as the tables store it."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def load_entry(record_count: int) -> Entry:
     """The entry for a finished load of the clean table."""
     return Entry("LOAD", "claims_clean", record_count, f"ETL run at {now().isoformat()}")

@@ -18,6 +18,7 @@ from claimloom.operators.joins import lookup_small
 from claimloom.operators.ordering import sum_before
 from claimloom.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, RECORD
 from claimloom.session import materialise
+from claimloom.sources.files import UNNAMED_PARTITION
 
 LINES_PER_FILE = 500_000
 
@@ -48,7 +49,7 @@ def write_deliveries(lines: DataFrame, folder: str, lines_per_file: int = LINES_
 def scan_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, line_ending: str | None = None
 ) -> DataFrame:
-    """Every line under ``folder`` with the file split it came from. Any ending will do by default."""
+    """Every line under ``folder`` with its file split. By default any line ending will do."""
     text = reader.schema("value string").text(folder, lineSep=line_ending, recursiveFileLookup=True)
     return text.select(
         "_metadata.file_path",
@@ -63,7 +64,11 @@ def _unescaped(text: Column) -> Column:
 def _delivery_name() -> Column:
     path = _unescaped(F.col("file_path"))
     folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
-    return F.when(folder != "", _unescaped(folder)).otherwise(F.substring_index(path, "/", -1))
+    return (
+        F.when(folder == "", F.substring_index(path, "/", -1))
+        .when(folder == UNNAMED_PARTITION, "")
+        .otherwise(_unescaped(folder))
+    )
 
 
 def _typed(name: str, text: Column) -> Column:

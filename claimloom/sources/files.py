@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What Spark calls the folder of a partition whose value is null or empty.
+UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def discard_on_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, target = _resolve(spark, scratch)
+    file_system.deleteOnExit(target)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one JSON file."""
     file_system, source = _resolve(spark, path)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import named, row_count
@@ -69,10 +69,9 @@ def extraction_log(raw: DataFrame, extracted_at: datetime) -> DataFrame:
 
 def extraction_summary(log: DataFrame) -> DataFrame:
     """Each source of an extraction log with its rows, beside the totals of the run."""
-    all_sources = Window.partitionBy()
     return log.select(
         "source_name",
         "rows_extracted",
-        row_count().over(all_sources).alias("total_sources"),
-        F.sum("rows_extracted").over(all_sources).alias("total_rows"),
+        log.agg(row_count()).scalar().alias("total_sources"),
+        log.agg(F.sum("rows_extracted")).scalar().alias("total_rows"),
     )

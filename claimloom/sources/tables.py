@@ -1,4 +1,4 @@
-"""Parquet tables that change in one step.
+"""Tables that change in one step.
 
 Overwriting a folder deletes the old rows before the new ones exist, so a job that stops halfway
 leaves nothing, and no job can read the table that it replaces. Here Spark writes each *load* to a
@@ -12,8 +12,8 @@ Readers follow the newest version. A table has one writer at a time. Nothing is
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +26,22 @@ from claimloom.sources import files
 
 PartitionTest = Callable[[str | None], bool]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def _partition_value(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+    return None if value == files.UNNAMED_PARTITION else unquote(value)
 
 
 class Table:
-    """A table at ``location``, optionally partitioned by a text column.
+    """A Parquet table at ``location``, optionally partitioned by a text column.
 
     The object shows the version that was current when it was made, and then its own writes. Each
     write can record ``notes`` with the version, such as the streaming batch that it came from.
     """
 
+    file_format: ClassVar[str] = "parquet"
+    file_options: ClassVar[Mapping[str, Any]] = {}
+
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
         self.location = location
@@ -68,6 +69,11 @@ class Table:
         """The folders that make up the table, relative to its loads."""
         return self._version["folders"]
 
+    @property
+    def paths(self) -> list[str]:
+        """Where other tools find the files of this version."""
+        return [f"{self._loads}/{folder}" for folder in self.folders]
+
     def read(self, partitions: PartitionTest | None = None) -> DataFrame:
         """The rows of this version, which later writes do not disturb.
 
@@ -82,28 +88,21 @@ class Table:
 
     def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
-        self._publish(self._gathered(df), [], notes)
+        self._publish(df, [], notes)
         return self.read()
 
     def append(self, df: DataFrame, **notes: Any) -> None:
         """Add rows to the table."""
-        self._publish(self._gathered(df), self.folders, notes)
+        self._publish(df, self.folders, notes)
 
-    def replace_partitions(
-        self, df: DataFrame, replaced: PartitionTest, carried: DataFrame | None = None
-    ) -> None:
-        """In one step, drop the partitions whose value is ``replaced`` and add the rows of ``df``.
-
-        ``carried`` are rows of the dropped partitions to keep. They are copied without a shuffle.
-        """
-        rows = self._gathered(df)
-        if carried is not None:
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-        self._publish(rows, self._partitions(lambda value: not replaced(value)), {})
+    def replace_partitions(self, df: DataFrame, replaced: PartitionTest) -> None:
+        """In one step, drop the partitions whose value is ``replaced`` and add ``df``."""
+        self._publish(df, self._partitions(lambda value: not replaced(value)), {})
 
     def compact(self) -> None:
-        """Rewrite the table as a single load, once many small appends have made it slow to read."""
-        self.replace(self.read(), **self.notes)
+        """Rewrite the table in large files, once many small appends have made it slow to read."""
+        partition = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *partition), **self.notes)
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced and unfinished loads. Ask only while no job is writing."""
@@ -115,10 +114,6 @@ class Table:
         )
         return [f"{self._loads}/{folder}" for folder in stored if folder not in used]
 
-    def _gathered(self, df: DataFrame) -> DataFrame:
-        """Rows brought together by partition, for large files. Spark splits a large partition."""
-        return df.hint("rebalance", self.partition_by) if self.partition_by else df
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.location}.")
@@ -126,8 +121,8 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self._loads}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self._loads)
-        return reader.parquet(*paths).select(*schema.names)
+        reader = self.spark.read.options(basePath=self._loads, **self.file_options)
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
 
     def _partitions(self, wanted: PartitionTest) -> list[str]:
         if not self.partition_by:
@@ -141,7 +136,8 @@ class Table:
 
     def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         load = f"load={uuid.uuid4()}"
-        df.write.parquet(f"{self._loads}/{load}", partitionBy=self.partition_by)
+        writer = df.write.options(**self.file_options)
+        writer.save(f"{self._loads}/{load}", self.file_format, partitionBy=self.partition_by)
         number = self._version["number"] + 1
         version = {
             "number": number,

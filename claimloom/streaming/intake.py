@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.clock import today
 from claimloom.functions.measures import row_count
 from claimloom.operators import cleaning
 from claimloom.operators.accounting import with_failed_step
@@ -14,7 +15,6 @@ from claimloom.operators.quality import daily_defects
 from claimloom.schemas import BILL_KEY, RECEIPTS
 from claimloom.session import cached, no_rows
 from claimloom.sources import deliveries
-from claimloom.sources.audit_log import now
 from claimloom.sources.tables import KeyedTable, Table
 from claimloom.streaming.runtime import append_once, start_stream, upsert_once
 
@@ -48,7 +48,7 @@ class ClaimIntake:
         return accepted.unionByName(refused, allowMissingColumns=True)
 
     def _route(self, raw: DataFrame, batch_id: int) -> None:
-        as_of = self.as_of or now().date()
+        as_of = self.as_of or today()
         refused = with_failed_step(raw, as_of).where(F.isnotnull("step"))
         append_once(self.quarantine, refused, batch_id, as_of=as_of.isoformat())
         # A batch resumed after midnight must be split by the same date for both tables.

@@ -55,7 +55,8 @@ class EarlyTickets:
         self, claims: DataFrame, tickets: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume on a stream of claims and a stream of tickets."""
-        both = claims.select(*_CLAIM).unionByName(tickets.select(*_TICKET), allowMissingColumns=True)
+        claims, tickets = claims.select(*_CLAIM), tickets.select(*_TICKET)
+        both = claims.unionByName(tickets, allowMissingColumns=True)
         return start_stream(both.where(F.isnotnull("claim_id")), self.location, self._match, every)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
