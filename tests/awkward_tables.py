@@ -52,6 +52,7 @@ BAD_DATES = [
 FAR_DATES = [date(1, 1, 1), date(1500, 6, 1), date(9999, 12, 31)]
 CODES = ["I21", "S72.001", "Z99.999", "i21.0", "I21.", "S72.001A", "I21\n", "I٢١", "", None]
 STATUSES = ["Approved"] * 4 + ["Denied"] * 4 + ["Pending"] * 3 + ["Resubmitted", "denied", "", None]
+TURNAROUNDS = [-3, 0, 10, 11, 15, 16, 17, 20, 21, 31, 45, 46]
 TYPES = ["Emergency", "Pharmacy", "Inpatient", "Outpatient", " Inpatient", None]
 
 _FIRST_ID = 2**40
@@ -79,7 +80,7 @@ class _Draw(random.Random):
         starts = [date(2023, 2, 28), date(2024, 2, 29), date(2024, 10, 31), date(2024, 12, 20)]
         served = self.choice(starts) + timedelta(self.choice([0, 0, 1]))
         submitted = served + timedelta(self.choice([-1, 0, 1, 1, 2, 3, 16, 17, 21, 36]))
-        decided = submitted + timedelta(self.choice([-3, 0, 10, 11, 15, 16, 17, 20, 21, 31, 45, 46]))
+        decided = submitted + timedelta(self.choice(TURNAROUNDS))
         return {
             "service_date": self.pick(served, odd=FAR_DATES, rate=0.03),
             "submission_date": self.pick(submitted, odd=FAR_DATES[:2], rate=0.03),
@@ -176,7 +177,8 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
 
     def provider():
         name = draw.text(f"Clinic {draw.randrange(20)}") or ""
-        return {"provider_name": name, "specialty": draw.text("Heart"), "npi_number": draw.text("1")}
+        specialty = draw.text("Heart")
+        return {"provider_name": name, "specialty": specialty, "npi_number": draw.text("1")}
 
     def payer():
         return {"payer_name": draw.text("Example Mutual") or "", "payer_type": draw.text("Private")}
@@ -187,7 +189,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
     changes = rows(300, "change_id", change)
     changes += draw.choices(changes, k=40)
     draw.shuffle(changes)
-    file_names = ["a b+c%20.csv", "_hidden.csv", "Zürich=1.csv", "a.csv", "a.csv.gz", "a/b.csv"]
+    file_names = ["a b+c%20.csv", "_hidden.csv", "Zürich=1.csv", "a.csv", "a.csv.gz", "a/b", ""]
     lines = [("header only.csv", 1, "anything"), ("a.csv", 1, ""), ("a/b.csv", 1, draw.line())]
     lines += [(draw.choice(file_names), number, draw.line()) for number in range(2, 250)]
     return {
@@ -204,7 +206,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         "payers": rows(6, "payer_id", payer),
         "diagnosis_codes": [
             {"code_id": _FIRST_ID + index, "icd10_code": code, "category": draw.text("Chest")}
-            for index, code in enumerate(["i21.0", "I21.", ""])
+            for index, code in enumerate(["i21.0", "I21.", "", "I21", "I21"])
         ],
         "claim_audit_log": rows(20, "log_id", entry),
     }

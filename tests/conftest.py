@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from claimloom.session import build_session
+from claimloom.session import build_session, overridden
 from tests.awkward_tables import awkward_rows
-from tests.support import write_tables
+from tests.support import LARGE_SETTINGS, shrink_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def large_plans(spark, monkeypatch) -> Iterator[None]:
+    """Send small tables down the paths that large ones take."""
+    shrink_limits(monkeypatch)
+    with overridden(spark, LARGE_SETTINGS):
+        yield
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     """A path that a job may write under."""

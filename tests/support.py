@@ -1,18 +1,46 @@
-"""Building small tables, and comparing results with those of DuckDB."""
+"""Building small tables of made-up claims, and comparing results with those of DuckDB."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimloom.operators import joins
 from claimloom.schemas import INPUT_TABLES
 
+AS_OF = date(2025, 1, 5)
+SUBMITTED = date(2024, 3, 2)
+
+# With these, Spark treats small tables like large ones: it splits them up and broadcasts nothing.
+LARGE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "64k",
+    "spark.sql.files.openCostInBytes": "1k",
+}
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*args, **kwargs) -> None:
+    """Takes the place of a function to make a job crash there."""
+    raise Stopped
+
+
+def shrink_limits(patch: pytest.MonkeyPatch) -> None:
+    """Make every table too large to broadcast, and any key of more than twenty rows hot."""
+    patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    patch.setattr(joins, "ROWS_PER_SLICE", 20)
+
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """The rows in an input table's schema. Absent columns are null, and text is cast as needed."""
@@ -31,6 +59,56 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows), INPUT_TABLES[table])
 
 
+def decided_after(days: int | None) -> dict:
+    """The decision date that gives a usual claim this turnaround."""
+    return {"decision_date": None if days is None else SUBMITTED + timedelta(days)}
+
+
+USUAL_CLAIM = {
+    "patient_id": 1,
+    "provider_id": 1,
+    "payer_id": 1,
+    "icd10_code": "I21.0",
+    "service_date": date(2024, 3, 1),
+    "submission_date": SUBMITTED,
+    **decided_after(5),
+    "claim_amount": 100,
+    "approved_amount": 90,
+    "status": "Approved",
+    "claim_type": "Outpatient",
+}
+
+
+def feed(spark: SparkSession, *oddities: Mapping) -> DataFrame:
+    """Faultless raw records of distinct bills, numbered from 0, each changed as given."""
+    names = {
+        "provider_name": "North Clinic",
+        "provider_specialty": "Heart",
+        "payer_name": "Example Mutual",
+        "payer_type": "Private",
+        "diagnosis_category": "Chest",
+        "source_name": "portal",
+    }
+    rows = (
+        {**USUAL_CLAIM, **names, "ingest_seq": n, "claim_id": f"C{n}", "patient_id": f"P{n}", **odd}
+        for n, odd in enumerate(oddities)
+    )
+    return frame(spark, "raw_claims", rows)
+
+
+def claims(spark: SparkSession, *oddities: Mapping) -> DataFrame:
+    """Usual warehouse claims of one episode, numbered from 0, each changed as given."""
+    rows = ({**USUAL_CLAIM, "claim_id": n, **odd} for n, odd in enumerate(oddities))
+    return frame(spark, "claims", rows)
+
+
+def changes(spark: SparkSession, *oddities: Mapping) -> DataFrame:
+    """Updates of claim 0 to the usual values, numbered from 0, each changed as given."""
+    logged = {**USUAL_CLAIM, "claim_id": 0, "operation": "UPDATE", "changed_at": SUBMITTED}
+    rows = ({**logged, "change_id": n, **odd} for n, odd in enumerate(oddities))
+    return frame(spark, "claim_changes", rows)
+
+
 def write_tables(
     folder: Path, rows: Mapping[str, Iterable[Mapping]], start_from: Path | None = None
 ) -> str:
@@ -58,15 +136,6 @@ def keyed(df: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
-def public_functions(module: ModuleType) -> dict[str, Callable]:
-    """The functions that a module itself defines for others to call."""
-    return {
-        name: member
-        for name, member in vars(module).items()
-        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as database:

@@ -1,6 +1,11 @@
 """Every ready-made query that SQL can state returns what DuckDB computes, with the same types."""
 
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from claimloom.queries import (
     analysis,
@@ -18,7 +23,9 @@ from claimloom.queries import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_same_rows, public_functions, run_sql
+from claimloom.queries.catalog import QUERIES, queries_of
+from claimloom.session import overridden
+from tests.support import LARGE_SETTINGS, assert_same_rows, run_sql, shrink_limits
 
 STATEMENTS = {
     cleaning: cleaning_sql,
@@ -72,21 +79,93 @@ SORTED_BY = {
     "denied_value_by_payer": ["denied_amount"],
 }
 
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
+# The queries that take another way through large tables, or that compute with times.
+PLANNED_BY_SIZE = [
+    "clean_claims",
+    "duplicate_claims",
+    "duplicate_clusters",
+    "attribute_conflicts",
+    "check_foreign_keys",
+    "patient_cohort_outcomes",
+    "bottleneck_attribution",
+    "provider_ranking",
+    "provider_tat_quartiles",
+    "denial_impact",
+    "denial_pareto",
+    "error_resolution",
+    "repeated_errors",
+    "pending_bottlenecks",
+    "pending_backlog_daily",
+    "underpayment_leakage",
+    "claim_status_history",
+    "run_etl_from_csv",
+    "build_star_schema",
+    "stream_daily_quality",
+    "stream_claim_tickets",
+]
+
+SQL = {
+    name: getattr(statements, name.upper())
     for module, statements in STATEMENTS.items()
-    for name, query in public_functions(module).items()
+    for name in queries_of(module)
     if name not in WITHOUT_SQL
-]
+}
+
+
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The queries of those tests in this run that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return [item.callspec.params["name"] for item in users]
+
+
+def run_all(
+    spark: SparkSession, names: list[str], data_dir: str, settings: Mapping[str, str]
+) -> dict[str, Future]:
+    """Run queries side by side, each in its own session. One small query keeps few cores busy."""
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        with overridden(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
 
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    result = query(spark, awkward_dir).toArrow()
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    return run_all(spark, selected(request), awkward_dir, {})
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_all(spark, selected(request), empty_dir, {})
+
+
+@pytest.fixture(scope="module")
+def as_if_large(request, spark, awkward_dir):
+    settings = LARGE_SETTINGS | {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.ansi.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        shrink_limits(patch)
+        return run_all(spark, selected(request), awkward_dir, settings)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_tables(name, on_awkward, awkward_dir):
+    result = on_awkward[name].result()
     assert result.num_rows > 0
-    assert_same_rows(result, run_sql(sql, awkward_dir), SORTED_BY.get(query.__name__, ()))
+    assert_same_rows(result, run_sql(SQL[name], awkward_dir), SORTED_BY.get(name, ()))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_empty_tables(name, on_empty, empty_dir):
+    assert_same_rows(on_empty[name].result(), run_sql(SQL[name], empty_dir))
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(sql, empty_dir))
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_with_large_plans_and_foreign_settings(name, as_if_large, awkward_dir):
+    expected = run_sql(SQL[name], awkward_dir)
+    assert_same_rows(as_if_large[name].result(), expected, SORTED_BY.get(name, ()))
