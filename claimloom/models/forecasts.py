@@ -89,8 +89,9 @@ def _store(
     )
     quality = {"training_claims": model.training_claims, **known.agg(*measures).first().asDict()}
     if model.design.family == "binomial" and quality["judged_claims"]:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="guess")
-        quality["area_under_roc"] = evaluator.evaluate(known)
+        histogram = known.groupBy(F.rint(F.col("guess") * 10_000).alias("guess"), label).count()
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="guess", weightCol="count")
+        quality["area_under_roc"] = evaluator.evaluate(histogram)
     files.write_json(spark, f"{location}/quality.json", quality)
     logger.info("Quality of %s: %s", predicted, quality)
     return stored

@@ -18,7 +18,7 @@ from claimloom.functions.claims import submission_lag_days
 from claimloom.functions.measures import named, row_count
 from claimloom.operators.dimensions import with_category, with_provider
 from claimloom.operators.joins import lookup
-from claimloom.session import checkpoint
+from claimloom.session import cached
 from claimloom.sources import files
 from claimloom.sources.tables import Table
 
@@ -30,6 +30,9 @@ DECIMALS = 6
 
 _RIDGE = 1e-6
 
+# Each pass of the fit doubles the correct digits, so a step this small leaves a negligible error.
+_LAST_STEP = 1e-3
+
 
 class Design(NamedTuple):
     """What a model looks at, and its ``family``: gaussian, or binomial for a 0/1 outcome."""
@@ -84,9 +87,10 @@ def _with_effects(
 
 
 def _regress(rows: DataFrame, design: Design) -> dict:
-    matrix = checkpoint(rows.select("label", *design.inputs))
-    assembled = VectorAssembler(inputCols=design.inputs, outputCol="features").transform(matrix)
-    fit = GeneralizedLinearRegression(family=design.family, regParam=_RIDGE).fit(assembled)
+    assembler = VectorAssembler(inputCols=design.inputs, outputCol="features")
+    regression = GeneralizedLinearRegression(family=design.family, regParam=_RIDGE, tol=_LAST_STEP)
+    with cached(rows.select("label", *design.inputs)) as matrix:
+        fit = regression.fit(assembler.transform(matrix))
     weights = (round(float(weight), DECIMALS) for weight in fit.coefficients)
     intercept = round(fit.intercept, DECIMALS)
     return {"intercept": intercept, "weights": dict(zip(design.inputs, weights))}

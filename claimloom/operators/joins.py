@@ -113,3 +113,13 @@ def lookup_small(
     return lookup(
         rows, checkpoint(table), on, spread_by=spread_by, how=how, nulls_match=nulls_match
     )
+
+
+def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in a batch, which should be cached or written.
+
+    The batch's range of keys goes into the scan. Ids grow with time and most changes touch recent
+    claims, so Parquet can usually skip the files of older ones.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest)).join(batch, key, "left_semi")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.operators.joins import matching
 from claimloom.operators.latest import latest_per_key
 from claimloom.session import no_rows
 from claimloom.sources import files
@@ -184,8 +185,8 @@ class KeyedTable:
         return rows.drop("upsert_no")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those with the non-null keys that ``only`` holds."""
-        rows = self.history() if only is None else self.history().join(only, self.keys, "left_semi")
+        """The current rows. In a table with one key column, ``only`` can list the keys wanted."""
+        rows = self.history() if only is None else matching(self.history(), only, *self.keys)
         if len(self._table.folders) > 1:
             rows = latest_per_key(rows, self.keys, ["upsert_no"])
         return rows.drop("upsert_no")

@@ -81,7 +81,9 @@ class DeliveryIntake:
         return deliveries.receipts(self.accepted.read(), self.quarantine.read())
 
     def _route(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(deliveries.number_lines(deliveries.parse_lines(lines))) as delivered:
+        # Caching fixes the splits. A second scan would cut the files anew if executors were lost.
+        with cached(deliveries.parse_lines(lines)) as parsed:
+            delivered = deliveries.number_lines(parsed)
             records = deliveries.accepted_records(delivered).drop("ingest_seq")
             append_once(self.accepted, records, batch_id)
             append_once(self.quarantine, deliveries.rejected_lines(delivered), batch_id)

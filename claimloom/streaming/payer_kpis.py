@@ -8,12 +8,14 @@ from claimloom.functions.claims import has_status, processing_days
 from claimloom.functions.exact import ratio
 from claimloom.functions.measures import named
 from claimloom.operators import changes as change_log
+from claimloom.operators.joins import matching
 from claimloom.policy import APPROVED, DENIED, PENDING
 from claimloom.schemas import LONG, MONEY_TOTAL
 from claimloom.session import cached
 from claimloom.sources.tables import Table
 from claimloom.streaming.runtime import append_once, lacks_batch, last_batch, start_stream
 
+_UNUSED_VALUES = ("patient_id", "provider_id", "icd10_code", "denial_reason", "claim_type")
 _COUNTS = ("total_claims", "approved", "denied", "pending")
 _MONEY = ("total_billed", "total_approved")
 _SUMS = dict.fromkeys([*_COUNTS, "days", "decisions"], LONG) | dict.fromkeys(_MONEY, MONEY_TOTAL)
@@ -40,12 +42,12 @@ class PayerKpis:
 
     ``claims`` is the table as it stood before the first change, and must stay the same across
     restarts. It is totalled once. After that each change takes back what its claim contributed
-    before and adds what it contributes now, so a batch shuffles only the claims that it touches.
+    before and adds what it contributes now, so a batch looks up only the claims that it touches.
     """
 
     def __init__(self, claims: DataFrame, location: str):
         self.location = location
-        self._initial = change_log.states_of_claims(claims)
+        self._initial = change_log.states_of_claims(claims).drop(*_UNUSED_VALUES)
         self._moves = Table(claims.sparkSession, f"{location}/applied_changes")
         self._sums = Table(claims.sparkSession, f"{location}/payer_sums")
 
@@ -75,7 +77,7 @@ class PayerKpis:
         if self._moves.exists:
             known = known.unionByName(self._moves.read().select(*known.columns))
         with cached(change_log.latest_states(states)) as proposed:
-            before = change_log.latest_states(known.join(proposed, "claim_id", "left_semi"))
+            before = change_log.latest_states(matching(known, proposed, "claim_id"))
             append_once(self._moves, change_log.transitions(before, proposed), batch_id)
 
 
