@@ -48,11 +48,19 @@ def mean(value: Column | str, places: int = 2) -> Column:
     return ratio(F.sum(value), F.count(value), places)
 
 
-def day_percentile(days: Column | str, tenths: int) -> Column:
-    """The exact interpolated percentile of whole days at ``tenths`` / 10.
+def _day_percentiles(days: Column | str) -> Column:
+    """Spark keeps one counter per distinct day, so the calendar bounds memory, not the rows."""
+    return F.percentile(days, [0.5, 0.9])
 
-    Spark keeps one counter per distinct value and merges them before the shuffle, so memory is
-    bounded by the calendar and not by the rows. The true result is a multiple of 0.1, so rounding
-    only removes floating-point noise.
+
+def median_days(days: Column | str) -> Column:
+    """The exact interpolated median of whole days."""
+    return _day_percentiles(days)[0]
+
+
+def p90_days(days: Column | str) -> Column:
+    """The exact interpolated 90th percentile of whole days. It shares the median's counters.
+
+    The true result is a multiple of 0.1, so rounding only removes floating-point noise.
     """
-    return F.round(F.percentile(days, tenths / 10), 1)
+    return F.round(_day_percentiles(days)[1], 1)

@@ -45,12 +45,13 @@ def states_of_changes(changes: DataFrame) -> DataFrame:
 
 
 def states_of_claims(claims: DataFrame) -> DataFrame:
-    """The state of claims that no change has touched yet."""
+    """The state of claims that no change has touched yet, with ``created_at``."""
     return claims.select(
         "claim_id",
         *CLAIM_VALUES,
         F.lit(None).cast("long").alias("last_change_id"),
         F.lit(False).alias("is_deleted"),
+        "created_at",
     )
 
 
@@ -75,8 +76,17 @@ def effect() -> Column:
     return F.when(existed & exists, UPDATE).when(exists, INSERT).when(existed, DELETE)
 
 
+def entry_time() -> Column:
+    """A transition's ``created_at``: an update keeps it, an insert sets it."""
+    return F.when(effect() == UPDATE, F.col("before.created_at")).otherwise(F.col("changed_at"))
+
+
 def current_claims(states: DataFrame) -> DataFrame:
     """The claims that exist, with their turnaround and the change that last set them."""
     return states.where(~F.col("is_deleted")).select(
-        "claim_id", *CLAIM_VALUES, processing_days().alias("processing_days"), "last_change_id"
+        "claim_id",
+        *CLAIM_VALUES,
+        "created_at",
+        processing_days().alias("processing_days"),
+        "last_change_id",
     )

@@ -49,9 +49,10 @@ def _planned_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _join(
+def equi_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
+    """A plain join on columns of the same name, in which null keys can be made to match."""
     renamed = {name: f"_found_{name}" for name in on}
     condition = [
         F.col(left).eqNullSafe(F.col(right)) if nulls_match else F.col(left) == F.col(right)
@@ -78,17 +79,17 @@ def lookup(
     that is a cheaper way to the same key columns.
     """
     if _planned_bytes(table) <= MAX_BROADCAST_BYTES:
-        return _join(rows, F.broadcast(table), on, how, nulls_match)
+        return equi_join(rows, F.broadcast(table), on, how, nulls_match)
     hot_keys = find_hot_keys(rows if keys_from is None else keys_from, on)
     if not hot_keys:
-        return _join(rows, table, on, how, nulls_match)
+        return equi_join(rows, table, on, how, nulls_match)
     if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
         raise TypeError(f"Columns {list(on)} must have the same types on both sides.")
     slices = _slice_count(on, hot_keys)
     # A hash and not a random number, so that a retried task sends each row the same way.
     sliced = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return _join(sliced, repeated, [*on, "_slice"], how, nulls_match).drop("_slice")
+    return equi_join(sliced, repeated, [*on, "_slice"], how, nulls_match).drop("_slice")
 
 
 def lookup_small(
@@ -109,7 +110,7 @@ def lookup_small(
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         whole_table = rows.sparkSession.createDataFrame(head, table.schema)
-        return _join(rows, F.broadcast(whole_table), on, how, nulls_match)
+        return equi_join(rows, F.broadcast(whole_table), on, how, nulls_match)
     return lookup(
         rows, checkpoint(table), on, spread_by=spread_by, how=how, nulls_match=nulls_match
     )

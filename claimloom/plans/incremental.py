@@ -15,7 +15,7 @@ from claimloom.schemas import BILL_KEY
 from claimloom.session import concurrently, materialise
 from claimloom.sources.audit_log import AuditLog, Entry
 from claimloom.sources.store import ClaimStore
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import KeyedTable, Table
 
 
 def _merge_bills(table: Table, batch: DataFrame) -> int:
@@ -85,17 +85,21 @@ def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str)
 
 
 class ClaimLedger:
-    """The warehouse's claims at ``location``, kept current from the change log."""
+    """The warehouse's claims at ``location``, kept current from the change log.
+
+    A merge writes only the claims that change, each with the ``effect`` that the change had.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.states = Table(spark, f"{location}/claims")
+        self.states = KeyedTable(spark, f"{location}/claims", ["claim_id"])
         self.refused_changes = Table(spark, f"{location}/refused_changes")
         self.audit_log = AuditLog(spark, f"{location}/claim_audit_log")
 
     def adopt(self, claims: DataFrame) -> None:
         """Start over from a copy of the claims table."""
-        self.states.replace(change_log.states_of_claims(claims))
+        states = change_log.states_of_claims(claims)
+        self.states.replace(states.withColumn("effect", F.lit(change_log.INSERT)))
 
     def claims(self) -> DataFrame:
         """The claims as they now stand."""
@@ -114,16 +118,14 @@ class ClaimLedger:
         )
 
     def _apply(self, changes: DataFrame) -> dict[str | None, int]:
-        stored = self.states.read()
         proposed = change_log.latest_states(change_log.states_of_changes(changes))
-        moves = change_log.transitions(stored, proposed)
         # Written first, a small set of changes is broadcast and the table is not shuffled.
-        applied = materialise(
-            moves.select(*stored.columns, change_log.effect().alias("effect")), "applied-changes"
-        )
-        untouched = stored.join(applied, "claim_id", "left_anti")
-        self.states.replace(untouched.unionByName(applied.drop("effect")))
-        return dict(applied.groupBy("effect").count().collect())
+        proposed = materialise(proposed, "proposed-changes")
+        stored = self.states.find(proposed)
+        moves = change_log.transitions(stored, proposed)
+        outcome = {"effect": change_log.effect(), "created_at": change_log.entry_time()}
+        self.states.upsert(moves.withColumns(outcome).select(*stored.columns))
+        return dict(self.states.last_upsert().groupBy("effect").count().collect())
 
     def _quarantine(self, changes: DataFrame) -> None:
         refused = change_log.invalid_changes(changes)

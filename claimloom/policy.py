@@ -21,6 +21,7 @@ NO_DENIAL_REASON = "Not Applicable"
 RISK_TIERS = {"Low": 0, "Medium": 1_000, "High": 5_000, "Critical": 25_000}
 AGE_BUCKETS = {"0-15d": -1, "16-30d": 15, "31-45d": 30, "45d+": 45}
 TURNAROUND_BUCKETS = {"≤10d": -1, "11-20d": 10, "21-30d": 20, "31-45d": 30, "45d+": 45}
+FILING_DELAYS = {"0-3d": -1, "4-7d": 3, "8-30d": 7, "31-90d": 30, "90d+": 90}
 PENDING_PRIORITIES = {"MEDIUM": 15, "HIGH": 30, "CRITICAL": 45}
 BREACH_RATE_LIGHTS = {"green": -1, "yellow": 15, "red": 30}
 

@@ -56,6 +56,11 @@ def denial_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     return denials.denial_trend(clean_claims(spark, data_dir, as_of))
 
 
+def filing_delay_outcomes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How each payer's denials change with the delay in filing."""
+    return denials.filing_delay_outcomes(clean_claims(spark, data_dir, as_of))
+
+
 def errors_by_provider(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The providers that send malformed diagnosis codes."""
     return denials.errors_by_provider(clean_claims(spark, data_dir, as_of))

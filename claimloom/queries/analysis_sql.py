@@ -99,6 +99,17 @@ SELECT year_month, count(*) AS denials, {_BILLED} AS denied_amount
 FROM clean WHERE {_DENIED} AND year_month IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
+FILING_DELAY_OUTCOMES = f"""{_CLEAN}
+SELECT payer_id,
+       CASE WHEN submission_lag_days <= 3 THEN '0-3d' WHEN submission_lag_days <= 7 THEN '4-7d'
+            WHEN submission_lag_days <= 30 THEN '8-30d' WHEN submission_lag_days <= 90 THEN '31-90d'
+            ELSE '90d+' END AS filing_delay,
+       count(*) AS total_claims, {mean("submission_lag_days")} AS avg_lag_days,
+       {rate(_DENIED)} AS denial_rate_pct, {money("claim_amount", _DENIED)} AS denied_amount
+FROM clean WHERE payer_id IS NOT NULL AND submission_lag_days IS NOT NULL
+GROUP BY 1, 2 ORDER BY payer_id, avg_lag_days
+"""
+
 ERRORS_BY_PROVIDER = f"""{_CLEAN}
 SELECT provider_name, provider_specialty, count(*) AS error_count
 FROM clean WHERE icd10_flag = 1 AND provider_name IS NOT NULL AND provider_specialty IS NOT NULL

@@ -172,4 +172,4 @@ def merge_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = incremental.ClaimLedger(spark, fresh_location(spark, "change-merge"))
     ledger.adopt(read_input(spark, data_dir, "claims"))
     ledger.merge(read_input(spark, data_dir, "claim_changes"))
-    return ledger.claims()
+    return ledger.claims().drop("created_at")

@@ -14,7 +14,7 @@ from claimloom.queries.cleaning import clean_claims
 from claimloom.queries.snapshot import AS_OF
 from claimloom.session import concurrently, fresh_location
 from claimloom.sources import exports
-from claimloom.sources.database import Database, embedded_database_url
+from claimloom.sources.database import Database, embedded_database
 from claimloom.sources.inputs import read_inputs
 from claimloom.sources.tables import Table
 
@@ -97,7 +97,7 @@ def load_claims_to_database(
 
     Without a JDBC ``url`` the database is an embedded one that only this process sees.
     """
-    database = Database(spark, url or embedded_database_url(spark))
+    database = Database(spark, url) if url else embedded_database(spark)
     clean = _stored_clean_claims(spark, data_dir, as_of)
     for _ in range(2):
         database_load.load_database(clean, database)

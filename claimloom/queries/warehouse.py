@@ -59,6 +59,11 @@ def sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnaround.sla_breaches(read_input(spark, data_dir, "claims"))
 
 
+def decision_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How soon each payer decides, counting the claims that still wait."""
+    return turnaround.decision_curve(read_input(spark, data_dir, "claims"), as_of)
+
+
 def bottleneck_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnaround of each payer, claim type and provider, net of the other two."""
     return turnaround.bottleneck_attribution(read_input(spark, data_dir, "claims"))
@@ -125,6 +130,11 @@ def underpayment_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.underpayment_leakage(**read_inputs(spark, data_dir, "claims", *_DIMENSIONS))
 
 
+def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bills that were paid more than once."""
+    return revenue.double_payments(read_input(spark, data_dir, "claims"))
+
+
 def revenue_at_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money by payer type, payer and month, with subtotals."""
     return revenue.revenue_at_risk_rollup(**read_inputs(spark, data_dir, "claims", "payers"))

@@ -85,6 +85,22 @@ FROM (SELECT claim_type,
 GROUP BY 1 ORDER BY breach_rate_pct DESC
 """
 
+DECISION_CURVE = f"""
+WITH waits AS (
+    SELECT payer_id, coalesce(decision_date <= {TODAY}, false) AS ended,
+           (if(ended, decision_date, {TODAY}) - submission_date)::INT AS days
+    FROM claims),
+steps AS (SELECT payer_id, days, count(*) AS decided FROM waits WHERE ended GROUP BY ALL),
+counted AS (
+    SELECT payer_id, days,
+           (SELECT count(*) FROM waits WHERE waits.payer_id IS NOT DISTINCT FROM steps.payer_id
+                                         AND waits.days >= steps.days) AS waiting,
+           decided
+    FROM steps WHERE days >= 0)
+SELECT *, 1 - product(1 - decided / waiting) OVER earlier AS share_decided
+FROM counted WINDOW earlier AS (PARTITION BY payer_id ORDER BY days)
+"""
+
 
 def _backfitted(sweeps: int) -> str:
     rows = "SELECT * FROM usable"
@@ -266,6 +282,17 @@ FROM (SELECT *, claim_amount - approved_amount AS gap,
 GROUP BY 1, 2, 3 ORDER BY total_leakage DESC
 """
 
+DOUBLE_PAYMENTS = f"""
+SELECT payer_id, patient_id, provider_id, service_date, claim_amount, count(*) AS payments,
+       min(claim_id) AS first_claim_id, max(claim_id) AS last_claim_id,
+       {money("approved_amount")} AS total_paid,
+       (total_paid - max(approved_amount))::DECIMAL(22, 2) AS overpaid
+FROM claims
+WHERE {_APPROVED} AND approved_amount > 0
+  AND payer_id IS NOT NULL AND patient_id IS NOT NULL AND provider_id IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5 HAVING payments > 1 ORDER BY overpaid DESC
+"""
+
 REVENUE_AT_RISK_ROLLUP = f"""
 SELECT CASE grouping(payer_type, payer_id, month)
            WHEN 0 THEN 'month' WHEN 1 THEN 'payer' WHEN 3 THEN 'payer_type' ELSE 'total'

@@ -1,4 +1,4 @@
-"""Money that was billed and has not been paid."""
+"""Money that was billed and has not been paid, or was paid twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from claimloom.functions import claims as claim
 from claimloom.functions.measures import billed_with_status, mean, named, row_count, total
 from claimloom.operators.dimensions import with_category, with_payer, with_provider
 from claimloom.operators.subtotals import subtotals
+from claimloom.schemas import BILL_KEY, MONEY_TOTAL
 
 
 def underpayment_leakage(
@@ -35,6 +36,30 @@ def underpayment_leakage(
     )
 
 
+def double_payments(claims: DataFrame) -> DataFrame:
+    """The bills that one payer paid under several claim ids, the largest overpayment first.
+
+    All but the highest payment of a bill may be claimed back.
+    """
+    keys = ["payer_id", *BILL_KEY]
+    paid = claims.where(claim.has_status(policy.APPROVED) & (F.col("approved_amount") > 0))
+    return (
+        paid.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(
+            *named(
+                payments=row_count(),
+                first_claim_id=F.min("claim_id"),
+                last_claim_id=F.max("claim_id"),
+                total_paid=total("approved_amount"),
+                overpaid=(total("approved_amount") - F.max("approved_amount")).cast(MONEY_TOTAL),
+            )
+        )
+        .where(F.col("payments") > 1)
+        .orderBy(F.desc("overpaid"), "first_claim_id")
+    )
+
+
 def revenue_at_risk_rollup(claims: DataFrame, payers: DataFrame) -> DataFrame:
     """Money by payer type, payer and month of service, with subtotals told apart by ``level``."""
     money = {

@@ -1,6 +1,7 @@
 """How long decisions take, and who is responsible for the delay."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from claimloom import policy
 from claimloom.functions import claims as claim
 from claimloom.functions.exact import percent
-from claimloom.functions.measures import day_percentile, mean, named, row_count
+from claimloom.functions.measures import mean, median_days, named, p90_days, row_count
 from claimloom.operators.joins import lookup_small
+from claimloom.operators.ordering import sum_so_far
 from claimloom.session import cached, checkpoint
 
 _FACTORS = {"payer": "payer_id", "claim_type": "claim_type", "provider": "provider_id"}
@@ -29,8 +31,8 @@ def tat_percentiles(claims: DataFrame) -> DataFrame:
             *named(
                 claim_count=row_count(),
                 avg_tat_days=mean("days", 1),
-                median_tat_days=day_percentile("days", 5),
-                p90_tat_days=day_percentile("days", 9),
+                median_tat_days=median_days("days"),
+                p90_tat_days=p90_days("days"),
                 min_days=F.min("days"),
                 max_days=F.max("days"),
             )
@@ -60,6 +62,26 @@ def sla_breaches(
     )
 
 
+def decision_curve(claims: DataFrame, as_of: date) -> DataFrame:
+    """The share of each payer's claims that is decided within so many ``days`` (Kaplan-Meier).
+
+    Turnaround reports leave out undecided claims, which flatters a payer that sits on the hard
+    ones. Here such a claim counts as ``waiting`` for as long as it has waited by ``as_of``.
+    """
+    waited = F.datediff(F.least("decision_date", F.lit(as_of)), "submission_date")
+    payer = Window.partitionBy("payer_id")
+    waiting = sum_so_far(row_count(), payer.orderBy(F.desc("days")))
+    undecided = F.product(1 - F.col("decided") / F.col("waiting")).over(payer.orderBy("days"))
+    return (
+        claims.withColumn("days", waited)
+        .where(F.col("days") >= 0)
+        .groupBy("payer_id", "days")
+        .agg(*named(waiting=waiting, decided=F.count_if(F.col("decision_date") <= as_of)))
+        .where(F.col("decided") > 0)
+        .withColumn("share_decided", 1 - undecided)
+    )
+
+
 def _refitted(factor: str, other_effects: Column) -> Column:
     """A member's mean of the ``excess`` days that the other effects leave unexplained."""
     member = Window.partitionBy(_FACTORS[factor])

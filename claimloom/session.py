@@ -1,6 +1,7 @@
 """The Spark session, the shared working folder, and helpers that run on them."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets Spark merge the small partitions of cached rows, as it does after any other shuffle.
+_MERGE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_PLANNING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -86,8 +91,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     They are computed at once, so that Spark knows their size when it plans a join with them. The
     lineage stays, so a lost block is computed again.
     """
+    with _CACHE_PLANNING, overridden(df.sparkSession, _MERGE_CACHED):
+        df.persist()
     try:
-        df.persist().count()
+        df.count()
         yield df
     finally:
         df.unpersist()

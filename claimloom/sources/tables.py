@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import matching
+from claimloom.operators.joins import equi_join, matching
 from claimloom.operators.latest import latest_per_key
 from claimloom.session import no_rows
 from claimloom.sources import files
@@ -81,11 +81,22 @@ class Table:
         Choosing ``partitions`` here, and not with a filter, spares listing the others and tells
         Spark the true size of what is read.
         """
-        return self._scan(self._partitions(partitions) if partitions else self.folders)
+        return self.read_folders(self._partitions(partitions) if partitions else self.folders)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the :attr:`folders`."""
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+        schema = StructType.fromJson(self._version["schema"])
+        if not folders:
+            return no_rows(self.spark, schema)
+        paths = [f"{self._loads}/{folder}" for folder in folders]
+        reader = self.spark.read.options(basePath=self._loads, **self.file_options)
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
 
     def last_load(self) -> DataFrame:
         """The rows that the last write put into the table."""
-        return self._scan([f for f in self.folders if f.startswith(self._version["load"])])
+        return self.read_folders([f for f in self.folders if f.startswith(self._version["load"])])
 
     def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
@@ -115,16 +126,6 @@ class Table:
         )
         return [f"{self._loads}/{folder}" for folder in stored if folder not in used]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"There is no table at {self.location}.")
-        schema = StructType.fromJson(self._version["schema"])
-        if not folders:
-            return no_rows(self.spark, schema)
-        paths = [f"{self._loads}/{folder}" for folder in folders]
-        reader = self.spark.read.options(basePath=self._loads, **self.file_options)
-        return reader.load(paths, self.file_format, schema).select(*schema.names)
-
     def _partitions(self, wanted: PartitionTest) -> list[str]:
         if not self.partition_by:
             raise ValueError(f"The table at {self.location} is not partitioned.")
@@ -184,19 +185,31 @@ class KeyedTable:
         rows = self._table.last_load().where(F.col("upsert_no") == self.notes["upsert_no"])
         return rows.drop("upsert_no")
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. In a table with one key column, ``only`` can list the keys wanted."""
-        rows = self.history() if only is None else matching(self.history(), only, *self.keys)
-        if len(self._table.folders) > 1:
-            rows = latest_per_key(rows, self.keys, ["upsert_no"])
+    def read(self) -> DataFrame:
+        """The current rows. While the upserts are small, the bulk of the table is not shuffled."""
+        folders = self._table.folders
+        rows = self._table.read_folders(folders[:1])
+        if len(folders) > 1:
+            upserts = self._table.read_folders(folders[1:])
+            untouched = equi_join(rows, upserts, self.keys, "left_anti", nulls_match=True)
+            rows = untouched.unionByName(self._newest(upserts) if len(folders) > 2 else upserts)
         return rows.drop("upsert_no")
 
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The current rows with the given keys, in a table that has a single key column."""
+        return self._newest(matching(self.history(), keys, *self.keys)).drop("upsert_no")
+
+    def replace(self, df: DataFrame) -> None:
+        """Start over with the rows of ``df``, which must hold each key at most once."""
+        self._table.replace(df.withColumn("upsert_no", F.lit(0).cast("long")), upsert_no=0)
+
     def upsert(self, df: DataFrame, **notes: Any) -> None:
         """Insert or replace rows. ``df`` must hold each key at most once."""
+        if len(self._table.folders) >= self.compact_after:
+            self._table.replace(self._newest(self.history()), **self.notes)
         number = self.notes.get("upsert_no", 0) + 1
         rows = df.withColumn("upsert_no", F.lit(number).cast("long"))
-        if len(self._table.folders) < self.compact_after:
-            self._table.append(rows, upsert_no=number, **notes)
-        else:
-            current = latest_per_key(self.history().unionByName(rows), self.keys, ["upsert_no"])
-            self._table.replace(current, upsert_no=number, **notes)
+        self._table.append(rows, upsert_no=number, **notes)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, ["upsert_no"])

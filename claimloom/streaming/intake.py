@@ -16,7 +16,7 @@ from claimloom.schemas import BILL_KEY, RECEIPTS
 from claimloom.session import cached, no_rows
 from claimloom.sources import deliveries
 from claimloom.sources.tables import KeyedTable, Table
-from claimloom.streaming.runtime import append_once, start_stream, upsert_once
+from claimloom.streaming.runtime import append_once, arriving_files, start_stream, upsert_once
 
 
 class ClaimIntake:
@@ -71,7 +71,7 @@ class DeliveryIntake:
         self, folder: str, every: str | None = None, line_ending: str | None = None
     ) -> StreamingQuery:
         """Start or resume watching a folder of deliveries."""
-        lines = deliveries.scan_lines(self.spark.readStream, folder, line_ending)
+        lines = deliveries.scan_lines(arriving_files(self.spark), folder, line_ending)
         return start_stream(lines, self.location, self._route, every)
 
     def receipts(self) -> DataFrame:

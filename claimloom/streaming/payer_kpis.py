@@ -15,7 +15,19 @@ from claimloom.session import cached
 from claimloom.sources.tables import Table
 from claimloom.streaming.runtime import append_once, lacks_batch, last_batch, start_stream
 
-_UNUSED_VALUES = ("patient_id", "provider_id", "icd10_code", "denial_reason", "claim_type")
+# The part of a claim's state that the figures depend on.
+_STATE = (
+    "claim_id",
+    "last_change_id",
+    "is_deleted",
+    "payer_id",
+    "status",
+    "submission_date",
+    "decision_date",
+    "claim_amount",
+    "approved_amount",
+)
+
 _COUNTS = ("total_claims", "approved", "denied", "pending")
 _MONEY = ("total_billed", "total_approved")
 _SUMS = dict.fromkeys([*_COUNTS, "days", "decisions"], LONG) | dict.fromkeys(_MONEY, MONEY_TOTAL)
@@ -47,13 +59,13 @@ class PayerKpis:
 
     def __init__(self, claims: DataFrame, location: str):
         self.location = location
-        self._initial = change_log.states_of_claims(claims).drop(*_UNUSED_VALUES)
+        self._initial = change_log.states_of_claims(claims).select(*_STATE)
         self._moves = Table(claims.sparkSession, f"{location}/applied_changes")
         self._sums = Table(claims.sparkSession, f"{location}/payer_sums")
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of changes."""
-        states = change_log.states_of_changes(changes).select(*self._initial.columns)
+        states = change_log.states_of_changes(changes).select(*_STATE)
         return start_stream(states, self.location, self._apply, every)
 
     def kpis(self) -> DataFrame:
@@ -75,7 +87,7 @@ class PayerKpis:
     def _record_moves(self, states: DataFrame, batch_id: int) -> None:
         known = self._initial
         if self._moves.exists:
-            known = known.unionByName(self._moves.read().select(*known.columns))
+            known = known.unionByName(self._moves.read().select(*_STATE))
         with cached(change_log.latest_states(states)) as proposed:
             before = change_log.latest_states(matching(known, proposed, "claim_id"))
             append_once(self._moves, change_log.transitions(before, proposed), batch_id)

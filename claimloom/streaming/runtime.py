@@ -4,12 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from claimloom.schemas import INPUT_TABLES
 from claimloom.session import overridden
 from claimloom.sources.tables import KeyedTable, Table
 
+# The most input that one batch takes, and so the most work that a crash can undo.
+MAX_BATCH_BYTES = 256 << 30
+
+# Spark would ignore a file that is a week older than the newest, such as a restored delivery.
+_MAX_FILE_AGE = "36500d"
+
 # Used unless the session makes its own choice.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,14 +27,14 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file however old, and works off a backlog in bounded batches."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_MAX_FILE_AGE)
+
+
+def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return arriving_files(spark).schema(INPUT_TABLES[table]).parquet(folder)
 
 
 def lacks_batch(table: Table | KeyedTable, batch_id: int) -> bool:

@@ -76,12 +76,12 @@ class SlaAlerts:
 
     def _news(self, affected: DataFrame, clock: date | None) -> DataFrame:
         """The alerts to raise, amend or clear among the affected claims."""
-        verdicts = self._deadlines.read(only=affected).select(
+        verdicts = self._deadlines.find(affected).select(
             "claim_id", *_DETAILS, holds(F.col("due_date") < F.lit(clock)).alias("is_open")
         )
         if not self.alerts.exists:
             return verdicts.where("is_open")
         was_open = F.col("is_open").alias("was_open")
-        earlier = self.alerts.read(only=affected).select("claim_id", was_open)
+        earlier = self.alerts.find(affected).select("claim_id", was_open)
         compared = verdicts.join(earlier, "claim_id", "left")
         return compared.where(F.col("is_open") | F.col("was_open")).drop("was_open")

@@ -101,6 +101,8 @@ def test_changes_are_counted_quarantined_and_applied_once(spark, location):
     ledger.merge(log.union(changes(spark, {"claim_id": 1, "change_id": -1})))
 
     assert keyed(ledger.claims(), "claim_id", "last_change_id") == {0: 0, 2: None, 8: 4}
+    assert values(ledger.claims().dropna(subset=["created_at"]), "claim_id") == [8]
+    assert ledger.states.history().count() == 3 + 4
     refused = keyed(ledger.refused_changes.read(), "change_id", "reason")
     assert refused == {1: "missing claim_amount", 3: "unknown operation"}
     assert [count for _, count in logged(ledger.audit_log)] == [1, 1, 1, 0, 0, 0]

@@ -57,6 +57,7 @@ SORTED_BY = {
     "error_resolution": ["affected_claims"],
     "pending_bottlenecks": ["days_pending", "error_count"],
     "underpayment_leakage": ["total_leakage"],
+    "double_payments": ["overpaid"],
     "resubmission_success": ["total_resubmissions"],
     "provider_performance": ["avg_tat_days"],
     "payer_performance": ["avg_tat_days"],
@@ -65,6 +66,7 @@ SORTED_BY = {
     "denial_analysis": ["count"],
     "errors_by_provider": ["error_count"],
     "denial_trend": ["year_month"],
+    "filing_delay_outcomes": ["payer_id", "filing_delay"],
     "tat_matrix": ["claim_type", "status"],
     "monthly_tat": ["year_month"],
     "tat_distribution": ["bucket_no"],

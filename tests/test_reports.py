@@ -137,6 +137,21 @@ def test_claims_filed_on_one_day_do_not_continue_each_other(spark):
     assert chains == {0: 1, 2: 2, 3: 4}
 
 
+def test_a_waiting_claim_counts_only_for_as_long_as_it_has_waited(spark):
+    today = SUBMITTED + timedelta(30)
+    young = UNDECIDED | {"submission_date": today - timedelta(7)}
+    rows = claims(spark, young, UNDECIDED, *map(decided_after, (5, 10, 31, -2)))
+    curve = turnaround.decision_curve(rows, today).orderBy("days")
+    assert values(curve, "days", "waiting", "decided") == [(5, 5, 1), (10, 3, 1)]
+    assert values(curve, "share_decided") == pytest.approx([1 / 5, 1 - 4 / 5 * 2 / 3])
+
+
+def test_all_but_the_highest_payment_of_one_payer_is_overpaid(spark):
+    rows = [{"approved_amount": paid} for paid in (90, 70, 95, 0)] + [{"payer_id": 2}, UNDECIDED]
+    report = revenue.double_payments(claims(spark, *rows))
+    assert values(report, "payments", "total_paid", "overpaid") == [(3, 255, 160)]
+
+
 def test_a_provider_is_not_blamed_for_a_slow_payer(spark):
     mix = [(1, 1)] * 3 + [(1, 2), (2, 1)] + [(2, 2)] * 3
     rows = [{"provider_id": v, "payer_id": y, **decided_after(10 * y)} for v, y in mix]

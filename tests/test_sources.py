@@ -17,7 +17,7 @@ from claimloom.schemas import RECORD
 from claimloom.session import materialise, overridden
 from claimloom.sources import deliveries, exports
 from claimloom.sources.audit_log import AuditLog, load_entry
-from claimloom.sources.database import Database, embedded_database_url
+from claimloom.sources.database import embedded_database
 from claimloom.sources.inputs import read_feed, read_input
 from claimloom.sources.tables import KeyedTable, Table
 from tests.awkward_tables import TEXTS
@@ -143,14 +143,14 @@ def test_other_tools_read_an_export_as_standard_csv(spark, location):
 
 def test_clean_claims_come_back_from_a_database_unchanged(spark, awkward_dir):
     clean = materialise(clean_claims(read_feed(spark, awkward_dir), AS_OF), "clean")
-    database = Database(spark, embedded_database_url(spark))
+    database = embedded_database(spark)
     sizes = [load_database(rows, database) for rows in (clean.where("icd10_flag = 1"), clean)]
     assert_same_rows(read_clean_claims(database).toArrow(), clean.toArrow())
     assert keyed(database.audit_log(), "log_id", "record_count") == dict(enumerate(sizes, 1))
 
 
 def test_a_database_load_that_doubled_rows_is_repeated(spark, monkeypatch):
-    database = Database(spark, embedded_database_url(spark))
+    database = embedded_database(spark)
 
     def save_twice(df, table, mode):
         monkeypatch.undo()

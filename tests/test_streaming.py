@@ -1,6 +1,7 @@
 """The streaming jobs, fed out of order and crashed in the middle of a batch."""
 
 import itertools
+import os
 from datetime import timedelta
 from functools import partial
 
@@ -94,6 +95,17 @@ def test_each_delivery_is_taken_in_once(spark, location, drill):
     drill.check(job.receipts(), streams_sql.STREAM_CSV_DELIVERIES)
 
 
+def test_a_delivery_with_an_old_timestamp_is_not_skipped(spark, location, tmp_path):
+    inbox = tmp_path / "deliveries"
+    inbox.mkdir()
+    for name, modified in {"new.csv": 1_700_000_000, "restored.csv": 1_600_000_000}.items():
+        (inbox / name).write_text("header\nbroken\n")
+        os.utime(inbox / name, (modified, modified))
+        DeliveryIntake(spark, location).start(str(inbox)).awaitTermination()
+    receipts = keyed(DeliveryIntake(spark, location).receipts(), "file_name", "rejected_rows")
+    assert receipts == {"new.csv": 1, "restored.csv": 1}
+
+
 def test_an_earlier_copy_that_arrives_later_is_counted_but_not_kept(spark, location, drill):
     job = drill.run(partial(LatestBills, spark, location, AS_OF), "raw_claims")
     drill.check(job.bills.read(), streams_sql.STREAM_DEDUPLICATE)
