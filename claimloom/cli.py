@@ -134,12 +134,8 @@ def segment_providers(spark: SparkSession, args: Arguments) -> None:
 
 
 def score_billing(spark: SparkSession, args: Arguments) -> None:
-    """Score how unusual each bill and payment is, and print the number of findings."""
-    tables = _tables(spark, args)
-    scores = anomalies.unusual_billing(
-        tables["claims"], tables["providers"], tables["diagnosis_codes"], args.output
-    )
-    scores.groupBy("finding").count().show()
+    """Store the claims whose bill or payment is unusual, and print how many there are."""
+    anomalies.unusual_billing(_tables(spark, args), args.output).groupBy("finding").count().show()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

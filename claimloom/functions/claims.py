@@ -21,6 +21,11 @@ def band(value: Column, bounds: Mapping[str, int]) -> Column:
     return F.coalesce(*(F.when(value > bound, label) for label, bound in reversed(bounds.items())))
 
 
+def clipped(value: Column, lowest: float, highest: float) -> Column:
+    """The value, or the bound that it lies beyond. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def has_status(status: str) -> Column:
     """Whether the status is exactly the given one."""
     return F.col("status") == status

@@ -4,27 +4,34 @@ Fixed rules miss an amount keyed a hundred times too high, or a payment that is
 habits of its payer. Here each claim is compared with what its peers lead one to expect.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.claims import has_status
+from claimloom.functions.claims import clipped, has_status
 from claimloom.functions.measures import named
-from claimloom.models.peers import Design, PeerModel, describe, train
+from claimloom.models.peers import Design, PeerModel, train
 from claimloom.policy import APPROVED
+from claimloom.schemas import MONEY
 from claimloom.session import concurrently, materialise
 from claimloom.sources.tables import Table
 
 # The customary cut-off for a robust z-score.
 UNUSUAL_SCORE = 3.5
 
-_AMOUNT = Design(("provider_id", "specialty", "claim_type", "diagnosis_category", "icd10_code"))
-_PAYMENT = Design(("payer_id", "claim_type", "payer_and_type"))
+# What explains the logarithm of a bill, and what the share of it that is paid.
+_DESIGNS = {
+    "log_bill": Design(("provider_id", "icd10_code", "claim_type")),
+    "share": Design(("payer_id", "claim_type", "payer_and_type")),
+}
 
 # Payments are learned from within this range, so that one absurd payment moves no expectation.
 _PLAUSIBLE_SHARES = (0.0, 2.0)
 
+_IDENTITY = ("claim_id", "provider_id", "payer_id", "icd10_code", "claim_type", "claim_amount")
+
 _NORMAL_QUARTILE_RANGE = 1.349
 _SMALLEST_SPREAD = 0.01
 
@@ -39,69 +46,64 @@ def _spread(residual: Column) -> Column:
     return F.greatest(spread, F.lit(_SMALLEST_SPREAD))
 
 
-def _with_expectations(claims: DataFrame, location: str) -> DataFrame:
-    """Add ``usual_<measure>`` for the log of the bill and the share paid, from the other claims."""
-    spark, designs = claims.sparkSession, {"log_bill": _AMOUNT, "share": _PAYMENT}
+def _with_expectations(
+    claims: DataFrame, dimensions: Mapping[str, DataFrame], location: str
+) -> DataFrame:
+    """Add ``usual_log_bill`` and ``usual_share``: what the other claims lead one to expect."""
+    spark = claims.sparkSession
 
     def fit(measure: str) -> None:
-        train(claims.withColumn("label", F.col(measure)), designs[measure], f"{location}/{measure}")
+        examples = claims.withColumn("label", F.col(measure))
+        train(examples, dimensions, _DESIGNS[measure], f"{location}/{measure}")
 
-    concurrently(spark, [partial(fit, measure) for measure in designs])
-    for measure in designs:
+    concurrently(spark, [partial(fit, measure) for measure in _DESIGNS])
+    expected = claims
+    for measure in _DESIGNS:
         model = PeerModel(spark, f"{location}/{measure}")
-        claims = model.predict(claims.withColumn("label", F.col(measure)), trained_on=True)
-        claims = claims.withColumnRenamed("prediction", f"usual_{measure}")
-    return claims.drop("label")
-
+        expected = model.predict(expected, trained_on=True)
+        expected = expected.withColumnRenamed("prediction", f"usual_{measure}")
+    return expected
 
-def unusual_billing(
-    claims: DataFrame,
-    providers: DataFrame,
-    diagnosis_codes: DataFrame,
-    location: str,
-    threshold: float = UNUSUAL_SCORE,
-) -> DataFrame:
-    """Score every claim's bill and payment, and name the ``finding`` where one is unusual.
 
-    Scores are robust z-scores, positive for more than expected. ``anomaly_score`` is the larger
-    magnitude of the two. A bill that is not positive cannot be scored and is a finding in itself.
-    """
-    billed = F.when(F.col("claim_amount") > 0, F.col("claim_amount").cast("double"))
-    paid = F.when(has_status(APPROVED), F.col("approved_amount") / billed)
-    lowest, highest = _PLAUSIBLE_SHARES
-    plausible = F.when(paid < lowest, lowest).when(paid > highest, highest).otherwise(paid)
-    identity = ("claim_id", "provider_id", "payer_id", "icd10_code", "claim_type")
-    described = describe(claims, providers, diagnosis_codes).select(
-        *dict.fromkeys([*identity, *_AMOUNT.factors, *_PAYMENT.factors]),
-        "claim_amount",
-        *named(log_bill=F.log(billed), paid_share=paid, share=plausible),
-    )
-    expected = materialise(
-        _with_expectations(materialise(described, "described-claims"), location), "expectations"
-    )
-
-    bill_gap = F.col("log_bill") - F.col("usual_log_bill")
-    usual_share = F.col("usual_share")
+def _scored(expected: DataFrame, threshold: float) -> DataFrame:
+    bill_gap, usual_share = F.col("log_bill") - F.col("usual_log_bill"), F.col("usual_share")
     spreads = expected.agg(_spread(bill_gap), _spread(F.col("share") - usual_share)).first()
     amount, payment = bill_gap / spreads[0], (F.col("paid_share") - usual_share) / spreads[1]
     finding = (
-        F.when(billed.isNull(), "non-positive bill")
+        F.when(F.isnull("log_bill"), "non-positive bill")
         .when(amount > threshold, "high bill")
         .when(amount < -threshold, "low bill")
         .when(payment > threshold, "high payment")
         .when(payment < -threshold, "low payment")
     )
-    scores = expected.select(
-        *identity,
-        "claim_amount",
+    return expected.select(
+        *_IDENTITY,
         *named(
-            expected_amount=F.round(F.exp("usual_log_bill"), 2),
-            amount_score=F.round(amount, 3),
-            paid_share=F.round("paid_share", 4),
-            expected_share=F.round(usual_share, 4),
-            payment_score=F.round(payment, 3),
-            anomaly_score=F.round(F.greatest(F.abs(amount), F.abs(payment)), 3),
+            expected_amount=F.exp("usual_log_bill").try_cast(MONEY),
+            amount_score=amount,
+            paid_share=F.col("paid_share"),
+            expected_share=usual_share,
+            payment_score=payment,
+            anomaly_score=F.greatest(F.abs(amount), F.abs(payment)),
             finding=finding,
         ),
     )
-    return Table(claims.sparkSession, f"{location}/scores").replace(scores)
+
+
+def unusual_billing(
+    tables: Mapping[str, DataFrame], location: str, threshold: float = UNUSUAL_SCORE
+) -> DataFrame:
+    """Score every claim's bill and payment, and store the unusual ones as ``findings``.
+
+    Scores are robust z-scores, positive for more than expected. ``anomaly_score`` is the larger
+    magnitude of the two. A bill that is not positive cannot be scored and is a finding in itself.
+    """
+    billed = F.when(F.col("claim_amount") > 0, F.col("claim_amount").cast("double"))
+    paid = F.when(has_status(APPROVED), F.col("approved_amount") / billed)
+    plausible = clipped(paid, *_PLAUSIBLE_SHARES)
+    measures = {"log_bill": F.log(billed), "paid_share": paid, "share": plausible}
+    expected = _with_expectations(tables["claims"].withColumns(measures), tables, location)
+    expected = expected.select(*_IDENTITY, *measures, "usual_log_bill", "usual_share")
+    scores = _scored(materialise(expected, "expectations"), threshold)
+    Table(scores.sparkSession, f"{location}/findings").replace(scores.dropna(subset=["finding"]))
+    return scores

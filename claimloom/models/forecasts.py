@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count, total
-from claimloom.models.peers import Design, PeerModel, describe, train
-from claimloom.operators.dimensions import with_payer
+from claimloom.models.peers import Design, PeerModel, train
 from claimloom.policy import APPROVED, DENIED, PENDING
 from claimloom.schemas import MONEY
-from claimloom.session import materialise
 from claimloom.sources import files
 from claimloom.sources.tables import Table
 
@@ -27,12 +25,10 @@ logger = logging.getLogger(__name__)
 _DESIGN = Design(
     factors=(
         "provider_id",
-        "specialty",
         "payer_id",
-        "payer_type",
+        "icd10_code",
         "claim_type",
         "payer_and_type",
-        "diagnosis_category",
         "filing_delay",
     ),
     numbers=("log_amount",),
@@ -43,33 +39,20 @@ def _before(column: str, cutoff: date) -> Column:
     return F.col(column) < F.lit(cutoff)
 
 
-def _clipped(value: Column) -> Column:
-    return F.when(value < 0, 0.0).when(value > 1, 1.0).otherwise(value)
-
-
 def _forecast(
     tables: Mapping[str, DataFrame],
     outcome: Column,
     scored: Column,
     cutoff: date,
     location: str,
-    family: str = "gaussian",
+    binary: bool = False,
 ) -> tuple[PeerModel, DataFrame]:
     """Learn ``outcome`` from the claims settled before the cutoff; predict the ``scored`` ones."""
-    claims = describe(tables["claims"], tables["providers"], tables["diagnosis_codes"])
     settled = _before("submission_date", cutoff) & _before("decision_date", cutoff)
-    claims = with_payer(claims, tables["payers"]).select(
-        "claim_id",
-        "status",
-        "claim_amount",
-        *_DESIGN.factors,
-        *_DESIGN.numbers,
-        *named(actual=outcome, label=F.when(settled, outcome.cast("double")), is_scored=scored),
-    )
-    claims = materialise(claims, "described-claims")
-    train(claims, _DESIGN._replace(family=family), f"{location}/model")
+    claims = tables["claims"].withColumns({"actual": outcome, "label": outcome.cast("double")})
+    train(claims.where(settled), tables, _DESIGN._replace(binary=binary), f"{location}/model")
     model = PeerModel(claims.sparkSession, f"{location}/model")
-    return model, model.predict(claims.where("is_scored"))
+    return model, model.predict(claims.where(scored))
 
 
 def _store(
@@ -88,7 +71,7 @@ def _store(
         baseline_squared_error=F.avg((label - model.mean) ** 2),
     )
     quality = {"training_claims": model.training_claims, **known.agg(*measures).first().asDict()}
-    if model.design.family == "binomial" and quality["judged_claims"]:
+    if model.design.binary and quality["judged_claims"]:
         histogram = known.groupBy(F.rint(F.col("guess") * 10_000).alias("guess"), label).count()
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="guess", weightCol="count")
         quality["area_under_roc"] = evaluator.evaluate(histogram)
@@ -101,7 +84,7 @@ def denial_risk(tables: Mapping[str, DataFrame], cutoff: date, location: str) ->
     """The probability of denial for each claim submitted from the cutoff on."""
     was_denied = F.when(claim.has_status(DENIED), True).when(claim.has_status(APPROVED), False)
     is_new = ~_before("submission_date", cutoff)
-    model, scored = _forecast(tables, was_denied, is_new, cutoff, location, family="binomial")
+    model, scored = _forecast(tables, was_denied, is_new, cutoff, location, binary=True)
     predictions = scored.select(
         "claim_id", *named(denial_probability=F.col("prediction"), was_denied=F.col("actual"))
     )
@@ -131,13 +114,13 @@ def pending_recovery(tables: Mapping[str, DataFrame], cutoff: date, location: st
     The table ``expected_revenue`` sums the pending ones by payer.
     """
     billed = F.col("claim_amount")
-    paid_share = _clipped(F.col("approved_amount").cast("double") / billed)
+    paid_share = claim.clipped(F.col("approved_amount").cast("double") / billed, 0.0, 1.0)
     share = F.when(claim.has_status(DENIED), 0.0).when(claim.has_status(APPROVED), paid_share)
     is_open = claim.has_status(PENDING) | ~_before("submission_date", cutoff)
     positive = {**tables, "claims": tables["claims"].where(billed > 0)}
     model, scored = _forecast(positive, share, is_open, cutoff, location)
 
-    expected = _clipped(F.col("prediction")).cast("decimal(10,9)")
+    expected = claim.clipped(F.col("prediction"), 0.0, 1.0).cast("decimal(10,9)")
     predictions = scored.select(
         "claim_id",
         "payer_id",

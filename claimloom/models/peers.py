@@ -1,12 +1,15 @@
 """Predicting a claim's outcome from how its peers fared.
 
 For each factor, such as the payer or the provider, a claim's peers are the training claims with the
-same value. Their mean outcome, shrunk towards the overall mean when they are few, becomes one input
-of a generalised linear model. The peer totals stay a table and are joined, so there may be any
-number of providers, while the regression has a handful of inputs and needs few passes.
+same value, or *level*. How far their outcome lies from the overall mean is one input of a
+generalised linear model. A level with few claims leans on its *family*: a provider on its
+specialty, a payer on its type, a diagnosis on its category.
+
+The peer totals stay a table and are joined, so there may be any number of providers, while the
+regression has a handful of inputs. Dimensions are joined to those totals and never to the claims.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,18 +19,28 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import submission_lag_days
 from claimloom.functions.measures import named, row_count
-from claimloom.operators.dimensions import with_category, with_provider
-from claimloom.operators.joins import lookup
-from claimloom.session import cached
+from claimloom.operators.joins import lookup, lookup_small
+from claimloom.session import cached, checkpoint
 from claimloom.sources import files
 from claimloom.sources.tables import Table
 
 # A peer group of this many claims is trusted halfway.
-HALF_TRUST_CLAIMS = 20
+HALF_TRUST_CLAIMS = 40
+
+# A training claim takes its peers from the other folds. Leaving out just the claim itself would not
+# do: within a level, that mean falls as the claim's own outcome rises, and gives the outcome away.
+FOLDS = 5
 
 # Sums over partitions differ in their last bits from run to run. Rounding makes reruns agree.
 DECIMALS = 6
 
+# For each factor with families: the dimension that lists its levels, and the family's column.
+_FAMILIES = {
+    "provider_id": ("providers", "specialty"),
+    "payer_id": ("payers", "payer_type"),
+    "icd10_code": ("diagnosis_codes", "category"),
+}
+
 _RIDGE = 1e-6
 
 # Each pass of the fit doubles the correct digits, so a step this small leaves a negligible error.
@@ -35,11 +48,11 @@ _LAST_STEP = 1e-3
 
 
 class Design(NamedTuple):
-    """What a model looks at, and its ``family``: gaussian, or binomial for a 0/1 outcome."""
+    """What a model looks at. ``binary`` is for an outcome that is either 0 or 1."""
 
     factors: Sequence[str]
     numbers: Sequence[str] = ()
-    family: str = "gaussian"
+    binary: bool = False
 
     @property
     def inputs(self) -> list[str]:
@@ -47,9 +60,9 @@ class Design(NamedTuple):
         return [*(f"{factor}_effect" for factor in self.factors), *self.numbers]
 
 
-def describe(claims: DataFrame, providers: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
-    """Add what the models may know of a claim. All of it is known on the day it is submitted."""
-    return with_category(with_provider(claims, providers), diagnosis_codes).withColumns(
+def _described(claims: DataFrame) -> DataFrame:
+    """Add the derived factors and numbers. All are known on the day a claim is submitted."""
+    return claims.withColumns(
         {
             "payer_and_type": F.concat_ws("/", "payer_id", "claim_type"),
             "filing_delay": F.floor(F.log2(F.greatest(submission_lag_days(), F.lit(1)))),
@@ -59,62 +72,100 @@ def describe(claims: DataFrame, providers: DataFrame, diagnosis_codes: DataFrame
 
 
 def _level(factor: str) -> Column:
-    return F.coalesce(F.col(factor).cast("string"), F.lit("(missing)")).alias("level")
+    """A hash of the factor's value, which joins faster than text. Null is a level too."""
+    return F.xxhash64(F.col(factor).cast("string")).alias("level")
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("claim_id"), FOLDS).cast("int")
+
+
+def _totals(counted: Column) -> list[Column]:
+    peers, peer_sum = (F.sum(F.when(counted, F.col(name))) for name in ("peers", "peer_sum"))
+    return named(peers=F.zeroifnull(peers), peer_sum=F.zeroifnull(F.round(peer_sum, DECIMALS)))
 
 
-def _peer_totals(examples: DataFrame, design: Design) -> DataFrame:
-    levels = (F.struct(F.lit(factor).alias("factor"), _level(factor)) for factor in design.factors)
-    return (
-        examples.select("label", F.inline(F.array(*levels)))
-        .groupBy("factor", "level")
-        .agg(*named(peers=row_count(), peer_sum=F.round(F.sum("label"), DECIMALS)))
+def _level_totals(
+    examples: DataFrame, factors: Sequence[str], dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
+    """For each level that is used or listed: its family, and its totals in all and by fold."""
+    levels = {factor: (F.lit(factor).alias("factor"), _level(factor)) for factor in factors}
+    each_level = F.inline(F.array(*(F.struct(*pair) for pair in levels.values())))
+    parts = (
+        examples.select("label", _fold().alias("fold"), each_level)
+        .groupBy("factor", "level", "fold")
+        .agg(*named(peers=row_count(), peer_sum=F.sum("label"), family=F.lit(None).cast("string")))
+    )
+    for factor, (dimension, family) in _FAMILIES.items():
+        if factor in factors and dimension in dimensions:
+            listed = dimensions[dimension].select(*levels[factor], F.col(family).alias("family"))
+            parts = parts.unionByName(listed, allowMissingColumns=True)
+    folds = F.array(*(F.struct(*_totals(F.col("fold") == fold)) for fold in range(FOLDS)))
+    return parts.groupBy("factor", "level").agg(
+        *_totals(F.lit(True)), *named(folds=folds, family=F.min("family"))
     )
 
 
+def _effect(peers: Column, peer_sum: Column, mean: float, fallback: Column) -> Column:
+    """How far the peers lie from the mean, drawn towards ``fallback`` while they are few."""
+    return (peer_sum - peers * mean + HALF_TRUST_CLAIMS * fallback) / (peers + HALF_TRUST_CLAIMS)
+
+
+def _with_family_effect(totals: DataFrame, mean: float) -> DataFrame:
+    effect = F.round(_effect(F.sum("peers"), F.sum("peer_sum"), mean, F.lit(0)), DECIMALS)
+    families = totals.groupBy("factor", "family").agg(effect.alias("family_effect"))
+    return lookup_small(totals, families, ["factor", "family"], spread_by="level").fillna(0)
+
+
 def _with_effects(
     claims: DataFrame, design: Design, totals: Table, mean: float, trained_on: bool
 ) -> DataFrame:
-    """Add each factor's effect. A claim that was ``trained_on`` is not counted among its peers."""
+    """Add each factor's effect. A claim that was ``trained_on`` does not see its own fold."""
     peers, peer_sum = F.col("peers"), F.col("peer_sum")
     if trained_on:
-        peers, peer_sum = peers - F.isnotnull("label").cast("int"), peer_sum - F.zeroifnull("label")
-    effect = F.zeroifnull((peer_sum - peers * mean) / (peers + HALF_TRUST_CLAIMS))
+        own = F.col("folds")[_fold()]
+        peers, peer_sum = peers - own["peers"], peer_sum - own["peer_sum"]
+    effect = F.zeroifnull(_effect(peers, peer_sum, mean, F.col("family_effect")))
     for factor in design.factors:
-        levels = totals.read(lambda name, factor=factor: name == factor).drop("factor")
-        claims = lookup(claims.select("*", _level(factor)), levels, ["level"], spread_by="claim_id")
-        claims = claims.withColumn(f"{factor}_effect", effect).drop(*levels.columns)
+        levels = totals.read(lambda name, factor=factor: name == factor)
+        found = lookup(claims.select("*", _level(factor)), levels, ["level"], spread_by="claim_id")
+        claims = found.select(*claims.columns, effect.alias(f"{factor}_effect"))
     return claims
 
 
 def _regress(rows: DataFrame, design: Design) -> dict:
+    regression = GeneralizedLinearRegression(
+        family="binomial" if design.binary else "gaussian", regParam=_RIDGE, tol=_LAST_STEP
+    )
     assembler = VectorAssembler(inputCols=design.inputs, outputCol="features")
-    regression = GeneralizedLinearRegression(family=design.family, regParam=_RIDGE, tol=_LAST_STEP)
     with cached(rows.select("label", *design.inputs)) as matrix:
         fit = regression.fit(assembler.transform(matrix))
-    weights = (round(float(weight), DECIMALS) for weight in fit.coefficients)
-    intercept = round(fit.intercept, DECIMALS)
+    intercept, *weights = (round(float(w), DECIMALS) for w in (fit.intercept, *fit.coefficients))
     return {"intercept": intercept, "weights": dict(zip(design.inputs, weights))}
 
 
-def train(claims: DataFrame, design: Design, location: str) -> None:
+def train(
+    claims: DataFrame, dimensions: Mapping[str, DataFrame], design: Design, location: str
+) -> None:
     """Fit a model to the claims that have a ``label``, and save it at ``location``.
 
     If the labels do not vary there is nothing to learn, and the model predicts their mean.
     """
-    spark, examples = claims.sparkSession, claims.where(F.isnotnull("label"))
+    spark, examples = claims.sparkSession, _described(claims.where(F.isnotnull("label")))
     size, mean, varies = examples.agg(
         row_count(), F.round(F.avg("label"), DECIMALS), F.min("label") < F.max("label")
     ).first()
-    totals = Table(spark, f"{location}/peer_totals", partition_by="factor")
-    totals.replace(_peer_totals(examples, design).hint("rebalance", "factor"))
     saved = {"design": design._asdict(), "training_claims": size, "mean": mean or 0.0}
     if varies:
+        levels = checkpoint(_level_totals(examples, design.factors, dimensions))
+        totals = Table(spark, f"{location}/peer_totals", partition_by="factor")
+        totals.replace(_with_family_effect(levels, mean))
         saved |= _regress(_with_effects(examples, design, totals, mean, trained_on=True), design)
     files.write_json(spark, f"{location}/model.json", saved)
 
 
 class PeerModel:
-    """The model saved at ``location``. Scoring is joins and column arithmetic."""
+    """The model saved at ``location``. It scores claims by joins and column arithmetic."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._saved = files.read_json(spark, f"{location}/model.json")
@@ -124,16 +175,15 @@ class PeerModel:
         self.training_claims: int = self._saved["training_claims"]
 
     def predict(self, claims: DataFrame, trained_on: bool = False) -> DataFrame:
-        """Add ``prediction``. A value that training never saw counts as average.
+        """Add ``prediction``. A level that the model has never heard of counts as average.
 
-        With ``trained_on``, claims carry their training ``label``, which is kept out of their own
-        prediction.
+        Pass ``trained_on`` for the training claims, so that none is among its own peers.
         """
         if "weights" not in self._saved:
             return claims.withColumn("prediction", F.lit(self.mean))
         terms = (F.col(name) * weight for name, weight in self._saved["weights"].items())
         score = sum(terms, F.lit(self._saved["intercept"]))
-        if self.design.family == "binomial":
+        if self.design.binary:
             score = 1 / (1 + F.exp(-score))
-        rows = _with_effects(claims, self.design, self._totals, self.mean, trained_on)
+        rows = _with_effects(_described(claims), self.design, self._totals, self.mean, trained_on)
         return rows.select(*claims.columns, score.alias("prediction"))

@@ -39,6 +39,8 @@ def _extraction_section(log: DataFrame, table: Table) -> dict[str, Any]:
 
 def _transformation_section(raw: DataFrame, clean: DataFrame, as_of: date) -> dict[str, Any]:
     steps = accounting.transform_report(raw, clean, as_of).collect()
+    for step in steps:
+        logger.info("Step %s dropped %d records.", step.step, step.rows_affected)
     per_step = ("step", "rows_before", "rows_after", "rows_affected")
     totals = ("total_rows_in", "total_rows_out", "rows_dropped", "rows_corrected")
     return {

@@ -39,4 +39,4 @@ def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each claim's bill and payment lie from those of its peers."""
     tables = read_inputs(spark, data_dir, "claims", "providers", "diagnosis_codes")
-    return anomalies.unusual_billing(**tables, location=fresh_location(spark, "unusual-billing"))
+    return anomalies.unusual_billing(tables, fresh_location(spark, "unusual-billing"))

@@ -136,6 +136,11 @@ class Table:
             return [load]
         return [f"{load}/{name}" for name in files.list_names(self.spark, f"{self._loads}/{load}")]
 
+    def _widened(self, added: StructType) -> StructType:
+        """The table's columns, then any new ones. A column is null in the loads that lack it."""
+        stored = StructType.fromJson(self._version["schema"])
+        return StructType([*stored, *(field for field in added if field.name not in stored.names)])
+
     def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         load = f"load={uuid.uuid4()}"
         writer = df.write.options(**self.file_options)
@@ -146,7 +151,7 @@ class Table:
             "load": load,
             "folders": kept + self._folders_of(load),
             "notes": notes,
-            "schema": df.schema.jsonValue(),
+            "schema": (self._widened(df.schema) if kept else df.schema).jsonValue(),
         }
         files.publish_json(self.spark, f"{self.location}/_versions/{number:010d}.json", version)
         self._version = version

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.session import overridden
+from claimloom.session import is_local, overridden
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -28,10 +28,12 @@ def replay(
 ) -> None:
     """After each arrival, start the job from its checkpoint, let it catch up, and let it stop.
 
-    State partitions are never merged and each one costs time in every batch, so the job gets no
-    more of them than there are cores.
+    State partitions are never merged and each one costs time in every batch, so on a single machine
+    the job gets no more of them than there are cores.
     """
-    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get(_PARTITIONS))
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     for arrive in arrivals:
         arrive()
         with overridden(spark, {_PARTITIONS: str(partitions)}):

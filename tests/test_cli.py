@@ -9,8 +9,10 @@ import pytest
 
 from claimloom.cli import main
 from claimloom.plans.analysis import EXPORTS
-from claimloom.queries import analysis_sql, publishing_sql, warehouse_sql
+from claimloom.plans.incremental import ClaimLedger
+from claimloom.queries import analysis_sql, cleaning_sql, loads_sql, publishing_sql, warehouse_sql
 from claimloom.schemas import RECORD
+from claimloom.sources.database import embedded_database
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
 from claimloom.streaming.intake import DeliveryIntake
@@ -45,6 +47,13 @@ def store(spark, awkward_dir, tmp_path_factory):
     return location
 
 
+@pytest.fixture(scope="module")
+def star(store, tmp_path_factory):
+    location = tmp_path_factory.mktemp("star")
+    run("build-warehouse", store, location)
+    return location
+
+
 def test_a_second_analysis_replaces_the_sorted_exports(store, awkward_dir, location):
     listings = []
     for _ in range(2):
@@ -60,11 +69,9 @@ def test_a_second_analysis_replaces_the_sorted_exports(store, awkward_dir, locat
 
 
 def test_a_built_warehouse_can_be_checked_reported_on_and_queried(
-    spark, store, awkward_dir, tmp_path, capsys
+    spark, star, awkward_dir, tmp_path, capsys
 ):
     facts = run_sql(publishing_sql.BUILD_STAR_SCHEMA, awkward_dir).num_rows
-    star = tmp_path / "star"
-    run("build-warehouse", store, star)
 
     run("check-warehouse", star, tmp_path / "checks")
     assert set(values(Table(spark, f"{tmp_path}/checks/unique_keys").read(), "status")) == {"PASS"}
@@ -78,6 +85,38 @@ def test_a_built_warehouse_can_be_checked_reported_on_and_queried(
     assert f"|{facts} " in capsys.readouterr().out
 
 
+def test_a_store_is_kept_current_and_handed_to_a_database(spark, data_root, location):
+    data_dir = str(data_root / "sf0.001")
+    source, dated = f"{data_dir}/raw_claims.parquet", ("--as-of", AS_OF)
+    database = embedded_database(spark)
+    run("merge-batch", source, location, 1, *dated)
+    run("refresh", source, location, "2024-10", *dated)
+    run("quarantine", source, location, *dated)
+    run("load-database", location, database.url)
+
+    kept = ClaimStore(spark, location)
+    expected = run_sql(cleaning_sql.CLEAN_CLAIMS, data_dir)
+    assert_same_rows(kept.clean.read().drop("batch_no").toArrow(), expected)
+    assert set(values(kept.clean.read(), "batch_no")) == {1, None}
+    assert kept.rejected_claims.read().count() == pq.read_metadata(source).num_rows - len(expected)
+    assert values(database.audit_log(), "record_count") == [len(expected)]
+
+
+def test_changes_are_merged_once_however_often_they_are_given(spark, awkward_dir, location):
+    for _ in range(2):
+        run("merge-changes", awkward_dir, f"{awkward_dir}/claim_changes.parquet", location)
+    merged = ClaimLedger(spark, location).claims().drop("created_at")
+    assert_same_rows(merged.toArrow(), run_sql(loads_sql.MERGE_CLAIM_CHANGES, awkward_dir))
+
+
+def test_the_models_run_on_a_warehouse_with_text_ids(spark, star, location):
+    run("forecast", "turnaround", star, location, "2024-07-01")
+    run("segment-providers", star, location)
+    run("score-billing", star, location)
+    for name in ("predictions", "members", "findings"):
+        assert not Table(spark, f"{location}/{name}").read().isEmpty()
+
+
 def test_a_query_is_saved_by_name(awkward_dir, location):
     run("query", "sla_breaches", awkward_dir, "--save-to", location)
     assert_same_rows(pq.read_table(location), run_sql(warehouse_sql.SLA_BREACHES, awkward_dir))

@@ -13,7 +13,7 @@ from claimloom.queries import models
 from claimloom.queries.catalog import queries_of
 from claimloom.sources.inputs import read_inputs
 from claimloom.sources.tables import Table
-from tests.support import keyed, values
+from tests.support import claims, decided_after, frame, keyed, values
 
 CUTOFF = date(2024, 7, 1)
 TABLES = ("claims", "providers", "payers", "diagnosis_codes")
@@ -64,6 +64,19 @@ def test_predictions_ignore_later_outcomes_and_the_layout_of_rows(tables, tmp_pa
     assert risks[0] == risks[1]
 
 
+def test_a_new_provider_is_expected_to_resemble_its_specialty(spark, location):
+    specialties = {1: "Quick", 2: "Slow", 3: "Quick", 4: "Slow"}
+    listed = ({"provider_id": key, "specialty": name} for key, name in specialties.items())
+    history = [{"provider_id": 1, **decided_after(5)}, {"provider_id": 2, **decided_after(45)}]
+    new = [{"provider_id": key, "submission_date": CUTOFF} for key in (3, 99, 4)]
+    small = {
+        "claims": claims(spark, *new, *history * 200),
+        "providers": frame(spark, "providers", listed),
+    }
+    days = keyed(forecasts.turnaround(small, CUTOFF, location), "claim_id", "predicted_days")
+    assert days == pytest.approx({0: 5, 1: 25, 2: 45}, abs=4)
+
+
 @pytest.mark.parametrize(
     ("query", "column", "highest"),
     [
@@ -115,9 +128,7 @@ def test_planted_slips_are_found_and_few_other_claims(tables, location):
             "approved_amount": F.when(F.col("slip") == "low payment", paid / 10).otherwise(paid),
         }
     )
-    scores = anomalies.unusual_billing(
-        damaged, tables["providers"], tables["diagnosis_codes"], location
-    )
+    scores = anomalies.unusual_billing(tables | {"claims": damaged}, location)
 
     slips, findings = keyed(planted, "claim_id", "slip"), keyed(scores, "claim_id", "finding")
     assert findings.keys() == slips.keys()
