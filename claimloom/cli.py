@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.clock import today
 from claimloom.models import anomalies, forecasts, segments
 from claimloom.operators.accounting import rejected_claims
+from claimloom.operators.cleaning import coerce_dates
 from claimloom.plans import analysis, database_load, etl, incremental, warehouse
 from claimloom.queries.catalog import QUERIES
 from claimloom.session import build_session
@@ -36,7 +37,8 @@ _FORECASTS = {
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return inputs.read_parquet(spark, args.feed, "raw_claims")
+    raw = inputs.read_parquet(spark, args.feed, "raw_claims")
+    return coerce_dates(raw, args.date_format) if args.date_format else raw
 
 
 def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -177,11 +179,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS = {
-    load: ("feed", "store", "--as-of", "--approximate"),
+    load: ("feed", "store", "--as-of", "--date-format", "--approximate"),
     load_csv: ("deliveries", "store", "--as-of", "--approximate"),
-    merge_batch: ("feed", "store", "batch_no", "--as-of"),
-    refresh: ("feed", "store", "first_month", "--as-of"),
-    quarantine: ("feed", "store", "--as-of"),
+    merge_batch: ("feed", "store", "batch_no", "--as-of", "--date-format"),
+    refresh: ("feed", "store", "first_month", "--as-of", "--date-format"),
+    quarantine: ("feed", "store", "--as-of", "--date-format"),
     analyse: ("store", "output"),
     load_database: ("store", "url", "--jdbc-options"),
     build_warehouse: ("store", "output"),
@@ -219,6 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
         "--save-to": {"help": "write all rows to this new Parquet folder and print none"},
         "--as-of": {"type": date.fromisoformat, "default": today(), "help": "default: today, UTC"},
+        "--date-format": {"help": "such as MM/dd/yyyy, if the feed's dates are not YYYY-MM-DD"},
         "--approximate": {"action": "store_true", "help": "impute with approximate medians"},
         "--jdbc-options": {"help": "JSON file of JDBC options, such as user and password"},
         "--every": {"help": "keep running, such as every '1 minute'; default: catch up and stop"},

@@ -5,6 +5,7 @@ Text is never trimmed or case-folded, and a comparison with a missing value neve
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +77,16 @@ def clean_missing_values(records: DataFrame, approximate: bool = False) -> DataF
     return fill_denial_reason(impute_amounts(drop_null_ids(records), approximate))
 
 
-def coerce_dates(records: DataFrame) -> DataFrame:
-    """Turn whichever claim dates are present into dates; text must be a real ``YYYY-MM-DD`` day."""
+def coerce_dates(records: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Turn whichever claim dates are present into dates. Text that names no real day becomes null.
+
+    Text must have the form ``YYYY-MM-DD``. For a feed that writes dates otherwise, call this first
+    with a Spark ``pattern`` such as ``MM/dd/yyyy``.
+    """
+    parse = partial(F.try_to_date, format=pattern) if pattern else iso_date
     return records.withColumns(
         {
-            name: iso_date(F.col(name)) if data_type == "string" else F.col(name).cast("date")
+            name: parse(F.col(name)) if data_type == "string" else F.col(name).cast("date")
             for name, data_type in records.dtypes
             if name in DATE_COLUMNS
         }

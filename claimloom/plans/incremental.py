@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators import changes as change_log
 from claimloom.operators import cleaning
+from claimloom.operators.quality import error_flags
 from claimloom.schemas import BILL_KEY
 from claimloom.session import concurrently, materialise
 from claimloom.sources.audit_log import AuditLog, Entry
@@ -18,6 +19,13 @@ from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import KeyedTable, Table
 
 
+def _conclude(store: ClaimStore, entry: Entry) -> None:
+    """Bring the error flags in line with the clean table, if the store has any, and log the job."""
+    if store.error_flags.exists:
+        store.error_flags.replace(error_flags(store.clean.read()))
+    store.audit_log.append(entry)
+
+
 def _merge_bills(table: Table, batch: DataFrame) -> int:
     """Merge a written batch of clean rows into the table; return how many of them won a place.
 
@@ -51,9 +59,9 @@ def _merge_bills(table: Table, batch: DataFrame) -> int:
 def merge_batch(batch: DataFrame, location: str, as_of: date, batch_no: int) -> None:
     """Clean a batch of raw records on its own and merge it into the clean table.
 
-    A record replaces the stored one of its bill only if its ``ingest_seq`` is higher. Matching
-    reads just the key columns of the months that the batch touches. New bills are appended, and a
-    month is rewritten only if it loses a row.
+    ``ingest_seq`` must identify a record across all batches. A record replaces the stored one of
+    its bill only if that number is higher. Matching reads just the key columns of the months that
+    the batch touches. New bills are appended, and a month is rewritten only if it loses a row.
     """
     store = ClaimStore(batch.sparkSession, location)
     is_first = not store.clean.exists
@@ -63,7 +71,7 @@ def merge_batch(batch: DataFrame, location: str, as_of: date, batch_no: int) ->
         merged = store.clean.replace(clean).count()
     else:
         merged = _merge_bills(store.clean, materialise(clean, "clean-batch"))
-    store.audit_log.append(Entry("MERGE", "claims_clean", merged, f"Merged batch {batch_no}"))
+    _conclude(store, Entry("MERGE", "claims_clean", merged, f"Merged batch {batch_no}"))
 
 
 def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str) -> None:
@@ -79,9 +87,7 @@ def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str)
         lambda month: month is not None and month >= first_month,
     )
     loaded = store.clean.last_load().count()
-    store.audit_log.append(
-        Entry("REFRESH", "claims_clean", loaded, f"Refreshed the months from {first_month}")
-    )
+    _conclude(store, Entry("REFRESH", "claims_clean", loaded, f"Refreshed from {first_month} on"))
 
 
 class ClaimLedger:

@@ -187,8 +187,7 @@ class KeyedTable:
 
     def last_upsert(self) -> DataFrame:
         """The rows that the last upsert inserted or replaced."""
-        rows = self._table.last_load().where(F.col("upsert_no") == self.notes["upsert_no"])
-        return rows.drop("upsert_no")
+        return self._table.last_load().drop("upsert_no")
 
     def read(self) -> DataFrame:
         """The current rows. While the upserts are small, the bulk of the table is not shuffled."""

@@ -46,6 +46,12 @@ def test_only_provably_impossible_submissions_are_dropped(spark, parsed):
     assert values(kept, "submission_date") == [None, None, AS_OF, date(2024, 3, 1)]
 
 
+def test_a_feed_can_have_its_own_date_format(spark):
+    raw = feed(spark, *({"service_date": day} for day in ("02/29/2024", "02/30/2024", "junk")))
+    parsed = cleaning.coerce_dates(raw, "MM/dd/yyyy")
+    assert values(parsed, "service_date") == [date(2024, 2, 29), None, None]
+
+
 def test_malformed_codes_are_replaced_and_flagged(spark):
     good, bad = ["I21", "S72.001", "Z99.999"], ["i21.0", "I21.", "S72.001A", "I21\n", "", None]
     flagged = cleaning.flag_invalid_codes(feed(spark, *({"icd10_code": c} for c in good + bad)))

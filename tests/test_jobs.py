@@ -85,6 +85,14 @@ def test_a_refresh_keeps_the_files_of_history_and_can_empty_a_month(spark, locat
     assert logged(store.audit_log) == [("REFRESH", 1)]
 
 
+def test_a_correction_merged_after_a_full_load_clears_its_flag(spark, location):
+    etl.run_etl(feed(spark, {"icd10_code": "bad"}, {"icd10_code": "bad"}), location, AS_OF)
+    incremental.merge_batch(feed(spark, {"ingest_seq": 2}), location, AS_OF, 1)
+    store = ClaimStore(spark, location)
+    assert keyed(store.clean.read(), "ingest_seq", "batch_no") == {1: None, 2: 1}
+    assert values(store.error_flags.read(), "ingest_seq") == [1]
+
+
 def test_changes_are_counted_quarantined_and_applied_once(spark, location):
     ledger = incremental.ClaimLedger(spark, location)
     ledger.adopt(claims(spark, {}, {}, {}))
