@@ -1,6 +1,6 @@
 """Aggregate expressions that the reports share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import has_status
@@ -48,6 +48,15 @@ def mean(value: Column | str, places: int = 2) -> Column:
     return ratio(F.sum(value), F.count(value), places)
 
 
+def distinct_count(df: DataFrame, column: str) -> Column:
+    """The exact number of non-null values in a column of ``df``, as a subquery.
+
+    Beside other aggregates, a distinct count would shuffle all their partial results once for each
+    value. On its own it shuffles only the values.
+    """
+    return df.agg(F.count_distinct(column)).scalar()
+
+
 def _day_percentiles(days: Column | str) -> Column:
     """Spark keeps one counter per distinct day, so the calendar bounds memory, not the rows."""
     return F.percentile(days, [0.5, 0.9])

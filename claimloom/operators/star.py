@@ -21,9 +21,16 @@ def star_schema(table: str) -> StructType:
 
 
 def _as_last_described(clean: DataFrame, key: str, **attributes: str) -> DataFrame:
-    """One row per key, with all attributes as the latest claim gave them, nulls included."""
-    latest = latest_per_key(clean.where(F.isnotnull(key)), [key], ["ingest_seq"])
-    return latest.select(key, *(F.col(source).alias(name) for name, source in attributes.items()))
+    """One row per key, with all attributes as the latest claim gave them, nulls included.
+
+    Claims are first reduced to their distinct descriptions, so that only those are sorted.
+    """
+    descriptions = (
+        clean.where(F.isnotnull(key))
+        .groupBy(key, *(F.col(source).alias(name) for name, source in attributes.items()))
+        .agg(F.max("ingest_seq").alias("ingest_seq"))
+    )
+    return latest_per_key(descriptions, [key], ["ingest_seq"])
 
 
 def _claims(clean: DataFrame) -> DataFrame:

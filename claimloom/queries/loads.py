@@ -60,7 +60,7 @@ def extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = deliveries.read_deliveries(spark, _restored_deliveries(spark, data_dir), "\n")
     store = ClaimStore(spark, fresh_location(spark, "csv-extract"))
     store.rejected_lines.replace(deliveries.rejected_lines(delivered))
-    return delivered.drop("ingest_seq", "line_no")
+    return delivered.drop("ingest_seq", "file_path", "line_no")
 
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

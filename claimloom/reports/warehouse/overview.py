@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import claims as claim
 from claimloom.functions.exact import percent
-from claimloom.functions.measures import mean, named, row_count, status_count, status_rate, total
+from claimloom.functions.measures import (
+    distinct_count,
+    mean,
+    named,
+    row_count,
+    status_count,
+    status_rate,
+    total,
+)
 from claimloom.operators.joins import lookup
 from claimloom.policy import APPROVED, DENIED, PENDING
 
@@ -84,11 +92,10 @@ def executive_kpis(claims: DataFrame) -> DataFrame:
             avg_claim_value=mean("claim_amount"),
         )
     ).withColumns(
-        # Each count scans one column. Inside the aggregate they would copy every row three times.
         {
-            "active_providers": claims.agg(F.count_distinct("provider_id")).scalar(),
-            "active_payers": claims.agg(F.count_distinct("payer_id")).scalar(),
-            "unique_patients": claims.agg(F.count_distinct("patient_id")).scalar(),
+            "active_providers": distinct_count(claims, "provider_id"),
+            "active_payers": distinct_count(claims, "payer_id"),
+            "unique_patients": distinct_count(claims, "patient_id"),
         }
     )
 

@@ -118,6 +118,7 @@ def number_lines(parsed: DataFrame) -> DataFrame:
         .select(
             *named(ingest_seq=F.col("ingest_seq") + in_split, line_no=F.col("line_no") + in_split),
             "file_name",
+            "file_path",
             *RECORD,
             "rejected_line",
         )
@@ -137,13 +138,13 @@ def read_deliveries(spark: SparkSession, folder: str, line_ending: str | None =
 
 def accepted_records(delivered: DataFrame) -> DataFrame:
     """The lines that hold a record."""
-    return delivered.where(F.isnull("rejected_line")).drop("rejected_line")
+    return delivered.where(F.isnull("rejected_line")).drop("file_path", "rejected_line")
 
 
 def rejected_lines(delivered: DataFrame) -> DataFrame:
-    """The broken lines, with where to find them."""
+    """The broken lines. ``line_no`` counts within ``file_path``, as a delivery can have parts."""
     broken = delivered.where(F.isnotnull("rejected_line"))
-    return broken.select("file_name", "line_no", "rejected_line")
+    return broken.select("file_name", "file_path", "line_no", "rejected_line")
 
 
 def receipts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:

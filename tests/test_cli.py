@@ -123,12 +123,13 @@ def test_a_query_is_saved_by_name(awkward_dir, location):
 
 
 def test_a_folder_of_csv_files_is_loaded(spark, tmp_path, location, capsys):
-    deliver(tmp_path / "deliveries")
-    run("load-csv", tmp_path / "deliveries", location, "--as-of", AS_OF)
+    folder = tmp_path / "deliveries"
+    deliver(folder)
+    run("load-csv", folder, location, "--as-of", AS_OF)
     report = json.loads(capsys.readouterr().out)
     assert (report["pipeline_status"], report["transformation"]["total_rows_out"]) == ("SUCCESS", 1)
     rejected = ClaimStore(spark, location).rejected_lines.read()
-    assert values(rejected) == [("monday.csv", 4, "broken")]
+    assert values(rejected) == [("monday.csv", f"file:{folder}/monday.csv", 4, "broken")]
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path, location):

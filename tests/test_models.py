@@ -1,6 +1,7 @@
 """The models, judged on claims that they did not learn from."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -18,6 +19,12 @@ from tests.support import claims, decided_after, frame, keyed, values
 CUTOFF = date(2024, 7, 1)
 TABLES = ("claims", "providers", "payers", "diagnosis_codes")
 
+# Claims that no model has seen the like of.
+STRANGERS = [
+    dict.fromkeys(["provider_id", "payer_id", "icd10_code", "claim_type", "status"]),
+    {"provider_id": -1, "payer_id": 2**62, "icd10_code": "", "claim_type": "診療"},
+]
+
 
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
@@ -64,6 +71,20 @@ def test_predictions_ignore_later_outcomes_and_the_layout_of_rows(tables, tmp_pa
     assert risks[0] == risks[1]
 
 
+def test_a_strict_payer_means_more_risk_and_less_money(spark, tmp_path):
+    lenient = [{"payer_id": 1}] * 180 + [{"payer_id": 1, "status": "Denied"}] * 20
+    strict = [{"payer_id": 2}] * 60 + [{"payer_id": 2, "status": "Denied"}] * 140
+    new = [row | {"submission_date": CUTOFF} for row in (lenient[0], strict[0], *STRANGERS)]
+    small = {"claims": claims(spark, *new, *lenient, *strict)}
+
+    risks = forecasts.denial_risk(small, CUTOFF, f"{tmp_path}/risk")
+    expected = {0: 0.1, 1: 0.7, 2: 0.4, 3: 0.4}
+    assert keyed(risks, "claim_id", "denial_probability") == pytest.approx(expected, abs=0.08)
+    money = forecasts.pending_recovery(small, CUTOFF, f"{tmp_path}/money")
+    shares = {claim: 0.9 * (1 - risk) for claim, risk in expected.items()}
+    assert keyed(money, "claim_id", "expected_share") == pytest.approx(shares, abs=0.05)
+
+
 def test_a_new_provider_is_expected_to_resemble_its_specialty(spark, location):
     specialties = {1: "Quick", 2: "Slow", 3: "Quick", 4: "Slow"}
     listed = ({"provider_id": key, "specialty": name} for key, name in specialties.items())
@@ -115,6 +136,39 @@ def test_segments_are_tight_and_repeatable(spark, tables, location):
     assert keyed(again, "provider_id", "segment") == dict(zip(members.provider_id, members.segment))
 
 
+def test_segments_recover_planted_groups_and_ignore_implausible_claims(spark, location):
+    days = {provider: 20 * (provider % 4) + provider // 4 for provider in range(12)}
+    rows = [{"provider_id": provider, **decided_after(n)} for provider, n in days.items()] * 10
+    ignored = [{"provider_id": None}, {"claim_amount": 0}, decided_after(-1), decided_after(None)]
+    too_few = [{"provider_id": 99}] * 9
+    members = segments.provider_segments(claims(spark, *rows, *ignored * 10, *too_few), location)
+    expected = {provider: (10, provider % 4 + 1) for provider in days}
+    assert keyed(members, "provider_id", "total_claims", "segment") == expected
+
+
+def test_a_bill_is_judged_by_its_own_kind(spark, location):
+    draw = random.Random(5)
+
+    def billed(claim_type, usual, share=0.8):
+        amount = usual * draw.uniform(0.8, 1.25)
+        paid = amount * share * draw.uniform(0.9, 1.1)
+        amounts = {"claim_amount": round(amount, 2), "approved_amount": round(paid, 2)}
+        return {"claim_type": claim_type, **amounts}
+
+    suspects = {
+        "high bill": billed("Pharmacy", 9_000),
+        "low bill": billed("Inpatient", 50),
+        "low payment": billed("Pharmacy", 50, share=0.2),
+        "high payment": billed("Pharmacy", 50, share=1.5),
+        "non-positive bill": billed("Pharmacy", 0),
+    }
+    usual = [billed(*kind) for kind in [("Pharmacy", 50), ("Inpatient", 9_000)] * 300]
+    small = {"claims": claims(spark, *suspects.values(), *usual, *STRANGERS)}
+    findings = keyed(anomalies.unusual_billing(small, location), "claim_id", "finding")
+    assert len(findings) == len(suspects) + len(usual) + len(STRANGERS)
+    assert [findings[n] for n in range(len(suspects) + len(usual))] == [*suspects, *[None] * 600]
+
+
 def test_planted_slips_are_found_and_few_other_claims(tables, location):
     # The slips are made up for the test: bills keyed in cents, and payments short of a digit.
     lot = F.pmod(F.hash("claim_id"), 100)

@@ -114,7 +114,8 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         delivered = deliveries.read_deliveries(spark, str(tmp_path))
     assert values(deliveries.accepted_records(delivered).orderBy("ingest_seq"), "claim_id") == names
-    assert values(deliveries.rejected_lines(delivered)) == [("a.csv", 203, "cut,off")]
+    broken = ("a.csv", f"file:{tmp_path}/a.csv", 203, "cut,off")
+    assert values(deliveries.rejected_lines(delivered)) == [broken]
 
 
 def test_a_long_delivery_is_restored_in_parts_and_read_as_one(spark, location):
