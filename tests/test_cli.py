@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -54,6 +55,17 @@ def star(store, tmp_path_factory):
     return location
 
 
+@pytest.fixture(scope="module")
+def inbox(data_root, tmp_path_factory):
+    folder, samples = tmp_path_factory.mktemp("inbox"), data_root / "sf0.001"
+    for arriving in ("raw_claims", "claims", "claim_errors", "claim_changes"):
+        (folder / arriving).mkdir()
+        shutil.copy(samples / f"{arriving}.parquet", folder / arriving)
+    for fixed in ("claims", "providers"):
+        shutil.copy(samples / f"{fixed}.parquet", folder)
+    return folder
+
+
 def test_a_second_analysis_replaces_the_sorted_exports(store, awkward_dir, location):
     listings = []
     for _ in range(2):
@@ -138,6 +150,22 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, location):
     assert values(DeliveryIntake(spark, location).receipts()) == [("monday.csv", 2, 1, 0, 200)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("ingest", "accepted_claims"),
+        ("deduplicate", "latest_bills"),
+        ("quality", "daily_quality"),
+        ("payer-kpis", "payer_sums"),
+        ("tickets", "early_tickets"),
+        ("sla-alerts", "sla_alerts"),
+    ],
+)
+def test_each_stream_finds_its_inputs_in_the_inbox(spark, inbox, location, job, table):
+    run("stream", job, inbox, location)
+    assert not Table(spark, f"{location}/{table}").read().isEmpty()
+
+
 @pytest.mark.parametrize(
     "words",
     [

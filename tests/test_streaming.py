@@ -19,7 +19,16 @@ from claimloom.streaming.payer_kpis import PayerKpis
 from claimloom.streaming.runtime import read_inbox
 from claimloom.streaming.sla_alerts import SlaAlerts
 from claimloom.streaming.tickets import EarlyTickets
-from tests.support import AS_OF, SUBMITTED, Stopped, assert_same_rows, changes, keyed, run_sql
+from tests.support import (
+    AS_OF,
+    SUBMITTED,
+    Stopped,
+    assert_same_rows,
+    changes,
+    claims,
+    keyed,
+    run_sql,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -121,6 +130,27 @@ def test_payer_figures_ignore_outdated_changes(location, drill):
     drill.check(job.kpis(), streams_sql.STREAM_PAYER_KPIS)
 
 
+def test_a_running_job_follows_a_claim_and_never_revives_it(spark, location, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = PayerKpis(claims(spark, {}, {}), location)
+    running = job.start(read_inbox(spark, str(inbox), "claim_changes"), every="100 milliseconds")
+
+    def claims_after(**change):
+        changes(spark, change).write.parquet(str(inbox), mode="append")
+        # The first wait can end with a poll that began before the file landed.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        return keyed(job.kpis(), "payer_id", "total_claims")
+
+    try:
+        assert claims_after(change_id=1, payer_id=2) == {1: 1, 2: 1}
+        assert claims_after(change_id=3, operation="DELETE") == {1: 1}
+        assert claims_after(change_id=2, payer_id=3) == {1: 1}
+    finally:
+        running.stop()
+
+
 def test_tickets_are_matched_whichever_side_arrives_first(location, drill):
     new_job = partial(EarlyTickets, drill.table("providers"), location)
     job = drill.run(new_job, "claims", "claim_errors")
