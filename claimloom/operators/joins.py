@@ -61,6 +61,26 @@ def equi_join(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _sliced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    spread_by: str,
+    hot_keys: Mapping[int, int],
+) -> DataFrame:
+    if not hot_keys:
+        return equi_join(rows, table, on, how, nulls_match)
+    if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
+        raise TypeError(f"Columns {list(on)} must have the same types on both sides.")
+    slices = _slice_count(on, hot_keys)
+    # A hash and not a random number, so that a retried task sends each row the same way.
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
+    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return equi_join(sliced, repeated, [*on, "_slice"], how, nulls_match).drop("_slice")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -81,15 +101,7 @@ def lookup(
     if _planned_bytes(table) <= MAX_BROADCAST_BYTES:
         return equi_join(rows, F.broadcast(table), on, how, nulls_match)
     hot_keys = find_hot_keys(rows if keys_from is None else keys_from, on)
-    if not hot_keys:
-        return equi_join(rows, table, on, how, nulls_match)
-    if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
-        raise TypeError(f"Columns {list(on)} must have the same types on both sides.")
-    slices = _slice_count(on, hot_keys)
-    # A hash and not a random number, so that a retried task sends each row the same way.
-    sliced = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
-    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return equi_join(sliced, repeated, [*on, "_slice"], how, nulls_match).drop("_slice")
+    return _sliced_join(rows, table, on, how, nulls_match, spread_by, hot_keys)
 
 
 def lookup_small(
@@ -111,9 +123,8 @@ def lookup_small(
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         whole_table = rows.sparkSession.createDataFrame(head, table.schema)
         return equi_join(rows, F.broadcast(whole_table), on, how, nulls_match)
-    return lookup(
-        rows, checkpoint(table), on, spread_by=spread_by, how=how, nulls_match=nulls_match
-    )
+    hot_keys = find_hot_keys(rows, on)
+    return _sliced_join(rows, checkpoint(table), on, how, nulls_match, spread_by, hot_keys)
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -6,13 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.operators import joins
 from claimloom.operators.cleaning import clean_claims
 from claimloom.operators.dimensions import with_provider
 from claimloom.plans.analysis import DASHBOARD_TABLES, EXPORTS
 from claimloom.queries import analysis, warehouse
+from claimloom.session import overridden
 from claimloom.sources.inputs import read_feed, read_inputs
 from claimloom.sources.store import ClaimStore
-from tests.support import AS_OF
+from tests.support import AS_OF, LARGE_SETTINGS
 
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list")
 
@@ -78,6 +80,14 @@ def test_running_sums_take_the_place_of_range_joins(spark, awkward_dir, plan_of,
     assert not re.search("Join|Cartesian", plan_of(query(spark, awkward_dir)))
 
 
+def test_a_table_measured_as_too_large_is_not_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    with overridden(spark, LARGE_SETTINGS):
+        for size, broadcast in {5: True, 6: False}.items():
+            found = joins.lookup_small(spark.range(9), spark.range(size), ["id"], spread_by="id")
+            assert ("BroadcastExchange" in operators(plan_of(found))) == broadcast
+
+
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark, awkward_dir, plan_of, request):
     tables = read_inputs(spark, awkward_dir, "claims", "providers")
     assert "Exchange" not in operators(plan_of(with_provider(**tables)))
