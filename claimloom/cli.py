@@ -1,6 +1,7 @@
 """Clean, check and report on medical insurance claims."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -47,8 +48,12 @@ def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     if files.exists(spark, f"{args.warehouse}/claims.parquet"):
-        return inputs.read_inputs(spark, args.warehouse, *inputs.WAREHOUSE_TABLES)
-    return warehouse.open_star_schema(spark, args.warehouse)
+        tables = inputs.read_inputs(spark, args.warehouse, *inputs.WAREHOUSE_TABLES)
+    else:
+        tables = warehouse.open_star_schema(spark, args.warehouse)
+    if args.merged:
+        tables["claims"] = incremental.ClaimLedger(spark, args.merged).claims()
+    return tables
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -142,7 +147,9 @@ def score_billing(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries on a folder of tables."""
-    _deliver(QUERIES[args.name](spark, args.tables), args)
+    run = QUERIES[args.name]
+    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(run).parameters else {}
+    _deliver(run(spark, args.tables, **dated), args)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -187,14 +194,14 @@ _COMMANDS = {
     analyse: ("store", "output"),
     load_database: ("store", "url", "--jdbc-options"),
     build_warehouse: ("store", "output"),
-    check_warehouse: ("warehouse", "output"),
-    report: ("warehouse", "output", "--as-of"),
+    check_warehouse: ("warehouse", "output", "--merged"),
+    report: ("warehouse", "output", "--as-of", "--merged"),
     merge_changes: ("warehouse", "changes", "output"),
-    forecast: ("outcome", "warehouse", "output", "cutoff"),
-    segment_providers: ("warehouse", "output"),
-    score_billing: ("warehouse", "output"),
-    query: ("name", "tables", "--rows", "--save-to"),
-    sql: ("warehouse", "statement", "--rows", "--save-to"),
+    forecast: ("outcome", "warehouse", "output", "cutoff", "--merged"),
+    segment_providers: ("warehouse", "output", "--merged"),
+    score_billing: ("warehouse", "output", "--merged"),
+    query: ("name", "tables", "--as-of", "--rows", "--save-to"),
+    sql: ("warehouse", "statement", "--merged", "--rows", "--save-to"),
     stream: ("job", "inbox", "output", "--every"),
 }
 
@@ -218,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
         "tables": {"help": "folder of <table>.parquet files"},
         "statement": {"help": "such as 'SELECT * FROM vw_executive_kpis'"},
+        "--merged": {"help": "take the claims from this output of merge-changes"},
         "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
         "--save-to": {"help": "write all rows to this new Parquet folder and print none"},
         "--as-of": {"type": date.fromisoformat, "default": today(), "help": "default: today, UTC"},

@@ -143,13 +143,13 @@ def add_features(
     )
 
 
-def deduplicate(records: DataFrame, *tie_breakers: str) -> DataFrame:
+def deduplicate(records: DataFrame) -> DataFrame:
     """Keep the last record to arrive of each bill.
 
     The bill's own columns are compared, not their fingerprint, in which ids holding a ``|`` could
     collide. The amount leads, as it sorts much faster than ids that share a long prefix.
     """
-    return latest_per_key(records, BILL_KEY[::-1], ["ingest_seq", *tie_breakers])
+    return latest_per_key(records, BILL_KEY[::-1], ["ingest_seq"])
 
 
 def correct_records(raw: DataFrame, as_of: date, approximate: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from claimloom.schemas import INPUT_TABLES
 from claimloom.session import overridden
+from claimloom.sources import files
 from claimloom.sources.tables import KeyedTable, Table
 
 # The most input that one batch takes, and so the most work that a crash can undo.
@@ -74,8 +75,15 @@ def start_stream(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as ``"1 minute"``; without one, catch up and stop."""
+    """Run a batch ``every`` interval, such as ``"1 minute"``; without one, catch up and stop.
+
+    ``location`` belongs to this one job. Without its checkpoint, batches would be numbered from
+    zero again and its tables would skip them as repeats, so the job refuses to start.
+    """
     spark = stream.sparkSession
+    stored = files.list_names(spark, location)
+    if stored and "checkpoint" not in stored:
+        raise FileNotFoundError(f"{location} is not empty but has no checkpoint to resume from.")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     with overridden(spark, settings):

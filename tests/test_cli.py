@@ -10,7 +10,6 @@ import pytest
 
 from claimloom.cli import main
 from claimloom.plans.analysis import EXPORTS
-from claimloom.plans.incremental import ClaimLedger
 from claimloom.queries import analysis_sql, cleaning_sql, loads_sql, publishing_sql, warehouse_sql
 from claimloom.schemas import RECORD
 from claimloom.sources.database import embedded_database
@@ -114,11 +113,13 @@ def test_a_store_is_kept_current_and_handed_to_a_database(spark, data_root, loca
     assert values(database.audit_log(), "record_count") == [len(expected)]
 
 
-def test_changes_are_merged_once_however_often_they_are_given(spark, awkward_dir, location):
+def test_changes_are_merged_once_however_often_they_are_given(awkward_dir, location, tmp_path):
     for _ in range(2):
         run("merge-changes", awkward_dir, f"{awkward_dir}/claim_changes.parquet", location)
-    merged = ClaimLedger(spark, location).claims().drop("created_at")
-    assert_same_rows(merged.toArrow(), run_sql(loads_sql.MERGE_CLAIM_CHANGES, awkward_dir))
+    saved = tmp_path / "claims"
+    run("sql", awkward_dir, "SELECT * FROM claims", "--merged", location, "--save-to", saved)
+    merged = pq.read_table(saved).drop_columns("created_at")
+    assert_same_rows(merged, run_sql(loads_sql.MERGE_CLAIM_CHANGES, awkward_dir))
 
 
 def test_the_models_run_on_a_warehouse_with_text_ids(spark, star, location):
@@ -129,9 +130,11 @@ def test_the_models_run_on_a_warehouse_with_text_ids(spark, star, location):
         assert not Table(spark, f"{location}/{name}").read().isEmpty()
 
 
-def test_a_query_is_saved_by_name(awkward_dir, location):
-    run("query", "sla_breaches", awkward_dir, "--save-to", location)
-    assert_same_rows(pq.read_table(location), run_sql(warehouse_sql.SLA_BREACHES, awkward_dir))
+@pytest.mark.parametrize("name", ["sla_breaches", "pending_bottlenecks"])
+def test_a_query_is_saved_by_name(awkward_dir, location, name):
+    run("query", name, awkward_dir, "--as-of", AS_OF, "--save-to", location)
+    expected = run_sql(getattr(warehouse_sql, name.upper()), awkward_dir)
+    assert_same_rows(pq.read_table(location), expected)
 
 
 def test_a_folder_of_csv_files_is_loaded(spark, tmp_path, location, capsys):

@@ -120,6 +120,13 @@ def test_an_earlier_copy_that_arrives_later_is_counted_but_not_kept(spark, locat
     drill.check(job.bills.read(), streams_sql.STREAM_DEDUPLICATE)
 
 
+def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, location, tmp_path):
+    job = DailyQuality(spark, location)
+    job.counts.upsert(spark.range(1), batch_id=7)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        job.start(read_inbox(spark, str(tmp_path), "raw_claims"))
+
+
 def test_late_records_count_towards_their_day(spark, location, drill):
     job = drill.run(partial(DailyQuality, spark, location), "raw_claims")
     drill.check(job.counts.read(), streams_sql.STREAM_DAILY_QUALITY)
