@@ -37,11 +37,12 @@ def _also_overall(rows: DataFrame) -> DataFrame:
 
 
 def specialty_medians(records: DataFrame, approximate: bool = False) -> DataFrame:
-    """The median amount of each specialty. The null specialty gets the median of all records."""
+    """The medians that missing amounts need. The null specialty gets that of all records."""
     if approximate:
         sketches = amount_sketches(records, _SPECIALTY, "claim_amount")
         return sketched_medians(_also_overall(sketches), _SPECIALTY)
-    return exact_medians(_also_overall(records), _SPECIALTY, "claim_amount", row_id="ingest_seq")
+    basis = _also_overall(records)
+    return exact_medians(basis, _SPECIALTY, "claim_amount", "ingest_seq", only_incomplete=True)
 
 
 def _with_median(records: DataFrame, medians: DataFrame) -> DataFrame:

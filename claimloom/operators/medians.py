@@ -27,28 +27,37 @@ def _touches_middle() -> Column:
     return (below * 2 <= size) & ((below + F.col("count")) * 2 >= size)
 
 
-def exact_medians(df: DataFrame, key: str, amount: str, row_id: str) -> DataFrame:
+def exact_medians(
+    df: DataFrame, key: str, amount: str, row_id: str, only_incomplete: bool = False
+) -> DataFrame:
     """``key`` and ``median`` for each key that has amounts, rounded to cents away from zero.
 
     The built-in ``median`` holds every distinct amount of a group in one task's memory. This
     selects it in two scans that shuffle only counts: the first counts rows per price band to find
     the band that holds the middle, the second counts the amounts within that band. ``row_id`` is
     read only if there are too many groups to broadcast, to spread a very common price.
+
+    ``only_incomplete`` leaves out the keys that lack no amount. If that is all of them, there is
+    no second scan.
     """
-    values = df.where(F.isnotnull(amount)).select(
-        key, amount, row_id, _price_band(F.col(amount)).alias("band")
-    )
+    values = df.select(key, amount, row_id, _price_band(F.col(amount)).alias("band"))
     group = Window.partitionBy(key)
     middle_bands = (
         values.groupBy(key, "band")
-        .count()
-        .withColumn("below", sum_before("count", group.orderBy("band")))
-        .withColumn("size", F.sum("count").over(group))
-        .where(_touches_middle())
-        .drop("count")
+        .agg(F.count(amount).alias("count"))
+        .withColumns(
+            {
+                "below": sum_before("count", group.orderBy("band")),
+                "size": F.sum("count").over(group),
+                "wanted": F.max(F.isnull("band")).over(group) if only_incomplete else F.lit(True),
+            }
+        )
+        .where(F.col("wanted") & _touches_middle())
+        .drop("count", "wanted")
     )
+    known = values.where(F.isnotnull(amount))
     candidates = lookup_small(
-        values, middle_bands, [key, "band"], spread_by=row_id, how="inner", nulls_match=True
+        known, middle_bands, [key, "band"], spread_by=row_id, how="inner", nulls_match=True
     )
     below = F.min("below").over(group) + sum_before("count", group.orderBy(amount))
     return (

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators import joins
-from claimloom.operators.cleaning import clean_claims
+from claimloom.operators.cleaning import clean_claims, specialty_medians
 from claimloom.operators.dimensions import with_provider
 from claimloom.plans.analysis import DASHBOARD_TABLES, EXPORTS
 from claimloom.queries import analysis, warehouse
@@ -44,6 +44,12 @@ def test_cleaning_shuffles_once_and_thins_out_copies_before_it(clean, plan_of):
     assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+def test_a_feed_without_missing_amounts_is_not_scanned_again(spark, awkward_dir, plan_of):
+    raw = read_feed(spark, awkward_dir)
+    assert "Scan parquet" in plan_of(specialty_medians(raw))
+    assert "Scan parquet" not in plan_of(specialty_medians(raw.dropna(subset=["claim_amount"])))
+
+
 def test_a_report_reads_only_its_columns_of_the_feed(spark, awkward_dir, plan_of):
     plan = plan_of(analysis.denied_value_by_payer(spark, awkward_dir))
     assert "payer_name" in plan
