@@ -1,20 +1,17 @@
 """Joins from many rows to one that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from claimloom.session import checkpoint
+from claimloom.session import materialise
 
 # A key with more rows than this is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
 
-# Slicing the largest keys is enough: any other key holds under a thousandth of the rows, and is
-# joined as usual.
-MAX_HOT_KEYS = 1_000
-
 # No table is broadcast beyond this size, and a computed one not beyond this many rows either.
 MAX_BROADCAST_BYTES = 10 << 20
 MAX_BROADCAST_ROWS = 200_000
@@ -22,26 +19,52 @@ MAX_BROADCAST_ROWS = 200_000
 _SAMPLED_ROWS_PER_SLICE = 100
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each oversized key to the number of slices it needs.
+class Measured(NamedTuple):
+    """A table in the shared folder, with the size that the executors found as they wrote it."""
+
+    table: DataFrame
+    rows: int
+    bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.rows <= MAX_BROADCAST_ROWS and self.bytes <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, (ArrayType, MapType, StructType)):
+        # As JSON, an element of eight bytes takes at least a digit and a comma.
+        content = F.octet_length(F.to_json(value)).cast("long") * 4
+    else:
+        return F.lit(8).cast("long")
+    return F.coalesce(content, F.lit(0)).cast("long") + 8
+
+
+def measure(df: DataFrame, purpose: str) -> Measured:
+    """Compute a table once, and count its rows and uncompressed bytes along the way."""
+    size = sum(_bytes_of(df[n], field.dataType) for n, field in enumerate(df.schema))
+    seen = Observation()
+    counted = df.observe(seen, F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+    table = materialise(counted, purpose)
+    return Measured(table, seen.get["rows"], seen.get["bytes"] or 0)
+
+
+def hot_keys(rows: DataFrame, key: Column, rows_per_slice: int) -> Measured:
+    """Every ``_key`` with more rows than a slice takes, and the number of ``_slices`` it needs.
 
-    Sizes are estimated from a sample. The estimate only steers how work is spread: joins return
-    the same rows whichever keys it finds.
+    Sizes are estimated from a sample. The estimate only steers how work is spread: results are
+    the same whichever keys it finds.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
     sizes = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*on))
-        .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)).alias("slices"))
+        .groupBy(key.alias("_key"))
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("_slices"))
     )
-    largest = sizes.where(F.col("slices") > 1).orderBy(F.desc("slices")).limit(MAX_HOT_KEYS)
-    return dict(largest.collect())
-
-
-def _slice_count(on: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
-    key = F.xxhash64(*on)
-    slices = F.create_map(*map(F.lit, chain.from_iterable(hot_keys.items())))
-    return F.when(key.isin(*hot_keys), slices[key]).otherwise(1)
+    return measure(sizes.where(F.col("_slices") > 1), "hot-keys")
 
 
 def _planned_bytes(table: DataFrame) -> int:
@@ -61,6 +84,26 @@ def equi_join(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key that is the same on both sides, even if their types differ."""
+    common = rows.select(*on).union(table.select(*on)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+
+
+def _with_slices(df: DataFrame, key: Column, hot: Measured, salt: Column) -> DataFrame:
+    """Add the ``_slices`` of each row's key: one, unless the key is hot."""
+    keyed = df.withColumn("_key", key)
+    if hot.is_small:
+        found = keyed.join(F.broadcast(hot.table), "_key", "left")
+    else:
+        # With this many hot keys, each is repeated once per task and met by a salted join.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        repeated = hot.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        salted = keyed.withColumn("_salt", F.pmod(salt, F.lit(tasks)))
+        found = salted.join(repeated, ["_key", "_salt"], "left")
+    return found.drop("_key", "_salt").fillna({"_slices": 1})
+
+
 def _sliced_join(
     rows: DataFrame,
     table: DataFrame,
@@ -68,22 +111,25 @@ def _sliced_join(
     how: str,
     nulls_match: bool,
     spread_by: str,
-    hot_keys: Mapping[int, int],
+    keys_from: DataFrame,
 ) -> DataFrame:
-    if not hot_keys:
+    key = _key_hash(rows, table, on)
+    hot = hot_keys(keys_from, key, ROWS_PER_SLICE)
+    if not hot.rows:
         return equi_join(rows, table, on, how, nulls_match)
-    if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
-        raise TypeError(f"Columns {list(on)} must have the same types on both sides.")
-    slices = _slice_count(on, hot_keys)
     # A hash and not a random number, so that a retried task sends each row the same way.
-    sliced = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
-    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return equi_join(sliced, repeated, [*on, "_slice"], how, nulls_match).drop("_slice")
+    salt, slices = F.xxhash64(spread_by), F.col("_slices")
+    sliced = _with_slices(rows, key, hot, salt).withColumn("_slice", F.pmod(salt, slices))
+    repeated = _with_slices(table, key, hot, key).withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    sides = sliced.drop("_slices"), repeated.drop("_slices")
+    return equi_join(*sides, [*on, "_slice"], how, nulls_match).drop("_slice")
 
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     *,
     spread_by: str,
@@ -93,15 +139,19 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has one row per key.
 
-    A table whose files are small is broadcast. Otherwise the rows of a hot key are spread over
-    several tasks by ``spread_by``, a column that varies within the key, and only the table rows of
-    hot keys are repeated. Finding those keys evaluates ``rows`` once more, or ``keys_from`` if
-    that is a cheaper way to the same key columns.
+    A table that was measured as small, or whose files are small, is broadcast. Otherwise the rows
+    of every hot key are spread over several tasks by ``spread_by``, a column that varies within
+    the key, and only the table rows of hot keys are repeated. Finding those keys evaluates ``rows``
+    once more, or ``keys_from`` if that is a cheaper way to the same key columns.
     """
-    if _planned_bytes(table) <= MAX_BROADCAST_BYTES:
+    if isinstance(table, Measured):
+        table, is_small = table.table, table.is_small
+    else:
+        is_small = _planned_bytes(table) <= MAX_BROADCAST_BYTES
+    if is_small:
         return equi_join(rows, F.broadcast(table), on, how, nulls_match)
-    hot_keys = find_hot_keys(rows if keys_from is None else keys_from, on)
-    return _sliced_join(rows, table, on, how, nulls_match, spread_by, hot_keys)
+    keys_from = rows if keys_from is None else keys_from
+    return _sliced_join(rows, table, on, how, nulls_match, spread_by, keys_from)
 
 
 def lookup_small(
@@ -116,15 +166,10 @@ def lookup_small(
     """Like :func:`lookup`, for a computed table that is probably small.
 
     Spark cannot foresee the size of an aggregate, and would shuffle ``rows`` before finding out
-    that it need not have. So the table is computed now and measured. Within the bounds it is
-    broadcast and ``rows`` stay where they are; beyond them it takes the sliced shuffle join.
+    that it need not have. So the table is computed now, once, and measured on the executors.
     """
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        whole_table = rows.sparkSession.createDataFrame(head, table.schema)
-        return equi_join(rows, F.broadcast(whole_table), on, how, nulls_match)
-    hot_keys = find_hot_keys(rows, on)
-    return _sliced_join(rows, checkpoint(table), on, how, nulls_match, spread_by, hot_keys)
+    measured = measure(table, "lookup")
+    return lookup(rows, measured, on, spread_by=spread_by, how=how, nulls_match=nulls_match)
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -53,11 +53,28 @@ def test_a_hot_key_is_spread_over_the_tasks(sides):
     assert max(per_task.values()) < KEYS.count(1) / 2
 
 
-@pytest.mark.usefixtures("large_plans")
-def test_slicing_refuses_keys_of_different_types(sides):
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("kind", ["int", "double", "decimal(9,1)"])
+def test_keys_of_different_types_match_on_either_plan(sides, kind):
     rows, names = sides
-    with pytest.raises(TypeError, match="same types"):
-        joins.lookup(rows, names.withColumn("key", names.key.cast("int")), ["key"], spread_by="id")
+    found = joins.lookup(rows, names.withColumn("key", names.key.cast(kind)), ["key"], spread_by="id")
+    expected = {n: str(key) if key and key in LISTED else None for n, key in enumerate(KEYS)}
+    assert keyed(found, "id", "name") == expected
+    assert found.dtypes == [*rows.dtypes, ("name", "string")]
+
+
+@pytest.mark.usefixtures("large_plans")
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch, broadcast_bytes):
+    rows = spark.range(1_500 * 400).withColumn("key", F.col("id") % 1_500)
+    names = spark.range(1_500).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    too_large = joins.Measured(names, rows=10**9, bytes=10**12)
+
+    found = joins.lookup(rows, too_large, ["key"], spread_by="id")
+    placed = found.select("key", "name", F.spark_partition_id().alias("task"))
+    spread = placed.groupBy("key", "name").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert sorted(values(spread)) == [(key, -key, 400, True) for key in range(1_500)]
 
 
 @pytest.mark.usefixtures("either_plan")
