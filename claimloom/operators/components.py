@@ -7,10 +7,12 @@ logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
 analysis", 2020).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, measure
 from claimloom.session import materialise
 
 
@@ -41,24 +43,28 @@ def relabel(
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Label the nodes of the edges ``(a, b)``; connected nodes get the same member as ``label``.
 
     Each pass is written out. A checkpoint would cut the lineage too, but would inherit size
-    estimates that multiply with every join, until planning takes longer than the work.
+    estimates that multiply with every join, until planning takes longer than the work. If given,
+    ``finish`` labels what is left of the graph once that is measured to be small.
     """
-    edges = materialise(_simplified(edges), "edges")
-    passes = []
-    while not edges.isEmpty():
-        targets = materialise(_merge_targets(edges, seed=len(passes)), "merge-targets")
+    left, passes = measure(_simplified(edges), "edges"), []
+    while left.rows and not (finish and left.is_small):
+        targets = materialise(_merge_targets(left.table, seed=len(passes)), "merge-targets")
         passes.append(targets)
-        merged = edges.withColumn("edge", F.hash("a", "b"))
+        merged = left.table.withColumn("edge", F.hash("a", "b"))
         for end in ("a", "b"):
-            merged = relabel(merged, end, targets, spread_by="edge", keys_from=edges)
-        edges = materialise(_simplified(merged), "edges")
+            merged = relabel(merged, end, targets, spread_by="edge", keys_from=left.table)
+        left = measure(_simplified(merged), "edges")
 
     # Unwinding from the smallest graph touches each pass's table only once.
-    labels = edges.toDF("node", "label")
+    labels = left.table.toDF("node", "label")
+    if left.rows:
+        labels = materialise(finish(left.table), "labels")
     for targets in reversed(passes):
         labels = relabel(targets, "label", labels, spread_by="node")
     return labels

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from claimloom.session import materialise
+from claimloom.session import materialise, no_rows
 
 # A key with more rows than this is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
@@ -33,23 +33,31 @@ class Measured(NamedTuple):
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
+    """Eight bytes for the value's place in a row, and its content if that does not fit there."""
+    none = F.lit(0).cast("long")
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
-    elif isinstance(kind, (ArrayType, MapType, StructType)):
-        # As JSON, an element of eight bytes takes at least a digit and a comma.
-        content = F.octet_length(F.to_json(value)).cast("long") * 4
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), none)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, none, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
     else:
-        return F.lit(8).cast("long")
-    return F.coalesce(content, F.lit(0)).cast("long") + 8
+        return none + 8
+    return F.coalesce(content, none) + 8
 
 
-def measure(df: DataFrame, purpose: str) -> Measured:
-    """Compute a table once, and count its rows and uncompressed bytes along the way."""
-    size = sum(_bytes_of(df[n], field.dataType) for n, field in enumerate(df.schema))
+def measure(df: DataFrame, purpose: str, dictionary: bool = True) -> Measured:
+    """Materialise a table, and count its rows and uncompressed bytes along the way."""
+    size = sum(_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
     seen = Observation()
     counted = df.observe(seen, F.count("*").alias("rows"), F.sum(size).alias("bytes"))
-    table = materialise(counted, purpose)
-    return Measured(table, seen.get["rows"], seen.get["bytes"] or 0)
+    table = materialise(counted, purpose, dictionary)
+    if not seen.get["rows"]:
+        return Measured(no_rows(df.sparkSession, df.schema), 0, 0)
+    return Measured(table, **seen.get)
 
 
 def hot_keys(rows: DataFrame, key: Column, rows_per_slice: int) -> Measured:
@@ -104,17 +112,24 @@ def _with_slices(df: DataFrame, key: Column, hot: Measured, salt: Column) -> Dat
     return found.drop("_key", "_salt").fillna({"_slices": 1})
 
 
-def _sliced_join(
+def lookup_large(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    how: str,
-    nulls_match: bool,
+    *,
     spread_by: str,
-    keys_from: DataFrame,
+    how: str = "left",
+    nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
+    """Join ``rows`` to a table with one row per key by shuffling both.
+
+    The rows of every hot key are spread over several tasks by ``spread_by``, a column that varies
+    within the key, and only the table rows of hot keys are repeated. Finding those keys evaluates
+    ``rows`` once more, or ``keys_from`` if that is a cheaper way to the same key columns.
+    """
     key = _key_hash(rows, table, on)
-    hot = hot_keys(keys_from, key, ROWS_PER_SLICE)
+    hot = hot_keys(rows if keys_from is None else keys_from, key, ROWS_PER_SLICE)
     if not hot.rows:
         return equi_join(rows, table, on, how, nulls_match)
     # A hash and not a random number, so that a retried task sends each row the same way.
@@ -139,10 +154,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table of any size that has one row per key.
 
-    A table that was measured as small, or whose files are small, is broadcast. Otherwise the rows
-    of every hot key are spread over several tasks by ``spread_by``, a column that varies within
-    the key, and only the table rows of hot keys are repeated. Finding those keys evaluates ``rows``
-    once more, or ``keys_from`` if that is a cheaper way to the same key columns.
+    A table that was measured as small, or whose files are small, is broadcast. Any other goes to
+    :func:`lookup_large`.
     """
     if isinstance(table, Measured):
         table, is_small = table.table, table.is_small
@@ -150,8 +163,9 @@ def lookup(
         is_small = _planned_bytes(table) <= MAX_BROADCAST_BYTES
     if is_small:
         return equi_join(rows, F.broadcast(table), on, how, nulls_match)
-    keys_from = rows if keys_from is None else keys_from
-    return _sliced_join(rows, table, on, how, nulls_match, spread_by, keys_from)
+    return lookup_large(
+        rows, table, on, spread_by=spread_by, how=how, nulls_match=nulls_match, keys_from=keys_from
+    )
 
 
 def lookup_small(
@@ -170,13 +184,3 @@ def lookup_small(
     """
     measured = measure(table, "lookup")
     return lookup(rows, measured, on, spread_by=spread_by, how=how, nulls_match=nulls_match)
-
-
-def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose ``key`` occurs in a batch, which should be cached or written.
-
-    The batch's range of keys goes into the scan. Ids grow with time and most changes touch recent
-    claims, so Parquet can usually skip the files of older ones.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest)).join(batch, key, "left_semi")

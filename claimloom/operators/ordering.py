@@ -5,6 +5,8 @@ a summary with one row per block tells it what came before. There are no more bl
 partitions, which bounds the summary, so it can be broadcast.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -36,18 +38,25 @@ def sum_so_far(value: Column | str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def with_running_total(df: DataFrame, name: str, value: Column, *order: Column | str) -> DataFrame:
-    """Add the sum of ``value`` over each row and all rows before it in ``order``."""
+def with_running_totals(
+    df: DataFrame, values: Mapping[str, Column], *order: Column | str
+) -> DataFrame:
+    """Add under each name the sum of its value over a row and all rows before it in ``order``."""
     blocks = sorted_blocks(df, *order)
-    carried = (
-        blocks.groupBy(BLOCK)
-        .agg(F.sum(value).alias("subtotal"))
-        .select(BLOCK, sum_before("subtotal", Window.orderBy(BLOCK)).alias("_carried"))
-    )
-    within_block = sum_so_far(value, Window.partitionBy(BLOCK).orderBy(*order))
-    return blocks.join(F.broadcast(carried), BLOCK).select(
-        *df.columns, (F.col("_carried") + within_block).alias(name)
+    in_order = Window.orderBy(BLOCK)
+    earlier = (sum_before(F.sum(value), in_order).alias(name) for name, value in values.items())
+    carried = blocks.groupBy(BLOCK).agg(*earlier).select(BLOCK, F.struct(*values).alias("_carried"))
+    within_block = Window.partitionBy(BLOCK).orderBy(*order)
+    totals = (
+        (F.col("_carried")[name] + sum_so_far(value, within_block)).alias(name)
+        for name, value in values.items()
     )
+    return blocks.join(F.broadcast(carried), BLOCK).select(*df.columns, *totals)
+
+
+def with_running_total(df: DataFrame, name: str, value: Column, *order: Column | str) -> DataFrame:
+    """:func:`with_running_totals` for a single value."""
+    return with_running_totals(df, {name: value}, *order)
 
 
 def _quartile(position: Column, rows: Column) -> Column:

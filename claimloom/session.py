@@ -81,10 +81,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: readers skip columns and Spark knows the size."""
+def materialise(df: DataFrame, purpose: str, dictionary: bool = True) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: readers skip columns and Spark knows the size.
+
+    A table of hashes is written faster without trying to build a ``dictionary`` of its values.
+    """
     path = fresh_location(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", dictionary).parquet(path)
     discard_on_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

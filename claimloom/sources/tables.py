@@ -4,31 +4,40 @@ Overwriting a folder deletes the old rows before the new ones exist, so a job th
 leaves nothing, and no job can read the table that it replaces. Here Spark writes each *load* to a
 folder of its own, and a small numbered JSON file then names the folders that make up the table::
 
-    claims_clean/_versions/0000000002.json
-    claims_clean/_loads/load=3fa9.../year_month=2024-10/part-...parquet
+    claims_clean/_versions/0000000/0000000002.json
+    claims_clean/_loads/load=full-3fa9.../year_month=2024-10/part-...parquet
 
 Readers follow the newest version. A table has one writer at a time. Nothing is ever deleted here;
 :meth:`Table.unused_folders` tells a retention job what can go.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import Any, ClassVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import equi_join, matching
+from claimloom.operators.joins import equi_join
 from claimloom.operators.latest import latest_per_key
 from claimloom.session import no_rows
 from claimloom.sources import files
 
+# This many appends to a partition are merged into one folder, as are this many such folders.
+MERGE_AFTER = 16
+
+# Runs of 2 ** ID_RUN_BITS consecutive ids are dealt in turn to at most this many partitions.
+ID_RUN_BITS = 22
+ID_PARTITIONS = 4_096
+
 PartitionTest = Callable[[str | None], bool]
 
 
-def _partition_value(folder: str) -> str | None:
+def partition_value(folder: str) -> str | None:
+    """The value of the partition that one of a table's folders belongs to."""
     value = folder.rpartition("=")[2]
     return None if value == files.UNNAMED_PARTITION else unquote(value)
 
@@ -41,19 +50,13 @@ class Table:
     """
 
     file_format: ClassVar[str] = "parquet"
-    file_options: ClassVar[Mapping[str, Any]] = {}
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
         self.location = location
         self.partition_by = partition_by
         self._loads = f"{location}/_loads"
-        versions = files.list_names(spark, f"{location}/_versions")
-        self._version = (
-            files.read_json(spark, f"{location}/_versions/{versions[-1]}")
-            if versions
-            else {"number": 0, "folders": [], "notes": {}}
-        )
+        self._version = self._newest_version()
 
     @property
     def exists(self) -> bool:
@@ -91,7 +94,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self._loads}/{folder}" for folder in folders]
-        reader = self.spark.read.options(basePath=self._loads, **self.file_options)
+        reader = self.spark.read.options(basePath=self._loads)
         return reader.load(paths, self.file_format, schema).select(*schema.names)
 
     def last_load(self) -> DataFrame:
@@ -100,21 +103,22 @@ class Table:
 
     def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
-        self._publish(df, [], notes)
+        self._publish(df, [], notes, "full")
         return self.read()
 
     def append(self, df: DataFrame, **notes: Any) -> None:
-        """Add rows to the table."""
-        self._publish(df, self.folders, notes)
+        """Add rows to the table. Earlier appends are first merged where they have piled up."""
+        self._merge_appends()
+        self._publish(df, self.folders, notes, "0")
 
-    def replace_partitions(self, df: DataFrame, replaced: PartitionTest) -> None:
+    def replace_partitions(self, df: DataFrame, replaced: PartitionTest, **notes: Any) -> None:
         """In one step, drop the partitions whose value is ``replaced`` and add ``df``."""
-        self._publish(df, self._partitions(lambda value: not replaced(value)), {})
+        self._publish(df, self._partitions(lambda value: not replaced(value)), notes, "full")
 
     def compact(self) -> None:
-        """Rewrite the table in large files, once many small appends have made it slow to read."""
-        partition = [self.partition_by] if self.partition_by else []
-        self.replace(self.read().hint("rebalance", *partition), **self.notes)
+        """Rewrite in large files each partition that lies in several folders, and no other."""
+        if scattered := self._crowded(self.folders, 2):
+            self._merge(scattered, "full")
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced and unfinished loads. Ask only while no job is writing."""
@@ -126,10 +130,40 @@ class Table:
         )
         return [f"{self._loads}/{folder}" for folder in stored if folder not in used]
 
+    def _newest_version(self) -> dict[str, Any]:
+        """Versions lie in folders of a thousand, so that finding the last one lists few names."""
+        versions = f"{self.location}/_versions"
+        for thousand in reversed(files.list_names(self.spark, versions)):
+            if names := files.list_names(self.spark, f"{versions}/{thousand}"):
+                return files.read_json(self.spark, f"{versions}/{thousand}/{names[-1]}")
+        return {"number": 0, "folders": [], "notes": {}}
+
+    def _crowded(self, folders: Sequence[str], least: int) -> list[str]:
+        """Those of the folders whose partition has at least so many of them."""
+        by_partition = defaultdict(list)
+        for folder in folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        return [folder for own in by_partition.values() if len(own) >= least for folder in own]
+
+    def _merge_appends(self, level: int = 0) -> None:
+        """Merge only folders of like size, so that a row is rewritten logarithmically often."""
+        alike = [folder for folder in self.folders if folder.startswith(f"load={level}-")]
+        if crowded := self._crowded(alike, MERGE_AFTER):
+            self._merge(crowded, str(level + 1))
+            self._merge_appends(level + 1)
+
+    def _merge(self, folders: list[str], level: str) -> None:
+        merged = set(folders)
+        kept = [folder for folder in self.folders if folder not in merged]
+        self._publish(self._merged_rows(self.read_folders(folders)), kept, self.notes, level)
+
+    def _merged_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+
     def _partitions(self, wanted: PartitionTest) -> list[str]:
         if not self.partition_by:
             raise ValueError(f"The table at {self.location} is not partitioned.")
-        return [folder for folder in self.folders if wanted(_partition_value(folder))]
+        return [folder for folder in self.folders if wanted(partition_value(folder))]
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:
@@ -141,10 +175,9 @@ class Table:
         stored = StructType.fromJson(self._version["schema"])
         return StructType([*stored, *(field for field in added if field.name not in stored.names)])
 
-    def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
-        load = f"load={uuid.uuid4()}"
-        writer = df.write.options(**self.file_options)
-        writer.save(f"{self._loads}/{load}", self.file_format, partitionBy=self.partition_by)
+    def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any], level: str) -> None:
+        load = f"load={level}-{uuid.uuid4().hex}"
+        df.write.save(f"{self._loads}/{load}", self.file_format, partitionBy=self.partition_by)
         number = self._version["number"] + 1
         version = {
             "number": number,
@@ -153,23 +186,68 @@ class Table:
             "notes": notes,
             "schema": (self._widened(df.schema) if kept else df.schema).jsonValue(),
         }
-        files.publish_json(self.spark, f"{self.location}/_versions/{number:010d}.json", version)
+        path = f"{self.location}/_versions/{number // 1_000:07d}/{number:010d}.json"
+        files.publish_json(self.spark, path, version)
         self._version = version
 
 
+class JsonTable(Table):
+    """A table of JSON lines, for readers without a Parquet library."""
+
+    file_format = "json"
+
+
+class IdTable(Table):
+    """A table partitioned by runs of an integer ``id_column``, if it is given one.
+
+    Ids grow with time and most writes concern recent claims, so a batch touches few partitions.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, id_column: str | None):
+        super().__init__(spark, location, id_column and "id_run")
+        self.id_column = id_column
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return super().read_folders(folders).drop("id_run")
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """All rows of the partitions that the ids of a cached or written batch fall in."""
+        touched = {run for (run,) in batch.select(self._id_run()).distinct().collect()}
+        return self.read_folders(self._partitions(touched.__contains__))
+
+    def _id_run(self) -> Column:
+        return F.pmod(F.shiftright(self.id_column, ID_RUN_BITS), F.lit(ID_PARTITIONS)).cast("string")
+
+    def _merged_rows(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any], level: str) -> None:
+        if self.id_column:
+            df = df.withColumn("id_run", self._id_run()).hint("rebalance", "id_run")
+        super()._publish(df, kept, notes, level)
+
+
+class _Upserts(IdTable):
+    """Every upserted row, numbered by its upsert. Merging keeps only the newest row of a key."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
+        super().__init__(spark, location, keys[0] if len(keys) == 1 else None)
+        self.keys = keys
+
+    def _merged_rows(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, ["upsert_no"])
+
+
 class KeyedTable:
     """A table with one row per key that takes frequent small upserts.
 
-    An upsert writes only the changed rows, and readers take the newest row of each key. Every
-    ``compact_after`` upserts the superseded rows are dropped by rewriting the table.
+    An upsert writes only the changed rows, and readers take the newest row of each key. A key of
+    one column must be an integer id, and partitions the table like an :class:`IdTable`.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 50
-    ):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._table = Table(spark, location)
+        self._table = _Upserts(spark, location, self.keys)
 
     @property
     def exists(self) -> bool:
@@ -182,7 +260,7 @@ class KeyedTable:
         return self._table.notes
 
     def history(self) -> DataFrame:
-        """Current rows and those superseded since the last compaction, with their ``upsert_no``."""
+        """Current rows and superseded ones that were not merged away, with their ``upsert_no``."""
         return self._table.read()
 
     def last_upsert(self) -> DataFrame:
@@ -190,18 +268,18 @@ class KeyedTable:
         return self._table.last_load().drop("upsert_no")
 
     def read(self) -> DataFrame:
-        """The current rows. While the upserts are small, the bulk of the table is not shuffled."""
-        folders = self._table.folders
-        rows = self._table.read_folders(folders[:1])
-        if len(folders) > 1:
-            upserts = self._table.read_folders(folders[1:])
-            untouched = equi_join(rows, upserts, self.keys, "left_anti", nulls_match=True)
-            rows = untouched.unionByName(self._newest(upserts) if len(folders) > 2 else upserts)
-        return rows.drop("upsert_no")
+        """The current rows. Those of the last :meth:`replace` are not sorted to find them."""
+        base = [folder for folder in self._table.folders if folder.startswith("load=full-")]
+        later = self._table.folders[len(base) :]
+        rows, upserts = map(self._table.read_folders, (base, later))
+        untouched = equi_join(rows, upserts, self.keys, "left_anti", nulls_match=True)
+        is_one_load = len({folder.partition("/")[0] for folder in later}) < 2
+        current = untouched.unionByName(upserts if is_one_load else self._newest(upserts))
+        return current.drop("upsert_no")
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys, in a table that has a single key column."""
-        return self._newest(matching(self.history(), keys, *self.keys)).drop("upsert_no")
+        """The current rows with the given ids. Only the partitions of those ids are read."""
+        return self._newest(self._table.near(keys).join(keys, self.keys, "semi")).drop("upsert_no")
 
     def replace(self, df: DataFrame) -> None:
         """Start over with the rows of ``df``, which must hold each key at most once."""
@@ -209,8 +287,6 @@ class KeyedTable:
 
     def upsert(self, df: DataFrame, **notes: Any) -> None:
         """Insert or replace rows. ``df`` must hold each key at most once."""
-        if len(self._table.folders) >= self.compact_after:
-            self._table.replace(self._newest(self.history()), **self.notes)
         number = self.notes.get("upsert_no", 0) + 1
         rows = df.withColumn("upsert_no", F.lit(number).cast("long"))
         self._table.append(rows, upsert_no=number, **notes)

@@ -8,12 +8,11 @@ from claimloom.functions.claims import has_status, processing_days
 from claimloom.functions.exact import ratio
 from claimloom.functions.measures import named
 from claimloom.operators import changes as change_log
-from claimloom.operators.joins import matching
 from claimloom.policy import APPROVED, DENIED, PENDING
 from claimloom.schemas import LONG, MONEY_TOTAL
 from claimloom.session import cached
-from claimloom.sources.tables import Table
-from claimloom.streaming.runtime import append_once, lacks_batch, last_batch, start_stream
+from claimloom.sources.tables import KeyedTable, Table
+from claimloom.streaming.runtime import lacks_batch, start_stream
 
 # The part of a claim's state that the figures depend on.
 _STATE = (
@@ -52,15 +51,15 @@ def _contributions(states: DataFrame, sign: int = 1) -> DataFrame:
 class PayerKpis:
     """Keeps each payer's counts, money and turnaround current as claims change.
 
-    ``claims`` is the table as it stood before the first change, and must stay the same across
-    restarts. It is totalled once. After that each change takes back what its claim contributed
-    before and adds what it contributes now, so a batch looks up only the claims that it touches.
+    ``claims`` is the table as it stood before the first change. The first batch totals it and
+    copies it into partitions by id. After that each change takes back what its claim contributed
+    before and adds what it contributes now, and a batch reads only the partitions of its claims.
     """
 
     def __init__(self, claims: DataFrame, location: str):
         self.location = location
         self._initial = change_log.states_of_claims(claims).select(*_STATE)
-        self._moves = Table(claims.sparkSession, f"{location}/applied_changes")
+        self._states = KeyedTable(claims.sparkSession, f"{location}/claim_states", ["claim_id"])
         self._sums = Table(claims.sparkSession, f"{location}/payer_sums")
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -75,22 +74,21 @@ class PayerKpis:
         return sums.select("payer_id", *_COUNTS, *_MONEY, mean_days.alias("avg_tat_days"))
 
     def _apply(self, states: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self._moves, batch_id):
+        if lacks_batch(self._states, batch_id):
             self._record_moves(states, batch_id)
         if lacks_batch(self._sums, batch_id):
-            moves = last_batch(self._moves)
+            moves = self._states.last_upsert()
             so_far = self._sums.read() if self._sums.exists else _contributions(self._initial)
             taken_back = _contributions(moves.select("before.*"), sign=-1)
             parts = so_far.unionByName(taken_back).unionByName(_contributions(moves))
             self._sums.replace(_summed(parts), batch_id=batch_id)
 
     def _record_moves(self, states: DataFrame, batch_id: int) -> None:
-        known = self._initial
-        if self._moves.exists:
-            known = known.unionByName(self._moves.read().select(*_STATE))
+        if not self._states.exists:
+            self._states.replace(self._initial)
         with cached(change_log.latest_states(states)) as proposed:
-            before = change_log.latest_states(matching(known, proposed, "claim_id"))
-            append_once(self._moves, change_log.transitions(before, proposed), batch_id)
+            before = self._states.find(proposed).select(*_STATE)
+            self._states.upsert(change_log.transitions(before, proposed), batch_id=batch_id)
 
 
 def _summed(parts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Alerts on pending claims that outlive their service level."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from claimloom.functions.claims import has_status, holds, sla_threshold
 from claimloom.operators.changes import states_of_changes
 from claimloom.policy import PENDING
 from claimloom.session import cached
-from claimloom.sources.tables import KeyedTable
-from claimloom.streaming.runtime import lacks_batch, start_stream, upsert_once
+from claimloom.sources.tables import KeyedTable, Table
+from claimloom.streaming.runtime import append_once, lacks_batch, start_stream, upsert_once
 
 _DETAILS = ("payer_id", "claim_type", "claim_amount", "due_date")
 
@@ -43,6 +43,7 @@ class SlaAlerts:
         self.location = location
         self.alerts = KeyedTable(spark, f"{location}/sla_alerts", ["claim_id"])
         self._deadlines = KeyedTable(spark, f"{location}/deadlines", ["claim_id"])
+        self._timers = Table(spark, f"{location}/timers", partition_by="due_week")
 
     @property
     def clock(self) -> date | None:
@@ -67,13 +68,25 @@ class SlaAlerts:
         last_change = changed.agg(F.max("changed_on")).first()[0]
         clock = max(filter(None, [self.clock, last_change]), default=None)
 
+        week = F.trunc("due_date", "week").cast("string").alias("due_week")
+        timers = changed.where(F.col("due_date") >= F.lit(clock)).select("claim_id", "due_date", week)
+        append_once(self._timers, timers.hint("rebalance", "due_week"), batch_id)
+
         # Only a claim that just changed, or whose due date the clock just passed, can be affected.
-        due = F.col("due_date")
-        passed = self._deadlines.history().where((due >= F.lit(self.clock)) & (due < F.lit(clock)))
-        with cached(changed.select("claim_id").union(passed.select("claim_id"))) as affected:
+        affected = changed.select("claim_id")
+        if self.clock and clock > self.clock:
+            affected = affected.union(self._falling_due(self.clock, clock))
+        with cached(affected):
             news = self._news(affected, clock)
             self.alerts.upsert(news, batch_id=batch_id, clock=clock and clock.isoformat())
 
+    def _falling_due(self, start: date, end: date) -> DataFrame:
+        """The claims that were once due from ``start`` to before ``end``; reads only those weeks."""
+        first_week = start - timedelta(start.weekday())
+        timers = self._timers.read(lambda week: first_week.isoformat() <= week < end.isoformat())
+        due = F.col("due_date")
+        return timers.where((due >= start) & (due < end)).select("claim_id")
+
     def _news(self, affected: DataFrame, clock: date | None) -> DataFrame:
         """The alerts to raise, amend or clear among the affected claims."""
         verdicts = self._deadlines.find(affected).select(

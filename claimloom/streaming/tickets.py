@@ -2,8 +2,8 @@
 
 Spark's stream-to-stream join would have to keep every claim and ticket in its state for ever, since
 none may be dropped for being late, and it cannot split a claim that has very many tickets. So both
-streams are appended to narrow tables instead, and each batch joins what is new on one side with
-what has arrived on the other.
+streams are appended to narrow tables instead, partitioned by claim id, and each batch joins what is
+new on one side with those partitions of the other that hold its claims.
 """
 
 from datetime import timedelta
@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.claims import seconds_between
 from claimloom.operators.joins import lookup
-from claimloom.schemas import TIMESTAMP
 from claimloom.session import cached, concurrently
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import IdTable, Table
 from claimloom.streaming.runtime import append_once, lacks_batch, last_batch, start_stream
 
 # A ticket is an early one if it is raised within this time of its claim being entered.
@@ -27,13 +26,6 @@ _CLAIM = ("claim_id", "claim_amount", "provider_id", "created_at")
 _TICKET = ("error_id", "claim_id", "error_type", "error_severity", "detected_at")
 
 
-def _within_reach(stored: DataFrame, clock: str, new: DataFrame, new_clock: str) -> DataFrame:
-    """The stored rows near enough in time to match a new one. Parquet skips the other files."""
-    span = new.agg(F.min(new_clock).cast("string"), F.max(new_clock).cast("string")).first()
-    first, last = (F.lit(time).cast(TIMESTAMP) for time in span)
-    return stored.where(F.col(clock).between(first - EARLY, last + EARLY)).drop("batch_id")
-
-
 def _early(tickets: DataFrame, claims: DataFrame) -> DataFrame:
     entered = F.col("created_at")
     paired = lookup(tickets, claims, ["claim_id"], spread_by="error_id", how="inner")
@@ -47,8 +39,8 @@ class EarlyTickets:
         self.spark = providers.sparkSession
         self.location = location
         self.matches = Table(self.spark, f"{location}/early_tickets")
-        self._claims = Table(self.spark, f"{location}/seen_claims")
-        self._tickets = Table(self.spark, f"{location}/seen_tickets")
+        self._claims = IdTable(self.spark, f"{location}/seen_claims", "claim_id")
+        self._tickets = IdTable(self.spark, f"{location}/seen_tickets", "claim_id")
         self._names = providers.select("provider_id", "provider_name")
 
     def start(
@@ -71,9 +63,8 @@ class EarlyTickets:
 
     def _new_matches(self, batch_id: int) -> DataFrame:
         new_claims, new_tickets = last_batch(self._claims), last_batch(self._tickets)
-        earlier_tickets = self._tickets.read().where(F.col("batch_id") < batch_id)
-        claims = _within_reach(self._claims.read(), "created_at", new_tickets, "detected_at")
-        waiting = _within_reach(earlier_tickets, "detected_at", new_claims, "created_at")
+        claims = self._claims.near(new_tickets).drop("batch_id")
+        waiting = self._tickets.near(new_claims).where(F.col("batch_id") < batch_id).drop("batch_id")
         return _early(new_tickets, claims).unionByName(_early(waiting, new_claims))
 
     def _addressed(self, matches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import itertools
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.queries import streams_sql
 from claimloom.session import overridden
-from claimloom.sources import files
+from claimloom.sources import files, tables
 from claimloom.sources.deliveries import write_deliveries
 from claimloom.sources.inputs import read_input
 from claimloom.streaming.intake import ClaimIntake, DailyQuality, DeliveryIntake, LatestBills
@@ -26,8 +26,11 @@ from tests.support import (
     assert_same_rows,
     changes,
     claims,
+    feed,
+    frame,
     keyed,
     run_sql,
+    values,
 )
 
 
@@ -180,3 +183,94 @@ def test_an_alert_is_raised_by_the_clock_alone_and_cleared_by_a_decision(spark,
     assert alerts_after(10, status="Pending", claim_type="Emergency") == {}
     assert alerts_after(12, claim_id=1) == {0: 2}
     assert alerts_after(13, status="Denied") == {}
+
+
+def catch_up(job, inbox, **arrivals):
+    """Let rows of some tables arrive, and run a job until it has taken them in."""
+    for name, rows in arrivals.items():
+        rows.write.parquet(f"{inbox}/{name}", mode="append")
+    streams = (read_inbox(rows.sparkSession, f"{inbox}/{n}", n) for n, rows in arrivals.items())
+    job.start(*streams).awaitTermination()
+    return job
+
+
+def test_the_feed_streams_on_records_worked_out_by_hand(spark, tmp_path):
+    resent = {"patient_id": "P0", "icd10_code": "bad", "sent_at": "2024-03-02 23:59:59"}
+    odd = {"claim_amount": None, "status": "Lost", "decision_date": "soon"}
+    raw = feed(spark, {}, resent, {"claim_id": None}, {"submission_date": "2030-01-01"}, odd)
+
+    def run(kind, *settings):
+        job = kind(spark, f"{tmp_path}/{kind.__name__}", *settings)
+        return catch_up(job, f"{job.location}-inbox", raw_claims=raw)
+
+    assert keyed(run(ClaimIntake, AS_OF).outcomes(), "ingest_seq", "outcome", "icd10_flag") == {
+        0: ("accepted", 0),
+        1: ("accepted", 1),
+        2: ("drop_null_ids", None),
+        3: ("remove_future_dates", None),
+        4: ("accepted", 0),
+    }
+    bills = run(LatestBills, AS_OF).bills.read()
+    assert keyed(bills, "ingest_seq", "claim_amount", "copies") == {1: (100, 2), 4: (None, 1)}
+    assert set(values(run(DailyQuality).counts.read())) == {
+        ("portal", SUBMITTED, 1, 0, 0, 1, 0, 0, 0),
+        ("portal", None, 4, 1, 1, 0, 1, 1, 0),
+    }
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Give each run of four ids a partition, and note the partitions that any table reads."""
+    monkeypatch.setattr(tables, "ID_RUN_BITS", 2)
+    read, noted = tables.Table.read_folders, set()
+
+    def read_and_note(table, folders):
+        noted.update(folder.partition("/")[2] for folder in folders if "/" in folder)
+        return read(table, folders)
+
+    monkeypatch.setattr(tables.Table, "read_folders", read_and_note)
+    return noted
+
+
+def test_payer_figures_read_only_the_partitions_of_a_batch(spark, tmp_path, partitions_read):
+    job = PayerKpis(claims(spark, *[{}] * 40), f"{tmp_path}/job")
+    catch_up(job, tmp_path, claim_changes=changes(spark, *({"claim_id": n} for n in range(40))))
+    partitions_read.clear()
+    old_and_new = {"change_id": 50, "claim_id": 1, "payer_id": 2}, {"change_id": 51, "claim_id": 41}
+    catch_up(job, tmp_path, claim_changes=changes(spark, *old_and_new))
+    assert partitions_read == {"id_run=0", "id_run=10"}
+    assert keyed(job.kpis(), "payer_id", "total_claims") == {1: 40, 2: 1}
+
+
+def test_alerts_read_only_the_partitions_of_a_batch_and_its_week(spark, tmp_path, partitions_read):
+    def pending(claim_id):
+        submitted = SUBMITTED + timedelta(weeks=claim_id // 4)
+        return {"claim_id": claim_id, "status": "Pending", "submission_date": submitted}
+
+    job = SlaAlerts(spark, f"{tmp_path}/job")
+    catch_up(job, tmp_path, claim_changes=changes(spark, *map(pending, range(40))))
+    partitions_read.clear()
+    later = {"change_id": 50, "claim_id": 41, "changed_at": date(2024, 4, 2)}
+    catch_up(job, tmp_path, claim_changes=changes(spark, later))
+    assert partitions_read == {"id_run=0", "id_run=10", "due_week=2024-04-01"}
+    assert keyed(job.open_alerts(), "claim_id", "days_overdue") == dict.fromkeys(range(4), 1)
+
+
+def test_late_tickets_match_up_to_720_hours_from_few_partitions(spark, tmp_path, partitions_read):
+    def raised(*times):
+        rows = ({"error_id": n, "claim_id": c, "detected_at": t} for n, (c, t) in enumerate(times))
+        return frame(spark, "claim_errors", rows)
+
+    job = EarlyTickets(frame(spark, "providers", []), f"{tmp_path}/job")
+    entered = {"created_at": "2024-03-01 12:00:00"}
+    catch_up(job, tmp_path, claims=claims(spark, *[entered] * 40), claim_errors=raised())
+    partitions_read.clear()
+    tickets = raised(
+        (1, "2024-03-31 12:00:00"),
+        (1, "2024-03-31 12:00:00.000001"),
+        (1, "2024-03-01 11:59:59"),
+        (41, "2024-03-01 12:00:00"),
+    )
+    catch_up(job, tmp_path, claims=claims(spark, entered | {"claim_id": 41}), claim_errors=tickets)
+    assert partitions_read == {"id_run=0", "id_run=10"}
+    assert keyed(job.matches.read(), "error_id", "hours_to_detect") == {0: 720.0, 3: 0.0}
