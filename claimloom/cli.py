@@ -15,6 +15,7 @@ from claimloom.models import anomalies, forecasts, segments
 from claimloom.operators.accounting import rejected_claims
 from claimloom.operators.cleaning import coerce_dates
 from claimloom.plans import analysis, database_load, etl, incremental, warehouse
+from claimloom.plans.publication import PublishedWarehouse
 from claimloom.queries.catalog import QUERIES
 from claimloom.session import build_session
 from claimloom.sources import files, inputs
@@ -46,6 +47,11 @@ def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
     return ClaimStore(spark, args.store).clean.read()
 
 
+def _database(spark: SparkSession, url: str, args: Arguments) -> Database:
+    options = files.read_json(spark, args.jdbc_options) if args.jdbc_options else None
+    return Database(spark, url, options)
+
+
 def _tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     if files.exists(spark, f"{args.warehouse}/claims.parquet"):
         tables = inputs.read_inputs(spark, args.warehouse, *inputs.WAREHOUSE_TABLES)
@@ -71,10 +77,23 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Clean a folder of CSV deliveries, replace the clean table and print the audit report."""
-    report = etl.run_etl_from_csv(spark, args.deliveries, args.store, args.as_of, args.approximate)
+    report = etl.run_etl_from_csv(
+        spark, args.deliveries, args.store, args.as_of, args.approximate, by_header=args.by_header
+    )
     print(json.dumps(report, indent=2, default=str))
 
 
+def take_in_csv(spark: SparkSession, args: Arguments) -> None:
+    """Store the records of CSV files of any layout, matched by header, without cleaning them."""
+    etl.load_csv_by_header(spark, args.deliveries, args.store)
+    ClaimStore(spark, args.store).rejected_files.read().show(args.rows, truncate=False)
+
+
+def upkeep(spark: SparkSession, args: Arguments) -> None:
+    """Compact the clean table's scattered months, and print the folders that are no longer used."""
+    print(*incremental.upkeep(spark, args.store), sep="\n")
+
+
 def merge_batch(spark: SparkSession, args: Arguments) -> None:
     """Clean one batch of the feed and merge it into the clean table."""
     incremental.merge_batch(_feed(spark, args), args.store, args.as_of, args.batch_no)
@@ -93,14 +112,39 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
 
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV exports and dashboard tables, and print the headline figures."""
-    outputs = analysis.run_analysis(_clean(spark, args), args.output)
-    outputs["headline_kpis"].read().show(vertical=True)
+    if args.source.startswith("jdbc:"):
+        tables = analysis.run_analysis_from_database(_database(spark, args.source, args), args.output)
+    else:
+        tables = analysis.run_analysis(ClaimStore(spark, args.source).clean.read(), args.output)
+    tables["headline_kpis"].read().show(vertical=True)
+
+
+def refresh_exports(spark: SparkSession, args: Arguments) -> None:
+    """Load a Parquet feed and replace the CSV exports beside the clean table."""
+    tables = analysis.refresh_bi_exports(_feed(spark, args), args.store, args.as_of)
+    tables["headline_kpis"].read().show(vertical=True)
 
 
 def load_database(spark: SparkSession, args: Arguments) -> None:
     """Copy the clean table and its error flags to a relational database."""
-    options = files.read_json(spark, args.jdbc_options) if args.jdbc_options else None
-    database_load.load_database(_clean(spark, args), Database(spark, args.url, options))
+    database_load.load_database(_clean(spark, args), _database(spark, args.url, args))
+
+
+def load_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Store the warehouse rows that its schema accepts, and print why others were refused."""
+    refused = warehouse.load_warehouse(_tables(spark, args), args.output)["quarantine"]
+    refused.groupBy("table_name", "reason").count().show(100, truncate=False)
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the warehouse as named tables of the catalog, with a live executive view."""
+    PublishedWarehouse(spark, args.namespace, args.output).publish(_tables(spark, args))
+
+
+def publish_changes(spark: SparkSession, args: Arguments) -> None:
+    """Apply a change log to the claims of a published warehouse."""
+    changes = inputs.read_parquet(spark, args.changes, "claim_changes")
+    PublishedWarehouse(spark, args.namespace, args.output).apply_changes(changes)
 
 
 def build_warehouse(spark: SparkSession, args: Arguments) -> None:
@@ -187,13 +231,19 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 _COMMANDS = {
     load: ("feed", "store", "--as-of", "--date-format", "--approximate"),
-    load_csv: ("deliveries", "store", "--as-of", "--approximate"),
+    load_csv: ("deliveries", "store", "--as-of", "--approximate", "--by-header"),
+    take_in_csv: ("deliveries", "store", "--rows"),
+    upkeep: ("store",),
     merge_batch: ("feed", "store", "batch_no", "--as-of", "--date-format"),
     refresh: ("feed", "store", "first_month", "--as-of", "--date-format"),
     quarantine: ("feed", "store", "--as-of", "--date-format"),
-    analyse: ("store", "output"),
+    analyse: ("source", "output", "--jdbc-options"),
+    refresh_exports: ("feed", "store", "--as-of", "--date-format"),
     load_database: ("store", "url", "--jdbc-options"),
     build_warehouse: ("store", "output"),
+    load_warehouse: ("warehouse", "output", "--merged"),
+    publish: ("warehouse", "namespace", "output", "--merged"),
+    publish_changes: ("changes", "namespace", "output"),
     check_warehouse: ("warehouse", "output", "--merged"),
     report: ("warehouse", "output", "--as-of", "--merged"),
     merge_changes: ("warehouse", "changes", "output"),
@@ -212,6 +262,8 @@ def build_parser() -> argparse.ArgumentParser:
         "feed": {"help": "Parquet file or folder of raw claim records"},
         "deliveries": {"help": "folder of delivered CSV files"},
         "store": {"help": "location of the clean table, its flags and its audit log"},
+        "source": {"help": "location of the clean table, or the JDBC address of its database"},
+        "namespace": {"help": "name of the catalog's database to publish in"},
         "warehouse": {"help": "folder of <table>.parquet files, or the output of build-warehouse"},
         "changes": {"help": "Parquet file or folder of changes to the claims"},
         "output": {"help": "location to write to"},
@@ -231,6 +283,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of": {"type": date.fromisoformat, "default": today(), "help": "default: today, UTC"},
         "--date-format": {"help": "such as MM/dd/yyyy, if the feed's dates are not YYYY-MM-DD"},
         "--approximate": {"action": "store_true", "help": "impute with approximate medians"},
+        "--by-header": {"action": "store_true", "help": "match columns by each file's header"},
         "--jdbc-options": {"help": "JSON file of JDBC options, such as user and password"},
         "--every": {"help": "keep running, such as every '1 minute'; default: catch up and stop"},
     }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.claims import clipped, has_status
 from claimloom.functions.measures import named
 from claimloom.models.peers import Design, PeerModel, train
+from claimloom.operators.joins import lookup_small
 from claimloom.policy import APPROVED
 from claimloom.schemas import MONEY
 from claimloom.session import concurrently, materialise
@@ -21,11 +22,12 @@ from claimloom.sources.tables import Table
 # The customary cut-off for a robust z-score.
 UNUSUAL_SCORE = 3.5
 
-# What explains the logarithm of a bill, and what the share of it that is paid.
-_DESIGNS = {
-    "log_bill": Design(("provider_id", "icd10_code", "claim_type")),
-    "share": Design(("payer_id", "claim_type", "payer_and_type")),
-}
+# What explains the logarithm of a bill, and also the share of it that is paid.
+_PEERS = Design(("provider_id", "icd10_code", "payer_id", "claim_type", "payer_and_type"))
+_MEASURES = ("log_bill", "share")
+
+# A claim type with fewer values than this is judged by the spread of all claims.
+MIN_CLAIMS_FOR_SPREAD = 30
 
 # Payments are learned from within this range, so that one absurd payment moves no expectation.
 _PLAUSIBLE_SHARES = (0.0, 2.0)
@@ -54,21 +56,33 @@ def _with_expectations(
 
     def fit(measure: str) -> None:
         examples = claims.withColumn("label", F.col(measure))
-        train(examples, dimensions, _DESIGNS[measure], f"{location}/{measure}")
+        train(examples, dimensions, _PEERS, f"{location}/{measure}")
 
-    concurrently(spark, [partial(fit, measure) for measure in _DESIGNS])
+    concurrently(spark, [partial(fit, measure) for measure in _MEASURES])
     expected = claims
-    for measure in _DESIGNS:
+    for measure in _MEASURES:
         model = PeerModel(spark, f"{location}/{measure}")
         expected = model.predict(expected, trained_on=True)
         expected = expected.withColumnRenamed("prediction", f"usual_{measure}")
     return expected
 
 
+def _with_spreads(expected: DataFrame) -> DataFrame:
+    """Add how widely each measure scatters around its expectation in the claim's type."""
+    residuals = {f"{name}_spread": F.col(name) - F.col(f"usual_{name}") for name in _MEASURES}
+    overall = expected.agg(*map(_spread, residuals.values())).first()
+    spreads = (
+        F.when(F.count(gap) >= MIN_CLAIMS_FOR_SPREAD, _spread(gap)).otherwise(usual).alias(name)
+        for (name, gap), usual in zip(residuals.items(), overall)
+    )
+    by_type = expected.groupBy("claim_type").agg(*spreads)
+    return lookup_small(expected, by_type, ["claim_type"], spread_by="claim_id", nulls_match=True)
+
+
 def _scored(expected: DataFrame, threshold: float) -> DataFrame:
-    bill_gap, usual_share = F.col("log_bill") - F.col("usual_log_bill"), F.col("usual_share")
-    spreads = expected.agg(_spread(bill_gap), _spread(F.col("share") - usual_share)).first()
-    amount, payment = bill_gap / spreads[0], (F.col("paid_share") - usual_share) / spreads[1]
+    usual_share = F.col("usual_share")
+    amount = (F.col("log_bill") - F.col("usual_log_bill")) / F.col("log_bill_spread")
+    payment = (F.col("paid_share") - usual_share) / F.col("share_spread")
     finding = (
         F.when(F.isnull("log_bill"), "non-positive bill")
         .when(amount > threshold, "high bill")
@@ -76,7 +90,7 @@ def _scored(expected: DataFrame, threshold: float) -> DataFrame:
         .when(payment > threshold, "high payment")
         .when(payment < -threshold, "low payment")
     )
-    return expected.select(
+    return _with_spreads(expected).select(
         *_IDENTITY,
         *named(
             expected_amount=F.exp("usual_log_bill").try_cast(MONEY),

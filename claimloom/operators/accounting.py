@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from claimloom.functions import claims as claim
 from claimloom.functions.measures import named, row_count
 from claimloom.operators.cleaning import correct_records
+from claimloom.operators.duplicates import duplicate_claims
+from claimloom.operators.joins import lookup
 from claimloom.schemas import BILL_KEY
+from claimloom.session import materialise
 
 NULL_IDS = "drop_null_ids"
 FUTURE_DATES = "remove_future_dates"
@@ -42,9 +45,16 @@ def surviving_records(raw: DataFrame, as_of: date) -> DataFrame:
 
 
 def rejected_claims(raw: DataFrame, as_of: date) -> DataFrame:
-    """Every record that cleaning drops, as it was sent, with the ``step`` that dropped it."""
-    dropped = raw.join(surviving_records(raw, as_of), "ingest_seq", "left_anti")
-    return with_failed_step(dropped, as_of).fillna({"step": DUPLICATES})
+    """Every record that cleaning drops, as it was sent, with the ``step`` that dropped it.
+
+    Duplicates are found from the bill's columns alone. The whole records are only filtered, unless
+    the numbers of the duplicates are too many to broadcast.
+    """
+    losers = materialise(duplicate_claims(raw, as_of).select("ingest_seq"), "duplicates")
+    marked = losers.withColumn("later_step", F.lit(DUPLICATES))
+    judged = lookup(with_failed_step(raw, as_of), marked, ["ingest_seq"], spread_by="claim_id")
+    dropped = judged.withColumn("step", F.coalesce("step", "later_step")).drop("later_step")
+    return dropped.where(F.isnotnull("step"))
 
 
 def transform_report(raw: DataFrame, clean: DataFrame, as_of: date) -> DataFrame:

@@ -42,6 +42,7 @@ WAREHOUSE_KEYS = (
     Key("claim_errors", "error_id", "primary"),
     Key("claim_audit_log", "log_id", "primary"),
 )
+ROW_IDS = {key.table: key.column for key in WAREHOUSE_KEYS if key.kind == "primary"}
 FEED_KEY = Key("raw_claims", "claim_id", "primary")
 
 FOREIGN_KEYS = (
@@ -133,10 +134,9 @@ def check_foreign_keys(
     tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS
 ) -> DataFrame:
     """Each row and column that points to a missing parent. A null points nowhere and is valid."""
-    row_ids = {key.table: key.column for key in WAREHOUSE_KEYS if key.kind == "primary"}
 
     def orphans(table: str, column: str, parent: str) -> DataFrame:
-        row_id = row_ids[table]
+        row_id = ROW_IDS[table]
         children, parents = tables[table].where(F.isnotnull(column)), tables[parent].select(column)
         return lookup(children, parents, [column], spread_by=row_id, how="left_anti").select(
             *_subject(table, column),
@@ -146,7 +146,7 @@ def check_foreign_keys(
     return _stacked(orphans(*foreign_key) for foreign_key in foreign_keys)
 
 
-def _column_rules(table: str) -> Iterable[tuple[str, str, Column]]:
+def column_rules(table: str) -> Iterable[tuple[str, str, Column]]:
     """The column, the rule's name and the test for breaking it, for each rule of a table."""
     for column in REQUIRED.get(table, ()):
         yield column, "not_null", F.isnull(column)
@@ -164,7 +164,7 @@ def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.struct(
                 *_subject(table, column), *named(rule=F.lit(rule), violations=F.count_if(broken))
             )
-            for column, rule, broken in _column_rules(table)
+            for column, rule, broken in column_rules(table)
         )
         return tables[table].agg(F.array(*results).alias("rules")).select(F.inline("rules"))
 

@@ -13,13 +13,17 @@ from claimloom.functions.exact import percent
 from claimloom.functions.measures import named, row_count
 from claimloom.functions.parsing import iso_date
 from claimloom.operators.cleaning import coerce_dates
-from claimloom.schemas import BILL_KEY, DATE_COLUMNS, PERCENT
+from claimloom.operators.joins import equi_join
+from claimloom.schemas import AMOUNT_COLUMNS, BILL_KEY, DATE_COLUMNS, PERCENT
 
 PASS = "PASS"
 FAIL = "FAIL"
 
 DUPLICATE_RULE = "duplicate_rate_under_1pct"
 
+# The columns of the clean table that the rules read.
+RULE_INPUTS = ("claim_id", "status", "submission_date", *AMOUNT_COLUMNS, "dedup_hash")
+
 
 class RowRule(NamedTuple):
     """A rule that a claim keeps or breaks on its own. ``label`` introduces its count in reports."""
@@ -59,16 +63,21 @@ def _result(rule: str, label: str, passed: Column, figure: Column) -> Column:
     )
 
 
-def _check_rules(
-    records: DataFrame, as_of: date, bill: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """For each group of ``by``, an array of the eight ``results``, from a single aggregation."""
+def _rule_counts(as_of: date) -> list[Column]:
+    broken = (F.count_if(rule.broken).alias(rule.name) for rule in row_rules(as_of))
+    return [row_count().alias("total_rows"), *broken]
+
+
+def _clean_counts(clean: DataFrame, as_of: date) -> DataFrame:
+    """The counters need no shuffle, and a second scan shuffles only each 16-byte fingerprint."""
+    bills = clean.select(F.unhex("dedup_hash")).distinct().agg(row_count())
+    return clean.agg(*_rule_counts(as_of)).withColumn("bills", bills.scalar())
+
+
+def _judged(counts: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+    """Turn the rule counts and the number of distinct ``bills`` into the eight ``results``."""
     rules = row_rules(as_of)
-    counts = records.groupBy(*by).agg(
-        row_count().alias("total_rows"),
-        (row_count() - F.count_distinct(F.struct(*bill))).alias(DUPLICATE_RULE),
-        *(F.count_if(rule.broken).alias(rule.name) for rule in rules),
-    )
+    counts = counts.withColumn(DUPLICATE_RULE, F.col("total_rows") - F.col("bills"))
     results = [_result(name, label, F.col(name) == 0, F.col(name)) for name, label, _ in rules]
     surplus, rows = F.col(DUPLICATE_RULE), F.greatest("total_rows", F.lit(1))
     rate = F.concat(percent(surplus, rows).cast(PERCENT).cast("string"), F.lit("%"))
@@ -82,7 +91,7 @@ def _overall_status() -> Column:
 
 def validate_clean_claims(clean: DataFrame, as_of: date) -> DataFrame:
     """Each rule's verdict on the clean table, and the verdict on all of them."""
-    checked = _check_rules(clean, as_of, bill=["dedup_hash"])
+    checked = _judged(_clean_counts(clean, as_of), as_of)
     return checked.select(F.inline("results"), _overall_status())
 
 
@@ -90,7 +99,7 @@ def validation_report(clean: DataFrame, as_of: date) -> DataFrame:
     """The same verdicts in one row: the rules ``passed`` and ``failed``, and how many they are."""
     passed = F.filter("results", lambda result: result.status == PASS)
     failed = F.filter("results", lambda result: result.status == FAIL)
-    return _check_rules(clean, as_of, bill=["dedup_hash"]).select(
+    return _judged(_clean_counts(clean, as_of), as_of).select(
         *named(
             passed=passed,
             failed=failed,
@@ -104,8 +113,11 @@ def validation_report(clean: DataFrame, as_of: date) -> DataFrame:
 
 def validate_sources(raw: DataFrame, as_of: date) -> DataFrame:
     """Each rule's verdict on each source's uncleaned records, to show which sender needs fixing."""
+    records, by = coerce_dates(raw), ["source_name"]
+    bills = records.select(*by, *BILL_KEY).distinct().groupBy(*by).agg(row_count().alias("bills"))
+    counts = records.groupBy(*by).agg(*_rule_counts(as_of))
     return (
-        _check_rules(coerce_dates(raw), as_of, bill=BILL_KEY, by=["source_name"])
+        _judged(equi_join(counts, bills, by, "inner", nulls_match=True), as_of, by)
         .select("*", F.inline("results"))
         .select("source_name", "rule", "total_rows", "violations", "status")
     )
@@ -129,7 +141,7 @@ def is_flagged() -> Column:
     return (F.col("icd10_flag") == 1) | (F.col("sla_breach") == 1)
 
 
-def error_flags(clean: DataFrame) -> DataFrame:
+def error_flags(clean: DataFrame, *carried: str) -> DataFrame:
     """One flag per claim in error. A bad code outranks a breach, and a large bill is critical."""
     bad_code = F.col("icd10_flag") == 1
     large = F.col("claim_risk_tier").isin(*policy.CRITICAL_TIERS)
@@ -138,6 +150,7 @@ def error_flags(clean: DataFrame) -> DataFrame:
         "claim_id",
         F.when(bad_code, "Invalid ICD-10 Code").otherwise("SLA Breach").alias("error_type"),
         F.when(large, "Critical").otherwise("Major").alias("error_severity"),
+        *carried,
     )
 
 

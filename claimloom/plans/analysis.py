@@ -1,12 +1,18 @@
 """The analysis run: every report on the clean table, and the exports for BI tools."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.plans.database_load import read_clean_claims
+from claimloom.plans.etl import run_etl
 from claimloom.reports.analysis import dashboard, denials, kpis, leakage, performance, turnaround
-from claimloom.session import concurrently
-from claimloom.sources import exports, files
+from claimloom.reports.analysis.pooling import pool
+from claimloom.session import checkpoint, concurrently, materialise
+from claimloom.sources import exports
+from claimloom.sources.database import Database
+from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
 
 EXPORTS = {
@@ -37,22 +43,84 @@ DASHBOARD_TABLES = {
     "denied_value_by_payer": dashboard.denied_value_by_payer,
 }
 
+# The columns that each pool of the claims keeps, and the reports that are derived from it.
+_POOLS = {
+    ("denial_reason",): ("pbi_denial_analysis", "denial_pareto", "top_denial_reasons"),
+    ("year_month", "claim_type"): (
+        "headline_kpis",
+        "pbi_denial_trend",
+        "pbi_tat_matrix",
+        "pbi_monthly_tat",
+        "pbi_sla_compliance",
+        "tat_distribution",
+        "status_share",
+        "recent_monthly_volume",
+        "median_tat_by_type",
+        "sla_breach_by_type",
+    ),
+    ("payer_id", "payer_name", "payer_type"): (
+        "pbi_payer_performance",
+        "pbi_financial_leakage",
+        "financial_summary",
+        "denied_value_by_payer",
+    ),
+    ("diagnosis_category", "claim_risk_tier"): ("pbi_diagnosis_performance", "pbi_pending_risk"),
+}
+
+# The column whose sum lets a reader check each export; ``total_claims`` unless listed.
+_CONTROL_COLUMNS = {
+    exports.MASTER_EXPORT: "sla_breach",
+    "pbi_denial_analysis": "count",
+    "pbi_errors_by_provider": "error_count",
+    "pbi_denial_trend": "denials",
+    "pbi_tat_matrix": "count",
+    "pbi_sla_compliance": "total",
+    "pbi_financial_leakage": "claims",
+    "pbi_pending_risk": "count",
+}
+
 
 def run_analysis(clean: DataFrame, folder: str) -> dict[str, Table]:
-    """Replace the twelve CSV exports in ``folder`` and the tables in ``<folder>/dashboard``.
+    """Replace the twelve CSV exports ``<folder>/<name>`` and the tables in ``<folder>/dashboard``.
 
-    Returns them all by name. ``<folder>/exports.json`` is written last, and tells BI tools where
-    the files of each export lie. ``clean`` should be the stored table: each report scans just the
-    columns it needs, which costs less than caching all of them would.
+    Returns the dashboard tables by name. ``clean`` should be the stored table, which is scanned
+    eight times for a few columns each: for four pools, the master export, the two reports by
+    provider, and the distinct counts.
     """
     spark, reports = clean.sparkSession, EXPORTS | DASHBOARD_TABLES
-    outputs = {name: exports.Export(spark, f"{folder}/{name}") for name in EXPORTS}
-    outputs |= {name: Table(spark, f"{folder}/dashboard/{name}") for name in DASHBOARD_TABLES}
+    reports["headline_kpis"] = partial(kpis.headline_kpis, clean)
+    tables = {name: Table(spark, f"{folder}/dashboard/{name}") for name in DASHBOARD_TABLES}
+    outputs = tables | {name: exports.Export(spark, f"{folder}/{name}") for name in EXPORTS}
+
+    def store(name: str, claims: DataFrame) -> None:
+        outputs[name].replace(reports[name](claims))
+
+    def store_from_pool(keys: tuple[str, ...]) -> None:
+        pooled = checkpoint(pool(clean, *keys))
+        concurrently(spark, [partial(store, name, pooled) for name in _POOLS[keys]])
+
+    unpooled = [name for name in reports if not any(name in names for names in _POOLS.values())]
+    jobs = [partial(store_from_pool, keys) for keys in _POOLS]
+    concurrently(spark, jobs + [partial(store, name, clean) for name in unpooled])
+    return tables
+
+
+def run_analysis_from_database(database: Database, folder: str) -> dict[str, Table]:
+    """:func:`run_analysis` on the clean table of a database.
+
+    The table is fetched once and whole, so all reports see one state of it, and text is compared
+    by Spark and not by the database's collation.
+    """
+    return run_analysis(materialise(read_clean_claims(database), "claims-clean"), folder)
+
+
+def refresh_bi_exports(raw: DataFrame, location: str, as_of: date) -> dict[str, Table]:
+    """The recurring run: load the feed into ``location``, then replace the exports there."""
+    run_etl(raw, location, as_of)
+    return run_analysis(ClaimStore(raw.sparkSession, location).clean.read(), location)
 
-    def store(name: str) -> None:
-        outputs[name].replace(reports[name](clean))
 
-    concurrently(spark, [partial(store, name) for name in outputs])
-    current = {name: outputs[name].paths[0] for name in EXPORTS}
-    files.write_json(spark, f"{folder}/exports.json", current)
-    return outputs
+def export_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and a control total of each export, as a reader of ``folder`` finds it."""
+    controls = {name: _CONTROL_COLUMNS.get(name, "total_claims") for name in EXPORTS}
+    return exports.receipts(spark, folder, controls)

@@ -13,28 +13,19 @@ from claimloom.functions.measures import row_count
 from claimloom.operators import accounting, quality
 from claimloom.operators.cleaning import clean_claims
 from claimloom.session import concurrently
-from claimloom.sources import deliveries, files
+from claimloom.sources import deliveries, files, headers
 from claimloom.sources.audit_log import load_entry
 from claimloom.sources.inputs import extraction_log
 from claimloom.sources.store import ClaimStore
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import Table, partition_value
 
 logger = logging.getLogger(__name__)
 
-# The audit report names the largest sources. The extraction log always holds them all.
-SOURCES_IN_REPORT = 100
-
 
 def _extraction_section(log: DataFrame, table: Table) -> dict[str, Any]:
-    stored = table.replace(log)
-    sources, rows = stored.agg(row_count(), F.sum("rows_extracted")).first()
-    largest = stored.orderBy(F.desc("rows_extracted"), "source_name").take(SOURCES_IN_REPORT)
-    return {
-        "total_sources": sources,
-        "total_rows": rows or 0,
-        "largest_sources": [source.asDict() for source in largest],
-        "log_location": table.location,
-    }
+    """The totals, and where Spark wrote the JSON list of all sources, however many they are."""
+    sources, rows = table.replace(log).agg(row_count(), F.sum("rows_extracted")).first()
+    return {"total_sources": sources, "total_rows": rows or 0, "sources_location": table.paths[0]}
 
 
 def _transformation_section(raw: DataFrame, clean: DataFrame, as_of: date) -> dict[str, Any]:
@@ -59,6 +50,19 @@ def _validation_section(clean: DataFrame, as_of: date) -> dict[str, Any]:
     return section
 
 
+def update_error_flags(store: ClaimStore) -> None:
+    """Derive the error flags anew for the months in which the clean table has changed.
+
+    The flags note which folders of the clean table they stand for. So this writes nothing if they
+    are current, and catches up after a job that stopped between the two tables.
+    """
+    flags, folders = store.error_flags, store.clean.folders
+    changed = set(map(partition_value, set(folders) ^ set(flags.notes.get("clean_folders", ()))))
+    if changed or not flags.exists:
+        rows = quality.error_flags(store.clean.read(changed.__contains__), "year_month")
+        flags.replace_partitions(rows, changed.__contains__, clean_folders=folders)
+
+
 def run_etl(
     raw: DataFrame,
     location: str,
@@ -76,14 +80,15 @@ def run_etl(
     spark, started = raw.sparkSession, now()
     store = ClaimStore(spark, location)
 
-    def replace(table: Table, rows: DataFrame) -> DataFrame:
-        stored = table.replace(rows)
-        on_written(table)
-        return stored
-
     def load() -> DataFrame:
         cleaned = clean_claims(raw, as_of, approximate=approximate, gather_months=True)
-        return replace(store.clean, cleaned)
+        stored = store.clean.replace(cleaned)
+        on_written(store.clean)
+        return stored
+
+    def flag() -> None:
+        update_error_flags(store)
+        on_written(store.error_flags)
 
     log = extraction_log(raw, started)
     clean, extraction = concurrently(
@@ -94,7 +99,7 @@ def run_etl(
         [
             lambda: _transformation_section(raw, clean, as_of),
             lambda: _validation_section(clean, as_of),
-            lambda: replace(store.error_flags, quality.error_flags(clean)),
+            flag,
         ],
     )
     store.audit_log.append(load_entry(transformation["total_rows_out"]))
@@ -114,6 +119,30 @@ def run_etl(
     return report
 
 
+def _take_in_by_header(store: ClaimStore, delivered: headers.Deliveries) -> DataFrame:
+    store.rejected_files.replace(delivered.unusable_files)
+    return _take_in(store, delivered.lines)
+
+
+def _take_in(store: ClaimStore, delivered: DataFrame) -> DataFrame:
+    """Quarantine the broken lines and return the others as a feed, with each file as a source."""
+    store.rejected_lines.replace(deliveries.rejected_lines(delivered))
+    return deliveries.accepted_records(delivered).withColumnRenamed("file_name", "source_name")
+
+
+def load_csv_by_header(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Store the records of CSV files of any layout as ``delivered_claims``, ready for cleaning.
+
+    Unusable files and broken records go to quarantine. The senders' own ``ingest_seq`` is kept if
+    every record has one. Otherwise all are numbered in order of arrival.
+    """
+    store = ClaimStore(spark, location)
+    raw = _take_in_by_header(store, headers.read_by_header(spark, folder))
+    if raw.where(F.isnull("stated_seq")).isEmpty():
+        raw = raw.withColumn("ingest_seq", F.col("stated_seq"))
+    return store.delivered_claims.replace(raw.drop("stated_seq", "line_no"))
+
+
 def run_etl_from_csv(
     spark: SparkSession,
     folder: str,
@@ -121,9 +150,15 @@ def run_etl_from_csv(
     as_of: date,
     approximate: bool = False,
     line_ending: str | None = None,
+    by_header: bool = False,
 ) -> dict[str, Any]:
-    """Run the load on a folder of deliveries. Each is a source; broken lines go to quarantine."""
-    delivered = deliveries.read_deliveries(spark, folder, line_ending)
-    ClaimStore(spark, location).rejected_lines.replace(deliveries.rejected_lines(delivered))
-    raw = deliveries.accepted_records(delivered).withColumnRenamed("file_name", "source_name")
+    """Run the load on a folder of deliveries. Each is a source; broken lines go to quarantine.
+
+    Columns are taken by position, or with ``by_header`` by the names in each file's header.
+    """
+    store = ClaimStore(spark, location)
+    if by_header:
+        raw = _take_in_by_header(store, headers.read_by_header(spark, folder))
+    else:
+        raw = _take_in(store, deliveries.read_deliveries(spark, folder, line_ending))
     return run_etl(raw, location, as_of, approximate)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators import changes as change_log
 from claimloom.operators import cleaning
-from claimloom.operators.quality import error_flags
+from claimloom.plans.etl import update_error_flags
 from claimloom.schemas import BILL_KEY
 from claimloom.session import concurrently, materialise
 from claimloom.sources.audit_log import AuditLog, Entry
@@ -22,7 +22,7 @@ from claimloom.sources.tables import KeyedTable, Table
 def _conclude(store: ClaimStore, entry: Entry) -> None:
     """Bring the error flags in line with the clean table, if the store has any, and log the job."""
     if store.error_flags.exists:
-        store.error_flags.replace(error_flags(store.clean.read()))
+        update_error_flags(store)
     store.audit_log.append(entry)
 
 
@@ -90,6 +90,18 @@ def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str)
     _conclude(store, Entry("REFRESH", "claims_clean", loaded, f"Refreshed from {first_month} on"))
 
 
+def upkeep(spark: SparkSession, location: str) -> list[str]:
+    """Compact the scattered months of a store, and return the folders that nothing uses any more.
+
+    Once a retention job has removed those, each table has one copy. Run it while no job is writing.
+    """
+    store = ClaimStore(spark, location)
+    store.clean.compact()
+    if store.error_flags.exists:
+        update_error_flags(store)
+    return [folder for table in store.tables() for folder in table.unused_folders()]
+
+
 class ClaimLedger:
     """The warehouse's claims at ``location``, kept current from the change log.
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.clock import now
 from claimloom.functions.claims import processing_days
-from claimloom.operators import constraints, star
+from claimloom.operators import admission, constraints, star
 from claimloom.reports.warehouse import (
     backlog,
     denials,
@@ -18,7 +18,7 @@ from claimloom.reports.warehouse import (
     tickets,
     turnaround,
 )
-from claimloom.session import concurrently
+from claimloom.session import concurrently, materialise
 from claimloom.sources.inputs import WAREHOUSE_TABLES
 from claimloom.sources.tables import Table
 
@@ -45,8 +45,32 @@ def build_star_schema(clean: DataFrame, location: str) -> dict[str, DataFrame]:
     return _store_all(clean.sparkSession, location, builders)
 
 
+def load_warehouse(tables: Mapping[str, DataFrame], location: str) -> dict[str, DataFrame]:
+    """Replace the seven tables with the rows that their schema accepts, and return them.
+
+    The other rows go whole, as JSON, to an eighth table, ``quarantine``. Parents are judged before
+    their children, so a refusal passes from a dimension to its claims and on to their tickets.
+    """
+    spark, judged = tables["claims"].sparkSession, {}
+
+    def judge(name: str) -> DataFrame:
+        return materialise(admission.with_refusal(name, tables[name], judged), f"judged-{name}")
+
+    def admitted(name: str) -> DataFrame:
+        rows = admission.admitted(judged[name])
+        return rows.withColumn("processing_days", processing_days()) if name == "claims" else rows
+
+    def quarantine() -> DataFrame:
+        return reduce(DataFrame.union, (admission.refused(*table) for table in judged.items()))
+
+    for generation in admission.generations():
+        judged |= zip(generation, concurrently(spark, [partial(judge, name) for name in generation]))
+    builders = {name: partial(admitted, name) for name in WAREHOUSE_TABLES}
+    return _store_all(spark, location, builders | {"quarantine": quarantine})
+
+
 def open_star_schema(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The tables that :func:`build_star_schema` stored at ``location``."""
+    """The tables that :func:`build_star_schema` or :func:`load_warehouse` stored at ``location``."""
     return {name: Table(spark, f"{location}/{name}").read() for name in WAREHOUSE_TABLES}
 
 
@@ -82,7 +106,7 @@ def check_warehouse(tables: Mapping[str, DataFrame], location: str) -> dict[str,
 def run_warehouse_reports(
     tables: Mapping[str, DataFrame], location: str, as_of: date
 ) -> dict[str, DataFrame]:
-    """Store and return the twelve standing reports, and point the executive view at its own.
+    """Store and return the twelve standing reports, and define the executive view on the claims.
 
     A DataFrame keeps the file listing it was made with, so all reports see one state of the tables.
     """
@@ -104,6 +128,5 @@ def run_warehouse_reports(
         "monthly_trend": partial(overview.monthly_trend, claims),
         "executive_kpis": partial(overview.executive_kpis, claims),
     }
-    stored = _store_all(claims.sparkSession, location, reports)
-    stored["executive_kpis"].createOrReplaceTempView(overview.EXECUTIVE_VIEW)
-    return stored
+    overview.executive_kpis(claims).createOrReplaceTempView(overview.EXECUTIVE_VIEW)
+    return _store_all(claims.sparkSession, location, reports)

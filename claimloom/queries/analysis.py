@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.queries.cleaning import clean_claims
 from claimloom.queries.snapshot import AS_OF
 from claimloom.reports.analysis import dashboard, denials, kpis, leakage, performance, turnaround
-from claimloom.session import materialise
+from claimloom.session import cached, checkpoint
 
 
 def headline_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The headline figures in one row."""
-    clean = clean_claims(spark, data_dir, as_of).select(*kpis.KPI_INPUTS)
-    return kpis.headline_kpis(materialise(clean, "kpi-inputs"))
+    with cached(clean_claims(spark, data_dir, as_of).select(*kpis.KPI_INPUTS)) as clean:
+        return checkpoint(kpis.headline_kpis(clean))
 
 
 def bi_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

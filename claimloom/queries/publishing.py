@@ -1,7 +1,8 @@
 """The jobs that hand data on: exports, the star schema, standing reports and a database."""
 
+import uuid
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import named, row_count, total
 from claimloom.operators.dimensions import with_category, with_payer, with_provider
 from claimloom.operators.quality import is_flagged
-from claimloom.plans import analysis, database_load, warehouse
+from claimloom.plans import analysis, database_load, publication, warehouse
 from claimloom.queries.cleaning import clean_claims
 from claimloom.queries.snapshot import AS_OF
-from claimloom.session import concurrently, fresh_location
+from claimloom.session import checkpoint, fresh_location
 from claimloom.sources import exports
 from claimloom.sources.database import Database, embedded_database
-from claimloom.sources.inputs import read_inputs
+from claimloom.sources.inputs import WAREHOUSE_TABLES, read_input, read_inputs
 from claimloom.sources.tables import Table
 
+# The earlier day as of which the exports are restated.
+RESTATED_AS_OF = date(2024, 6, 30)
+
 # The column whose sum lets a reader check each standing report; ``total_claims`` unless listed.
 _CONTROL_COLUMNS = {
     "tat_percentiles": "claim_count",
@@ -38,20 +42,63 @@ def _stored_clean_claims(spark: SparkSession, data_dir: str, as_of: date) -> Dat
 def export_master(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the claim-level CSV export for BI tools, and read it back."""
     export = exports.Export(spark, f"{fresh_location(spark, 'exports')}/{exports.MASTER_EXPORT}")
-    return export.replace(exports.master_claims(clean_claims(spark, data_dir, as_of)))
+    rows = exports.master_claims(clean_claims(spark, data_dir, as_of))
+    export.replace(rows)
+    return export.read(rows.schema)
 
 
 def run_analysis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the whole analysis on the stored clean table, and list the size of each export."""
-    clean = _stored_clean_claims(spark, data_dir, as_of)
-    outputs = analysis.run_analysis(clean, fresh_location(spark, "exports"))
+    folder = fresh_location(spark, "exports")
+    analysis.run_analysis(_stored_clean_claims(spark, data_dir, as_of), folder)
+    return analysis.export_receipts(spark, folder).drop("control_total")
+
+
+def refresh_bi_exports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Publish the exports, then restate them at the same paths, and list what each run left."""
+    raw, location, receipts = read_input(spark, data_dir, "raw_claims"), fresh_location(spark, "bi"), []
+    for run_no, day in enumerate((as_of, RESTATED_AS_OF), start=1):
+        analysis.refresh_bi_exports(raw, location, day)
+        found = analysis.export_receipts(spark, location)
+        receipts.append(checkpoint(found.select(F.lit(run_no).alias("run_no"), "*")))
+    return reduce(DataFrame.unionByName, receipts)
+
+
+def run_analysis_from_database(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, url: str | None = None
+) -> DataFrame:
+    """Load a database, run the whole analysis from its address, and list each export.
+
+    Without a JDBC ``url`` the database is an embedded one that only this process sees.
+    """
+    database = Database(spark, url) if url else embedded_database(spark)
+    database_load.load_database(_stored_clean_claims(spark, data_dir, as_of), database)
+    folder = fresh_location(spark, "exports")
+    analysis.run_analysis_from_database(database, folder)
+    return analysis.export_receipts(spark, folder)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rows that the warehouse's schema accepts, and list the others with their reason."""
+    tables = read_inputs(spark, data_dir, *WAREHOUSE_TABLES)
+    stored = warehouse.load_warehouse(tables, fresh_location(spark, "warehouse"))
+    return stored["quarantine"].drop("record")
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive view as another session reads it, before and after the claims change."""
+    namespace = f"warehouse_{uuid.uuid4().hex}"
+    published = publication.PublishedWarehouse(spark, namespace, fresh_location(spark, "published"))
+    published.publish(read_inputs(spark, data_dir, *WAREHOUSE_TABLES))
 
-    def size(name: str) -> DataFrame:
-        rows, width = outputs[name].read(), F.lit(len(outputs[name].header()))
-        return rows.agg(*named(export_name=F.lit(name), row_count=row_count(), column_count=width))
+    def view(stage: str) -> DataFrame:
+        statement = f"SELECT '{stage}' AS stage, * FROM {namespace}.vw_executive_kpis"
+        row = spark.newSession().sql(statement)
+        return spark.createDataFrame(row.toArrow(), row.schema)
 
-    sizes = concurrently(spark, [partial(size, name) for name in analysis.EXPORTS])
-    return reduce(DataFrame.unionByName, sizes)
+    before = view("before")
+    published.apply_changes(read_input(spark, data_dir, "claim_changes"))
+    return before.unionByName(view("after"))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

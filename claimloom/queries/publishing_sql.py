@@ -1,8 +1,8 @@
 """What the publishing jobs must deliver, in DuckDB SQL."""
 
-from claimloom.queries import analysis_sql, warehouse_sql
+from claimloom.queries import analysis_sql, loads_sql, warehouse_sql
 from claimloom.queries.cleaning_sql import CLEAN_CLAIMS
-from claimloom.queries.sql_parts import money, tally
+from claimloom.queries.sql_parts import TODAY, money, tally
 
 EXPORT_MASTER = f"""
 SELECT nullif(COLUMNS(['claim_id', 'patient_id', 'provider_id', 'provider_name',
@@ -16,25 +16,109 @@ SELECT nullif(COLUMNS(['claim_id', 'patient_id', 'provider_id', 'provider_name',
 FROM ({CLEAN_CLAIMS})
 """
 
-RUN_ANALYSIS = "\nUNION ALL\n".join(
-    f"""SELECT 'pbi_{name}' AS export_name, count(*) AS row_count, {width} AS column_count
+RUN_ANALYSIS_FROM_DATABASE = "\nUNION ALL\n".join(
+    f"""SELECT 'pbi_{name}' AS export_name, count(*) AS row_count, {width} AS column_count,
+               coalesce(sum("{control}"), 0)::BIGINT AS control_total
         FROM ({sql})"""
-    for name, width, sql in [
-        ("master_claims", 29, CLEAN_CLAIMS),
-        ("provider_performance", 10, analysis_sql.PROVIDER_PERFORMANCE),
-        ("payer_performance", 10, analysis_sql.PAYER_PERFORMANCE),
-        ("diagnosis_performance", 6, analysis_sql.DIAGNOSIS_PERFORMANCE),
-        ("denial_analysis", 6, analysis_sql.DENIAL_ANALYSIS),
-        ("errors_by_provider", 3, analysis_sql.ERRORS_BY_PROVIDER),
-        ("denial_trend", 3, analysis_sql.DENIAL_TREND),
-        ("tat_matrix", 7, analysis_sql.TAT_MATRIX),
-        ("monthly_tat", 7, analysis_sql.MONTHLY_TAT),
-        ("sla_compliance", 5, analysis_sql.SLA_COMPLIANCE),
-        ("financial_leakage", 4, analysis_sql.FINANCIAL_LEAKAGE),
-        ("pending_risk", 4, analysis_sql.PENDING_RISK),
+    for name, width, control, sql in [
+        ("master_claims", 29, "sla_breach", CLEAN_CLAIMS),
+        ("provider_performance", 10, "total_claims", analysis_sql.PROVIDER_PERFORMANCE),
+        ("payer_performance", 10, "total_claims", analysis_sql.PAYER_PERFORMANCE),
+        ("diagnosis_performance", 6, "total_claims", analysis_sql.DIAGNOSIS_PERFORMANCE),
+        ("denial_analysis", 6, "count", analysis_sql.DENIAL_ANALYSIS),
+        ("errors_by_provider", 3, "error_count", analysis_sql.ERRORS_BY_PROVIDER),
+        ("denial_trend", 3, "denials", analysis_sql.DENIAL_TREND),
+        ("tat_matrix", 7, "count", analysis_sql.TAT_MATRIX),
+        ("monthly_tat", 7, "total_claims", analysis_sql.MONTHLY_TAT),
+        ("sla_compliance", 5, "total", analysis_sql.SLA_COMPLIANCE),
+        ("financial_leakage", 4, "claims", analysis_sql.FINANCIAL_LEAKAGE),
+        ("pending_risk", 4, "count", analysis_sql.PENDING_RISK),
     ]
 )
 
+RUN_ANALYSIS = f"SELECT * EXCLUDE (control_total) FROM ({RUN_ANALYSIS_FROM_DATABASE})"
+
+REFRESH_BI_EXPORTS = f"""
+SELECT 1 AS run_no, * FROM ({RUN_ANALYSIS_FROM_DATABASE})
+UNION ALL
+SELECT 2, * FROM ({RUN_ANALYSIS_FROM_DATABASE.replace(TODAY, "DATE '2024-06-30'")})
+"""
+
+PUBLISH_WAREHOUSE = f"""
+WITH changed AS ({loads_sql.MERGE_CLAIM_CHANGES})
+SELECT 'before' AS stage, * FROM ({warehouse_sql.EXECUTIVE_KPIS})
+UNION ALL
+SELECT 'after', * FROM ({warehouse_sql.EXECUTIVE_KPIS.replace("FROM claims", "FROM changed")})
+"""
+
+
+def _too_long(**limits: int) -> str:
+    return " OR ".join(f"length({column}) > {limit}" for column, limit in limits.items())
+
+
+def _judged(table: str, row_id: str, broken: str, unique: str = "", **parents: str) -> str:
+    reasons = [(broken, "column_rule")]
+    if unique:
+        rival = f"rival.{unique} = own.{unique} AND rival.{row_id} < own.{row_id}"
+        sound = f"(FROM {table} WHERE NOT coalesce({broken}, false))"
+        reasons.append((f"EXISTS (FROM {sound} AS rival WHERE {rival})", "repeated_key"))
+    for reason, among in (("missing_parent", "true"), ("refused_parent", "reason IS NULL")):
+        for column, parent in parents.items():
+            found = f"EXISTS (FROM judged_{parent} WHERE {column} = own.{column} AND {among})"
+            reasons.append((f"own.{column} IS NOT NULL AND NOT {found}", reason))
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in reasons)
+    return f"""judged_{table} AS (
+        SELECT *, '{table}' AS source_table, {row_id} AS row_id, CASE {cases} END AS reason
+        FROM {table} AS own)"""
+
+
+_JUDGED = {
+    "payers": _judged(
+        "payers",
+        "payer_id",
+        f"payer_name IS NULL OR {_too_long(payer_name=100, payer_type=50, contact_email=100)}",
+    ),
+    "providers": _judged(
+        "providers",
+        "provider_id",
+        "provider_name IS NULL OR "
+        + _too_long(provider_name=150, specialty=100, npi_number=20, state=5),
+        unique="npi_number",
+    ),
+    "patients": _judged("patients", "patient_id", _too_long(gender=10, state=5, insurance_type=50)),
+    "diagnosis_codes": _judged(
+        "diagnosis_codes",
+        "code_id",
+        f"icd10_code IS NULL OR {_too_long(icd10_code=20, description=255, category=100)}",
+        unique="icd10_code",
+    ),
+    "claims": _judged(
+        "claims",
+        "claim_id",
+        "service_date IS NULL OR submission_date IS NULL OR claim_amount IS NULL OR "
+        "abs(claim_amount) >= 1e10 OR abs(approved_amount) >= 1e10 OR "
+        + _too_long(icd10_code=20, status=30, denial_reason=255, claim_type=50),
+        patient_id="patients",
+        provider_id="providers",
+        payer_id="payers",
+        icd10_code="diagnosis_codes",
+    ),
+    "claim_errors": _judged(
+        "claim_errors",
+        "error_id",
+        _too_long(error_type=100, error_severity=20, resolved_by=100),
+        claim_id="claims",
+    ),
+    "claim_audit_log": _judged(
+        "claim_audit_log", "log_id", _too_long(operation=50, table_name=50, status=20)
+    ),
+}
+
+LOAD_WAREHOUSE = f"WITH {', '.join(_JUDGED.values())}\n" + "\nUNION ALL\n".join(
+    f"SELECT source_table AS table_name, row_id, reason FROM judged_{table} WHERE reason NOT NULL"
+    for table in _JUDGED
+)
+
 BUILD_STAR_SCHEMA = f"""
 WITH clean AS ({CLEAN_CLAIMS}),
 fact AS (

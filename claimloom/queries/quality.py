@@ -1,5 +1,6 @@
 """Quality rules on the feed and the clean table, and the constraints of the warehouse."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,27 @@ from claimloom.operators import constraints, duplicates, quality
 from claimloom.plans.warehouse import check_keys
 from claimloom.queries.cleaning import clean_claims
 from claimloom.queries.snapshot import AS_OF
-from claimloom.session import fresh_location
+from claimloom.session import cached, checkpoint, fresh_location
 from claimloom.sources.inputs import WAREHOUSE_TABLES, read_feed, read_inputs
 from claimloom.sources.store import ClaimStore
 
 
+def _judge_clean_claims(
+    judge: Callable[[DataFrame, date], DataFrame], spark: SparkSession, data_dir: str, as_of: date
+) -> DataFrame:
+    """Clean once, although the rules scan their few columns twice."""
+    with cached(clean_claims(spark, data_dir, as_of).select(*quality.RULE_INPUTS)) as clean:
+        return checkpoint(judge(clean, as_of))
+
+
 def validate_clean_claims(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The verdict of each quality rule on the clean table, and the overall one."""
-    return quality.validate_clean_claims(clean_claims(spark, data_dir, as_of), as_of)
+    return _judge_clean_claims(quality.validate_clean_claims, spark, data_dir, as_of)
 
 
 def validation_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One row that names the quality rules which the clean table passes and fails."""
-    report = quality.validation_report(clean_claims(spark, data_dir, as_of), as_of)
+    report = _judge_clean_claims(quality.validation_report, spark, data_dir, as_of)
     return report.withColumns(
         {name: F.array_join(F.sort_array(f"{name}.rule"), ", ") for name in ("passed", "failed")}
     )
@@ -40,7 +49,8 @@ def rule_violations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def error_flags(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store a flag for each clean claim with a malformed code or a breached service level."""
     table = ClaimStore(spark, fresh_location(spark, "error-flags")).error_flags
-    return table.replace(quality.error_flags(clean_claims(spark, data_dir, as_of)))
+    flags = quality.error_flags(clean_claims(spark, data_dir, as_of), "year_month")
+    return table.replace(flags.hint("rebalance", "year_month")).drop("year_month")
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

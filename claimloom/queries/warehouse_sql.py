@@ -89,7 +89,8 @@ DECISION_CURVE = f"""
 WITH waits AS (
     SELECT payer_id, coalesce(decision_date <= {TODAY}, false) AS ended,
            (if(ended, decision_date, {TODAY}) - submission_date)::INT AS days
-    FROM claims),
+    FROM claims
+    WHERE decision_date IS NOT NULL OR coalesce(status, '') NOT IN ('Approved', 'Denied')),
 steps AS (SELECT payer_id, days, count(*) AS decided FROM waits WHERE ended GROUP BY ALL),
 counted AS (
     SELECT payer_id, days,

@@ -1,5 +1,5 @@
 """Reports on the wide table of clean claims.
 
 They feed dashboards, so unless they say otherwise rows with a null group key are left out and a
-sum of no values is 0.
+sum of no values is 0. Most of them also take a pool of the claims; see :mod:`.pooling`.
 """

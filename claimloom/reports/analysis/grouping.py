@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 
 from claimloom.functions.measures import named
+from claimloom.reports.analysis.pooling import as_pool
 
 
 def summarise(clean: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     """The measures for each combination of the keys, leaving out rows that lack any key."""
-    return clean.dropna(subset=keys).groupBy(*keys).agg(*named(**measures))
+    return as_pool(clean).dropna(subset=keys).groupBy(*keys).agg(*named(**measures))

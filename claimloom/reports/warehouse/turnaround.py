@@ -66,14 +66,17 @@ def decision_curve(claims: DataFrame, as_of: date) -> DataFrame:
     """The share of each payer's claims that is decided within so many ``days`` (Kaplan-Meier).
 
     Turnaround reports leave out undecided claims, which flatters a payer that sits on the hard
-    ones. Here such a claim counts as ``waiting`` for as long as it has waited by ``as_of``.
+    ones. Here such a claim counts as ``waiting`` for as long as it has waited by ``as_of``. An
+    approved or denied claim without a decision date waited for an unknown time, and is left out.
     """
     waited = F.datediff(F.least("decision_date", F.lit(as_of)), "submission_date")
+    settled = claim.holds(F.col("status").isin(policy.APPROVED, policy.DENIED))
     payer = Window.partitionBy("payer_id")
     waiting = sum_so_far(row_count(), payer.orderBy(F.desc("days")))
     undecided = F.product(1 - F.col("decided") / F.col("waiting")).over(payer.orderBy("days"))
     return (
-        claims.withColumn("days", waited)
+        claims.where(F.isnotnull("decision_date") | ~settled)
+        .withColumn("days", waited)
         .where(F.col("days") >= 0)
         .groupBy("payer_id", "days")
         .agg(*named(waiting=waiting, decided=F.count_if(F.col("decision_date") <= as_of)))

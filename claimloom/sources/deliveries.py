@@ -15,9 +15,9 @@ from claimloom.functions import parsing
 from claimloom.functions.exact import whole_quotient
 from claimloom.functions.measures import named, row_count, total
 from claimloom.operators.joins import lookup_small
-from claimloom.operators.ordering import sum_before
+from claimloom.operators.ordering import sum_before, with_running_total
 from claimloom.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, RECORD
-from claimloom.session import materialise
+from claimloom.session import cached, materialise
 from claimloom.sources.files import UNNAMED_PARTITION
 
 LINES_PER_FILE = 500_000
@@ -61,7 +61,8 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _delivery_name() -> Column:
+def delivery_name() -> Column:
+    """The name of the delivery that a ``file_path`` belongs to."""
     path = _unescaped(F.col("file_path"))
     folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
     return (
@@ -71,7 +72,8 @@ def _delivery_name() -> Column:
     )
 
 
-def _typed(name: str, text: Column) -> Column:
+def typed(name: str, text: Column) -> Column:
+    """A field as the claim column of this name; null if it is empty or unreadable."""
     if name in DATE_COLUMNS:
         return parsing.iso_date(text)
     return parsing.amount(text) if name in AMOUNT_COLUMNS else F.when(text != "", text)
@@ -93,7 +95,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.select(
         *_SPLIT,
         "position",
-        *(_typed(name, fields[index]).alias(name) for index, name in enumerate(RECORD)),
+        *(typed(name, fields[index]).alias(name) for index, name in enumerate(RECORD)),
         F.when(fields.isNull(), text).alias("rejected_line"),
     )
 
@@ -101,26 +103,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def number_lines(parsed: DataFrame) -> DataFrame:
     """Add ``file_name``, ``line_no`` and the arrival order; drop headers and empty lines.
 
-    Only the line count of each split is shuffled, and there are no more splits than the scan had
-    to plan. ``parsed`` is evaluated more than once and must keep its splits and positions.
+    The line counts of the splits are summed up in sorted blocks and joined back. ``parsed`` is
+    evaluated more than once and must keep its splits and positions. Store the result, or every
+    scan of it repeats that join.
     """
     before_in_file = sum_before("lines", Window.partitionBy("file_path").orderBy("split_start"))
-    before_in_folder = sum_before("lines", Window.orderBy("file_name", *_SPLIT))
     splits = (
         parsed.groupBy(*_SPLIT)
         .agg(*named(lines=row_count(), origin=F.min("position") - 1))
-        .withColumn("file_name", _delivery_name())
-        .withColumns({"line_no": before_in_file, "ingest_seq": before_in_folder})
+        .withColumns({"file_name": delivery_name(), "line_no": before_in_file})
     )
+    splits = with_running_total(splits, "end", F.col("lines"), "file_name", *_SPLIT)
     in_split = F.col("position") - F.col("origin")
+    arrival = F.col("end") - F.col("lines") + in_split
     return (
         lookup_small(parsed, splits, _SPLIT, spread_by="position", how="inner")
         .select(
-            *named(ingest_seq=F.col("ingest_seq") + in_split, line_no=F.col("line_no") + in_split),
+            *named(ingest_seq=arrival, line_no=F.col("line_no") + in_split),
             "file_name",
-            "file_path",
-            *RECORD,
-            "rejected_line",
+            *parsed.drop("split_start", "position").columns,
         )
         .where((F.col("line_no") > 1) & ~F.col("rejected_line").eqNullSafe(""))
     )
@@ -129,11 +130,11 @@ def number_lines(parsed: DataFrame) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str, line_ending: str | None = None) -> DataFrame:
     """One row per delivered line, in arrival order by ``ingest_seq``: file name, then line.
 
-    The text is parsed once and kept as Parquet. That fixes the positions, and lets the several
-    scans of cleaning read single columns.
+    The text is parsed and numbered once and kept as Parquet, so that the several scans of cleaning
+    read single columns.
     """
-    parsed = parse_lines(scan_lines(spark.read, folder, line_ending))
-    return number_lines(materialise(parsed, "deliveries"))
+    with cached(parse_lines(scan_lines(spark.read, folder, line_ending))) as parsed:
+        return materialise(number_lines(parsed), "deliveries")
 
 
 def accepted_records(delivered: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parent folders."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, target = _resolve(spark, path)
@@ -46,21 +54,76 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write one JSON file, replacing the content of an earlier one. Dates become text."""
-    encoded = json.dumps(content, indent=2, ensure_ascii=False, default=str).encode()
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, without reading the rest."""
+    file_system, source = _resolve(spark, path)
+    io = spark._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(file_system.open(source), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, target = _resolve(spark, folder)
+    file_system.mkdirs(target)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent`` for the length of a ``with`` block."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, target = _resolve(spark, folder)
+        file_system.delete(target, True)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name. Readers of that name see the old content or the new."""
     file_system, target = _resolve(spark, path)
-    stream = file_system.create(target, True)
+    source = _resolve(spark, draft)[1]
+    if not file_system.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(source, target, options)
+
+
+def _draft(spark: SparkSession, path: str, text: str) -> str:
+    """Write the text to a hidden file beside ``path``, and return that file's path."""
+    folder, slash, _ = path.rpartition("/")
+    draft = f"{folder}{slash}_draft-{uuid.uuid4().hex}"
+    file_system, target = _resolve(spark, draft)
+    stream = file_system.create(target, False)
     try:
-        stream.write(encoded)
+        stream.write(text.encode())
     finally:
         stream.close()
+    return draft
+
+
+def _as_json(content: Any) -> str:
+    return json.dumps(content, indent=2, ensure_ascii=False, default=str)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file. A stop leaves the content of an earlier one as it was."""
+    put_in_place(spark, _draft(spark, path, text), path)
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Like :func:`write_text`, for JSON. Dates become text."""
+    write_text(spark, path, _as_json(content))
 
 
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that readers see whole or not at all. The path must be free."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    write_json(spark, draft, content)
+    draft = _draft(spark, path, _as_json(content))
     file_system, target = _resolve(spark, path)
     if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(f"{path} was written by someone else.")

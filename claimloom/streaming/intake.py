@@ -82,8 +82,10 @@ class DeliveryIntake:
 
     def _route(self, lines: DataFrame, batch_id: int) -> None:
         # Caching fixes the splits. A second scan would cut the files anew if executors were lost.
-        with cached(deliveries.parse_lines(lines)) as parsed:
-            delivered = deliveries.number_lines(parsed)
+        with (
+            cached(deliveries.parse_lines(lines)) as parsed,
+            cached(deliveries.number_lines(parsed)) as delivered,
+        ):
             records = deliveries.accepted_records(delivered).drop("ingest_seq")
             append_once(self.accepted, records, batch_id)
             append_once(self.quarantine, deliveries.rejected_lines(delivered), batch_id)

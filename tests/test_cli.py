@@ -3,20 +3,22 @@
 import csv
 import json
 import shutil
+from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimloom.cli import main
-from claimloom.plans.analysis import EXPORTS
+from claimloom.plans.analysis import DASHBOARD_TABLES, EXPORTS
 from claimloom.queries import analysis_sql, cleaning_sql, loads_sql, publishing_sql, warehouse_sql
 from claimloom.schemas import RECORD
 from claimloom.sources.database import embedded_database
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import Table
 from claimloom.streaming.intake import DeliveryIntake
-from tests.support import AS_OF, USUAL_CLAIM, assert_same_rows, run_sql, values
+from tests.support import AS_OF, USUAL_CLAIM, assert_same_rows, feed, run_sql, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,12 +29,23 @@ def run(*words):
 
 def read_export(folder):
     rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder).rglob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file)
     return rows
 
 
+def plain(row):
+    """The values as a CSV file would hold them, whichever way it spells a number."""
+
+    def spelt(value):
+        with suppress(ValueError):
+            return repr(float(value) + 0)
+        return value
+
+    return tuple(spelt("" if value is None else str(value)) for value in row.values())
+
+
 def deliver(folder):
     claim = USUAL_CLAIM | {"claim_id": "C1"}
     line = ",".join(str(claim.get(name, "")) for name in RECORD)
@@ -65,18 +78,26 @@ def inbox(data_root, tmp_path_factory):
     return folder
 
 
-def test_a_second_analysis_replaces_the_sorted_exports(store, awkward_dir, location):
-    listings = []
-    for _ in range(2):
-        run("analyse", store, location)
-        listings.append(json.loads(Path(location, "exports.json").read_text()))
-    first, second = listings
-    assert list(second) == list(EXPORTS)
-    assert all(first[name] != second[name] for name in EXPORTS)
-
-    exported = read_export(second["pbi_denial_trend"])
-    expected = run_sql(analysis_sql.DENIAL_TREND, awkward_dir).to_pylist()
-    assert exported == [{name: str(value) for name, value in row.items()} for row in expected]
+def test_a_second_analysis_replaces_the_sorted_exports(spark, store, awkward_dir, tmp_path):
+    folder, smaller = tmp_path / "exports", tmp_path / "feed"
+    run("analyse", store, folder)
+    for name in DASHBOARD_TABLES:
+        expected = run_sql(getattr(analysis_sql, name.upper()), awkward_dir)
+        assert_same_rows(Table(spark, f"{folder}/dashboard/{name}").read().toArrow(), expected)
+    for name in EXPORTS.keys() - {"pbi_master_claims"}:
+        expected = run_sql(getattr(analysis_sql, name.removeprefix("pbi_").upper()), awkward_dir)
+        exported = read_export(folder / name)
+        assert len(exported) == len(expected) and all(list(row) == expected.column_names for row in exported)
+        assert Counter(map(plain, exported)) == Counter(map(plain, expected.to_pylist())), name
+    months = [row["year_month"] for row in read_export(folder / "pbi_denial_trend")]
+    assert months == sorted(months)
+
+    feed(spark, {}, {"status": "Denied"}).write.parquet(str(smaller))
+    run("refresh-exports", smaller, folder, "--as-of", AS_OF)
+    sizes = dict.fromkeys(EXPORTS, 1) | {"pbi_master_claims": 2, "pbi_tat_matrix": 2}
+    sizes |= dict.fromkeys(["pbi_errors_by_provider", "pbi_financial_leakage", "pbi_pending_risk"], 0)
+    assert {name: len(read_export(folder / name)) for name in EXPORTS} == sizes
+    assert {n: spark.read.csv(str(folder / n), header=True).count() for n in EXPORTS} == sizes
 
 
 def test_a_built_warehouse_can_be_checked_reported_on_and_queried(
@@ -103,7 +124,9 @@ def test_a_store_is_kept_current_and_handed_to_a_database(spark, data_root, loca
     run("merge-batch", source, location, 1, *dated)
     run("refresh", source, location, "2024-10", *dated)
     run("quarantine", source, location, *dated)
+    run("upkeep", location)
     run("load-database", location, database.url)
+    run("analyse", database.url, location)
 
     kept = ClaimStore(spark, location)
     expected = run_sql(cleaning_sql.CLEAN_CLAIMS, data_dir)
@@ -111,6 +134,7 @@ def test_a_store_is_kept_current_and_handed_to_a_database(spark, data_root, loca
     assert set(values(kept.clean.read(), "batch_no")) == {1, None}
     assert kept.rejected_claims.read().count() == pq.read_metadata(source).num_rows - len(expected)
     assert values(database.audit_log(), "record_count") == [len(expected)]
+    assert len(read_export(f"{location}/pbi_master_claims")) == len(expected)
 
 
 def test_changes_are_merged_once_however_often_they_are_given(awkward_dir, location, tmp_path):
@@ -137,10 +161,11 @@ def test_a_query_is_saved_by_name(awkward_dir, location, name):
     assert_same_rows(pq.read_table(location), expected)
 
 
-def test_a_folder_of_csv_files_is_loaded(spark, tmp_path, location, capsys):
+@pytest.mark.parametrize("options", [[], ["--by-header"]])
+def test_a_folder_of_csv_files_is_loaded(spark, tmp_path, location, capsys, options):
     folder = tmp_path / "deliveries"
     deliver(folder)
-    run("load-csv", folder, location, "--as-of", AS_OF)
+    run("load-csv", folder, location, "--as-of", AS_OF, *options)
     report = json.loads(capsys.readouterr().out)
     assert (report["pipeline_status"], report["transformation"]["total_rows_out"]) == ("SUCCESS", 1)
     rejected = ClaimStore(spark, location).rejected_lines.read()

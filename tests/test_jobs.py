@@ -4,15 +4,30 @@ import json
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimloom.operators.cleaning import clean_claims
+from claimloom.operators.quality import error_flags
 from claimloom.operators.star import star_schema
 from claimloom.plans import etl, incremental, warehouse
+from claimloom.plans.publication import PublishedWarehouse
 from claimloom.session import materialise
 from claimloom.sources import files
+from claimloom.sources.inputs import WAREHOUSE_TABLES, read_inputs
 from claimloom.sources.store import ClaimStore
-from tests.support import AS_OF, Stopped, changes, claims, feed, keyed, stop, values
+from tests.support import (
+    AS_OF,
+    Stopped,
+    changes,
+    claims,
+    decided_after,
+    feed,
+    frame,
+    keyed,
+    stop,
+    values,
+)
 
 
 def served(month, ingest_seq, **others):
@@ -28,6 +43,12 @@ def logged(log):
     return values(log.read().orderBy("log_id"), "operation", "record_count")
 
 
+def listed_sources(report):
+    paths = Path(report["extraction"]["sources_location"]).glob("*.json")
+    sources = (json.loads(line) for path in paths for line in path.read_text().splitlines())
+    return {source["source_name"]: source["rows_extracted"] for source in sources}
+
+
 def test_a_failed_rule_warns_but_does_not_block_the_load(spark, location, caplog):
     raw = feed(spark, {"status": "Lost", "source_name": "fax"}, {"claim_id": None}, {})
     with caplog.at_level(logging.WARNING):
@@ -39,8 +60,14 @@ def test_a_failed_rule_warns_but_does_not_block_the_load(spark, location, caplog
     assert report["pipeline_status"] == "SUCCESS_WITH_WARNINGS"
     assert [rule["detail"] for rule in report["validation"]["failed"]] == ["Invalid: 1"]
     assert [step["rows_affected"] for step in report["transformation"]["steps"]] == [1, 0, 0, 0]
-    sources = report["extraction"]["largest_sources"]
-    assert [(s["source_name"], s["rows_extracted"]) for s in sources] == [("portal", 2), ("fax", 1)]
+    assert listed_sources(report) == {"portal": 2, "fax": 1}
+
+
+def test_the_audit_report_leads_to_every_source_however_many(spark, location):
+    raw = feed(spark, *({"source_name": f"{n}.csv"} for n in range(130)))
+    report = etl.run_etl(raw, location, AS_OF)
+    assert report["extraction"]["total_sources"] == 130
+    assert listed_sources(report) == {f"{n}.csv": 1 for n in range(130)}
 
 
 def test_a_stopped_load_logs_nothing_and_can_be_started_again(spark, location):
@@ -93,6 +120,89 @@ def test_a_correction_merged_after_a_full_load_clears_its_flag(spark, location):
     assert values(store.error_flags.read(), "ingest_seq") == [1]
 
 
+def test_flags_are_rewritten_only_for_the_months_that_changed(spark, location, monkeypatch):
+    bad = {"icd10_code": "bad"}
+    etl.run_etl(feed(spark, served(1, 1, **bad), served(2, 2, **bad)), location, AS_OF)
+    january, february = ClaimStore(spark, location).error_flags.folders
+    batch = feed(spark, served(2, 3, **bad))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(incremental, "update_error_flags", stop)
+        incremental.merge_batch(batch, location, AS_OF, 1)
+
+    incremental.merge_batch(batch, location, AS_OF, 1)
+    store = ClaimStore(spark, location)
+    assert {january, february} & set(store.error_flags.folders) == {january}
+    recomputed = sorted(values(error_flags(store.clean.read(), "year_month")))
+    assert sorted(values(store.error_flags.read())) == recomputed and len(recomputed) == 3
+
+    written = set(Path(store.error_flags.location).rglob("*"))
+    incremental.merge_batch(batch, location, AS_OF, 1)
+    assert set(Path(store.error_flags.location).rglob("*")) == written
+
+
+def test_upkeep_names_everything_but_one_compact_copy(spark, location):
+    for _ in range(2):
+        etl.run_etl(feed(spark, served(1, 1), served(2, 2)), location, AS_OF)
+    incremental.merge_batch(feed(spark, served(2, 3)), location, AS_OF, 1)
+    unused = set(map(Path, incremental.upkeep(spark, location)))
+
+    stored = Path(location, "claims_clean").rglob("*.parquet")
+    live = [path for path in stored if path.parent not in unused]
+    assert sorted(pq.read_metadata(path).num_rows for path in live) == [1, 2]
+    assert loaded(spark, location) == [1, 2, 3]
+
+
+def test_refusals_pass_from_dimensions_to_claims_and_on_to_tickets(spark, location):
+    registered = {"provider_name": "Clinic", "npi_number": "7"}
+    rows = {
+        "payers": [{"payer_id": 1, "payer_name": "Mutual"}],
+        "patients": [{"patient_id": 1}],
+        "diagnosis_codes": [{"code_id": n, "icd10_code": "I21.0"} for n in (1, 2)],
+        "providers": [
+            registered | {"provider_id": 0, "state": "too long"},
+            registered | {"provider_id": 1},
+            registered | {"provider_id": 2},
+        ],
+        "claim_errors": [{"error_id": n, "claim_id": c} for n, c in enumerate((0, 1, 9, None))],
+        "claim_audit_log": [],
+    }
+    tables = {name: frame(spark, name, own) for name, own in rows.items()}
+    orphan = {"provider_id": 2, "payer_id": 9}
+    tables["claims"] = claims(spark, {}, {"provider_id": 2}, orphan, orphan | {"claim_amount": None})
+    stored = warehouse.load_warehouse(tables, location)
+
+    assert sorted(values(stored["quarantine"].drop("record"))) == [
+        ("claim_errors", 1, "refused_parent"),
+        ("claim_errors", 2, "missing_parent"),
+        ("claims", 1, "refused_parent"),
+        ("claims", 2, "missing_parent"),
+        ("claims", 3, "column_rule"),
+        ("diagnosis_codes", 2, "repeated_key"),
+        ("providers", 0, "column_rule"),
+        ("providers", 2, "repeated_key"),
+    ]
+    assert '"state":"too long"' in "".join(values(stored["quarantine"], "record"))
+    assert values(stored["claims"], "claim_id", "processing_days") == [(0, 5)]
+    assert sorted(values(stored["claim_errors"], "error_id")) == [0, 3]
+
+
+def test_published_tables_are_read_by_name_and_can_be_published_again(spark, empty_dir, location):
+    tables = read_inputs(spark, empty_dir, *WAREHOUSE_TABLES) | {"claims": claims(spark, {}, {})}
+    published = PublishedWarehouse(spark, "billing", location)
+
+    def seen_by_an_analyst():
+        days = "SELECT sort_array(collect_list(processing_days)) FROM billing.claims"
+        statement = f"SELECT total_claims, ({days}) FROM billing.vw_executive_kpis"
+        return tuple(spark.newSession().sql(statement).first())
+
+    published.publish(tables)
+    published.apply_changes(changes(spark, decided_after(9), {"claim_id": 1, "operation": "DELETE"}))
+    published.apply_changes(changes(spark, {"claim_id": 1}))
+    assert seen_by_an_analyst() == (1, [9])
+    published.publish(tables)
+    assert seen_by_an_analyst() == (2, [5, 5])
+
+
 def test_changes_are_counted_quarantined_and_applied_once(spark, location):
     ledger = incremental.ClaimLedger(spark, location)
     ledger.adopt(claims(spark, {}, {}, {}))

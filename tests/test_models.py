@@ -47,28 +47,35 @@ def test_denial_risk_ranks_and_is_calibrated(tables, location):
 def test_turnaround_beats_always_guessing_the_mean(tables, location):
     scored = forecasts.turnaround(tables, CUTOFF, location).dropna().toArrow().to_pandas()
     error = ((scored.predicted_days - scored.actual_days) ** 2).mean()
-    assert error <= 0.95 * quality(location)["baseline_squared_error"]
+    assert error <= 0.95 * scored.actual_days.var(ddof=0)
     assert scored.breach_expected.equals(scored.predicted_days > scored.sla_threshold)
 
 
 def test_recovery_beats_the_mean_and_adds_up_by_payer(spark, tables, location):
     scored = forecasts.pending_recovery(tables, CUTOFF, location).toArrow().to_pandas()
     error = ((scored.expected_share - scored.actual_share) ** 2).mean()
-    assert error <= 0.95 * quality(location)["baseline_squared_error"]
+    assert error <= 0.95 * scored.actual_share.var(ddof=0)
     by_payer = values(Table(spark, f"{location}/expected_revenue").read(), "expected_revenue")
     assert sum(by_payer) == scored.expected_amount[scored.status == "Pending"].sum()
 
 
-def test_predictions_ignore_later_outcomes_and_the_layout_of_rows(tables, tmp_path):
+@pytest.mark.parametrize(
+    ("forecast", "column"),
+    [
+        (forecasts.denial_risk, "denial_probability"),
+        (forecasts.turnaround, "predicted_days"),
+        (forecasts.pending_recovery, "expected_share"),
+    ],
+)
+def test_predictions_ignore_later_outcomes_and_the_layout_of_rows(
+    tables, tmp_path, forecast, column
+):
     outcomes = ("status", "decision_date", "approved_amount", "denial_reason")
     earlier = F.col("submission_date") < CUTOFF
     blinded = tables["claims"].withColumns({c: F.when(earlier, F.col(c)) for c in outcomes})
-    first = forecasts.denial_risk(tables, CUTOFF, f"{tmp_path}/first")
-    second = forecasts.denial_risk(
-        tables | {"claims": blinded.repartition(5)}, CUTOFF, f"{tmp_path}/second"
-    )
-    risks = [keyed(run, "claim_id", "denial_probability") for run in (first, second)]
-    assert risks[0] == risks[1]
+    first = forecast(tables, CUTOFF, f"{tmp_path}/first")
+    second = forecast(tables | {"claims": blinded.repartition(5)}, CUTOFF, f"{tmp_path}/second")
+    assert keyed(first, "claim_id", column) == keyed(second, "claim_id", column)
 
 
 def test_a_strict_payer_means_more_risk_and_less_money(spark, tmp_path):
@@ -169,6 +176,26 @@ def test_a_bill_is_judged_by_its_own_kind(spark, location):
     assert [findings[n] for n in range(len(suspects) + len(usual))] == [*suspects, *[None] * 600]
 
 
+def test_each_claim_type_has_its_own_spread_and_each_provider_its_own_payments(spark, location):
+    draw = random.Random(6)
+
+    def claim(claim_type, amount, provider_id, share):
+        amounts = {"claim_amount": round(amount, 2), "approved_amount": round(amount * share, 2)}
+        return {"claim_type": claim_type, "provider_id": provider_id, **amounts}
+
+    def usual(claim_type, scatter, provider_id):
+        share = {1: 0.9, 2: 0.3}[provider_id] + draw.uniform(-0.02, 0.02)
+        return claim(claim_type, 500 * draw.lognormvariate(0, scatter), provider_id, share)
+
+    kinds = [("Pharmacy", 0.05), ("Inpatient", 1), ("Inpatient", 1), ("Inpatient", 1)]
+    others = [usual(*kind, provider) for kind in kinds for provider in (1, 2) for _ in range(150)]
+    tripled = claim("Pharmacy", 1_500, 1, 0.9), claim("Inpatient", 1_500, 1, 0.9)
+    paid_a_third = claim("Inpatient", 500, 1, 0.3), claim("Inpatient", 500, 2, 0.3)
+    small = {"claims": claims(spark, *tripled, *paid_a_third, *others)}
+    findings = keyed(anomalies.unusual_billing(small, location), "claim_id", "finding")
+    assert [findings[n] for n in range(4)] == ["high bill", None, "low payment", None]
+
+
 def test_planted_slips_are_found_and_few_other_claims(tables, location):
     # The slips are made up for the test: bills keyed in cents, and payments short of a digit.
     lot = F.pmod(F.hash("claim_id"), 100)

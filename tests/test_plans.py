@@ -6,12 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators import joins
+from claimloom.operators import accounting, joins, quality
 from claimloom.operators.cleaning import clean_claims, specialty_medians
 from claimloom.operators.dimensions import with_provider
-from claimloom.plans.analysis import DASHBOARD_TABLES, EXPORTS
+from claimloom.plans.analysis import DASHBOARD_TABLES, EXPORTS, run_analysis
 from claimloom.queries import analysis, warehouse
-from claimloom.session import overridden
+from claimloom.session import materialise, overridden
+from claimloom.sources.deliveries import read_deliveries
 from claimloom.sources.inputs import read_feed, read_inputs
 from claimloom.sources.store import ClaimStore
 from tests.support import AS_OF, LARGE_SETTINGS
@@ -99,3 +100,32 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, awkward_dir, pla
     assert "Exchange" not in operators(plan_of(with_provider(**tables)))
     request.getfixturevalue("large_plans")
     assert "BroadcastExchange" not in operators(plan_of(with_provider(**tables)))
+
+
+def test_the_analysis_scans_the_clean_table_at_most_eight_times(spark, clean, location):
+    scans = spark.sparkContext.accumulator(0)
+
+    def count_scan(batches):
+        scans.add(1)
+        yield from batches
+
+    stored = materialise(clean, "clean").coalesce(1)
+    run_analysis(stored.mapInArrow(count_scan, stored.schema), location)
+    assert scans.value <= 8
+
+
+def test_the_duplicate_rule_shuffles_only_the_fingerprint(clean, plan_of):
+    plan = plan_of(quality.validate_clean_claims(materialise(clean, "clean"), AS_OF))
+    assert re.findall(r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning", plan) == ["1"]
+
+
+def test_rejected_records_are_not_shuffled(spark, awkward_dir, plan_of):
+    with overridden(spark, LARGE_SETTINGS):
+        rejected = accounting.rejected_claims(read_feed(spark, awkward_dir), AS_OF)
+        assert "Exchange" not in operators(plan_of(rejected))
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_delivered_lines_are_numbered_once(spark, tmp_path, plan_of):
+    (tmp_path / "delivery.csv").write_text("header\nbroken\n")
+    assert not re.search("Join|Window", plan_of(read_deliveries(spark, str(tmp_path))))

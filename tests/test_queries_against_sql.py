@@ -102,6 +102,8 @@ PLANNED_BY_SIZE = [
     "claim_status_history",
     "run_etl_from_csv",
     "build_star_schema",
+    "load_warehouse",
+    "rejected_claims",
     "stream_daily_quality",
     "stream_claim_tickets",
 ]

@@ -2,7 +2,7 @@
 
 import csv
 import gzip
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,13 +15,24 @@ from claimloom.queries.cleaning_sql import CLEAN_CLAIMS
 from claimloom.queries.loads import append_audit_log
 from claimloom.schemas import RECORD
 from claimloom.session import materialise, overridden
-from claimloom.sources import deliveries, exports
+from claimloom.sources import deliveries, exports, files, headers, tables
 from claimloom.sources.audit_log import AuditLog, load_entry
 from claimloom.sources.database import embedded_database
 from claimloom.sources.inputs import read_feed, read_input
 from claimloom.sources.tables import KeyedTable, Table
 from tests.awkward_tables import TEXTS
-from tests.support import AS_OF, assert_same_rows, claims, feed, frame, keyed, run_sql, values
+from tests.support import (
+    AS_OF,
+    Stopped,
+    assert_same_rows,
+    claims,
+    feed,
+    frame,
+    keyed,
+    run_sql,
+    stop,
+    values,
+)
 
 HEADER = ",".join(RECORD)
 
@@ -78,16 +89,39 @@ def test_partitions_are_replaced_by_value_and_compacted(spark, location):
     assert (len(table.folders), table.notes) == (3, {"batch_id": 3})
 
 
-def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, location):
+def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, location, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 2)
     expected = {}
-    for rows in ({1: "a", None: "b"}, {1: "c", 2: "d"}, {None: "e"}, {2: None}):
-        table = KeyedTable(spark, location, ["claim_id"], compact_after=2)
+    for rows in ({1: "a", None: "b"}, {1: "c", 2: "d"}, {None: "e"}, {2: None}, {1: "f"}):
+        table = KeyedTable(spark, location, ["claim_id"])
         table.upsert(statuses(spark, rows))
         expected |= rows
         assert stored(table) == expected
         assert keyed(table.last_upsert(), "claim_id", "status") == rows
 
 
+def test_appends_are_merged_by_size_and_only_where_they_pile_up(spark, location, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 2)
+    table = Table(spark, location, partition_by="status")
+    table.append(statuses(spark, {0: "quiet"}))
+    (quiet,) = table.folders
+    for claim_id in range(1, 10):
+        table.append(statuses(spark, {claim_id: "busy"}))
+    assert stored(table) == {0: "quiet"} | dict.fromkeys(range(1, 10), "busy")
+    assert [table.read_folders([folder]).count() for folder in table.folders] == [1, 8, 1]
+    assert table.folders[0] == quiet
+
+
+def test_a_stop_leaves_the_earlier_content_of_a_small_file(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "report.json")
+    for content in ("first", "second"):
+        files.write_json(spark, path, content)
+    monkeypatch.setattr(files, "put_in_place", stop)
+    with pytest.raises(Stopped):
+        files.write_json(spark, path, "third")
+    assert files.read_json(spark, path) == "second"
+
+
 def test_the_audit_log_numbers_on_and_leaves_its_files_alone(spark, location):
     log = AuditLog(spark, location)
     log.append(load_entry(10))
@@ -130,12 +164,49 @@ def test_a_long_delivery_is_restored_in_parts_and_read_as_one(spark, location):
     assert values(delivered, "file_name", "claim_id") == [("long.csv", name) for name in names]
 
 
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+    required = "claim_id,patient_id,service_date,submission_date,decision_date"
+    extras = "".join(f"extra_{n}," for n in range(40))
+    contents = {
+        "a.csv": f"\ufeffapproved_amount,claim_amount,{required}\r\n80,100,A,P,2024-03-01,,\r\n",
+        "b.csv": f'{extras}{required},diagnosis\n{"," * 40}B,P,1.3.24,,," two\n""lines"", "\ncut,off',
+        "c.csv": "claim_id,Patient_Id,service_date,submission_date\nC,P,,\n",
+        "d.csv": f"{required}\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    delivered = headers.read_by_header(spark, str(tmp_path))
+
+    accepted = deliveries.accepted_records(delivered.lines).orderBy("ingest_seq")
+    columns = "claim_id", "service_date", "claim_amount", "approved_amount", "diagnosis"
+    assert values(accepted, *columns) == [
+        ("A", date(2024, 3, 1), 100, 80, None),
+        ("B", None, None, None, ' two\n"lines", '),
+    ]
+    rejected = deliveries.rejected_lines(delivered.lines)
+    assert values(rejected, "file_name", "line_no", "rejected_line") == [("b.csv", 3, "cut,off")]
+    assert keyed(delivered.unusable_files, "file_name", "missing_columns") == {
+        "c.csv": ["patient_id", "decision_date"]
+    }
+
+
+def test_a_smaller_or_failed_export_leaves_no_stale_rows_and_no_foreign_file_goes(spark, tmp_path):
+    export, notes = exports.Export(spark, str(tmp_path / "numbers")), tmp_path / "numbers/notes.txt"
+    export.replace(spark.range(0, 40, 1, 4))
+    notes.write_text("id\n")
+    export.replace(spark.range(0, 3, 1, 1))
+    with pytest.raises(PySparkException, match="disk full"):
+        export.replace(spark.range(9).withColumn("id", F.raise_error("disk full").cast("long")))
+    assert sorted(values(export.read(spark.range(0).schema), "id")) == [0, 1, 2]
+    assert notes.exists()
+
+
 def test_other_tools_read_an_export_as_standard_csv(spark, location):
     raw = feed(spark, *({"diagnosis": text} for text in [*TEXTS, None]))
     export = exports.Export(spark, location)
     export.replace(exports.master_claims(raw.select("diagnosis", "ingest_seq", "claim_id")))
     rows = []
-    for path in sorted(Path(export.paths[0]).glob("*.csv")):
+    for path in sorted(Path(location).glob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file)
     assert export.header() == ["claim_id", "diagnosis"]
