@@ -13,14 +13,15 @@ neither a large source nor a large number of sources ends up in one task.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.columns import packed, unpacked, word_count
-from claimloom.operators.joins import Measured, lookup, measure
-from claimloom.operators.ordering import with_running_total
+from claimloom.operators.joins import Measured, lookup, lookup_large, measure
+from claimloom.operators.ordering import sum_so_far, with_running_total, with_running_totals
 from claimloom.session import materialise
 
 _POINTS_PER_RUN = 1_024
@@ -61,32 +62,49 @@ def _floor_div(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
-def _weighted(sizes: DataFrame, mix: Mix) -> DataFrame:
-    source = F.col("source")
+def _with_sums_before(
+    sources: DataFrame, values: Mapping[str, Column], order: Sequence[Column], are_few: bool
+) -> DataFrame:
+    """Add sums over the earlier sources. If they were measured to be few, one task takes them."""
+    if are_few:
+        in_order = Window.orderBy(*order)
+        summed = sources.withColumns({n: sum_so_far(value, in_order) for n, value in values.items()})
+    else:
+        summed = with_running_totals(sources, values, *order)
+    return summed.withColumns({name: F.col(name) - value for name, value in values.items()})
+
+
+def _weight(mix: Mix) -> Column:
     if isinstance(mix.weights, Mapping):
+        source = F.col("source")
         given = (F.when(source.eqNullSafe(name), weight) for name, weight in mix.weights.items())
-        return sizes.withColumn("weight", F.coalesce(*given, F.lit(0.0)))
-    ranked = with_running_total(sizes, "rank", F.lit(1), source.asc_nulls_last())
-    pattern = F.lit([float(weight) for weight in mix.weights])
-    return ranked.withColumn("weight", pattern[(F.col("rank") - 1) % len(mix.weights)]).drop("rank")
+        return F.coalesce(*given, F.lit(0.0))
+    return F.lit([float(weight) for weight in mix.weights])[F.col("rank") % len(mix.weights)]
 
 
-def source_targets(sized: DataFrame, mix: Mix) -> DataFrame:
-    """From ``(source, size)`` rows, each source's ``source_size``, ``weight`` and ``target``."""
-    sizes = materialise(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sizes")
-    sources = materialise(_weighted(sizes, mix), "weights")
-    weight, cap = F.col("weight"), F.col("source_size") * float(mix.max_epochs)
-    words, all_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
+def _sources(sized: DataFrame, mix: Mix) -> Measured:
+    """Each source's size, ``target`` and blocks, and how many words and blocks come before it."""
+    sizes = measure(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sizes")
+    before = partial(_with_sums_before, are_few=sizes.is_small)
+    by_name, size = F.asc_nulls_last("source"), F.col("source_size")
+    sources = before(sizes.table, {"rank": F.lit(1), "source_start": size}, [by_name])
+    sources = sources.withColumn("weight", _weight(mix))
+    weight, cap = F.col("weight"), size * float(mix.max_epochs)
+    words, all_weight = sources.agg(F.sum(size), F.sum(weight)).first()
 
     # Capping the sources that fill up first and sharing the rest by weight gives too few words per
     # unit of weight, unless exactly the right ones are capped. So the highest such rate is right.
-    by_room = cap / weight, F.col("source")
-    filling = with_running_total(sources.where(weight > 0), "caps", cap, *by_room)
-    filling = with_running_total(filling, "weights", weight, *by_room)
-    words_left = mix.total * (words or 0) - (F.col("caps") - cap)
-    weight_left = (all_weight or 0) - (F.col("weights") - weight)
+    capped = {"capped_words": cap, "capped_weight": weight}
+    filling = before(sources.where(weight > 0), capped, [cap / weight, by_name])
+    words_left = mix.total * (words or 0) - F.col("capped_words")
+    weight_left = (all_weight or 0) - F.col("capped_weight")
     rate = filling.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
-    return sources.withColumn("target", F.least(cap, weight * rate))
+
+    target = F.least(cap, weight * rate)
+    quota = F.floor(target + 1e-6)
+    blocks = _floor_div(quota + mix.block_words - 1, mix.block_words)
+    sources = sources.withColumns({"target": target, "quota": quota, "blocks": blocks})
+    return measure(before(sources, {"first_block": F.col("blocks")}, [by_name]), "sources")
 
 
 def golden_step(slots: int) -> int:
@@ -126,22 +144,13 @@ def _slots(sources: DataFrame) -> DataFrame:
     return ranked.select((F.col("rank") - 1).alias("block"), "slot")
 
 
-def _laid_out(sized: DataFrame, mix: Mix) -> tuple[DataFrame, Measured]:
-    """The documents with their ``start`` in their shuffled source, and the sources' blocks."""
-    quota = F.floor(F.col("target") + 1e-6)
-    sources = source_targets(sized, mix).withColumns(
-        {"quota": quota, "blocks": _floor_div(quota + mix.block_words - 1, mix.block_words)}
-    )
-    for start, length in {"first_block": "blocks", "source_start": "source_size"}.items():
-        sources = with_running_total(sources, start, F.col(length), "source")
-        sources = sources.withColumn(start, F.col(start) - F.col(length))
-    sources = measure(sources, "sources")
-
-    shuffled = F.xxhash64("doc_id", "row_hash", F.lit(mix.seed))
-    ended = with_running_total(sized, "end", F.col("size"), "source", shuffled, "entry")
+def _laid_out(sized: DataFrame, sources: Measured, seed: int) -> DataFrame:
+    """The documents with their source's figures and their ``start`` in its shuffled order."""
+    order = F.asc_nulls_last("source"), F.xxhash64("doc_id", "row_hash", F.lit(seed)), "entry"
+    ended = with_running_total(sized, "end", F.col("size"), *order)
     placed = lookup(ended, sources, ["source"], spread_by="entry", nulls_match=True, keys_from=sized)
     start = F.col("end") - F.col("size") - F.col("source_start")
-    return materialise(placed.withColumn("start", start), "layout"), sources
+    return materialise(placed.withColumn("start", start), "layout")
 
 
 def _runs(layout: DataFrame, block_words: int) -> DataFrame:
@@ -164,10 +173,9 @@ def _runs(layout: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _row_hash(docs: DataFrame) -> Column:
+def _row_hash() -> Column:
     """Tells apart rows that share an id. JSON keeps nulls in their place and takes any type."""
-    others = (docs[n] for n, name in enumerate(docs.columns) if name.lower() != "text")
-    return F.xxhash64("text", F.to_json(F.struct(*others))).alias("row_hash")
+    return F.xxhash64("text", F.to_json(F.struct("*").dropFields("text"))).alias("row_hash")
 
 
 def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> MixPlan:
@@ -180,9 +188,10 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> MixPlan:
     and is never taken; a long one spans many blocks. Repeated rows count as separate documents.
     Other columns only enter the hash, whatever their names, and no rows give an empty plan.
     """
-    sizes = docs.select("doc_id", _row_hash(docs), "source", word_count("text").alias("size"))
+    sizes = docs.select("doc_id", _row_hash(), "source", word_count("text").alias("size"))
     sized = materialise(sizes.withColumn("entry", F.monotonically_increasing_id()), "sized")
-    layout, sources = _laid_out(sized, mix)
+    sources = _sources(sized, mix)
+    layout = _laid_out(sized, sources, mix.seed)
     schedule = _slots(sources.table).join(_runs(layout, mix.block_words), "block").drop("block")
     taken = schedule.groupBy("entry").agg(F.sum("n_words").alias("taken"))
     described = layout.select(*sized.columns, "source_size", "target")
@@ -202,6 +211,6 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     key = ["doc_id", "row_hash"]
     copies = materialise(copies.select(*key, "slot", "position"), "copies")
 
-    rows = packed(docs, "doc_id", _row_hash(docs)).dropDuplicates(key)
-    mixed = lookup(copies, rows, key, spread_by="slot", how="inner", nulls_match=True)
+    rows = packed(docs, "doc_id", _row_hash()).dropDuplicates(key)
+    mixed = lookup_large(copies, rows, key, spread_by="slot", how="inner", nulls_match=True)
     return unpacked(mixed.orderBy("slot", "position"))
