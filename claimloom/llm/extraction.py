@@ -25,6 +25,7 @@ from claimloom.llm.wrappers import Term
 MERGE_GROUPS = 256
 
 _HTML_PER_PARTIAL = 8 << 20
+_ARTICLES = ("article", "main")
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Elements that make up running text, as opposed to those that lay out a page.
 _FLOW = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -132,7 +133,7 @@ def _plausibility(container: _Part) -> float:
     for part in container.ancestry():
         if part.node.is_furniture and part.node.tag not in ("html", "body"):
             factor *= 0.02
-        elif part.node.tag in ("article", "main"):
+        elif part.node.tag in _ARTICLES:
             factor *= 10
         elif part.is_repeated:
             factor *= 0.5
@@ -171,6 +172,17 @@ def _is_furniture(part: _Part) -> bool:
     return part.node.is_furniture
 
 
+def _is_stand_in(body: _Part, page: _Part) -> bool:
+    """Whether furniture was chosen only because the page's article has no text."""
+    for part in body.ancestry():
+        if part.node.tag in (*_ARTICLES, "body"):
+            return False
+        if part.node.is_furniture:
+            has_article = any(other.node.tag in _ARTICLES for other in page.walk())
+            return has_article or part.node.tag in ("nav", "aside", "footer", "header")
+    return False
+
+
 def _content(part: _Part) -> Iterator[_Part]:
     for child in part.children:
         if child.node.tag != TEXT and not _is_furniture(child):
@@ -187,7 +199,7 @@ def main_blocks(html: str, wrapper: Term | None = None) -> list[str]:
     if not any(slot.prose for slot in slots):
         return []
     roots = _article(page, slots)
-    if any(part.node.tag in ("nav", "aside", "footer") for part in roots[-1].ancestry()):
+    if _is_stand_in(roots[-1], page):
         return []
     chosen = {slot for root in roots for slot in _content(root)}
 
