@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in slices of about this size, so that the arrays derived from it stay in cache.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 17
 
 # Odd multipliers with well-mixed bits: 2**64 over the golden ratio, and those of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -81,6 +81,18 @@ def text_slices(
             yield batch[span]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least this many, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, so that none ends inside a group."""
     held: list[pa.RecordBatch] = []

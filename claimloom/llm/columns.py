@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup, measure
+from claimloom.operators.joins import lookup, lookup_large, measure
 
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -68,20 +68,22 @@ def unpacked(df: DataFrame, added: Iterable[str] = ()) -> DataFrame:
 
 
 def join_documents(
-    rows: DataFrame, findings: DataFrame, on: Sequence[str], how: str, keys_from: DataFrame
+    rows: DataFrame,
+    findings: DataFrame,
+    on: Sequence[str],
+    how: str,
+    keys_from: DataFrame,
+    concern_most: bool = False,
 ) -> DataFrame:
     """Join rows with texts to computed findings that have one row per document.
 
-    The texts stay where they are if the findings are measured to be small. Otherwise the repeats
-    of one row, which nothing else tells apart, are spread by the partition that they come from.
-    ``keys_from`` is a narrow table with the same keys as ``rows``.
+    The texts stay where they are if the findings are measured to be small, which is not tried for
+    findings that ``concern_most`` documents. Otherwise the repeats of one row, which nothing else
+    tells apart, are spread by the partition that they come from. ``keys_from`` is a narrow table
+    with the same keys as ``rows``.
     """
-    return lookup(
-        rows.withColumn("_origin", F.spark_partition_id()),
-        measure(findings, "findings"),
-        on,
-        spread_by="_origin",
-        how=how,
-        nulls_match=True,
-        keys_from=keys_from,
+    join, table = (lookup_large, findings) if concern_most else (lookup, measure(findings, "found"))
+    rows = rows.withColumn("_origin", F.spark_partition_id())
+    return join(
+        rows, table, on, spread_by="_origin", how=how, nulls_match=True, keys_from=keys_from
     ).drop("_origin")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import batches
 from claimloom.llm.columns import bind, join_documents, packed, text_or_empty, unpacked, with_fields
-from claimloom.llm.linking import Matcher, Partners, least_of_group, linked_groups
+from claimloom.llm.linking import Matcher, Partners, least_of_group, linked_groups, united
 from claimloom.operators.joins import Measured, hot_keys, lookup, lookup_small, measure
 from claimloom.session import materialise
 
@@ -34,10 +34,22 @@ MAX_DIFFERING_BITS = 36
 # A block value with this many lines more than chance explains is not searched in one task.
 CROWDED_BLOCK = 4_096
 
+# The block join is cut into cells of about this many entries.
+ENTRIES_PER_CELL = 200_000
+
 _GRAM_BYTES = 4
+_GRAM_HASH_BITS = 22
+_BIN_BITS = 9
 _BLOCK_MASK = (1 << BLOCK_BITS) - 1
+_BLOCKS = len(FINGERPRINT) * BLOCKS_PER_WORD
+_LINES_PER_PACK = 100_000
+_ANCHOR_BYTES = 8
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE = ["line_hash", FINGERPRINT[0]]
+_ENTRY = np.dtype([("key", "<i4"), ("length", "<i4"), ("node", "<i8"), ("bits", "<i8", 3)])
+
+# One random hyperplane per fingerprint bit, with a coordinate of -1 or 1 for each bin of grams.
+_PLANE_BITS = batches.mix(np.arange(1, (len(FINGERPRINT) << _BIN_BITS) + 1, dtype=np.uint64))
 
 
 def normalise(lines: pa.Array) -> pa.Array:
@@ -53,38 +65,48 @@ def normalise(lines: pa.Array) -> pa.Array:
     return batches.binary_array(data[in_token], ends[first_token])
 
 
-def simhash(lines: pa.Array) -> np.ndarray:
-    """One row of fingerprint words per non-empty line, voted by its distinct four-byte grams."""
+def _gram_vectors(lines: pa.Array) -> np.ndarray:
+    """Each line's distinct four-byte grams, hashed with a random sign into a few hundred bins."""
     data, offsets = batches.text_bytes(lines)
-    lengths = np.diff(offsets)
-    counts = np.maximum(lengths - _GRAM_BYTES + 1, 1)
-    widths = np.repeat(np.minimum(lengths, _GRAM_BYTES), counts)
-    owners = np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(32)
-    grams = batches.eight_bytes(data, batches.ranges(offsets[:-1], counts), widths)
-    grams |= np.repeat(owners[:-1], counts)
+    padded = np.concatenate((data, np.zeros(_GRAM_BYTES, np.uint8)))
+    grams = np.ndarray(len(data), "<u4", padded, strides=(1,)).copy()
+    for kept in range(1, _GRAM_BYTES):
+        grams[np.maximum(offsets[1:] - kept, offsets[:-1])] &= np.uint32((1 << 8 * kept) - 1)
+    for _ in range(2):
+        grams ^= grams >> np.uint32(15)
+        grams *= np.uint32(batches.GOLDEN >> np.uint64(32))
+
+    # Sorting by line and hash finds the repeats. The hash's first bits are the bin and the sign.
+    grams >>= np.uint32(32 - _GRAM_HASH_BITS)
+    grams |= np.repeat(np.arange(len(lines), dtype=np.uint32) << _GRAM_HASH_BITS, np.diff(offsets))
     grams.sort()
-    grams = grams[np.concatenate(([True], grams[1:] != grams[:-1]))]
-    first_gram = np.searchsorted(grams, owners)
-    grams &= np.uint64(0xFFFFFFFF)
-
-    # Eight bits are counted at once in the bytes of a word, over runs too short to overflow one.
-    voters = np.diff(first_gram)
-    n_runs = (voters + 254) // 255
-    run_starts = np.repeat(first_gram[:-1], n_runs) + 255 * batches.ranges(0 * n_runs, n_runs)
-    tallies = np.empty((len(run_starts), len(FINGERPRINT), 8), np.uint64)
-    lane = np.empty_like(grams)
-    for word in range(len(FINGERPRINT)):
-        grams = batches.mix(grams + batches.GOLDEN)
-        for shift in range(8):
-            np.right_shift(grams, np.uint64(shift), out=lane)
-            lane &= np.uint64(0x0101010101010101)
-            tallies[:, word, shift] = np.add.reduceat(lane, run_starts)
-    by_bit = tallies.view(np.uint8).reshape(len(run_starts), -1)
-    votes = np.add.reduceat(by_bit, batches.offsets_of(n_runs)[:-1], dtype=np.int32)
-    words = np.packbits(2 * votes > voters[:, None], axis=1).view("<u8")
+    signs = (grams & np.uint32(1)) * 2.0 - 1
+    signs[1:] *= grams[1:] != grams[:-1]
+    bins = np.bincount(grams >> _GRAM_HASH_BITS - _BIN_BITS, signs, len(lines) << _BIN_BITS)
+    return bins.reshape(len(lines), -1).astype(np.float32)
+
+
+def simhash(lines: pa.Array) -> np.ndarray:
+    """One row of fingerprint words per non-empty line: its side of each hyperplane."""
+    planes = np.unpackbits(_PLANE_BITS.view(np.uint8)).reshape(1 << _BIN_BITS, -1) - np.float32(0.5)
+    step = 1 << 32 - _GRAM_HASH_BITS
+    sides = [_gram_vectors(lines[n : n + step]) @ planes > 0 for n in range(0, len(lines), step)]
+    words = np.packbits(np.concatenate(sides), axis=1).view("<u8")
     return (words >> np.uint64(64 - BLOCKS_PER_WORD * BLOCK_BITS)).view(np.int64)
 
 
+def _edits_at_most(one: bytes, other: bytes) -> int:
+    """A quick upper bound: match pieces in order, and rewrite whatever lies between them."""
+    edits = done = their_done = 0
+    for start in range(0, len(one), _ANCHOR_BYTES):
+        piece, skipped = one[start : start + _ANCHOR_BYTES], start - done
+        found = other.find(piece, their_done, their_done + skipped + 4 * _ANCHOR_BYTES)
+        if found >= 0:
+            edits += max(skipped, found - their_done)
+            done, their_done = start + len(piece), found + len(piece)
+    return edits + max(len(one) - done, len(other) - their_done)
+
+
 def within_edits(one: bytes, other: bytes, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``, by bit vectors (Myers, 1999)."""
     # The common start is cut off, and after reversing both, the common end.
@@ -93,8 +115,8 @@ def within_edits(one: bytes, other: bytes, limit: int) -> bool:
         differing = int.from_bytes(one[:shared]) ^ int.from_bytes(other[:shared])
         equal = shared - (differing.bit_length() + 7) // 8
         one, other = one[equal:][::-1], other[equal:][::-1]
-    if max(len(one), len(other)) <= limit or not (one and other):
-        return max(len(one), len(other)) <= limit
+    if _edits_at_most(one, other) <= limit:
+        return True
 
     letters = np.frombuffer(one, np.uint8)
     places = {
@@ -120,12 +142,13 @@ def _fingerprints(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """One row per line with a letter or digit: where it stands, its hashes and its length."""
+    """One row per line with a letter or digit: its bytes with the line feed, hashes and length."""
 
     def describe(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_slices(rows):
             split = pc.split_pattern(batch["text"], "\n")
-            lines = normalise(split.flatten())
+            raw = split.flatten()
+            lines, begins = normalise(raw), batches.offsets_of(pc.binary_length(raw).to_numpy() + 1)
             present = np.flatnonzero(pc.binary_length(lines).to_numpy())
             if not len(present):
                 continue
@@ -136,7 +159,8 @@ def _occurrences(texts: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(owner) for name in _DOCUMENT},
-                    "line_no": (present - first_line[owner]).astype(np.int32),
+                    "start": (begins[present] - begins[first_line[owner]]).astype(np.int32),
+                    "end": (begins[present + 1] - begins[first_line[owner]]).astype(np.int32),
                     "length": lengths.astype(np.int32),
                     "line_hash": batches.hash_spans(data, offsets[:-1], lengths).view(np.int64),
                     **dict(zip(FINGERPRINT, simhash(lines).T)),
@@ -145,137 +169,177 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 
     hashes = ", ".join(f"{name} long" for name in ("line_hash", *FINGERPRINT))
     return texts.mapInArrow(
-        describe, f"doc_id long, text_hash long, line_no int, length int, {hashes}"
+        describe, f"doc_id long, text_hash long, start int, end int, length int, {hashes}"
     )
 
 
-def _block_value() -> Column:
-    """The ``block`` number and that block's bits as one key."""
-    block = F.col("block")
+def _block_key(block: Column) -> Column:
+    """A block's number and bits as one key."""
     word = F.array(*FINGERPRINT)[(block / BLOCKS_PER_WORD).cast("int")]
     bits = F.call_function("shiftright", word, block % BLOCKS_PER_WORD * BLOCK_BITS)
     return F.shiftleft(block.cast("long"), BLOCK_BITS) + bits.bitwiseAND(_BLOCK_MASK)
 
 
-def _close_roots(rows: pa.RecordBatch, similarity: Fraction) -> np.ndarray:
-    """For rows sorted by block value and length, the first row that close fingerprints lead to."""
-    keys, lengths = rows["_key"].to_numpy(), rows["length"].to_numpy().astype(np.int64)
-    bits, roots = _fingerprints(rows), np.arange(len(rows))
-    active = roots.copy()
+def _entries(lines: pa.RecordBatch, cells: int) -> pa.RecordBatch:
+    """An entry for each block of each line that is not ``crowded``, packed into a row per cell."""
+    bits, numbers = _fingerprints(lines), np.arange(_BLOCKS)
+    values = bits[:, numbers // BLOCKS_PER_WORD] >> numbers % BLOCKS_PER_WORD * BLOCK_BITS
+    owners, blocks = np.nonzero((lines["crowded"].to_numpy()[:, None] >> numbers) % 2 == 0)
+    keys = blocks << BLOCK_BITS | values[owners, blocks] & _BLOCK_MASK
+    in_cell_order = np.sort(keys % cells << 32 | np.arange(len(keys)))
+    order = in_cell_order & 0xFFFFFFFF
+
+    described = np.empty(len(lines), _ENTRY)
+    described["length"], described["node"], described["bits"] = lines["length"], lines["node"], bits
+    entries = described.take(owners[order])
+    entries["key"] = keys[order]
+    firsts = np.flatnonzero(np.diff(in_cell_order >> 32, prepend=-1))
+    offsets = np.append(firsts, len(keys)) * _ENTRY.itemsize
+    packs = batches.binary_array(entries.view(np.uint8), offsets)
+    return pa.record_batch({"cell": in_cell_order[firsts] >> 32, "entries": packs})
+
+
+def _close_lines(entries: np.ndarray, similarity: Fraction) -> pa.RecordBatch:
+    """``(list, node)`` for the entries with a close fingerprint and length under the same key."""
+    places = entries["key"].astype(np.int64) << 32 | entries["length"]
+    order = np.argsort(places)
+    places, bits = places[order], entries["bits"]
+    reach = _allowed_edits(places & 0xFFFFFFFF, similarity)
+    roots, active = np.arange(len(entries)), np.arange(len(entries))
     for step in count(1):
-        active = active[active + step < len(rows)]
-        longer = lengths[active + step]
-        in_reach = longer - lengths[active] <= _allowed_edits(longer, similarity)
-        active = active[in_reach & (keys[active] == keys[active + step])]
+        active = active[active >= step]
+        active = active[places[active] - places[active - step] <= reach[active]]
         if not len(active):
-            return roots
-        differing = np.bitwise_count(bits[active] ^ bits[active + step]).sum(axis=1)
+            break
+        differing = np.bitwise_count(bits[order[active]] ^ bits[order[active - step]]).sum(axis=1)
         close = active[differing <= MAX_DIFFERING_BITS]
-        while len(close := close[roots[close] != roots[close + step]]):
-            ends = roots[close], roots[close + step]
-            np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-            while not np.array_equal(roots, shortened := roots[roots]):
-                roots = shortened
+        roots = united(roots, close, close - step)
+
+    # A list is named after its least node, so the same list from several blocks counts once.
+    paired = np.flatnonzero(np.bincount(roots)[roots] > 1)
+    names = entries["node"][order]
+    nodes = names[paired]
+    np.minimum.at(names, roots[paired], nodes)
+    return pa.record_batch({"list": names[roots[paired]], "node": nodes})
 
 
 def _candidate_lists(lines: Measured, similarity: Fraction) -> DataFrame:
     """``(list, node)`` such that lines with a common block and close fingerprints share a list."""
+    cells = lines.rows * _BLOCKS // ENTRIES_PER_CELL | 1
+
+    def deal(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_entries(batch, cells) for batch in batches.gathered(rows, _LINES_PER_PACK))
 
     def screen(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.whole_groups(rows, "_key"):
-            roots, nodes = _close_roots(batch, similarity), batch["node"].to_numpy()
-            paired = np.bincount(roots)[roots] > 1
-            yield pa.record_batch({"list": nodes[roots[paired]], "node": nodes[paired]})
+        for cell in batches.each_group(rows, "cell"):
+            yield _close_lines(batches.text_bytes(cell["entries"])[0].view(_ENTRY), similarity)
 
-    blocks = F.explode(F.lit(list(range(len(FINGERPRINT) * BLOCKS_PER_WORD)))).alias("block")
     may_differ = (F.col("length") + 1) * (1 - similarity).numerator >= (1 - similarity).denominator
-    postings = lines.table.where(may_differ).select("node", "length", *FINGERPRINT, blocks)
-
-    crowded = hot_keys(postings, _block_value(), CROWDED_BLOCK + (32 * lines.rows >> BLOCK_BITS))
-    keyed = postings.withColumn("_key", _block_value())
-    usual, unscreened = (
-        lookup(keyed, crowded, ["_key"], spread_by="node", how=how)
-        for how in ("left_anti", "left_semi")
-    )
+    eligible = lines.table.where(may_differ).select("node", "length", *FINGERPRINT)
+    postings = eligible.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
+    key = _block_key(F.col("block"))
+    crowded = hot_keys(postings, key, CROWDED_BLOCK + (32 * lines.rows >> BLOCK_BITS))
+
+    # All lines of a crowded key form one list, unscreened, which the linking cuts into slices.
+    keyed = postings.select(key.alias("_key"), "node", "block")
+    crowds = lookup(keyed, crowded, ["_key"], spread_by="node", how="semi")
+    bit = F.call_function("shiftleft", F.lit(1), F.col("block"))
+    marks = crowds.groupBy("node").agg(F.bit_or(bit).alias("crowded"))
     screened = (
-        usual.select("_key", "length", "node", *FINGERPRINT)
-        .repartition("_key")
-        .sortWithinPartitions(F.shiftleft("_key", 32) + F.col("length"))
+        eligible.join(marks, "node", "left")
+        .fillna({"crowded": 0})
+        .mapInArrow(deal, "cell long, entries binary")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
         .mapInArrow(screen, "list long, node long")
     )
-    if crowded.rows:
-        screened = screened.union(unscreened.select(-1 - F.col("_key"), "node"))
-    return screened.distinct()
+    return screened.union(crowds.select(-1 - F.col("_key"), "node")).distinct()
 
 
-def _line_texts(texts: DataFrame, wanted: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """``(node, line)``: the normalised text of each wanted line, from its first occurrence."""
+def _bytes_between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text.cast("binary"), start + 1, end - start).cast("string")
 
-    def cut_out(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.text_slices(rows):
-            split, places = pc.split_pattern(batch["text"], "\n"), batch["places"].flatten()
-            counts = pc.list_value_length(batch["places"]).to_numpy()
-            first_line = np.repeat(split.offsets.to_numpy()[:-1], counts)
-            lines = split.flatten().take(first_line + places.field("line_no").to_numpy())
-            yield pa.record_batch({"node": places.field("node"), "line": normalise(lines)})
-
-    places = (
-        wanted.select("node", "first.*")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("line_no", "node")).alias("places"))
+
+def _items(texts: DataFrame, wanted: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The wanted lines, each with its text from its first occurrence."""
+    place = F.struct("start", "end", "node")
+    firsts = wanted.select("node", "first.*")
+    places = firsts.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
+    cut_out = F.transform(
+        "places",
+        lambda at: F.struct(
+            at["node"].alias("node"),
+            _bytes_between(F.col("text"), at["start"], at["end"]).alias("line"),
+        ),
+    )
+    found = join_documents(texts, places, _DOCUMENT, "inner", occurrences).select(F.inline(cut_out))
+    return wanted.join(found.distinct(), "node").select(
+        "node", "typicality", F.col("length").alias("bytes"), "line", *FINGERPRINT
     )
-    found = join_documents(texts, places, _DOCUMENT, "inner", occurrences)
-    return found.select("text", "places").mapInArrow(cut_out, "node long, line binary").distinct()
 
 
 def _matcher(similarity: Fraction) -> Matcher:
     masks = [_BLOCK_MASK << BLOCK_BITS * block for block in range(BLOCKS_PER_WORD)]
 
-    def for_cell(cell: pa.RecordBatch) -> Partners:
-        bits, lines = _fingerprints(cell), cell["line"].to_pylist()
-        lengths = np.array([len(line) for line in lines])
-
-        def partners(row: int, others: np.ndarray) -> np.ndarray:
-            differing = bits[others] ^ bits[row]
-            limits = _allowed_edits(np.maximum(lengths[others], lengths[row]), similarity)
-            near = (
-                ((differing[:, :, None] & masks) == 0).any(axis=(1, 2))
-                & (np.bitwise_count(differing).sum(axis=1) <= MAX_DIFFERING_BITS)
-                & (np.abs(lengths[others] - lengths[row]) <= limits)
-            )
-            pairs = zip(others[near].tolist(), limits[near].tolist())
-            return np.array([n for n, limit in pairs if within_edits(lines[row], lines[n], limit)])
+    def meet(one: list[int], other: list[int]) -> bool:
+        words = [a ^ b for a, b in zip(one, other)]
+        is_close = sum(map(int.bit_count, words)) <= MAX_DIFFERING_BITS
+        return is_close and any(not word & mask for word in words for mask in masks)
 
-        return partners
+    def prepare(rows: pa.RecordBatch) -> Partners:
+        bits, lines = _fingerprints(rows).tolist(), normalise(rows["line"]).to_pylist()
+        limits = _allowed_edits(np.array([len(line) for line in lines]), similarity).tolist()
 
-    return for_cell
+        def links(a: int, b: int) -> bool:
+            limit = max(limits[a], limits[b])
+            if abs(len(lines[a]) - len(lines[b])) > limit or not meet(bits[a], bits[b]):
+                return False
+            return within_edits(lines[a], lines[b], limit)
+
+        return lambda row, others: others[[links(row, other) for other in others.tolist()]]
+
+    return prepare
 
 
 def _surplus_lines(texts: DataFrame, occurrences: DataFrame, similarity: Fraction) -> DataFrame:
-    """Per document, the numbers of the lines that are not the first of their group."""
-    place = F.struct(*_DOCUMENT, "line_no")
+    """Per document, the ``(start, end)`` of the lines that are not the first of their group."""
+    place = F.struct(*_DOCUMENT, "start", "end")
     distinct = occurrences.groupBy("line_hash", *FINGERPRINT, "length").agg(
         F.min(place).alias("first"), F.count("*").alias("typicality")
     )
-    lines = measure(distinct.withColumn("node", F.monotonically_increasing_id()), "lines")
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    lines = measure(numbered, "lines", dictionary=False)
 
     lists = materialise(_candidate_lists(lines, similarity), "line-lists")
-    wanted = materialise(lines.table.join(lists, "node", "left_semi"), "close-lines")
-    items = wanted.join(_line_texts(texts, wanted, occurrences), "node").select(
-        "node", "typicality", F.col("length").alias("bytes"), "line", *FINGERPRINT
-    )
-    groups = linked_groups(lists, materialise(items, "line-texts"), _matcher(similarity))
-
-    repeated = (
-        lines.table.join(groups, "node", "left")
-        .where(F.col("label").isNotNull() | (F.col("typicality") > 1))
-        .select(*_LINE, "first", "node", F.coalesce("label", "node").alias("label"))
+    listed = lookup(lines.table, lists.select("node"), ["node"], spread_by="node", how="semi")
+    wanted = materialise(listed, "close-lines", dictionary=False)
+    items = materialise(_items(texts, wanted, occurrences), "line-texts", dictionary=False)
+    groups = linked_groups(lists, items, _matcher(similarity))
+
+    recurs = F.col("typicality") > 1
+    involved = wanted.where(~recurs).unionByName(lines.table.where(recurs))
+    repeated = involved.join(groups, "node", "left").select(
+        *_LINE, "first", "node", F.coalesce("label", "node").alias("label")
     )
     keepers = least_of_group(repeated, "first", "keeper").select(*_LINE, "keeper")
     placed = occurrences.select(*_LINE, place.alias("place"))
     judged = lookup_small(placed, keepers, _LINE, spread_by="place", how="inner")
     surplus = judged.where(F.col("place") != F.col("keeper")).select("place.*")
-    return surplus.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("surplus"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return surplus.groupBy(*_DOCUMENT).agg(in_order.alias("surplus"))
+
+
+def _without(text: Column, gaps: Column) -> Column:
+    """The text without some of its lines. If the last one goes, so does the line feed before it."""
+
+    def rest(whole: Column) -> Column:
+        starts, size = F.array_prepend(gaps["end"], 0), F.octet_length(whole)
+        ends = F.array_append(gaps["start"], size)
+        left = F.array_join(F.zip_with(starts, ends, lambda a, b: _bytes_between(whole, a, b)), "")
+        cut = (F.element_at(starts, -1) > size).cast("int")
+        return bind(left, lambda kept: _bytes_between(kept, F.lit(0), F.octet_length(kept) - cut))
+
+    return bind(F.make_valid_utf8(text), rest)
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
@@ -284,7 +348,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     Lines end at line feeds, and are compared in lower case without ASCII punctuation. Equal lines
     are always linked. Different ones are linked if their fingerprints share a block and are close,
     and one minus their edit distance over the longer length, in bytes, reaches ``similarity``. A
-    connected group keeps the occurrence with the lowest ``doc_id`` and line number, as it stands.
+    connected group keeps, as it stands, its first occurrence in the document with the lowest id.
 
     Lines without a letter or digit always stay, so null and empty texts come back unchanged. Lines
     of any length are compared whole. A null id sorts first, and different texts under one id are
@@ -295,17 +359,14 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
         raise ValueError("The similarity must be in (0, 1].")
     identity = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     texts = docs.select(*identity, F.make_valid_utf8(text_or_empty("text")).alias("text"))
-    occurrences = materialise(_occurrences(texts), "line-occurrences")
+    occurrences = materialise(_occurrences(texts), "line-occurrences", dictionary=False)
     surplus = _surplus_lines(texts, occurrences, Fraction(similarity).limit_denominator(10**4))
 
-    def without_surplus(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "surplus")
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-    text, untouched = F.col("row.text"), F.col("surplus").isNull()
+    text, gaps = F.col("row.text"), F.col("surplus")
     result = F.struct(
-        F.when(untouched, text).otherwise(bind(F.split(text, "\n"), without_surplus)).alias("text"),
-        F.when(untouched, 0).otherwise(F.size("surplus")).cast("long").alias("n_removed_lines"),
+        F.when(gaps.isNull(), text).otherwise(_without(text, gaps)).alias("text"),
+        F.when(gaps.isNull(), 0).otherwise(F.size(gaps)).cast("long").alias("n_removed_lines"),
     )
-    found = join_documents(packed(docs, *identity), surplus, _DOCUMENT, "left", occurrences)
+    rows = packed(docs, *identity)
+    found = join_documents(rows, surplus, _DOCUMENT, "left", occurrences, concern_most=True)
     return unpacked(with_fields(found, result), ["text", "n_removed_lines"])

@@ -14,13 +14,14 @@ A task returns one label per item, never the pairs that it compared.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import each_group
+from claimloom.llm.batches import offsets_of, spans, whole_groups
 from claimloom.operators.components import connected_components, relabel
 from claimloom.operators.joins import lookup, lookup_small, measure
 from claimloom.session import materialise
@@ -29,25 +30,48 @@ from claimloom.session import materialise
 SLICE_ITEMS = 512
 SLICE_BYTES = 4 << 20
 
-# Given the rows of a cell, makes a function that tells which of the ``others`` link with one row.
+# Small cells are prepared for comparing together, up to about this size.
+_BYTES_PER_MATCHER = 1 << 18
+
+# Given some rows, makes a function that tells which of the ``others`` link with one of them.
 Partners = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.RecordBatch], Partners]
 
 
-def _joined_labels(cell: pa.RecordBatch, matcher: Matcher) -> np.ndarray:
-    """The labels of a cell's rows after linking; a group takes that of its first row."""
-    labels = cell["label"].to_numpy()
-    _, first, inverse = np.unique(labels, return_index=True, return_inverse=True)
-    if len(first) == 1:
-        return labels
-    roots, partners = first[inverse], matcher(cell)
-    left = int(np.count_nonzero(cell["side"].to_numpy() < 1))
-    for row in range(left):
-        start = left if left < len(cell) else row + 1
-        others = start + np.flatnonzero(roots[start:] != roots[row])
-        if len(others) and len(linked := partners(row, others)):
-            joined = np.append(roots[linked], roots[row])
-            roots[np.isin(roots, joined)] = joined.min()
+def united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each index's root after linking ``one`` with ``other``. A root is its group's least index."""
+    while len(apart := np.flatnonzero(roots[one] != roots[other])):
+        one, other = one[apart], other[apart]
+        ends = roots[one], roots[other]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(roots, shortened := roots[roots]):
+            roots = shortened
+    return roots
+
+
+def _link_cell(roots: np.ndarray, start: int, n_left: int, partners: Partners) -> None:
+    """Unite in place the roots of a cell that begins at row ``start``; the lowest prevails."""
+    is_two_sided = n_left < len(roots)
+    for row in range(n_left):
+        first_other = n_left if is_two_sided else row + 1
+        others = np.flatnonzero(roots[first_other:] != roots[row]) + (start + first_other)
+        if len(others) and len(linked := partners(start + row, others)):
+            joined = {*roots[linked - start].tolist(), roots[row]}
+            roots[(roots[:, None] == list(joined)).any(axis=1)] = min(joined)
+            if roots.min() == roots.max():
+                return
+
+
+def _joined_labels(cells: pa.RecordBatch, bounds: list[int], matcher: Matcher) -> np.ndarray:
+    """The labels of some whole cells after linking; a group takes that of its first row."""
+    labels, partners = cells["label"].to_numpy(), matcher(cells)
+    roots, left_before = np.empty(len(cells), np.int64), offsets_of(cells["side"].to_numpy() < 1)
+    for start, end in pairwise(bounds):
+        first_rows: dict[int, int] = {}
+        rows = enumerate(labels[start:end].tolist(), start)
+        roots[start:end] = [first_rows.setdefault(label, row) for row, label in rows]
+        if len(first_rows) > 1:
+            _link_cell(roots[start:end], start, left_before[end] - left_before[start], partners)
     return labels[roots]
 
 
@@ -59,9 +83,14 @@ def _compare(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFra
     columns = seats.columns
 
     def label_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in each_group(batches, "cell"):
-            labels = pa.array(_joined_labels(cell, matcher))
-            yield cell.select(columns).append_column("new_label", labels)
+        for batch in whole_groups(batches, "cell"):
+            bounds = offsets_of(np.unique(batch["cell"].to_numpy(), return_counts=True)[1])
+            weights = np.diff(offsets_of(batch["payload_bytes"].to_numpy())[bounds])
+            for span in spans(weights, _BYTES_PER_MATCHER):
+                own = bounds[span.start : span.stop + 1].tolist()
+                cells = batch[own[0] : own[-1]]
+                labels = _joined_labels(cells, [bound - own[0] for bound in own], matcher)
+                yield cells.select(columns).append_column("new_label", pa.array(labels))
 
     filled = seats.join(payloads, "node").repartition("cell")
     schema = seats.withColumn("new_label", F.col("label")).schema
@@ -163,6 +192,16 @@ def _remaining_links(
     return compared.select("label", "new_label")
 
 
+def _label_small_graph(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [end.to_numpy() for end in pa.Table.from_batches(batches).columns]
+        nodes, numbered = np.unique(ends, return_inverse=True)
+        roots = united(np.arange(len(nodes)), *numbered.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "label": nodes[roots]})
+
+    return edges.coalesce(1).mapInArrow(label, "node long, label long")
+
+
 def linked_groups(lists: DataFrame, items: DataFrame, matcher: Matcher) -> DataFrame:
     """Give every listed ``node`` a ``label``, which two nodes share if links connect them.
 
@@ -171,7 +210,7 @@ def linked_groups(lists: DataFrame, items: DataFrame, matcher: Matcher) -> DataF
     that is high for items that resemble many others, and the columns that ``matcher`` reads. Both
     are read several times, so they should be stored tables. A label is a node of its group.
     """
-    payloads = items.drop("typicality", "bytes")
+    payloads = items.drop("typicality").withColumnRenamed("bytes", "payload_bytes")
     followers = materialise(_followers(lists, items), "followers")
     labelled = materialise(_meet_leaders(followers, payloads, matcher), "first-labels")
 
@@ -179,7 +218,7 @@ def linked_groups(lists: DataFrame, items: DataFrame, matcher: Matcher) -> DataF
     leaders = labelled.select(F.col("leader").alias("node")).distinct()
     chained = labelled.join(leaders, "node", "left_semi").select("node", "label")
     links = _remaining_links(lists, labelled, payloads, matcher).union(chained)
-    merged = connected_components(links.toDF("a", "b"))
+    merged = connected_components(links.toDF("a", "b"), finish=_label_small_graph)
     return relabel(labelled.select("node", "label"), "label", merged, spread_by="node")
 
 

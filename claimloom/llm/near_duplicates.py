@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from claimloom.llm import batches
 from claimloom.llm.columns import join_documents, packed, text_or_empty, unpacked
 from claimloom.llm.linking import Matcher, Partners, least_of_group, linked_groups
-from claimloom.operators.joins import lookup_small
+from claimloom.operators.joins import lookup_large, lookup_small
 from claimloom.session import materialise
 
 _DOCUMENT = ["doc_id", "digest"]
@@ -99,11 +100,11 @@ def _matcher(similarity: Similarity) -> Matcher:
     k, least = similarity.sketch_size, similarity.least_matches
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
-    def for_cell(cell: pa.RecordBatch) -> Partners:
-        sizes = cell["n_shingles"].to_numpy()
+    def prepare(rows: pa.RecordBatch) -> Partners:
+        sizes = rows["n_shingles"].to_numpy()
         starts = batches.offsets_of(sizes)[:-1]
         # Ranks stand in for the hashes: they keep their order and can index a table of marks.
-        known, ranks = np.unique(cell["shingles"].flatten().to_numpy(), return_inverse=True)
+        known, ranks = np.unique(rows["shingles"].flatten().to_numpy(), return_inverse=True)
         absent, slots = len(known), np.arange(k)
         lowest = ranks.take(starts[:, None] + slots, mode="clip")
         sketches = np.where(slots < sizes[:, None], lowest, absent)
@@ -135,7 +136,7 @@ def _matcher(similarity: Similarity) -> Matcher:
 
         return partners
 
-    return for_cell
+    return prepare
 
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,7 +149,7 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "node", F.size("sketch").alias("retained"), F.explode("sketch").alias("value")
     )
     shared = postings.groupBy("value").count().where(F.col("count") > 1)
-    overlaps = lookup_small(postings, shared, ["value"], spread_by="node", how="inner")
+    overlaps = lookup_large(postings, shared, ["value"], spread_by="node", how="inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     needed = F.ceil(F.col("retained") * similarity.least_matches / similarity.sketch_size)
     spare = (F.size("values") - needed).cast("int")
@@ -176,7 +177,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         text_or_empty("text").alias("text"),
     )
     width = similarity.shingle_words
-    sketched = materialise(_with_shingles(rows, width, similarity.sketch_size), "sketches")
+    store = partial(materialise, dictionary=False)
+    sketched = store(_with_shingles(rows, width, similarity.sketch_size), "sketches")
     distinct = (
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -186,8 +188,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.first("shingles").alias("sketch"),
         )
     )
-    texts = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
-    candidates = materialise(_candidates(texts, similarity), "candidates")
+    texts = store(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
+    candidates = store(_candidates(texts, similarity), "candidates")
 
     # Only the candidates' texts are read again, one copy of each, for their full sets.
     wanted = candidates.drop("lists").join(texts.select("node", "doc_id", "digest"), "node")
@@ -195,7 +197,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     once = fetched.select("node", "typicality", "text").distinct()
     items = _with_shingles(once, width).withColumn("bytes", 8 * F.col("n_shingles"))
     lists = candidates.select(F.explode("lists").alias("list"), "node")
-    groups = linked_groups(lists, materialise(items, "shingle-sets"), _matcher(similarity))
+    groups = linked_groups(lists, store(items, "shingle-sets"), _matcher(similarity))
 
     repeated = (
         texts.join(groups, "node", "left")
