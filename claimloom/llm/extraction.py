@@ -121,9 +121,10 @@ def _match(node: Node, term: Term, parent: _Part | None, is_repeated: bool) -> _
 
 def _container(slot: _Part) -> _Part:
     """The element whose running text a slot belongs to."""
-    part = slot.parent
-    while part.parent and (part.node.tag in _FLOW or (part.is_repeated and len(part.children) == 1)):
-        part = part.parent
+    for part in slot.parent.ancestry():
+        is_paragraph = part.is_repeated and len(part.children) == 1
+        if part.node.tag not in _FLOW and not is_paragraph:
+            break
     return part
 
 

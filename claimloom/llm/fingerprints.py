@@ -103,9 +103,9 @@ def from_text(fingerprint: Column | str) -> Column:
 def fingerprint_documents(docs: DataFrame, scale: Scale = Scale()) -> DataFrame:
     """Add to each row the ``sketch`` of its ``text``, and the same as a string, ``fingerprint``.
 
-    Equal texts, and so repeated rows, get equal fingerprints. That of a null or blank text is empty.
-    Texts of any length are read whole, and no rows give no rows. Other columns pass through, nulls
-    included, except namesakes of the added ones.
+    Equal texts, and so repeated rows, get equal fingerprints. That of a null or blank text is
+    empty. Texts of any length are read whole, and no rows give no rows. Other columns pass through,
+    nulls included, except namesakes of the added ones.
     """
     sketched = with_fields(docs, F.struct(sketch("text", scale).alias("sketch")))
     return sketched.withColumn("fingerprint", as_text(F.col("sketch")))

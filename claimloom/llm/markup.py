@@ -59,7 +59,7 @@ _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b|\d{3,}")
 
 
 class Node:
-    """An element with its children, or a run of text. Nodes align if their ``token`` is the same."""
+    """An element with its children, or a run of text. Nodes align by their ``token``."""
 
     def __init__(self, tag: str, token: str, is_furniture: bool = False, text: str = "") -> None:
         self.tag, self.token, self.is_furniture, self.text = tag, token, is_furniture, text

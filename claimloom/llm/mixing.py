@@ -68,7 +68,7 @@ def _with_sums_before(
     """Add sums over the earlier sources. If they were measured to be few, one task takes them."""
     if are_few:
         in_order = Window.orderBy(*order)
-        summed = sources.withColumns({n: sum_so_far(value, in_order) for n, value in values.items()})
+        summed = sources.withColumns({name: sum_so_far(values[name], in_order) for name in values})
     else:
         summed = with_running_totals(sources, values, *order)
     return summed.withColumns({name: F.col(name) - value for name, value in values.items()})
@@ -148,7 +148,9 @@ def _laid_out(sized: DataFrame, sources: Measured, seed: int) -> DataFrame:
     """The documents with their source's figures and their ``start`` in its shuffled order."""
     order = F.asc_nulls_last("source"), F.xxhash64("doc_id", "row_hash", F.lit(seed)), "entry"
     ended = with_running_total(sized, "end", F.col("size"), *order)
-    placed = lookup(ended, sources, ["source"], spread_by="entry", nulls_match=True, keys_from=sized)
+    placed = lookup(
+        ended, sources, ["source"], spread_by="entry", nulls_match=True, keys_from=sized
+    )
     start = F.col("end") - F.col("size") - F.col("source_start")
     return materialise(placed.withColumn("start", start), "layout")
 
@@ -157,7 +159,8 @@ def _runs(layout: DataFrame, block_words: int) -> DataFrame:
     """Cut each pass over a source, as far as its quota goes, at the ends of its blocks."""
     start, quota, source_size = F.col("start"), F.col("quota"), F.col("source_size")
     epochs = F.sequence(F.lit(0), _floor_div(quota - 1 - start, source_size))
-    copies = layout.where((F.col("size") > 0) & (start < quota)).withColumn("epoch", F.explode(epochs))
+    reached = layout.where((F.col("size") > 0) & (start < quota))
+    copies = reached.withColumn("epoch", F.explode(epochs))
 
     begin = start + F.col("epoch") * source_size
     end = F.least(begin + F.col("size"), quota)

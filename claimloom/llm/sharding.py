@@ -53,7 +53,9 @@ def _weigh(ranged: DataFrame) -> list[Row]:
     return sorted(totals.collect())
 
 
-def _sampled_splitters(ranged: DataFrame, overfull: list[Row], range_bytes: float, seed: int) -> set:
+def _sampled_splitters(
+    ranged: DataFrame, overfull: list[Row], range_bytes: float, seed: int
+) -> set[tuple]:
     """Keys that cut each overfull range into parts of about ``range_bytes``."""
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     # How often a record is hit when points are thrown evenly over all bytes.
@@ -70,16 +72,21 @@ def _sampled_splitters(ranged: DataFrame, overfull: list[Row], range_bytes: floa
     return {tuple(row.key) for row in chosen} | {(*key, 0) for key in heavy}
 
 
+def _overfull(totals: list[Row], wanted: int) -> list[Row]:
+    limit = 2 * sum(row.bytes for row in totals) / wanted
+    return [row for row in totals if row.bytes > limit]
+
+
 def _ranges(records: DataFrame, wanted: int) -> tuple[list, list[Row]]:
     """Splitters that leave no range overfull unless it has a single key, and the ranges' totals."""
     splitters: list[tuple] = []
     while True:
         ranged = _in_ranges(records, splitters)
         totals = _weigh(ranged)
-        range_bytes = sum(row.bytes for row in totals) / wanted
-        overfull = [row for row in totals if row.bytes > 2 * range_bytes and row.first != row.last]
+        overfull = [row for row in _overfull(totals, wanted) if row.first != row.last]
         if not overfull:
             return splitters, totals
+        range_bytes = sum(row.bytes for row in totals) / wanted
         drawn = _sampled_splitters(ranged, overfull, range_bytes, seed=len(splitters))
         # Cutting off the last key makes progress even where the sample was unlucky.
         splitters = sorted({*splitters, *drawn, *(tuple(row.last) for row in overfull)})
@@ -93,22 +100,25 @@ def assign_shards(docs: DataFrame, shards: int = 16, keep_text: bool = True) ->
     ``keep_text`` the text is left out of the result and never shuffled.
 
     A null text counts as empty and a null id as the lowest. A record is never cut, so one larger
-    than a shard leaves others short or empty. Repeats of one row get slots of their own, and are
-    spread as far as they come from different partitions. Other columns pass through, except
-    namesakes of the added ones, and no rows give no rows.
+    than a shard leaves others short or empty. Repeats of one row get slots of their own. Other
+    columns pass through, except namesakes of the added ones, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     text = text_or_empty("text")
     key = F.array(F.xxhash64(text), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     rows = packed(docs, key.alias("key"), (F.octet_length(text).cast("long") + 1).alias("size"))
-    if keep_text:
-        records = materialise(rows.select("key", "size"), "shard-keys")
-    else:
-        rows = records = materialise(rows.withColumn("row", rows["row"].dropFields("text")), "shard-keys")
+    if not keep_text:
+        rows = materialise(rows.withColumn("row", F.col("row").dropFields("text")), "shard-rows")
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splitters, totals = _ranges(records, max(shards * RANGES_PER_SHARD, tasks))
+    wanted, keys = max(shards * RANGES_PER_SHARD, tasks), rows.select("key", "size")
+    splitters, totals = _ranges(materialise(keys, "shard-keys") if keep_text else keys, wanted)
+    if any(row.rows > 1 for row in _overfull(totals, wanted)):
+        # Only a number tells the repeats of one row apart, and only writing it keeps it fixed.
+        numbered = rows.withColumn("key", F.array_append("key", F.monotonically_increasing_id()))
+        rows = materialise(numbered, "shard-rows")
+        splitters, totals = _ranges(rows.select("key", "size"), wanted)
 
     # A range goes to the shard that holds its middle byte.
     all_bytes, filled = sum(row.bytes for row in totals), [0] * shards
@@ -127,6 +137,6 @@ def assign_shards(docs: DataFrame, shards: int = 16, keep_text: bool = True) ->
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write the rows as Parquet to a new ``path``, with a folder per shard and files sorted by slot."""
+    """Write the rows as Parquet to a new ``path``, a folder per shard, sorted by slot."""
     placed = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")
     placed.write.partitionBy("shard").parquet(path)

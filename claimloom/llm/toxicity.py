@@ -102,7 +102,7 @@ def _damping(n_features: np.ndarray) -> np.ndarray:
 def _per_shard(
     shards: DataFrame, bits: int, work: Callable[[Iterator[Example]], np.ndarray]
 ) -> DataFrame:
-    """Sum over the shards two numbers per coordinate, which ``work`` derives from their examples."""
+    """Sum over the shards two numbers per coordinate, which ``work`` derives from examples."""
 
     def examples(rows: Iterable[pa.RecordBatch]) -> Iterator[Example]:
         for batch in batches.text_slices(rows):
@@ -189,12 +189,13 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
     count once. Without examples every text scores one half. The same rows give the same model.
     """
     labelled = examples.select(_readable("text").alias("text"), F.col("label").cast("int"))
-    drawn = labelled.where(F.col("label").isin(0, 1)).withColumn("draw", F.xxhash64("text", "label"))
+    drawn = labelled.where(F.col("label").isin(0, 1)).withColumn("draw", F.xxhash64("*"))
     lowest = drawn.select("draw").distinct().orderBy("draw").limit(training.max_examples)
     sample = drawn.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
-    dealt = sample.dropDuplicates().repartition(training.shards, "draw").sortWithinPartitions("draw")
+    shard = F.pmod("draw", F.lit(training.shards)).cast("int")
+    dealt = sample.dropDuplicates().repartitionById(training.shards, shard)
 
-    with cached(dealt) as shards:
+    with cached(dealt.sortWithinPartitions("draw")) as shards:
         used, values, toxic_weight = _evidence(shards, training)
         state = np.stack([values, 0 * values, 0 * values])
         for _ in range(training.passes):

@@ -49,9 +49,11 @@ CANONICAL_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
 _STATES = 2 * len(ROLES)
 
-# The values of a line's features. Speaker: no marker, an unknown name, or one of each role.
-# Style: no marker, or one unlike or like the transcript's first. Setting: inside a code fence, after
-# a blank line, after other text, or blank itself. Ending: a question mark, a full stop, or other.
+# How many values each feature of a line takes.
+# - speaker: no marker, an unknown name, or a name of each role
+# - style: no marker, or one unlike or like the transcript's first
+# - setting: a marker inside a code fence, after a blank line, after other text, or blank itself
+# - ending: a question mark, a full stop, or anything else
 _FEATURE_SIZES = (2 + len(ROLES), 3, 4, 3)
 
 
@@ -90,9 +92,11 @@ def _marker(line: Column) -> Column:
 def _observations(lines: Column) -> Column:
     """For each line, its features as one number."""
 
-    def observe(markers: Column, first_style: Column, fences: Column, n: Column) -> Column:
+    def observe(markers: Column, context: Column, n: Column) -> Column:
         line, marker = lines[n], markers[n]
-        roles = (F.when(marker["name"].isin(*names), 2 + r) for r, names in enumerate(SPEAKERS.values()))
+        first_style, fences = context["style"], context["fences"]
+        known = enumerate(SPEAKERS.values(), start=2)
+        roles = (F.when(marker["name"].isin(*names), value) for value, names in known)
         speaker = F.when(marker.isNull(), 0).otherwise(F.coalesce(*roles, F.lit(1)))
         style = F.when(marker.isNull(), 0).when(marker["style"] == first_style, 2).otherwise(1)
         passed = F.size(F.filter(fences, lambda fence: fence < n))
@@ -114,10 +118,7 @@ def _observations(lines: Column) -> Column:
             F.get(F.array_compact(markers), 0)["style"].alias("style"),
             F.filter(numbers, lambda n: lines[n].startswith("```")).alias("fences"),
         )
-        return bind(
-            context,
-            lambda seen: F.transform(numbers, lambda n: observe(markers, seen["style"], seen["fences"], n)),
-        )
+        return bind(context, lambda seen: F.transform(numbers, lambda n: observe(markers, seen, n)))
 
     return bind(F.transform(lines, lambda line: _marker(line)), with_context)
 
@@ -153,14 +154,15 @@ def _model(counts: np.ndarray) -> TranscriptModel:
         log_shares(prior + counts.sum(axis=tuple(axes - {1, 2 + n})))[:, values[n]]
         for n, prior in enumerate(features)
     )
-    return TranscriptModel(log_shares(transitions + counts.sum(axis=tuple(axes - {0, 1}))), emissions.T)
+    transitions += counts.sum(axis=tuple(axes - {0, 1}))
+    return TranscriptModel(log_shares(transitions), emissions.T)
 
 
 def fit_transcript_model(examples: DataFrame | None = None) -> TranscriptModel:
     """Fit on all rows of a ``transcript`` and its true ``turns``, or else rely on conventions.
 
-    ``turns`` is an array of ``(role, n_lines)`` that covers the transcript's lines in order. Rows in
-    which it does not, or that have a role outside :data:`ROLES`, are left out.
+    ``turns`` is an array of ``(role, n_lines)`` that covers the transcript's lines in order. Rows
+    in which it does not, or that have a role outside :data:`ROLES`, are left out.
     """
     counts = np.zeros((_STATES + 1, _STATES, np.prod(_FEATURE_SIZES)))
     if examples is not None:
@@ -183,7 +185,7 @@ def fit_transcript_model(examples: DataFrame | None = None) -> TranscriptModel:
 
 
 def viterbi(observations: np.ndarray, offsets: np.ndarray, model: TranscriptModel) -> np.ndarray:
-    """The most likely state of each line. All transcripts of a batch advance line by line together."""
+    """The most likely state of each line. All transcripts advance line by line together."""
     starts, lengths = offsets[:-1], np.diff(offsets)
     longest_first = starts[np.argsort(-lengths, kind="stable")]
     still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

@@ -49,7 +49,7 @@ def opaque_page(seed: int) -> str:
         for n in range(1, 1 + seed % 4)
     )
     return (
-        f'<body><div class="k1"><ul>{LINKS}</ul></div><div class="k2"><p>{prose(999, 300)}</p></div>'
+        f'<div class="k1"><ul>{LINKS}</ul></div><div class="k2"><p>{prose(999, 300)}</p></div>'
         f'<div class="k3"><h1>{title}</h1><div class="k4" id="item-{seed}">{paragraphs(body)}'
         f'<p>Support our work today.</p><ul>{LINKS}</ul></div><div class="k6">{replies}</div></div>'
     )
@@ -132,7 +132,8 @@ def test_hosts_nulls_repeated_rows_long_pages_and_clashing_columns(spark):
     expected = [(n, " ".join(article(n))) for n in (0, *range(67))]
     expected += [(None, ""), (67, prose(1, 50_000).replace("\n", " "))]
     assert Counter((row["page_id"], row["text"]) for row in found) == Counter(expected)
-    assert load_wrapper(keyed(infer_wrappers(pages), "host", "wrapper")["big.example.org"]).pages == 62
+    inferred = keyed(infer_wrappers(pages), "host", "wrapper")
+    assert load_wrapper(inferred["big.example.org"]).pages == 62
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
