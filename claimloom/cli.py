@@ -113,7 +113,8 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV exports and dashboard tables, and print the headline figures."""
     if args.source.startswith("jdbc:"):
-        tables = analysis.run_analysis_from_database(_database(spark, args.source, args), args.output)
+        database = _database(spark, args.source, args)
+        tables = analysis.run_analysis_from_database(database, args.output)
     else:
         tables = analysis.run_analysis(ClaimStore(spark, args.source).clean.read(), args.output)
     tables["headline_kpis"].read().show(vertical=True)

@@ -56,7 +56,8 @@ def with_refusal(table: str, rows: DataFrame, judged: Mapping[str, DataFrame]) -
     for _, column, parent in references:
         standing = judged[parent].groupBy(column).agg(F.bool_or(F.isnull("reason")).alias(parent))
         rows = lookup_small(rows, standing, [column], spread_by=row_id)
-    missing = (F.when(F.isnotnull(c) & F.isnull(parent), MISSING_PARENT) for _, c, parent in references)
+    orphaned = (F.isnotnull(key.column) & F.isnull(key.parent) for key in references)
+    missing = (F.when(test, MISSING_PARENT) for test in orphaned)
     refused = (F.when(~F.col(key.parent), REFUSED_PARENT) for key in references)
     return rows.withColumn("reason", F.coalesce("reason", *missing, *refused)).select(*columns)
 
@@ -69,6 +70,5 @@ def admitted(judged: DataFrame) -> DataFrame:
 def refused(table: str, judged: DataFrame) -> DataFrame:
     """The refused rows of a judged table, each with its whole ``record`` as JSON."""
     record = F.to_json(F.struct(*judged.drop("reason").columns), _WHOLE_RECORD)
-    return judged.where(F.isnotnull("reason")).select(
-        *named(table_name=F.lit(table), row_id=F.col(ROW_IDS[table])), "reason", record.alias("record")
-    )
+    subject = named(table_name=F.lit(table), row_id=F.col(ROW_IDS[table]))
+    return judged.where(F.isnotnull("reason")).select(*subject, "reason", record.alias("record"))

@@ -86,6 +86,6 @@ class PublishedWarehouse:
             rows = rows.withColumn("processing_days", processing_days())
         stored = Table(self.spark, f"{self.location}/{table}")
         columns = stored.replace(rows).schema.toDDL()
-        name, path = self._name(table), _quoted(stored.paths[0])
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {path}")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
+        name, place = self._name(table), f"LOCATION {_quoted(stored.paths[0])}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {place}")
+        self.spark.sql(f"ALTER TABLE {name} SET {place}")

@@ -63,14 +63,14 @@ def load_warehouse(tables: Mapping[str, DataFrame], location: str) -> dict[str,
     def quarantine() -> DataFrame:
         return reduce(DataFrame.union, (admission.refused(*table) for table in judged.items()))
 
-    for generation in admission.generations():
-        judged |= zip(generation, concurrently(spark, [partial(judge, name) for name in generation]))
+    for names in admission.generations():
+        judged |= zip(names, concurrently(spark, [partial(judge, name) for name in names]))
     builders = {name: partial(admitted, name) for name in WAREHOUSE_TABLES}
     return _store_all(spark, location, builders | {"quarantine": quarantine})
 
 
 def open_star_schema(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The tables that :func:`build_star_schema` or :func:`load_warehouse` stored at ``location``."""
+    """The tables that :func:`build_star_schema` or :func:`load_warehouse` stored there."""
     return {name: Table(spark, f"{location}/{name}").read() for name in WAREHOUSE_TABLES}
 
 

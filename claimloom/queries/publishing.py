@@ -16,7 +16,7 @@ from claimloom.queries.snapshot import AS_OF
 from claimloom.session import checkpoint, fresh_location
 from claimloom.sources import exports
 from claimloom.sources.database import Database, embedded_database
-from claimloom.sources.inputs import WAREHOUSE_TABLES, read_input, read_inputs
+from claimloom.sources.inputs import WAREHOUSE_TABLES, read_feed, read_input, read_inputs
 from claimloom.sources.tables import Table
 
 # The earlier day as of which the exports are restated.
@@ -56,7 +56,7 @@ def run_analysis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def refresh_bi_exports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the exports, then restate them at the same paths, and list what each run left."""
-    raw, location, receipts = read_input(spark, data_dir, "raw_claims"), fresh_location(spark, "bi"), []
+    raw, location, receipts = read_feed(spark, data_dir), fresh_location(spark, "bi"), []
     for run_no, day in enumerate((as_of, RESTATED_AS_OF), start=1):
         analysis.refresh_bi_exports(raw, location, day)
         found = analysis.export_receipts(spark, location)

@@ -21,12 +21,15 @@ _MONEY = ("claim_amount", "approved_amount", "payment_gap", "underpaid_pct")
 
 def underpaid_pct(gap_pct: int = UNDERPAID_GAP_PCT) -> Column:
     """The gap of an underpaid claim, or null. It is rounded, so 20.004% does not exceed 20."""
-    return F.when(has_status(APPROVED) & (F.col("payment_gap_pct") > gap_pct), F.col("payment_gap_pct"))
+    gap = F.col("payment_gap_pct")
+    return F.when(has_status(APPROVED) & (gap > gap_pct), gap)
 
 
 def as_pool(claims: DataFrame) -> DataFrame:
     """A pool as it is, or clean claims as a pool with a row for each."""
-    return claims if _WEIGHT in claims.columns else claims.withColumn(_WEIGHT, F.lit(1).cast("long"))
+    if _WEIGHT in claims.columns:
+        return claims
+    return claims.withColumn(_WEIGHT, F.lit(1).cast("long"))
 
 
 def pool(clean: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.sources.files import discard_on_exit
+from claimloom.sources.files import discard, discard_on_exit
 
 T = TypeVar("T")
 
@@ -32,6 +33,9 @@ _DEFAULTS = {
 _MERGE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CACHE_PLANNING = threading.Lock()
 
+# The folders that were materialised inside the current `scratch_scope`, if there is one.
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -88,10 +92,29 @@ def materialise(df: DataFrame, purpose: str, dictionary: bool = True) -> DataFra
     """
     path = fresh_location(df.sparkSession, purpose)
     df.write.option("parquet.enable.dictionary", dictionary).parquet(path)
-    discard_on_exit(df.sparkSession, path)
+    if (scoped := _SCRATCH.get()) is None:
+        discard_on_exit(df.sparkSession, path)
+    else:
+        scoped.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised in a ``with`` block at its end, and not only on exit.
+
+    Everything that reads those tables must have been written by then.
+    """
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for path in made:
+            discard(spark, path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a ``with`` block.
@@ -111,7 +134,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, so that the tail of one leaves no executors idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]
 
 

@@ -38,6 +38,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def discard(spark: SparkSession, scratch: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, target = _resolve(spark, scratch)
+    file_system.delete(target, True)
+
+
 def discard_on_exit(spark: SparkSession, scratch: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     file_system, target = _resolve(spark, scratch)
@@ -78,8 +84,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, target = _resolve(spark, folder)
-        file_system.delete(target, True)
+        discard(spark, folder)
 
 
 def put_in_place(spark: SparkSession, draft: str, path: str) -> None:

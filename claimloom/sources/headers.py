@@ -102,6 +102,6 @@ def read_by_header(spark: SparkSession, folder: str, width: int = _USUAL_WIDTH)
         if widest <= width:
             lines = materialise(number_lines(_matched(records, layouts)), "deliveries")
             unusable = layouts.table.where(F.size("missing_columns") > 0)
-            named_files = unusable.withColumn("file_name", delivery_name())
-            return Deliveries(lines, named_files.select("file_name", "file_path", "missing_columns"))
+            described = delivery_name().alias("file_name"), "file_path", "missing_columns"
+            return Deliveries(lines, unusable.select(*described))
     return read_by_header(spark, folder, widest)

@@ -216,7 +216,8 @@ class IdTable(Table):
         return self.read_folders(self._partitions(touched.__contains__))
 
     def _id_run(self) -> Column:
-        return F.pmod(F.shiftright(self.id_column, ID_RUN_BITS), F.lit(ID_PARTITIONS)).cast("string")
+        run = F.shiftright(self.id_column, ID_RUN_BITS)
+        return F.pmod(run, F.lit(ID_PARTITIONS)).cast("string")
 
     def _merged_rows(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from claimloom.schemas import INPUT_TABLES
-from claimloom.session import overridden
+from claimloom.session import overridden, scratch_scope
 from claimloom.sources import files
 from claimloom.sources.tables import KeyedTable, Table
 
@@ -84,6 +84,11 @@ def start_stream(
     stored = files.list_names(spark, location)
     if stored and "checkpoint" not in stored:
         raise FileNotFoundError(f"{location} is not empty but has no checkpoint to resume from.")
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     with overridden(spark, settings):
@@ -91,6 +96,6 @@ def start_stream(
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{location}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(write_batch)
+            .foreachBatch(write_and_tidy)
             .start()
         )

@@ -69,8 +69,9 @@ class SlaAlerts:
         clock = max(filter(None, [self.clock, last_change]), default=None)
 
         week = F.trunc("due_date", "week").cast("string").alias("due_week")
-        timers = changed.where(F.col("due_date") >= F.lit(clock)).select("claim_id", "due_date", week)
-        append_once(self._timers, timers.hint("rebalance", "due_week"), batch_id)
+        not_yet_due = changed.where(F.col("due_date") >= F.lit(clock))
+        timers = not_yet_due.select("claim_id", "due_date", week).hint("rebalance", "due_week")
+        append_once(self._timers, timers, batch_id)
 
         # Only a claim that just changed, or whose due date the clock just passed, can be affected.
         affected = changed.select("claim_id")
@@ -81,7 +82,7 @@ class SlaAlerts:
             self.alerts.upsert(news, batch_id=batch_id, clock=clock and clock.isoformat())
 
     def _falling_due(self, start: date, end: date) -> DataFrame:
-        """The claims that were once due from ``start`` to before ``end``; reads only those weeks."""
+        """The claims once due from ``start`` to before ``end``. Only those weeks are read."""
         first_week = start - timedelta(start.weekday())
         timers = self._timers.read(lambda week: first_week.isoformat() <= week < end.isoformat())
         due = F.col("due_date")

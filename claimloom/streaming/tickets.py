@@ -64,8 +64,8 @@ class EarlyTickets:
     def _new_matches(self, batch_id: int) -> DataFrame:
         new_claims, new_tickets = last_batch(self._claims), last_batch(self._tickets)
         claims = self._claims.near(new_tickets).drop("batch_id")
-        waiting = self._tickets.near(new_claims).where(F.col("batch_id") < batch_id).drop("batch_id")
-        return _early(new_tickets, claims).unionByName(_early(waiting, new_claims))
+        waiting = self._tickets.near(new_claims).where(F.col("batch_id") < batch_id)
+        return _early(new_tickets, claims).unionByName(_early(waiting.drop("batch_id"), new_claims))
 
     def _addressed(self, matches: DataFrame) -> DataFrame:
         microseconds = (seconds_between("created_at", "detected_at") * 10**6).cast("long")

@@ -87,7 +87,7 @@ def test_a_second_analysis_replaces_the_sorted_exports(spark, store, awkward_dir
     for name in EXPORTS.keys() - {"pbi_master_claims"}:
         expected = run_sql(getattr(analysis_sql, name.removeprefix("pbi_").upper()), awkward_dir)
         exported = read_export(folder / name)
-        assert len(exported) == len(expected) and all(list(row) == expected.column_names for row in exported)
+        assert all(list(row) == expected.column_names for row in exported)
         assert Counter(map(plain, exported)) == Counter(map(plain, expected.to_pylist())), name
     months = [row["year_month"] for row in read_export(folder / "pbi_denial_trend")]
     assert months == sorted(months)
@@ -95,7 +95,7 @@ def test_a_second_analysis_replaces_the_sorted_exports(spark, store, awkward_dir
     feed(spark, {}, {"status": "Denied"}).write.parquet(str(smaller))
     run("refresh-exports", smaller, folder, "--as-of", AS_OF)
     sizes = dict.fromkeys(EXPORTS, 1) | {"pbi_master_claims": 2, "pbi_tat_matrix": 2}
-    sizes |= dict.fromkeys(["pbi_errors_by_provider", "pbi_financial_leakage", "pbi_pending_risk"], 0)
+    sizes |= {"pbi_errors_by_provider": 0, "pbi_financial_leakage": 0, "pbi_pending_risk": 0}
     assert {name: len(read_export(folder / name)) for name in EXPORTS} == sizes
     assert {n: spark.read.csv(str(folder / n), header=True).count() for n in EXPORTS} == sizes
 

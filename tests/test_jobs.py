@@ -168,7 +168,8 @@ def test_refusals_pass_from_dimensions_to_claims_and_on_to_tickets(spark, locati
     }
     tables = {name: frame(spark, name, own) for name, own in rows.items()}
     orphan = {"provider_id": 2, "payer_id": 9}
-    tables["claims"] = claims(spark, {}, {"provider_id": 2}, orphan, orphan | {"claim_amount": None})
+    incomplete = orphan | {"claim_amount": None}
+    tables["claims"] = claims(spark, {}, {"provider_id": 2}, orphan, incomplete)
     stored = warehouse.load_warehouse(tables, location)
 
     assert sorted(values(stored["quarantine"].drop("record"))) == [
@@ -196,7 +197,8 @@ def test_published_tables_are_read_by_name_and_can_be_published_again(spark, emp
         return tuple(spark.newSession().sql(statement).first())
 
     published.publish(tables)
-    published.apply_changes(changes(spark, decided_after(9), {"claim_id": 1, "operation": "DELETE"}))
+    deletion = {"claim_id": 1, "operation": "DELETE"}
+    published.apply_changes(changes(spark, decided_after(9), deletion))
     published.apply_changes(changes(spark, {"claim_id": 1}))
     assert seen_by_an_analyst() == (1, [9])
     published.publish(tables)

@@ -57,7 +57,8 @@ def test_a_hot_key_is_spread_over_the_tasks(sides):
 @pytest.mark.parametrize("kind", ["int", "double", "decimal(9,1)"])
 def test_keys_of_different_types_match_on_either_plan(sides, kind):
     rows, names = sides
-    found = joins.lookup(rows, names.withColumn("key", names.key.cast(kind)), ["key"], spread_by="id")
+    retyped = names.withColumn("key", names.key.cast(kind))
+    found = joins.lookup(rows, retyped, ["key"], spread_by="id")
     expected = {n: str(key) if key and key in LISTED else None for n, key in enumerate(KEYS)}
     assert keyed(found, "id", "name") == expected
     assert found.dtypes == [*rows.dtypes, ("name", "string")]

@@ -37,3 +37,15 @@ def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert session.concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(Stopped):
         session.concurrently(spark, [spark.range(1).count, stop])
+
+
+def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
+    def stored():
+        table = session.materialise(spark.range(1), "rows")
+        return Path(table.inputFiles()[0].removeprefix("file:"))
+
+    before = stored()
+    with session.scratch_scope(spark):
+        inside = [stored(), *session.concurrently(spark, [stored])]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and not any(path.exists() for path in inside)

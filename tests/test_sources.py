@@ -167,9 +167,10 @@ def test_a_long_delivery_is_restored_in_parts_and_read_as_one(spark, location):
 def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
     required = "claim_id,patient_id,service_date,submission_date,decision_date"
     extras = "".join(f"extra_{n}," for n in range(40))
+    wide = "," * 40 + 'B,P,1.3.24,,," two\n""lines"", "'
     contents = {
         "a.csv": f"\ufeffapproved_amount,claim_amount,{required}\r\n80,100,A,P,2024-03-01,,\r\n",
-        "b.csv": f'{extras}{required},diagnosis\n{"," * 40}B,P,1.3.24,,," two\n""lines"", "\ncut,off',
+        "b.csv": f"{extras}{required},diagnosis\n{wide}\ncut,off",
         "c.csv": "claim_id,Patient_Id,service_date,submission_date\nC,P,,\n",
         "d.csv": f"{required}\n",
     }

@@ -60,7 +60,8 @@ def test_executive_figures(spark):
 
 def test_providers_of_one_name_are_pooled_and_ranked_unrounded(spark):
     names = {1: "Twin", 2: "Twin", 3: "Ash", 4: "Birch", 5: "Idle", 6: "Oak", 7: "Unused"}
-    providers = frame(spark, "providers", ({"provider_id": k, "provider_name": v} for k, v in names.items()))
+    listed = ({"provider_id": key, "provider_name": name} for key, name in names.items())
+    providers = frame(spark, "providers", listed)
     days = [(1, 2), (2, 8), (3, 5), *[(4, 5)] * 29, (4, 6), (5, None), (6, -1), (99, 1)]
     rows = claims(spark, *({"provider_id": key, **decided_after(n)} for key, n in days))
     assert sorted(values(rankings.provider_tat_quartiles(rows, providers))) == [
@@ -94,7 +95,8 @@ def test_a_claim_counts_once_for_each_kind_of_ticket(spark):
 
 def test_the_rollup_tells_real_nulls_from_subtotals(spark):
     payers = frame(spark, "payers", [{"payer_id": 1, "payer_type": "Public"}])
-    rows = claims(spark, {"approved_amount": 80}, {"approved_amount": 79}, DENIED | {"payer_id": None})
+    paid = {"approved_amount": 80}, {"approved_amount": 79}
+    rows = claims(spark, *paid, DENIED | {"payer_id": None})
     known, unknown = (2, 200, 159, 0, 0, 21), (1, 100, 0, 100, 0, 0)
     assert set(values(revenue.revenue_at_risk_rollup(rows, payers))) == {
         ("month", "Public", 1, MARCH, *known),
@@ -152,7 +154,8 @@ def test_denials_by_reason_month_and_filing_delay(spark):
 
 def test_turnaround_percentiles_interpolate(spark):
     pharmacy = DENIED | {"claim_type": "Pharmacy", **decided_after(-2)}
-    rows = clean(spark, *map(decided_after, (1, 2, 4, 14)), pharmacy, UNDECIDED, {"claim_type": None})
+    left_out = UNDECIDED, {"claim_type": None}
+    rows = clean(spark, *map(decided_after, (1, 2, 4, 14)), pharmacy, *left_out)
     assert values(turnaround.tat_matrix(rows)) == [
         ("Outpatient", "Approved", 4, 5.3, 3.0, 11.0, 14),
         ("Pharmacy", "Denied", 1, -2.0, -2.0, -2.0, -2),
@@ -164,7 +167,7 @@ def test_pending_money_ages_in_buckets_that_include_their_upper_end(spark):
     def waiting(days, amount):
         return UNDECIDED | {"submission_date": AS_OF - timedelta(days), "claim_amount": amount}
 
-    rows = clean(spark, waiting(0, 1_000), waiting(15, 5), waiting(16, "1000.01"), waiting(46, 0), {})
+    rows = clean(spark, {}, *map(waiting, (0, 15, 16, 46), (1_000, 5, "1000.01", 0)))
     assert set(values(leakage.pending_aging(rows, AS_OF))) == {
         ("1", "Low", "0-15d", 2, 1_005, 7.5, 15),
         ("1", "Medium", "16-30d", 1, Decimal("1000.01"), 16.0, 16),
@@ -237,7 +240,7 @@ def test_one_duplicate_in_a_hundred_is_too_many(spark, rows, status):
 
 
 def test_a_claim_is_listed_once_for_each_rule_it_breaks(spark):
-    rows = clean(spark, {}, {"claim_amount": -5}, {"approved_amount": None}, {"approved_amount": 100})
+    rows = clean(spark, {"approved_amount": 100}, {"claim_amount": -5}, {"approved_amount": None})
     assert sorted(values(quality.rule_violations(rows, AS_OF), "ingest_seq", "rule")) == [
         (1, "approved_le_claimed"),
         (1, "positive_claim_amounts"),
