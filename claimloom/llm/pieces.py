@@ -24,6 +24,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from claimloom.llm import batches
@@ -39,23 +40,21 @@ BLOCK_BYTES = 8 << 20
 BLOCKS_PER_TABLE = 4_096
 
 _MARKER = "▁"
-_IDS_PER_SLICE = 1 << 18
+_CHUNKS_PER_SLICE = 1 << 16
 _CHUNKS_PER_CALL = 1 << 15
 
-# A layout has `doc_ids`. A request or an answer is for the block's chunks from `first_chunk` on.
+# A layout has no bucket; it has the `doc_ids`, and the bucket of each chunk as `asked`.
 _MESSAGE = pa.schema(
     {
         "address": pa.int64(),
         "block": pa.int64(),
-        "first_chunk": pa.int64(),
+        "bucket": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
+        "asked": pa.binary(),
         "lengths": pa.binary(),
         "values": pa.binary(),
     }
 )
-_MESSAGE_COLUMNS = (
-    "address long, block long, first_chunk long, doc_ids array<long>, lengths binary, values binary"
-)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -71,13 +70,24 @@ def _require_word_bound_pieces(processor: SentencePieceProcessor) -> None:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress small numbers. Their bytes go plane by plane, as the high ones are mostly zero."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress small numbers: first the low seven bits of all, then those of the larger ones."""
+    planes, rest = [], numbers.astype(np.uint32)
+    while len(rest):
+        goes_on = rest > 127
+        planes.append(rest.astype(np.uint8) | goes_on.view(np.uint8) << 7)
+        rest = rest.compress(goes_on) >> 7
+    return zstandard.compress(b"".join([len(numbers).to_bytes(4), *planes]), 1)
 
 
 def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<i4").ravel()
+    def read(planes: np.ndarray, count: int) -> np.ndarray:
+        numbers = (planes[:count] & 127).astype(np.int32)
+        if len(going_on := np.flatnonzero(planes[:count] > 127)):
+            numbers[going_on] |= read(planes[count:], len(going_on)) << 7
+        return numbers
+
+    content = zstandard.decompress(packed.as_py())
+    return read(np.frombuffer(content, np.uint8, offset=4), int.from_bytes(content[:4]))
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -92,7 +102,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(data == ord(" "))
     spaces = spaces[~at_edge[spaces] & ~at_edge[spaces + 1]]
     marker = enumerate(reversed(_MARKER.encode()), 1)
-    after_marker = np.all([data.take(spaces - n, mode="clip") == byte for n, byte in marker], axis=0)
+    after_marker = np.all([data.take(spaces - n, mode="clip") == byte for n, byte in marker], 0)
     cuts = spaces[(data[spaces - 1] != ord(" ")) & ~after_marker]
 
     filled = np.diff(offsets) > 0
@@ -108,30 +118,35 @@ def _block_messages(docs: pa.RecordBatch, block: int, table: int, buckets: int)
     split = [split_chunks(docs["text"][span]) for span in batches.text_spans(docs["text"])]
     encoded = pc.dictionary_encode(pa.concat_arrays([chunks for chunks, _ in split]))
     data, offsets = batches.text_bytes(encoded.dictionary)
-    bucket = batches.hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(buckets)
-
-    # Chunks are numbered bucket by bucket, so that a request is a run of numbers.
-    order = np.argsort(bucket, kind="stable")
-    numbers = np.empty(len(order), np.int32)
-    numbers[order] = np.arange(len(order))
+    bucket = (batches.hash_spans(data, offsets[:-1], np.diff(offsets)) % buckets).astype(np.uint16)
+
+    # Frequent chunks get small numbers. Those seen once all get 0, and are listed as they come.
+    seen = np.bincount(encoded.indices.to_numpy())
+    by_rank = np.lexsort((np.where(seen > 1, bucket, 0), -seen))
+    numbers = np.empty(len(seen), np.int32)
+    numbers[by_rank] = np.arange(1, len(seen) + 1)
+    numbers[seen == 1] = 0
     layout = {
         "address": -1 - block,
         "doc_ids": docs["doc_id"].to_pylist(),
+        "asked": _pack(bucket[by_rank]),
         "lengths": _pack(np.concatenate([counts for _, counts in split])),
         "values": _pack(numbers[encoded.indices.to_numpy()]),
     }
+    order = by_rank[np.argsort(bucket[by_rank], kind="stable")]
     data, offsets = batches.text_bytes(encoded.dictionary.take(order))
     asked, firsts = np.unique(bucket[order], return_index=True)
     requests = (
         {
             "address": table * buckets + number,
-            "first_chunk": first,
+            "bucket": number,
             "lengths": _pack(np.diff(offsets[first : end + 1])),
             "values": zstandard.compress(data[offsets[first] : offsets[end]]),
         }
         for number, (first, end) in zip(asked.tolist(), pairwise([*firsts.tolist(), len(order)]))
     )
-    return pa.RecordBatch.from_pylist([{**m, "block": block} for m in (layout, *requests)], _MESSAGE)
+    messages = [{**message, "block": block} for message in (layout, *requests)]
+    return pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
 
 def _requested_chunks(lengths: pa.Scalar, values: pa.Scalar) -> pa.Array:
@@ -156,32 +171,53 @@ def _answers(requests: pa.RecordBatch, processor: SentencePieceProcessor) -> pa.
     return pa.record_batch([*requests.columns[:-2], lengths, values], schema=requests.schema)
 
 
-def _assemble(messages: pa.RecordBatch, before: list[int], after: list[int]) -> Iterator[pa.RecordBatch]:
-    """Step 3: the documents of a block, from its layout and then its answers in order."""
-    # The ids that open and close a text are two more chunks, numbered after the others.
+def _assemble(
+    messages: pa.RecordBatch, before: list[int], after: list[int]
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Step 3: a block's document ids and token ids, from its layout and its answers by bucket."""
+    # The ids that open and close a text are two more chunks, answered after the others.
     answers = messages[1:]
     lengths = np.concatenate([*map(_unpack, answers["lengths"]), [len(before), len(after)]])
     ids = np.concatenate([*map(_unpack, answers["values"]), np.array(before + after, np.int32)])
     starts = batches.offsets_of(lengths)
 
+    asked, ranks = _unpack(messages["asked"][0]), _unpack(messages["values"][0]) - 1
+    seen_once = np.flatnonzero(ranks < 0)
+    ranks[seen_once] = np.arange(len(asked) - len(seen_once), len(asked))
+    answer_of_rank = np.empty(len(asked), np.int32)
+    answer_of_rank[np.argsort(asked.astype(np.uint16), kind="stable")] = np.arange(len(asked))
+
     doc_ids, counts = messages["doc_ids"][0].values, _unpack(messages["lengths"][0])
     bounds = batches.offsets_of(counts)
     frames = np.tile([len(lengths) - 2, len(lengths) - 1], len(counts))
-    numbers = np.insert(_unpack(messages["values"][0]), np.repeat(bounds, 2)[1:-1], frames)
+    numbers = np.insert(answer_of_rank[ranks], np.repeat(bounds, 2)[1:-1], frames)
     bounds = batches.offsets_of(counts + 2)
-    for span in batches.spans(counts + 2, _IDS_PER_SLICE):
+    for span in batches.spans(counts + 2, _CHUNKS_PER_SLICE):
         first_chunk = bounds[span.start : span.stop + 1]
         chunks = numbers[first_chunk[0] : first_chunk[-1]]
         joined = ids[batches.ranges(starts[chunks], lengths[chunks])]
         offsets = batches.offsets_of(lengths[chunks])[first_chunk - first_chunk[0]]
-        yield pa.record_batch({"doc_id": doc_ids[span], "ids": batches.list_array(joined, offsets)})
+        yield doc_ids[span], batches.list_array(joined, offsets)
+
+
+def _decoded(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    return pa.array(map(processor.decode, batches.each_list(ids)), pa.string())
 
 
 def encode_documents(
-    docs: DataFrame, model: bytes, add_bos: bool = True, add_eos: bool = True
+    docs: DataFrame,
+    model: bytes,
+    *,
+    add_bos: bool = True,
+    add_eos: bool = True,
+    as_bytes: bool = False,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``(doc_id, text)``, as the library encodes the whole text.
 
+    ``ids`` is an array, or with ``as_bytes`` the little-endian 32-bit numbers that training reads.
+    ``with_decoded`` adds their ``decoded`` text, at less cost than :func:`decode` afterwards.
+
     A null or empty text has only the begin and end ids, and a very long one makes a larger block.
     Ids are only carried along, so they may be null or repeat, and repeated rows each give a row.
     Other columns are ignored, and no rows give no rows. The order of the rows is not kept.
@@ -206,19 +242,28 @@ def encode_documents(
             yield group if group["address"][0].as_py() < 0 else _answers(group, segmenter)
 
     def assemble(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = SentencePieceProcessor(model_proto=model)
         for messages in batches.each_group(rows, "block"):
-            yield from _assemble(messages, before, after)
-
+            for doc_ids, ids in _assemble(messages, before, after):
+                found = {"doc_id": doc_ids, "ids": ids}
+                if as_bytes:
+                    data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+                    found["ids"] = batches.binary_array(data, 4 * ids.offsets.to_numpy())
+                if with_decoded:
+                    found["decoded"] = _decoded(ids, decoder)
+                yield pa.record_batch(found)
+
+    result = f"doc_id long, ids {'binary' if as_bytes else 'array<int>'}"
     return (
         # The order makes a retried task cut the same blocks as its first attempt.
         texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(ask, _MESSAGE_COLUMNS)
+        .mapInArrow(ask, from_arrow_schema(_MESSAGE))
         .repartition("address")
         .sortWithinPartitions("address")
-        .mapInArrow(answer, _MESSAGE_COLUMNS)
+        .mapInArrow(answer, from_arrow_schema(_MESSAGE))
         .repartition("block")
-        .sortWithinPartitions("block", "first_chunk")
-        .mapInArrow(assemble, "doc_id long, ids array<int>")
+        .sortWithinPartitions("block", "bucket")
+        .mapInArrow(assemble, f"{result}, decoded string" if with_decoded else result)
     )
 
 
@@ -228,7 +273,6 @@ def decode(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decoded(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for array in arrays:
-            yield pa.array(map(processor.decode, batches.each_list(array)), pa.string())
+        return (_decoded(array, processor) for array in arrays)
 
     return decoded(ids)

@@ -1,12 +1,9 @@
 """Ready-made queries that apply the corpus operators to a folder of Parquet tables."""
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm import batches, pieces
+from claimloom.llm import pieces
 from claimloom.llm.columns import join_documents, text_or_empty
 from claimloom.llm.extraction import extract_main_text
 from claimloom.llm.line_dedup import dedup_lines
@@ -75,30 +72,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_texts(spark, data_dir))
 
 
-def _sha256_of_ids(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digests(arrays: pa.Array) -> pa.Array:
-        each = (hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in batches.each_list(arrays))
-        return pa.array(each, pa.string())
-
-    return digests(ids)
-
-
-def token_digests(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add to encoded documents their length, and digests of their ids and of the decoded text."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": _sha256_of_ids("ids"),
-            "decoded_sha256": F.sha2(pieces.decode("ids", model), 256),
-        }
+def encode_and_verify(docs: DataFrame, model: bytes) -> DataFrame:
+    """Each document's ``ids`` as bytes, their number, and digests of them and their decoding."""
+    encoded = pieces.encode_documents(docs, model, as_bytes=True, with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    model = pieces.read_model()
-    return token_digests(pieces.encode_documents(_texts(spark, data_dir), model), model).drop("ids")
+    return encode_and_verify(_texts(spark, data_dir), pieces.read_model()).drop("ids")
 
 
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
