@@ -3,9 +3,9 @@
 Items that share a candidate list may be linked; others are not. Comparing all of them would be
 quadratic in a large group of near copies, so the work is done in two steps.
 
-1. Every item goes to the most typical item on any of its lists, its *leader*. A leader's followers
-   are cut into cells of bounded size, each with a copy of the leader, and compared within cells.
-   This connects most of a group in linear time.
+1. Every item looks for the most typical item on its lists, and follows the one that this item finds
+   in turn, its *leader*. A leader's followers are cut into cells of bounded size, each with a copy
+   of the leader, and compared within cells. This connects most of a group in linear time.
 2. The followers of a leader now form two *parts*: those connected to it, and the rest. Parts that
    share a list and are not known to be connected are compared slice against slice. So no link is
    lost, and only items that resemble a group without having joined it cost more than linear time.
@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import offsets_of, spans, whole_groups
@@ -97,9 +97,9 @@ def _compare(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFra
     return filled.sortWithinPartitions("cell", "side", "node").mapInArrow(label_cells, schema)
 
 
-def _slices_needed() -> Column:
-    fill = F.greatest(F.count("*") / SLICE_ITEMS, F.sum("bytes") / SLICE_BYTES)
-    return F.least(F.ceil(fill), F.count("*")).alias("slices")
+def _slices_needed(items: Column, size: Column) -> Column:
+    fill = F.greatest(items / SLICE_ITEMS, size / SLICE_BYTES)
+    return F.least(F.ceil(fill), items).alias("slices")
 
 
 def _own_slice() -> Column:
@@ -111,23 +111,33 @@ def _every_slice(count: str) -> Column:
 
 
 def _followers(lists: DataFrame, items: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``bytes`` and its ``leader``."""
+    """Each ``node`` with its ``bytes`` and its ``guide``, the most typical node on its lists."""
     members = lists.join(items.select("node", "typicality", "bytes"), "node")
     best = members.groupBy("list").agg(F.max(F.struct("typicality", "node")).alias("best"))
-    offers = lookup(members, measure(best, "leaders"), ["list"], spread_by="node", keys_from=lists)
+    offers = lookup(members, measure(best, "guides"), ["list"], spread_by="node", keys_from=lists)
     return offers.groupBy("node").agg(
-        F.max("best")["node"].alias("leader"), F.max("bytes").alias("bytes")
+        F.max("best")["node"].alias("guide"), F.max("bytes").alias("bytes")
     )
 
 
+def _leaders(followers: DataFrame) -> DataFrame:
+    """For each ``guide``, its own guide as ``leader``, and the ``slices`` of that following."""
+    sizes = F.count("*").alias("items"), F.sum("bytes").alias("size")
+    guided = followers.groupBy("guide").agg(*sizes)
+    guides = followers.select(F.col("node").alias("guide"), F.col("guide").alias("leader"))
+    totals = (F.sum(name).over(Window.partitionBy("leader")) for name in ("items", "size"))
+    return guided.join(guides, "guide").select("guide", "leader", _slices_needed(*totals))
+
+
 def _meet_leaders(followers: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Step 1: give each follower a ``label`` and a ``part``, and say if it ``met_all`` others."""
-    sizes = measure(followers.groupBy("leader").agg(_slices_needed()), "followings")
-    seated = lookup(followers, sizes, ["leader"], spread_by="node").withColumns(
+    leaders = measure(_leaders(followers), "leaders")
+    seated = lookup(followers, leaders, ["guide"], spread_by="node").withColumns(
         {"slice": _own_slice(), "side": F.lit(0)}
     )
     # The leader's copy is the first row of its cell, so that its group carries its label.
-    copies = sizes.table.select(
+    each_leader = leaders.table.select("leader", "slices").distinct()
+    copies = each_leader.select(
         "*", _every_slice("slices").alias("slice"), F.col("leader").alias("node")
     ).withColumn("side", F.lit(-1))
     seats = seated.unionByName(copies, allowMissingColumns=True).withColumns(
@@ -166,7 +176,7 @@ def _remaining_links(
 ) -> DataFrame:
     """Step 2: the pairs of labels that are connected although step 1 did not see it."""
     summary = labelled.groupBy("part", "leader", "met_all").agg(
-        _slices_needed(),
+        _slices_needed(F.count("*"), F.sum("bytes")),
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
     )
     parts = measure(summary, "parts")
