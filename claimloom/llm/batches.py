@@ -12,13 +12,14 @@ import pyarrow.compute as pc
 
 # Text is worked on in slices of about this size, so that the arrays derived from it stay in cache.
 SLICE_BYTES = 1 << 17
+_LARGE_BLOCK_BYTES = 16 << 20
 
 # Odd multipliers with well-mixed bits: 2**64 over the golden ratio, and those of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_IN_TOKEN = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_SPACES_FOR_MARKS = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,6 +70,8 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes each."""
+    # Having freed one large block, glibc reuses smaller ones instead of mapping each afresh.
+    np.empty(_LARGE_BLOCK_BYTES, np.uint8)
     return spans(pc.binary_length(texts).to_numpy(), limit)
 
 
@@ -125,13 +128,13 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, lengths, np.searchsorted(starts, offsets)
 
 
-def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes and offsets of texts in lower case, and which bytes are letters or digits.
+def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of texts in lower case, with a space for all but letters and digits.
 
     Every character beyond ASCII counts as a letter.
     """
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    return data, offsets, _IN_TOKEN.take(data)
+    return np.frombuffer(data.tobytes().translate(_SPACES_FOR_MARKS), np.uint8), offsets
 
 
 def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ MAX_DIFFERING_BITS = 36
 # A block value with this many lines more than chance explains is not searched in one task.
 CROWDED_BLOCK = 4_096
 
-# The block join is cut into cells of about this many entries.
+# The join on each block is cut into cells of about this many entries.
 ENTRIES_PER_CELL = 200_000
 
 _GRAM_BYTES = 4
@@ -42,7 +42,7 @@ _GRAM_HASH_BITS = 22
 _BIN_BITS = 9
 _BLOCK_MASK = (1 << BLOCK_BITS) - 1
 _BLOCKS = len(FINGERPRINT) * BLOCKS_PER_WORD
-_LINES_PER_PACK = 100_000
+_LINES_PER_PACK = 30_000
 _ANCHOR_BYTES = 8
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE = ["line_hash", FINGERPRINT[0]]
@@ -54,15 +54,11 @@ _PLANE_BITS = batches.mix(np.arange(1, (len(FINGERPRINT) << _BIN_BITS) + 1, dtyp
 
 def normalise(lines: pa.Array) -> pa.Array:
     """Lines in lower case, with one space for each inner run of ASCII punctuation and spaces."""
-    data, offsets, in_token = batches.folded(lines)
-    starts, lengths, first_token = batches.runs(in_token, offsets)
-    spaced = np.ones(len(starts) + 1, bool)
-    spaced[first_token] = False
-    spaces = starts[spaced[:-1]] - 1
-    data = data.copy()
-    data[spaces], in_token[spaces] = ord(" "), True
-    ends = batches.offsets_of(lengths + spaced[:-1])
-    return batches.binary_array(data[in_token], ends[first_token])
+    data, offsets = batches.folded(lines)
+    is_space = data == ord(" ")
+    extra = np.flatnonzero(is_space[1:] & is_space[:-1]) + 1
+    spaced = batches.binary_array(np.delete(data, extra), offsets - np.searchsorted(extra, offsets))
+    return pc.ascii_trim(spaced.view(pa.string()), " ").view(pa.binary())
 
 
 def _gram_vectors(lines: pa.Array) -> np.ndarray:
@@ -80,7 +76,7 @@ def _gram_vectors(lines: pa.Array) -> np.ndarray:
     grams >>= np.uint32(32 - _GRAM_HASH_BITS)
     grams |= np.repeat(np.arange(len(lines), dtype=np.uint32) << _GRAM_HASH_BITS, np.diff(offsets))
     grams.sort()
-    signs = (grams & np.uint32(1)) * 2.0 - 1
+    signs = (grams.astype(np.int8) & 1) * 2 - 1
     signs[1:] *= grams[1:] != grams[:-1]
     bins = np.bincount(grams >> _GRAM_HASH_BITS - _BIN_BITS, signs, len(lines) << _BIN_BITS)
     return bins.reshape(len(lines), -1).astype(np.float32)
@@ -169,7 +165,8 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 
     hashes = ", ".join(f"{name} long" for name in ("line_hash", *FINGERPRINT))
     return texts.mapInArrow(
-        describe, f"doc_id long, text_hash long, start int, end int, length int, {hashes}"
+        lambda rows: batches.gathered(describe(rows), _LINES_PER_PACK),
+        f"doc_id long, text_hash long, start int, end int, length int, {hashes}",
     )
 
 
@@ -180,23 +177,19 @@ def _block_key(block: Column) -> Column:
     return F.shiftleft(block.cast("long"), BLOCK_BITS) + bits.bitwiseAND(_BLOCK_MASK)
 
 
-def _entries(lines: pa.RecordBatch, cells: int) -> pa.RecordBatch:
+def _entries(lines: pa.RecordBatch, cells: int) -> Iterator[pa.RecordBatch]:
     """An entry for each block of each line that is not ``crowded``, packed into a row per cell."""
-    bits, numbers = _fingerprints(lines), np.arange(_BLOCKS)
-    values = bits[:, numbers // BLOCKS_PER_WORD] >> numbers % BLOCKS_PER_WORD * BLOCK_BITS
-    owners, blocks = np.nonzero((lines["crowded"].to_numpy()[:, None] >> numbers) % 2 == 0)
-    keys = blocks << BLOCK_BITS | values[owners, blocks] & _BLOCK_MASK
-    in_cell_order = np.sort(keys % cells << 32 | np.arange(len(keys)))
-    order = in_cell_order & 0xFFFFFFFF
-
-    described = np.empty(len(lines), _ENTRY)
-    described["length"], described["node"], described["bits"] = lines["length"], lines["node"], bits
-    entries = described.take(owners[order])
-    entries["key"] = keys[order]
-    firsts = np.flatnonzero(np.diff(in_cell_order >> 32, prepend=-1))
-    offsets = np.append(firsts, len(keys)) * _ENTRY.itemsize
-    packs = batches.binary_array(entries.view(np.uint8), offsets)
-    return pa.record_batch({"cell": in_cell_order[firsts] >> 32, "entries": packs})
+    entries, bits = np.empty(len(lines), _ENTRY), _fingerprints(lines)
+    entries["length"], entries["node"], entries["bits"] = lines["length"], lines["node"], bits
+    for block in range(_BLOCKS):
+        word, place = divmod(block, BLOCKS_PER_WORD)
+        entries["key"] = keys = (bits[:, word] >> place * BLOCK_BITS) & _BLOCK_MASK
+        rows = np.flatnonzero((lines["crowded"].to_numpy() & (1 << block)) == 0)
+        placed = np.sort(((block * cells + keys[rows] % cells) << 32) | rows)
+        data = entries.view(np.uint8).reshape(len(lines), -1).take(placed & 0xFFFFFFFF, axis=0)
+        firsts = np.flatnonzero(np.diff(placed >> 32, prepend=-1))
+        packs = batches.binary_array(data, np.append(firsts, len(rows)) * _ENTRY.itemsize)
+        yield pa.record_batch({"cell": placed[firsts] >> 32, "entries": packs})
 
 
 def _close_lines(entries: np.ndarray, similarity: Fraction) -> pa.RecordBatch:
@@ -225,10 +218,11 @@ def _close_lines(entries: np.ndarray, similarity: Fraction) -> pa.RecordBatch:
 
 def _candidate_lists(lines: Measured, similarity: Fraction) -> DataFrame:
     """``(list, node)`` such that lines with a common block and close fingerprints share a list."""
-    cells = lines.rows * _BLOCKS // ENTRIES_PER_CELL | 1
+    cells = lines.rows // ENTRIES_PER_CELL + 1
 
     def deal(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_entries(batch, cells) for batch in batches.gathered(rows, _LINES_PER_PACK))
+        for batch in batches.gathered(rows, _LINES_PER_PACK):
+            yield from _entries(batch, cells)
 
     def screen(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in batches.each_group(rows, "cell"):

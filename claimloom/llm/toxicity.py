@@ -66,8 +66,8 @@ class ToxicityModel:
 
 def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct coordinates of each text, with their offsets."""
-    data, offsets, in_token = batches.folded(texts)
-    starts, lengths, first_word = batches.runs(in_token, offsets)
+    data, offsets = batches.folded(texts)
+    starts, lengths, first_word = batches.runs(data != ord(" "), offsets)
     owners = np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(bits)
     owner, unused = np.repeat(owners[:-1], np.diff(first_word)), np.uint64(64 - bits)
 
