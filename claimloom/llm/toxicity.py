@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ _PRIOR_EXAMPLES = 10
 # The constant input that the bias is the weight of; about that of a telling coordinate.
 _BIAS_VALUE = 3.0
 
+# A coordinate that fewer examples have says nothing about other texts.
+_MIN_EXAMPLES = 2
+
 Example = tuple[np.ndarray, int]
 
 
@@ -38,13 +42,13 @@ Example = tuple[np.ndarray, int]
 class Training:
     """The settings of a fit.
 
-    At most ``max_examples`` distinct labelled texts are learned from, drawn evenly by a hash. A
-    coordinate takes part once ``min_examples`` of them have it. ``alpha``, ``beta``, ``l1`` and
-    ``l2`` are those of FTRL-proximal. The state never exceeds ``2 ** bits`` coordinates.
+    At most ``max_examples`` distinct labelled texts are learned from, drawn evenly by a hash. Of
+    the ``2 ** bits`` coordinates, the ``max_coordinates`` that tell the classes apart best take
+    part. ``alpha``, ``beta``, ``l1`` and ``l2`` are those of FTRL-proximal.
     """
 
     max_examples: int = 20_000
-    min_examples: int = 2
+    max_coordinates: int = 1 << 18
     bits: int = 22
     alpha: float = 1.0
     beta: float = 3.0
@@ -101,8 +105,8 @@ def _damping(n_features: np.ndarray) -> np.ndarray:
 
 def _per_shard(
     shards: DataFrame, bits: int, work: Callable[[Iterator[Example]], np.ndarray]
-) -> DataFrame:
-    """Sum over the shards two numbers per coordinate, which ``work`` derives from examples."""
+) -> np.ndarray:
+    """The sum over the shards of two rows of numbers, which ``work`` derives from examples."""
 
     def examples(rows: Iterable[pa.RecordBatch]) -> Iterator[Example]:
         for batch in batches.text_slices(rows):
@@ -112,17 +116,11 @@ def _per_shard(
                 yield np.append(coordinates[start:end], 1 << bits), label
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = work(examples(rows))
-        used = np.flatnonzero(numbers.any(axis=0)).astype(np.int32)
-        yield pa.record_batch([used, *numbers[:, used]], ["coordinate", "first", "second"])
-
-    found = shards.mapInArrow(run, "coordinate int, first float, second float")
-    return found.groupBy("coordinate").agg(*(F.sum(n).alias(n) for n in ("first", "second")))
-
+        yield pa.record_batch({"numbers": [zstandard.compress(work(examples(rows)), 1)]})
 
-def _collected(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    coordinates, *numbers = (c.to_numpy() for c in sums.toArrow().sort_by("coordinate").columns)
-    return coordinates, np.array(numbers, np.float32)
+    found = shards.mapInArrow(run, "numbers binary").collect()
+    each = (np.frombuffer(zstandard.decompress(row.numbers), np.float32) for row in found)
+    return sum(each, work(iter(())).ravel()).reshape(2, -1)
 
 
 def _evidence(shards: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray, float]:
@@ -140,14 +138,17 @@ def _evidence(shards: DataFrame, training: Training) -> tuple[np.ndarray, np.nda
             counts[label, coordinates] += 1
         return counts
 
-    is_common = F.col("first") + F.col("second") >= training.min_examples
     counted = _per_shard(shards, training.bits, count)
-    used, counts = _collected(counted.where(is_common | (F.col("coordinate") == bias)))
+    seen = np.flatnonzero(counted[:, :bias].sum(axis=0) >= _MIN_EXAMPLES)
+    counts = counted[:, seen]
     share = (counts.sum(axis=1, keepdims=True, dtype=float) + 1) / (counts.sum(dtype=float) + 2)
     clean, toxic = counts / share + _PRIOR_EXAMPLES
-    values = np.where(used == bias, _BIAS_VALUE, np.abs(np.log(toxic / clean)))
-    n_clean, n_toxic = np.maximum(counts[:, used == bias].sum(axis=1), 1)
-    return used, values.astype(np.float32), float(n_clean / n_toxic)
+    values = np.abs(np.log(toxic / clean))
+    ranked = np.argsort(-values * np.sqrt(counts.sum(axis=0)), kind="stable")
+    best = np.sort(ranked[: training.max_coordinates])
+    n_clean, n_toxic = np.maximum(counted[:, bias], 1)
+    values = np.append(values[best], _BIAS_VALUE).astype(np.float32)
+    return np.append(seen[best], bias), values, float(n_clean / n_toxic)
 
 
 def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
@@ -157,16 +158,18 @@ def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
 
 def _one_pass(
     shards: DataFrame, used: np.ndarray, state: np.ndarray, toxic_weight: float, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     """The shards' mean change to the sums z and n. ``state`` has the rows value, z and n."""
     shared = shards.sparkSession.sparkContext.broadcast((used, state))
 
     def learn(examples: Iterator[Example]) -> np.ndarray:
-        places, start = shared.value
-        values, z, n = dense = np.zeros((3, (1 << training.bits) + 1), np.float32)
-        dense[:, places] = start
+        taking_part, start = shared.value
+        places = np.full((1 << training.bits) + 1, -1, np.int32)
+        places[taking_part] = np.arange(len(taking_part))
+        values, z, n = own = start.copy()
         for coordinates, label in examples:
-            active = coordinates[values[coordinates] > 0]
+            active = places[coordinates]
+            active = active[active >= 0]
             x, n_before = values[active], n[active]
             x[:-1] *= _damping(len(coordinates) - 1)
             weights = _weights(z[active], n_before, training)
@@ -174,12 +177,11 @@ def _one_pass(
             n[active] = n_after = n_before + gradient * gradient
             slowdown = (np.sqrt(n_after) - np.sqrt(n_before)) / training.alpha
             z[active] += gradient - slowdown * weights
-        dense[:, places] -= start
-        return dense[1:]
+        return (own - start)[1:]
 
-    changed, sums = _collected(_per_shard(shards, training.bits, learn))
+    change = _per_shard(shards, training.bits, learn)
     shared.destroy()
-    return changed, sums / training.shards
+    return change / training.shards
 
 
 def fit_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -199,12 +201,11 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
         used, values, toxic_weight = _evidence(shards, training)
         state = np.stack([values, 0 * values, 0 * values])
         for _ in range(training.passes):
-            changed, change = _one_pass(shards, used, state, toxic_weight, training)
-            state[1:, np.searchsorted(used, changed)] += change
+            state[1:] += _one_pass(shards, used, state, toxic_weight, training)
 
-    weights, is_bias = values * _weights(*state[1:], training), used == 1 << training.bits
-    kept = (weights != 0) & ~is_bias
-    return ToxicityModel(training.bits, used[kept], weights[kept], float(weights[is_bias].sum()))
+    weights = values * _weights(*state[1:], training)
+    kept = np.flatnonzero(weights[:-1])
+    return ToxicityModel(training.bits, used[kept], weights[kept], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
