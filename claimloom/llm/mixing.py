@@ -211,9 +211,9 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     beginnings = plan.schedule.where(F.col("first_word") == 0).drop("doc_id", "source")
     words_of_copy = F.col("taken") - F.col("epoch") * F.col("size")
     copies = beginnings.join(plan.documents, "entry").where(2 * words_of_copy >= F.col("size"))
-    key = ["doc_id", "row_hash"]
-    copies = materialise(copies.select(*key, "slot", "position"), "copies")
-
-    rows = packed(docs, "doc_id", _row_hash()).dropDuplicates(key)
-    mixed = lookup_large(copies, rows, key, spread_by="slot", how="inner", nulls_match=True)
+    # A key without nulls lets the join use the shuffle that removed the repeated rows.
+    key, some_id = ["doc_id", "row_hash"], F.zeroifnull("doc_id").alias("doc_id")
+    copies = materialise(copies.select(some_id, "row_hash", "slot", "position"), "copies")
+    rows = packed(docs, some_id, _row_hash()).dropDuplicates(key)
+    mixed = lookup_large(copies, rows, key, spread_by="slot", how="inner")
     return unpacked(mixed.orderBy("slot", "position"))
