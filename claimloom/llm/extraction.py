@@ -62,7 +62,8 @@ def _align_pages(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _align_wrappers(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     partials = (row for batch in rows for row in zip(batch["host"], batch["wrapper"]))
     for host, own in groupby(partials, key=lambda row: row[0].as_py()):
-        merged = reduce(wrappers.generalise, (load_wrapper(row[1].as_py()) for row in own))
+        each = (load_wrapper(stored.as_py()) for _, stored in own)
+        merged = reduce(lambda one, other: wrappers.bounded(wrappers.generalise(one, other)), each)
         yield pa.record_batch({"host": [host], "wrapper": [_stored(merged)]})
 
 
