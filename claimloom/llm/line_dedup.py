@@ -72,20 +72,20 @@ def _gram_vectors(lines: pa.Array) -> np.ndarray:
         grams ^= grams >> np.uint32(15)
         grams *= np.uint32(batches.GOLDEN >> np.uint64(32))
 
-    # Sorting by line and hash finds the repeats. The hash's first bits are the bin and the sign.
+    # Sorting by line and hash finds the repeats. A hash begins with its bin and ends in its sign.
     grams >>= np.uint32(32 - _GRAM_HASH_BITS)
     grams |= np.repeat(np.arange(len(lines), dtype=np.uint32) << _GRAM_HASH_BITS, np.diff(offsets))
     grams.sort()
     signs = (grams.astype(np.int8) & 1) * 2 - 1
     signs[1:] *= grams[1:] != grams[:-1]
-    bins = np.bincount(grams >> _GRAM_HASH_BITS - _BIN_BITS, signs, len(lines) << _BIN_BITS)
+    bins = np.bincount(grams >> (_GRAM_HASH_BITS - _BIN_BITS), signs, len(lines) << _BIN_BITS)
     return bins.reshape(len(lines), -1).astype(np.float32)
 
 
 def simhash(lines: pa.Array) -> np.ndarray:
     """One row of fingerprint words per non-empty line: its side of each hyperplane."""
     planes = np.unpackbits(_PLANE_BITS.view(np.uint8)).reshape(1 << _BIN_BITS, -1) - np.float32(0.5)
-    step = 1 << 32 - _GRAM_HASH_BITS
+    step = 1 << (32 - _GRAM_HASH_BITS)
     sides = [_gram_vectors(lines[n : n + step]) @ planes > 0 for n in range(0, len(lines), step)]
     words = np.packbits(np.concatenate(sides), axis=1).view("<u8")
     return (words >> np.uint64(64 - BLOCKS_PER_WORD * BLOCK_BITS)).view(np.int64)
