@@ -90,8 +90,8 @@ def take_in_csv(spark: SparkSession, args: Arguments) -> None:
 
 
 def upkeep(spark: SparkSession, args: Arguments) -> None:
-    """Compact the clean table's scattered months, and print the folders that are no longer used."""
-    print(*incremental.upkeep(spark, args.store), sep="\n")
+    """Compact a clean table's scattered months, and print the folders that no table uses."""
+    print(*incremental.upkeep(spark, args.output), sep="\n")
 
 
 def merge_batch(spark: SparkSession, args: Arguments) -> None:
@@ -234,7 +234,7 @@ _COMMANDS = {
     load: ("feed", "store", "--as-of", "--date-format", "--approximate"),
     load_csv: ("deliveries", "store", "--as-of", "--approximate", "--by-header"),
     take_in_csv: ("deliveries", "store", "--rows"),
-    upkeep: ("store",),
+    upkeep: ("output",),
     merge_batch: ("feed", "store", "batch_no", "--as-of", "--date-format"),
     refresh: ("feed", "store", "first_month", "--as-of", "--date-format"),
     quarantine: ("feed", "store", "--as-of", "--date-format"),

@@ -28,11 +28,6 @@ def status_rate(status: str) -> Column:
     return percent(status_count(status), row_count())
 
 
-def flag_rate(flag: str, places: int = 2) -> Column:
-    """The percentage of all rows whose 0/1 flag is set."""
-    return percent(F.sum(flag), row_count(), places)
-
-
 def total(amount: Column | str) -> Column:
     """A sum of money; 0 without values."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

@@ -14,6 +14,7 @@ from claimloom.operators import cleaning
 from claimloom.plans.etl import update_error_flags
 from claimloom.schemas import BILL_KEY
 from claimloom.session import concurrently, materialise
+from claimloom.sources import files
 from claimloom.sources.audit_log import AuditLog, Entry
 from claimloom.sources.store import ClaimStore
 from claimloom.sources.tables import KeyedTable, Table
@@ -91,15 +92,17 @@ def refresh_months(raw: DataFrame, location: str, as_of: date, first_month: str)
 
 
 def upkeep(spark: SparkSession, location: str) -> list[str]:
-    """Compact the scattered months of a store, and return the folders that nothing uses any more.
+    """Compact the scattered months of a clean table, and return the folders that no table uses.
 
-    Once a retention job has removed those, each table has one copy. Run it while no job is writing.
+    ``location`` is the output of any job or stream, none of which may be writing. Once a retention
+    job has removed those folders, each table there has one copy.
     """
     store = ClaimStore(spark, location)
     store.clean.compact()
     if store.error_flags.exists:
         update_error_flags(store)
-    return [folder for table in store.tables() for folder in table.unused_folders()]
+    tables = (Table(spark, f"{location}/{name}") for name in files.list_names(spark, location))
+    return [folder for table in tables if table.exists for folder in table.unused_folders()]
 
 
 class ClaimLedger:

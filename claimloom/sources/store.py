@@ -20,7 +20,3 @@ class ClaimStore:
         self.extraction_log = JsonTable(spark, f"{location}/extraction_log")
         self.audit_log = AuditLog(spark, f"{location}/etl_audit_log")
         self.report_path = f"{location}/etl_audit_report.json"
-
-    def tables(self) -> list[Table]:
-        """The tables that have been written."""
-        return [part for part in vars(self).values() if isinstance(part, Table) and part.exists]

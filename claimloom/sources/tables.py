@@ -54,9 +54,9 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
         self.location = location
-        self.partition_by = partition_by
         self._loads = f"{location}/_loads"
         self._version = self._newest_version()
+        self.partition_by = partition_by or self._version.get("partition_by")
 
     @property
     def exists(self) -> bool:
@@ -182,6 +182,7 @@ class Table:
         version = {
             "number": number,
             "load": load,
+            "partition_by": self.partition_by,
             "folders": kept + self._folders_of(load),
             "notes": notes,
             "schema": (self._widened(df.schema) if kept else df.schema).jsonValue(),
@@ -198,7 +199,7 @@ class JsonTable(Table):
 
 
 class IdTable(Table):
-    """A table partitioned by runs of an integer ``id_column``, if it is given one.
+    """A table partitioned by runs of the number in its ``id_column``, if it is given one.
 
     Ids grow with time and most writes concern recent claims, so a batch touches few partitions.
     """
@@ -216,7 +217,9 @@ class IdTable(Table):
         return self.read_folders(self._partitions(touched.__contains__))
 
     def _id_run(self) -> Column:
-        run = F.shiftright(self.id_column, ID_RUN_BITS)
+        own = F.col(self.id_column)
+        digits = F.regexp_substr(own.cast("string"), F.lit(r"\d{1,18}"))
+        run = F.shiftright(F.coalesce(own.try_cast("long"), digits.cast("long")), ID_RUN_BITS)
         return F.pmod(run, F.lit(ID_PARTITIONS)).cast("string")
 
     def _merged_rows(self, rows: DataFrame) -> DataFrame:
@@ -243,7 +246,7 @@ class KeyedTable:
     """A table with one row per key that takes frequent small upserts.
 
     An upsert writes only the changed rows, and readers take the newest row of each key. A key of
-    one column must be an integer id, and partitions the table like an :class:`IdTable`.
+    one column is taken for an id, and partitions the table like an :class:`IdTable`.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):

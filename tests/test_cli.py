@@ -117,6 +117,12 @@ def test_a_built_warehouse_can_be_checked_reported_on_and_queried(
     assert f"|{facts} " in capsys.readouterr().out
 
 
+def test_a_built_warehouse_with_text_ids_can_be_published(spark, star, location):
+    run("publish", star, "star", location)
+    facts = Table(spark, f"{star}/claims").read().count()
+    assert spark.newSession().table("star.vw_executive_kpis").first().total_claims == facts
+
+
 def test_a_store_is_kept_current_and_handed_to_a_database(spark, data_root, location):
     data_dir = str(data_root / "sf0.001")
     source, dated = f"{data_dir}/raw_claims.parquet", ("--as-of", AS_OF)
@@ -172,6 +178,16 @@ def test_a_folder_of_csv_files_is_loaded(spark, tmp_path, location, capsys, opti
     assert values(rejected) == [("monday.csv", f"file:{folder}/monday.csv", 4, "broken")]
 
 
+def test_records_without_numbers_are_taken_in_by_arrival(spark, tmp_path, location, capsys):
+    folder = tmp_path / "deliveries"
+    deliver(folder)
+    (folder / "tuesday.csv").write_text("claim_id\nC2\n")
+    run("take-in-csv", folder, location)
+    taken_in = ClaimStore(spark, location).delivered_claims.read().orderBy("ingest_seq")
+    assert values(taken_in, "ingest_seq", "source_name") == [(2, "monday.csv"), (3, "monday.csv")]
+    assert "tuesday.csv" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, location):
     deliver(tmp_path / "inbox" / "deliveries")
     run("stream", "deliveries", tmp_path / "inbox", location)
