@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 
-from claimloom.llm import linking
+from claimloom.llm import linking, queries, queries_sql
 from claimloom.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -25,7 +26,7 @@ from tests.llm.corpus import (
     with_typos,
     words_of,
 )
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 def shingles(text: str | None) -> set:
@@ -74,6 +75,13 @@ def test_groups_equal_those_of_all_pairs(spark, request, monkeypatch, data_root,
     assert sorted(values(near_duplicate_groups(documents(spark, texts)))) == all_pairs(texts)
 
 
+def test_the_query_returns_what_its_sql_states(spark, data_root):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_root}/sf0.01/documents.parquet").create_view("documents")
+        expected = pa.table(database.sql(queries_sql.NEAR_DUPLICATES))
+    assert_same_rows(queries.near_duplicates(spark, f"{data_root}/sf0.01").toArrow(), expected)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, prose(1)), (4, prose(1)), (4, prose(1)), (9, with_typos(prose(1), 1, 0))]
     rows += [(None, prose(2)), (9, prose(3)), (5, None), (6, None)]
