@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.joins import measure
 from claimloom.plans.database_load import read_clean_claims
 from claimloom.plans.etl import run_etl
 from claimloom.reports.analysis import dashboard, denials, kpis, leakage, performance, turnaround
 from claimloom.reports.analysis.pooling import pool
-from claimloom.session import checkpoint, concurrently, materialise
+from claimloom.session import concurrently, materialise
 from claimloom.sources import exports
 from claimloom.sources.database import Database
 from claimloom.sources.store import ClaimStore
@@ -96,7 +97,9 @@ def run_analysis(clean: DataFrame, folder: str) -> dict[str, Table]:
         outputs[name].replace(reports[name](claims))
 
     def store_from_pool(keys: tuple[str, ...]) -> None:
-        pooled = checkpoint(pool(clean, *keys))
+        measured = measure(pool(clean, *keys), "pool")
+        # Reports on a small pool need no shuffle at all if it is read as one partition.
+        pooled = measured.table.coalesce(1) if measured.is_small else measured.table
         concurrently(spark, [partial(store, name, pooled) for name in _POOLS[keys]])
 
     unpooled = [name for name in reports if not any(name in names for names in _POOLS.values())]

@@ -27,6 +27,10 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation takes longer than small jobs run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and the next would compile them
+    # again. Compiling is also faster without a class loader per session, which nothing here needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Lets Spark merge the small partitions of cached rows, as it does after any other shuffle.
@@ -91,7 +95,8 @@ def materialise(df: DataFrame, purpose: str, dictionary: bool = True) -> DataFra
     A table of hashes is written faster without trying to build a ``dictionary`` of its values.
     """
     path = fresh_location(df.sparkSession, purpose)
-    df.write.option("parquet.enable.dictionary", dictionary).parquet(path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("parquet.enable.dictionary", dictionary).parquet(path)
     if (scoped := _SCRATCH.get()) is None:
         discard_on_exit(df.sparkSession, path)
     else:
