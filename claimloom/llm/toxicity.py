@@ -1,6 +1,6 @@
 """Toxicity scores from FTRL-proximal logistic regression (McMahan and others, 2013).
 
-A text is the set of its hashed words, word stems, word pairs and skip-grams. Every coordinate has
+A text is the bag of its hashed words, word stems, word pairs and skip-grams. Every coordinate has
 its own learning rate, so a rare insult is learned from few examples, and the L1 term keeps all but
 a few weights at exactly zero. Spark deals the examples to shards; in each pass every shard learns
 online from the shared state, and the shards' states are averaged. Scoring needs no shuffle.
@@ -21,13 +21,13 @@ from claimloom.llm.columns import text_or_empty
 from claimloom.session import cached
 
 # The first bytes of a word stand for all its inflections.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 
 # Words this far apart form a feature: neighbours are a pair, and the others a skip-gram.
 _DISTANCES = (1, 2)
 
 # The evidence for a coordinate is weighed against this many imaginary examples of the usual mix.
-_PRIOR_EXAMPLES = 10
+_PRIOR_EXAMPLES = 40
 
 # The constant input that the bias is the weight of; about that of a telling coordinate.
 _BIAS_VALUE = 3.0
@@ -35,7 +35,8 @@ _BIAS_VALUE = 3.0
 # A coordinate that fewer examples have says nothing about other texts.
 _MIN_EXAMPLES = 2
 
-Example = tuple[np.ndarray, int]
+# The coordinates of a text, their strengths, and its label.
+Example = tuple[np.ndarray, np.ndarray, int]
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,11 @@ class ToxicityModel:
     bias: float
 
 
-def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct coordinates of each text, with their offsets."""
+def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct coordinates of each text, their strengths, and the offsets of the texts.
+
+    A strength is one plus the logarithm of the count, so repeated abuse outweighs a chance word.
+    """
     data, offsets = batches.folded(texts)
     starts, lengths, first_word = batches.runs(data != ord(" "), offsets)
     owners = np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(bits)
@@ -85,9 +89,9 @@ def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
         pairs = batches.mix(words[:-gap] * batches.GOLDEN + words[gap:] + np.uint64(gap))
         found.append((owner[gap:] | (pairs >> unused))[owner[:-gap] == owner[gap:]])
 
-    keys = np.sort(np.concatenate(found))
-    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-    return (keys & np.uint64((1 << bits) - 1)).view(np.int64), np.searchsorted(keys, owners)
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    coordinates = (keys & np.uint64((1 << bits) - 1)).view(np.int64)
+    return coordinates, 1 + np.log(counts.astype(np.float32)), np.searchsorted(keys, owners)
 
 
 def _readable(text: Column | str) -> Column:
@@ -110,10 +114,11 @@ def _per_shard(
 
     def examples(rows: Iterable[pa.RecordBatch]) -> Iterator[Example]:
         for batch in batches.text_slices(rows):
-            coordinates, offsets = features(batch["text"], bits)
+            coordinates, strengths, offsets = features(batch["text"], bits)
             for (start, end), label in zip(pairwise(offsets.tolist()), batch["label"].to_pylist()):
                 # The bias is one more coordinate, which every example has.
-                yield np.append(coordinates[start:end], 1 << bits), label
+                own = np.append(coordinates[start:end], 1 << bits)
+                yield own, np.append(strengths[start:end], np.float32(1)), label
 
     def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"numbers": [zstandard.compress(work(examples(rows)), 1)]})
@@ -134,7 +139,7 @@ def _evidence(shards: DataFrame, training: Training) -> tuple[np.ndarray, np.nda
 
     def count(examples: Iterator[Example]) -> np.ndarray:
         counts = np.zeros((2, bias + 1), np.float32)
-        for coordinates, label in examples:
+        for coordinates, _, label in examples:
             counts[label, coordinates] += 1
         return counts
 
@@ -167,10 +172,10 @@ def _one_pass(
         places = np.full((1 << training.bits) + 1, -1, np.int32)
         places[taking_part] = np.arange(len(taking_part))
         values, z, n = own = start.copy()
-        for coordinates, label in examples:
+        for coordinates, strengths, label in examples:
             active = places[coordinates]
-            active = active[active >= 0]
-            x, n_before = values[active], n[active]
+            active, strengths = active[active >= 0], strengths[active >= 0]
+            x, n_before = values[active] * strengths, n[active]
             x[:-1] *= _damping(len(coordinates) - 1)
             weights = _weights(z[active], n_before, training)
             gradient = (_probability(weights @ x) - label) * (toxic_weight if label else 1) * x
@@ -225,8 +230,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in arrays:
             margins = np.full(len(texts), bias)
             for span in batches.text_spans(texts):
-                coordinates, offsets = features(texts[span], bits)
-                sums = np.add.reduceat(np.append(weights[coordinates], 0.0), offsets[:-1])
+                coordinates, strengths, offsets = features(texts[span], bits)
+                evidence = weights[coordinates] * strengths
+                sums = np.add.reduceat(np.append(evidence, 0.0), offsets[:-1])
                 counts = np.diff(offsets)
                 margins[span] += np.where(counts > 0, sums * _damping(counts), 0)
             yield pa.array(_probability(margins))

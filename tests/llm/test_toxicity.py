@@ -40,11 +40,16 @@ def model(spark):
 
 
 def test_features_are_words_stems_pairs_and_skip_grams_within_one_text():
-    coordinates, offsets = features(pa.array(["", "a b c", "A, b; C!", "a a a", "lengthy"]), 22)
-    assert np.diff(offsets).tolist() == [0, 3 + 2 + 1, 6, 3, 3]
+    coordinates, _, offsets = features(pa.array(["", "a b c", "A, b; C!", "a a a", "lengthy"]), 22)
+    assert np.diff(offsets).tolist() == [0, 3 + 2 + 1, 6, 3, 1 + 3]
     assert coordinates[:6].tolist() == coordinates[6:12].tolist()
 
 
+def test_a_repeated_feature_grows_with_the_logarithm_of_its_count():
+    _, strengths, _ = features(pa.array(["a a a"]), 22)
+    assert sorted(strengths) == pytest.approx(1 + np.log([1, 2, 3]))
+
+
 def test_a_skip_gram_is_learned_with_few_weights(spark, model):
     unseen = [example(seed) for seed in range(400, 600)]
     scored = score_toxicity(examples(spark, unseen), model)
@@ -81,4 +86,4 @@ def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, data_root
     label, score = np.array(values(labelled, "toxic", "score")).T
     toxic, clean = score[label == 1], score[label == 0]
     assert (toxic[:, None] > clean).mean() > 0.97
-    assert (toxic >= 0.5).mean() > 0.85 and (clean >= 0.5).mean() < 0.02
+    assert (toxic >= 0.5).mean() > 0.93 and (clean >= 0.5).mean() < 0.02
