@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import batches
 from claimloom.llm.columns import bind, join_documents, packed, text_or_empty, unpacked, with_fields
+from claimloom.llm.edit_distance import within_edits
 from claimloom.llm.linking import Matcher, Partners, least_of_group, linked_groups, united
 from claimloom.operators.joins import Measured, hot_keys, lookup, lookup_small, measure
 from claimloom.session import materialise
@@ -43,8 +44,8 @@ _BIN_BITS = 9
 _BLOCK_MASK = (1 << BLOCK_BITS) - 1
 _BLOCKS = len(FINGERPRINT) * BLOCKS_PER_WORD
 _LINES_PER_PACK = 30_000
-_ANCHOR_BYTES = 8
 _DOCUMENT = ["doc_id", "text_hash"]
+_PLACE = [*_DOCUMENT, "start", "end"]
 _LINE = ["line_hash", FINGERPRINT[0]]
 _ENTRY = np.dtype([("key", "<i4"), ("length", "<i4"), ("node", "<i8"), ("bits", "<i8", 3)])
 
@@ -91,44 +92,6 @@ def simhash(lines: pa.Array) -> np.ndarray:
     return (words >> np.uint64(64 - BLOCKS_PER_WORD * BLOCK_BITS)).view(np.int64)
 
 
-def _edits_at_most(one: bytes, other: bytes) -> int:
-    """A quick upper bound: match pieces in order, and rewrite whatever lies between them."""
-    edits = done = their_done = 0
-    for start in range(0, len(one), _ANCHOR_BYTES):
-        piece, skipped = one[start : start + _ANCHOR_BYTES], start - done
-        found = other.find(piece, their_done, their_done + skipped + 4 * _ANCHOR_BYTES)
-        if found >= 0:
-            edits += max(skipped, found - their_done)
-            done, their_done = start + len(piece), found + len(piece)
-    return edits + max(len(one) - done, len(other) - their_done)
-
-
-def within_edits(one: bytes, other: bytes, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by bit vectors (Myers, 1999)."""
-    # The common start is cut off, and after reversing both, the common end.
-    for _ in range(2):
-        shared = min(len(one), len(other))
-        differing = int.from_bytes(one[:shared]) ^ int.from_bytes(other[:shared])
-        equal = shared - (differing.bit_length() + 7) // 8
-        one, other = one[equal:][::-1], other[equal:][::-1]
-    if _edits_at_most(one, other) <= limit:
-        return True
-
-    letters = np.frombuffer(one, np.uint8)
-    places = {
-        byte: int.from_bytes(np.packbits(letters == byte, bitorder="little"), "little")
-        for byte in set(other)
-    }
-    rises = column = (1 << len(one)) - 1
-    falls = 0
-    for byte in other:
-        matches = places[byte]
-        level = (((matches & rises) + rises) ^ rises) | matches | falls
-        grew = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((rises & level) << 1 | ~(level | grew)) & column, grew & level & column
-    return len(other) + rises.bit_count() - falls.bit_count() <= limit
-
-
 def _allowed_edits(longer: np.ndarray, similarity: Fraction) -> np.ndarray:
     return longer * (1 - similarity).numerator // (1 - similarity).denominator
 
@@ -255,10 +218,9 @@ def _bytes_between(text: Column, start: Column, end: Column) -> Column:
 
 
 def _items(texts: DataFrame, wanted: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The wanted lines, each with its text from its first occurrence."""
+    """The wanted lines, each with its text from one of its occurrences."""
     place = F.struct("start", "end", "node")
-    firsts = wanted.select("node", "first.*")
-    places = firsts.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
+    places = wanted.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
     cut_out = F.transform(
         "places",
         lambda at: F.struct(
@@ -297,9 +259,9 @@ def _matcher(similarity: Fraction) -> Matcher:
 
 def _surplus_lines(texts: DataFrame, occurrences: DataFrame, similarity: Fraction) -> DataFrame:
     """Per document, the ``(start, end)`` of the lines that are not the first of their group."""
-    place = F.struct(*_DOCUMENT, "start", "end")
+    # Any one place will do here. Unlike the least of them, it is found without sorting.
     distinct = occurrences.groupBy("line_hash", *FINGERPRINT, "length").agg(
-        F.min(place).alias("first"), F.count("*").alias("typicality")
+        *(F.first(name).alias(name) for name in _PLACE), F.count("*").alias("typicality")
     )
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     lines = measure(numbered, "lines", dictionary=False)
@@ -312,12 +274,11 @@ def _surplus_lines(texts: DataFrame, occurrences: DataFrame, similarity: Fractio
 
     recurs = F.col("typicality") > 1
     involved = wanted.where(~recurs).unionByName(lines.table.where(recurs))
-    repeated = involved.join(groups, "node", "left").select(
-        *_LINE, "first", "node", F.coalesce("label", "node").alias("label")
-    )
-    keepers = least_of_group(repeated, "first", "keeper").select(*_LINE, "keeper")
-    placed = occurrences.select(*_LINE, place.alias("place"))
-    judged = lookup_small(placed, keepers, _LINE, spread_by="place", how="inner")
+    label = F.coalesce("label", "node").alias("label")
+    labels = involved.join(groups, "node", "left").select(*_LINE, label)
+    placed = occurrences.select(*_LINE, F.struct(*_PLACE).alias("place"))
+    members = lookup_small(placed, labels, _LINE, spread_by="place", how="inner")
+    judged = least_of_group(members.select("label", "place"), "place", "keeper", spread_by="place")
     surplus = judged.where(F.col("place") != F.col("keeper")).select("place.*")
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
     return surplus.groupBy(*_DOCUMENT).agg(in_order.alias("surplus"))

@@ -33,6 +33,8 @@ SLICE_BYTES = 4 << 20
 # Small cells are prepared for comparing together, up to about this size.
 _BYTES_PER_MATCHER = 1 << 18
 
+_FIRST_TRIES = 8
+
 # Given some rows, makes a function that tells which of the ``others`` link with one of them.
 Partners = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.RecordBatch], Partners]
@@ -55,11 +57,17 @@ def _link_cell(roots: np.ndarray, start: int, n_left: int, partners: Partners) -
     for row in range(n_left):
         first_other = n_left if is_two_sided else row + 1
         others = np.flatnonzero(roots[first_other:] != roots[row]) + (start + first_other)
-        if len(others) and len(linked := partners(start + row, others)):
-            joined = {*roots[linked - start].tolist(), roots[row]}
-            roots[(roots[:, None] == list(joined)).any(axis=1)] = min(joined)
-            if roots.min() == roots.max():
-                return
+        # One link joins a whole group, so a few rows are tried first and their groups then skipped.
+        tried = _FIRST_TRIES
+        while len(others):
+            linked, others = partners(start + row, others[:tried]), others[tried:]
+            tried *= _FIRST_TRIES
+            if len(linked):
+                joined = {*roots[linked - start].tolist(), roots[row]}
+                roots[(roots[:, None] == list(joined)).any(axis=1)] = min(joined)
+                if roots.min() == roots.max():
+                    return
+                others = others[roots[others - start] != roots[row]]
 
 
 def _joined_labels(cells: pa.RecordBatch, bounds: list[int], matcher: Matcher) -> np.ndarray:
@@ -232,8 +240,8 @@ def linked_groups(lists: DataFrame, items: DataFrame, matcher: Matcher) -> DataF
     return relabel(labelled.select("node", "label"), "label", merged, spread_by="node")
 
 
-def least_of_group(members: DataFrame, column: str, name: str) -> DataFrame:
-    """Add as ``name`` the least ``column`` among the ``(node, label, ...)`` rows of each label."""
+def least_of_group(members: DataFrame, column: str, name: str, spread_by: str) -> DataFrame:
+    """Add as ``name`` the least ``column`` among the rows of each ``label``."""
     members = materialise(members, "members")
     least = members.groupBy("label").agg(F.min(column).alias(name))
-    return lookup_small(members, least, ["label"], spread_by="node")
+    return lookup_small(members, least, ["label"], spread_by=spread_by)

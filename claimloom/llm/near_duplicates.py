@@ -204,7 +204,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("label").isNotNull() | (F.col("copies") > 1))
         .select("digest", "doc_id", "node", F.coalesce("label", "node").alias("label"))
     )
-    firsts = least_of_group(repeated, "doc_id", "first_id").select("digest", "first_id")
+    led = least_of_group(repeated, "doc_id", "first_id", spread_by="node")
+    firsts = led.select("digest", "first_id")
     found = lookup_small(sketched.drop("shingles"), firsts, ["digest"], spread_by="doc_id")
     return found.withColumn("component_id", F.coalesce("first_id", "doc_id")).drop("first_id")
 
