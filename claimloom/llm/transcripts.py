@@ -89,6 +89,17 @@ def _marker(line: Column) -> Column:
     return F.coalesce(*found)
 
 
+def _count_below(ascending: Column, value: Column) -> Column:
+    """How many entries of a sorted array are less than a value, by bisection."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+
+    powers = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
+
+
 def _observations(lines: Column) -> Column:
     """For each line, its features as one number."""
 
@@ -99,7 +110,7 @@ def _observations(lines: Column) -> Column:
         roles = (F.when(marker["name"].isin(*names), value) for value, names in known)
         speaker = F.when(marker.isNull(), 0).otherwise(F.coalesce(*roles, F.lit(1)))
         style = F.when(marker.isNull(), 0).when(marker["style"] == first_style, 2).otherwise(1)
-        passed = F.size(F.filter(fences, lambda fence: fence < n))
+        passed = _count_below(fences, n)
         setting = (
             F.when(_is_blank(line), 3)
             .when(marker.isNotNull() & (passed % 2 == 1) & (passed < F.size(fences)), 0)
@@ -206,8 +217,9 @@ def viterbi(observations: np.ndarray, offsets: np.ndarray, model: TranscriptMode
 
 def _turns(lines: Column, states: Column) -> Column:
     def turn(first: Column, following: Column) -> Column:
-        count = F.coalesce(following, F.size(lines)) - first
-        spoken = F.array_join(F.slice(lines, first + 1, count), "\n")
+        # Lines are picked by number, since each slice would copy the whole array first.
+        own = F.sequence(first, F.coalesce(following, F.size(lines)) - 1)
+        spoken = F.array_join(F.transform(own, lambda n: lines[n]), "\n")
         unmarked = F.substr(spoken, F.coalesce(_marker(lines[first])["length"], F.lit(0)) + 1)
         role = F.lit(list(ROLES))[F.shiftright(states[first], 1)]
         return F.struct(role.alias("role"), F.btrim(unmarked, F.lit(" \t\r\n")).alias("text"))

@@ -89,3 +89,13 @@ def test_rendering_odd_transcripts_repeated_rows_and_clashing_columns(spark):
     assert [row["rendered"] for row in found[:5]] == ["", "", "", safe, safe]
     assert [turn["role"] for turn in found[5]["turns"]] == ["user", "assistant"] * 1_500
     assert format_transcripts(rows.limit(0)).count() == 0
+
+
+def test_a_transcript_with_very_many_turns_and_code_fences_is_parsed_whole(spark):
+    # The turns are made up for the test.
+    exchange = "User: What does this print?\n```\nAssistant: hello\n```\nAssistant: A greeting.\n"
+    long = spark.createDataFrame([(exchange * 10_000,)], "transcript string")
+    assert [tuple(turn) for turn in format_transcripts(long).first().turns] == 10_000 * [
+        ("user", "What does this print?\n```\nAssistant: hello\n```"),
+        ("assistant", "A greeting."),
+    ]
