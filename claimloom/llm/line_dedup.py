@@ -213,22 +213,26 @@ def _candidate_lists(lines: Measured, similarity: Fraction) -> DataFrame:
     return screened.union(crowds.select(-1 - F.col("_key"), "node")).distinct()
 
 
-def _bytes_between(text: Column, start: Column, end: Column) -> Column:
-    return F.substring(text.cast("binary"), start + 1, end - start).cast("string")
+def _bytes_between(data: Column, start: Column, end: Column) -> Column:
+    """Part of a text's bytes. Casting a text to bytes copies it, so callers do that only once."""
+    return F.substring(data, start + 1, end - start).cast("string")
 
 
 def _items(texts: DataFrame, wanted: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The wanted lines, each with its text from one of its occurrences."""
     place = F.struct("start", "end", "node")
     places = wanted.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
-    cut_out = F.transform(
-        "places",
-        lambda at: F.struct(
-            at["node"].alias("node"),
-            _bytes_between(F.col("text"), at["start"], at["end"]).alias("line"),
-        ),
-    )
-    found = join_documents(texts, places, _DOCUMENT, "inner", occurrences).select(F.inline(cut_out))
+
+    def cut_out(data: Column) -> Column:
+        return F.transform(
+            "places",
+            lambda at: F.struct(
+                at["node"].alias("node"), _bytes_between(data, at["start"], at["end"]).alias("line")
+            ),
+        )
+
+    lines = F.inline(bind(F.col("text").cast("binary"), cut_out))
+    found = join_documents(texts, places, _DOCUMENT, "inner", occurrences).select(lines)
     return wanted.join(found.distinct(), "node").select(
         "node", "typicality", F.col("length").alias("bytes"), "line", *FINGERPRINT
     )
@@ -291,10 +295,10 @@ def _without(text: Column, gaps: Column) -> Column:
         starts, size = F.array_prepend(gaps["end"], 0), F.octet_length(whole)
         ends = F.array_append(gaps["start"], size)
         left = F.array_join(F.zip_with(starts, ends, lambda a, b: _bytes_between(whole, a, b)), "")
-        cut = (F.element_at(starts, -1) > size).cast("int")
-        return bind(left, lambda kept: _bytes_between(kept, F.lit(0), F.octet_length(kept) - cut))
+        shortened = bind(left, lambda kept: F.left(kept, F.length(kept) - 1))
+        return F.when(F.element_at(starts, -1) > size, shortened).otherwise(left)
 
-    return bind(F.make_valid_utf8(text), rest)
+    return bind(F.make_valid_utf8(text).cast("binary"), rest)
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
