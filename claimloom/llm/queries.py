@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm import pieces
-from claimloom.llm.columns import join_documents, text_or_empty
+from claimloom.llm.columns import text_or_empty
 from claimloom.llm.extraction import extract_main_text
 from claimloom.llm.line_dedup import dedup_lines
 from claimloom.llm.mixing import Mix, plan_mix
 from claimloom.llm.near_duplicates import near_duplicate_groups
 from claimloom.llm.quality import assess_quality
 from claimloom.llm.sharding import assign_shards
-from claimloom.llm.toxicity import fit_toxicity, score_toxicity
+from claimloom.llm.toxicity import fit_toxicity, labelled_examples, score_toxicity
 
 # The training mix: one and a half times the corpus, with no source read more than twice.
 TRAINING_MIX = Mix(weights=(3, 1, 2), total=1.5, max_epochs=2)
@@ -62,8 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     docs = _texts(spark, data_dir).withColumn("held_out", held_out)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    model = fit_toxicity(join_documents(docs, known, ["doc_id"], "inner", docs.select("doc_id")))
+    model = fit_toxicity(labelled_examples(docs, labels.withColumn("label", F.col("toxic"))))
     return score_toxicity(docs, model).drop("text")
 
 

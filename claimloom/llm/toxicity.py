@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import batches
 from claimloom.llm.columns import text_or_empty
-from claimloom.session import cached
+from claimloom.session import cached, materialise
 
 # The first bytes of a word stand for all its inflections.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -189,6 +189,21 @@ def _one_pass(
     return change / training.shards
 
 
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
+    """``(text, label)`` for at most ``max_examples`` ids of ``(doc_id, label)``, drawn by a hash.
+
+    The ids are drawn first, so however many labels there are, the corpus is read once and never
+    shuffled. An id with both labels is toxic. Null ids and labels other than 0 and 1 are left out.
+    """
+    usable = labels.where(F.isnotnull("doc_id") & F.col("label").cast("int").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return materialise(found.select("text", "label"), "examples")
+
+
 def fit_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from ``(text, label)`` rows, where the label is 1 for toxic and 0 for clean.
 

@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 
 from claimloom.llm import queries
-from claimloom.llm.toxicity import Training, features, fit_toxicity, score_toxicity
+from claimloom.llm.toxicity import (
+    Training,
+    features,
+    fit_toxicity,
+    labelled_examples,
+    score_toxicity,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -75,6 +81,16 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+def test_examples_are_drawn_among_the_usable_labels(spark):
+    docs = documents(spark, [*((n, f"text {n}") for n in range(30)), (None, "no id")])
+    rows = [*((n, 0) for n in range(20)), (0, 1), (20, None), (21, 7), (None, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, label int")
+    every = values(labelled_examples(with_clashes(docs, "label"), labels))
+    assert sorted(every) == sorted((f"text {n}", int(n == 0)) for n in range(20))
+    few = set(values(labelled_examples(docs, labels, Training(max_examples=5))))
+    assert len(few) == 5 and few < set(every)
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     blank = fit_toxicity(examples(spark, []), Training(passes=1, shards=1))
     assert values(score_toxicity(documents(spark, ["anything"]), blank), "score") == [0.5]
