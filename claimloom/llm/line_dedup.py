@@ -1,15 +1,14 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised, and equal ones are merged by counting. Each distinct line gets a SimHash
-fingerprint (Charikar, 2002), which is cut into blocks: by the pigeonhole principle, fingerprints
-that differ in fewer bits than there are blocks agree in a whole block, and most that differ in a
-few more do too (Manku, Jain and Das Sarma, 2007). Lines that meet on a block are verified by edit
-distance, and each connected group keeps its first occurrence.
+Lines are normalised, and equal ones are merged by counting. The distinct lines are sorted into
+bands of length, so that similar ones lie in one band or in two neighbouring ones. Bands are cut
+into slices of bounded size, and each pair of slices that may hold similar lines is searched in a
+task, without missing any. Each connected group keeps its first occurrence.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,38 +18,21 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import batches
 from claimloom.llm.columns import bind, join_documents, packed, text_or_empty, unpacked, with_fields
-from claimloom.llm.edit_distance import within_edits
-from claimloom.llm.linking import Matcher, Partners, least_of_group, linked_groups, united
-from claimloom.operators.joins import Measured, hot_keys, lookup, lookup_small, measure
+from claimloom.llm.linking import label_small_graph, least_of_group
+from claimloom.llm.similar_lines import group_roots
+from claimloom.operators.components import connected_components
+from claimloom.operators.joins import lookup, lookup_small, measure
 from claimloom.session import materialise
 
-# A fingerprint is three words of three blocks each, so lines within eight bits always meet.
-FINGERPRINT = ("bits_0", "bits_1", "bits_2")
-BLOCKS_PER_WORD = 3
-BLOCK_BITS = 21
+# A band is cut into slices of about this size. A cell, which one task searches, has at most two.
+SLICE_BYTES = 32 << 20
 
-# Of the 189 bits, unrelated lines differ in about half. Beyond this many, no edits are counted.
-MAX_DIFFERING_BITS = 36
-
-# A block value with this many lines more than chance explains is not searched in one task.
-CROWDED_BLOCK = 4_096
-
-# The join on each block is cut into cells of about this many entries.
-ENTRIES_PER_CELL = 200_000
-
-_GRAM_BYTES = 4
-_GRAM_HASH_BITS = 22
-_BIN_BITS = 9
-_BLOCK_MASK = (1 << BLOCK_BITS) - 1
-_BLOCKS = len(FINGERPRINT) * BLOCKS_PER_WORD
-_LINES_PER_PACK = 30_000
+# What a line takes in a task beside its text.
+_ROW_BYTES = 64
+_LINES_PER_PACK = 10_000
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start", "end"]
-_LINE = ["line_hash", FINGERPRINT[0]]
-_ENTRY = np.dtype([("key", "<i4"), ("length", "<i4"), ("node", "<i8"), ("bits", "<i8", 3)])
-
-# One random hyperplane per fingerprint bit, with a coordinate of -1 or 1 for each bin of grams.
-_PLANE_BITS = batches.mix(np.arange(1, (len(FINGERPRINT) << _BIN_BITS) + 1, dtype=np.uint64))
+_LINE = ["line_hash", "second_hash"]
 
 
 def normalise(lines: pa.Array) -> pa.Array:
@@ -62,46 +44,8 @@ def normalise(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim(spaced.view(pa.string()), " ").view(pa.binary())
 
 
-def _gram_vectors(lines: pa.Array) -> np.ndarray:
-    """Each line's distinct four-byte grams, hashed with a random sign into a few hundred bins."""
-    data, offsets = batches.text_bytes(lines)
-    padded = np.concatenate((data, np.zeros(_GRAM_BYTES, np.uint8)))
-    grams = np.ndarray(len(data), "<u4", padded, strides=(1,)).copy()
-    for kept in range(1, _GRAM_BYTES):
-        grams[np.maximum(offsets[1:] - kept, offsets[:-1])] &= np.uint32((1 << 8 * kept) - 1)
-    for _ in range(2):
-        grams ^= grams >> np.uint32(15)
-        grams *= np.uint32(batches.GOLDEN >> np.uint64(32))
-
-    # Sorting by line and hash finds the repeats. A hash begins with its bin and ends in its sign.
-    grams >>= np.uint32(32 - _GRAM_HASH_BITS)
-    grams |= np.repeat(np.arange(len(lines), dtype=np.uint32) << _GRAM_HASH_BITS, np.diff(offsets))
-    grams.sort()
-    signs = (grams.astype(np.int8) & 1) * 2 - 1
-    signs[1:] *= grams[1:] != grams[:-1]
-    bins = np.bincount(grams >> (_GRAM_HASH_BITS - _BIN_BITS), signs, len(lines) << _BIN_BITS)
-    return bins.reshape(len(lines), -1).astype(np.float32)
-
-
-def simhash(lines: pa.Array) -> np.ndarray:
-    """One row of fingerprint words per non-empty line: its side of each hyperplane."""
-    planes = np.unpackbits(_PLANE_BITS.view(np.uint8)).reshape(1 << _BIN_BITS, -1) - np.float32(0.5)
-    step = 1 << (32 - _GRAM_HASH_BITS)
-    sides = [_gram_vectors(lines[n : n + step]) @ planes > 0 for n in range(0, len(lines), step)]
-    words = np.packbits(np.concatenate(sides), axis=1).view("<u8")
-    return (words >> np.uint64(64 - BLOCKS_PER_WORD * BLOCK_BITS)).view(np.int64)
-
-
-def _allowed_edits(longer: np.ndarray, similarity: Fraction) -> np.ndarray:
-    return longer * (1 - similarity).numerator // (1 - similarity).denominator
-
-
-def _fingerprints(rows: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([rows[word].to_numpy() for word in FINGERPRINT])
-
-
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """One row per line with a letter or digit: its bytes with the line feed, hashes and length."""
+    """One row per line with a letter or digit: its place with the line feed, text and hashes."""
 
     def describe(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_slices(rows):
@@ -122,95 +66,62 @@ def _occurrences(texts: DataFrame) -> DataFrame:
                     "end": (begins[present + 1] - begins[first_line[owner]]).astype(np.int32),
                     "length": lengths.astype(np.int32),
                     "line_hash": batches.hash_spans(data, offsets[:-1], lengths).view(np.int64),
-                    **dict(zip(FINGERPRINT, simhash(lines).T)),
+                    "line": lines,
                 }
             )
 
-    hashes = ", ".join(f"{name} long" for name in ("line_hash", *FINGERPRINT))
     return texts.mapInArrow(
         lambda rows: batches.gathered(describe(rows), _LINES_PER_PACK),
-        f"doc_id long, text_hash long, start int, end int, length int, {hashes}",
+        "doc_id long, text_hash long, start int, end int, length int, line_hash long, line binary",
+    ).withColumn("second_hash", F.xxhash64("line"))
+
+
+def _seats(lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each line once for every ``cell`` in which its slice meets one of its own or a next band."""
+    # A little wider than the ratio of lengths, so that rounding never puts a pair two bands apart.
+    banded = lines.withColumn("band", F.floor(F.log("length") / (1e-6 - math.log(similarity))))
+    slices = F.ceil(F.sum(F.col("length") + _ROW_BYTES) / SLICE_BYTES)
+    sizes = banded.groupBy("band").agg(slices.alias("slices"))
+    band = F.col("band")
+    near = sizes.select(
+        F.struct("*").alias("other"), F.explode(F.sequence(band - 1, band + 1)).alias("band")
+    )
+    bands = sizes.join(near.groupBy("band").agg(F.collect_list("other").alias("others")), "band")
+
+    own = F.struct("band", F.pmod(F.xxhash64("node"), F.col("slices")).alias("slice"))
+    other = F.struct("other.band", "slice")
+    return (
+        lookup(banded, measure(bands, "bands"), ["band"], spread_by="node", how="inner")
+        .withColumn("other", F.explode("others"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("other.slices") - 1)))
+        .select(
+            F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("cell"),
+            (own > other).cast("int").alias("side"),
+            *lines.columns,
+        )
     )
 
 
-def _block_key(block: Column) -> Column:
-    """A block's number and bits as one key."""
-    word = F.array(*FINGERPRINT)[(block / BLOCKS_PER_WORD).cast("int")]
-    bits = F.call_function("shiftright", word, block % BLOCKS_PER_WORD * BLOCK_BITS)
-    return F.shiftleft(block.cast("long"), BLOCK_BITS) + bits.bitwiseAND(_BLOCK_MASK)
-
-
-def _entries(lines: pa.RecordBatch, cells: int) -> Iterator[pa.RecordBatch]:
-    """An entry for each block of each line that is not ``crowded``, packed into a row per cell."""
-    entries, bits = np.empty(len(lines), _ENTRY), _fingerprints(lines)
-    entries["length"], entries["node"], entries["bits"] = lines["length"], lines["node"], bits
-    for block in range(_BLOCKS):
-        word, place = divmod(block, BLOCKS_PER_WORD)
-        entries["key"] = keys = (bits[:, word] >> place * BLOCK_BITS) & _BLOCK_MASK
-        rows = np.flatnonzero((lines["crowded"].to_numpy() & (1 << block)) == 0)
-        placed = np.sort(((block * cells + keys[rows] % cells) << 32) | rows)
-        data = entries.view(np.uint8).reshape(len(lines), -1).take(placed & 0xFFFFFFFF, axis=0)
-        firsts = np.flatnonzero(np.diff(placed >> 32, prepend=-1))
-        packs = batches.binary_array(data, np.append(firsts, len(rows)) * _ENTRY.itemsize)
-        yield pa.record_batch({"cell": placed[firsts] >> 32, "entries": packs})
-
-
-def _close_lines(entries: np.ndarray, similarity: Fraction) -> pa.RecordBatch:
-    """``(list, node)`` for the entries with a close fingerprint and length under the same key."""
-    places = entries["key"].astype(np.int64) << 32 | entries["length"]
-    order = np.argsort(places)
-    places, bits = places[order], entries["bits"]
-    reach = _allowed_edits(places & 0xFFFFFFFF, similarity)
-    roots, active = np.arange(len(entries)), np.arange(len(entries))
-    for step in count(1):
-        active = active[active >= step]
-        active = active[places[active] - places[active - step] <= reach[active]]
-        if not len(active):
-            break
-        differing = np.bitwise_count(bits[order[active]] ^ bits[order[active - step]]).sum(axis=1)
-        close = active[differing <= MAX_DIFFERING_BITS]
-        roots = united(roots, close, close - step)
-
-    # A list is named after its least node, so the same list from several blocks counts once.
-    paired = np.flatnonzero(np.bincount(roots)[roots] > 1)
-    names = entries["node"][order]
-    nodes = names[paired]
-    np.minimum.at(names, roots[paired], nodes)
-    return pa.record_batch({"list": names[roots[paired]], "node": nodes})
-
-
-def _candidate_lists(lines: Measured, similarity: Fraction) -> DataFrame:
-    """``(list, node)`` such that lines with a common block and close fingerprints share a list."""
-    cells = lines.rows // ENTRIES_PER_CELL + 1
-
-    def deal(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.gathered(rows, _LINES_PER_PACK):
-            yield from _entries(batch, cells)
-
-    def screen(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _groups(lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(node, label)`` for the lines that resemble another; connected ones share the label."""
+
+    def link(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in batches.each_group(rows, "cell"):
-            yield _close_lines(batches.text_bytes(cell["entries"])[0].view(_ENTRY), similarity)
-
-    may_differ = (F.col("length") + 1) * (1 - similarity).numerator >= (1 - similarity).denominator
-    eligible = lines.table.where(may_differ).select("node", "length", *FINGERPRINT)
-    postings = eligible.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
-    key = _block_key(F.col("block"))
-    crowded = hot_keys(postings, key, CROWDED_BLOCK + (32 * lines.rows >> BLOCK_BITS))
-
-    # All lines of a crowded key form one list, unscreened, which the linking cuts into slices.
-    keyed = postings.select(key.alias("_key"), "node", "block")
-    crowds = lookup(keyed, crowded, ["_key"], spread_by="node", how="semi")
-    bit = F.call_function("shiftleft", F.lit(1), F.col("block"))
-    marks = crowds.groupBy("node").agg(F.bit_or(bit).alias("crowded"))
-    screened = (
-        eligible.join(marks, "node", "left")
-        .fillna({"crowded": 0})
-        .mapInArrow(deal, "cell long, entries binary")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(screen, "list long, node long")
+            nodes = cell["node"].to_numpy()
+            roots = nodes[group_roots(cell["line"], cell["side"].to_numpy(), similarity)]
+            yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+
+    slack = 1 - similarity
+    may_differ = (F.col("length").cast("long") + 1) * slack.numerator >= slack.denominator
+    # Spark would merge cells by their bytes, which say little about the time that they take.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (
+        _seats(lines.where(may_differ).select("node", "length", "line"), similarity)
+        .repartition(tasks, "cell")
+        .sortWithinPartitions("cell", "length", "node")
+        .mapInArrow(link, "a long, b long")
     )
-    return screened.union(crowds.select(-1 - F.col("_key"), "node")).distinct()
+    return connected_components(links, finish=label_small_graph)
 
 
 def _bytes_between(data: Column, start: Column, end: Column) -> Column:
@@ -218,68 +129,15 @@ def _bytes_between(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, start + 1, end - start).cast("string")
 
 
-def _items(texts: DataFrame, wanted: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The wanted lines, each with its text from one of its occurrences."""
-    place = F.struct("start", "end", "node")
-    places = wanted.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
-
-    def cut_out(data: Column) -> Column:
-        return F.transform(
-            "places",
-            lambda at: F.struct(
-                at["node"].alias("node"), _bytes_between(data, at["start"], at["end"]).alias("line")
-            ),
-        )
-
-    lines = F.inline(bind(F.col("text").cast("binary"), cut_out))
-    found = join_documents(texts, places, _DOCUMENT, "inner", occurrences).select(lines)
-    return wanted.join(found.distinct(), "node").select(
-        "node", "typicality", F.col("length").alias("bytes"), "line", *FINGERPRINT
-    )
-
-
-def _matcher(similarity: Fraction) -> Matcher:
-    masks = [_BLOCK_MASK << BLOCK_BITS * block for block in range(BLOCKS_PER_WORD)]
-
-    def meet(one: list[int], other: list[int]) -> bool:
-        words = [a ^ b for a, b in zip(one, other)]
-        is_close = sum(map(int.bit_count, words)) <= MAX_DIFFERING_BITS
-        return is_close and any(not word & mask for word in words for mask in masks)
-
-    def prepare(rows: pa.RecordBatch) -> Partners:
-        bits, lines = _fingerprints(rows).tolist(), normalise(rows["line"]).to_pylist()
-        limits = _allowed_edits(np.array([len(line) for line in lines]), similarity).tolist()
-
-        def links(a: int, b: int) -> bool:
-            limit = max(limits[a], limits[b])
-            if abs(len(lines[a]) - len(lines[b])) > limit or not meet(bits[a], bits[b]):
-                return False
-            return within_edits(lines[a], lines[b], limit)
-
-        return lambda row, others: others[[links(row, other) for other in others.tolist()]]
-
-    return prepare
-
-
 def _surplus_lines(texts: DataFrame, occurrences: DataFrame, similarity: Fraction) -> DataFrame:
     """Per document, the ``(start, end)`` of the lines that are not the first of their group."""
-    # Any one place will do here. Unlike the least of them, it is found without sorting.
-    distinct = occurrences.groupBy("line_hash", *FINGERPRINT, "length").agg(
-        *(F.first(name).alias(name) for name in _PLACE), F.count("*").alias("typicality")
-    )
+    distinct = _occurrences(texts).groupBy(*_LINE, "length", "line").count()
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    lines = measure(numbered, "lines", dictionary=False)
-
-    lists = materialise(_candidate_lists(lines, similarity), "line-lists")
-    listed = lookup(lines.table, lists.select("node"), ["node"], spread_by="node", how="semi")
-    wanted = materialise(listed, "close-lines", dictionary=False)
-    items = materialise(_items(texts, wanted, occurrences), "line-texts", dictionary=False)
-    groups = linked_groups(lists, items, _matcher(similarity))
-
-    recurs = F.col("typicality") > 1
-    involved = wanted.where(~recurs).unionByName(lines.table.where(recurs))
-    label = F.coalesce("label", "node").alias("label")
-    labels = involved.join(groups, "node", "left").select(*_LINE, label)
+    lines = materialise(numbered, "lines", dictionary=False)
+
+    grouped = lines.join(_groups(lines, similarity), "node", "left")
+    involved = grouped.where((F.col("count") > 1) | F.col("label").isNotNull())
+    labels = involved.select(*_LINE, F.coalesce("label", "node").alias("label"))
     placed = occurrences.select(*_LINE, F.struct(*_PLACE).alias("place"))
     members = lookup_small(placed, labels, _LINE, spread_by="place", how="inner")
     judged = least_of_group(members.select("label", "place"), "place", "keeper", spread_by="place")
@@ -305,9 +163,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number as ``n_removed_lines``.
 
     Lines end at line feeds, and are compared in lower case without ASCII punctuation. Equal lines
-    are always linked. Different ones are linked if their fingerprints share a block and are close,
-    and one minus their edit distance over the longer length, in bytes, reaches ``similarity``. A
-    connected group keeps, as it stands, its first occurrence in the document with the lowest id.
+    are always linked. Different ones are linked whenever one minus their edit distance over the
+    longer length, in bytes, reaches ``similarity``. A connected group keeps, as it stands, its
+    first occurrence in the document with the lowest id. The search is exact, and its work grows
+    with the square of the number of distinct lines of like length.
 
     Lines without a letter or digit always stay, so null and empty texts come back unchanged. Lines
     of any length are compared whole. A null id sorts first, and different texts under one id are
@@ -318,8 +177,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
         raise ValueError("The similarity must be in (0, 1].")
     identity = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     texts = docs.select(*identity, F.make_valid_utf8(text_or_empty("text")).alias("text"))
-    occurrences = materialise(_occurrences(texts), "line-occurrences", dictionary=False)
-    surplus = _surplus_lines(texts, occurrences, Fraction(similarity).limit_denominator(10**4))
+    places = _occurrences(texts).select(*_PLACE, *_LINE)
+    occurrences = materialise(places, "line-occurrences", dictionary=False)
+    ratio = Fraction(similarity).limit_denominator(10**4) or Fraction(1, 10**4)
+    surplus = _surplus_lines(texts, occurrences, ratio)
 
     text, gaps = F.col("row.text"), F.col("surplus")
     result = F.struct(

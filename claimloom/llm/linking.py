@@ -210,7 +210,9 @@ def _remaining_links(
     return compared.select("label", "new_label")
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
+def label_small_graph(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for the connected groups of edges that fit into one task."""
+
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [end.to_numpy() for end in pa.Table.from_batches(batches).columns]
         nodes, numbered = np.unique(ends, return_inverse=True)
@@ -236,7 +238,7 @@ def linked_groups(lists: DataFrame, items: DataFrame, matcher: Matcher) -> DataF
     leaders = labelled.select(F.col("leader").alias("node")).distinct()
     chained = labelled.join(leaders, "node", "left_semi").select("node", "label")
     links = _remaining_links(lists, labelled, payloads, matcher).union(chained)
-    merged = connected_components(links.toDF("a", "b"), finish=_label_small_graph)
+    merged = connected_components(links.toDF("a", "b"), finish=label_small_graph)
     return relabel(labelled.select("node", "label"), "label", merged, spread_by="node")
 
 
