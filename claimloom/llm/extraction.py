@@ -42,7 +42,7 @@ def _readable_html() -> Column:
 
 
 def _stored(wrapper: Term) -> str:
-    return json.dumps(wrappers.to_lists(wrappers.bounded(wrapper)), separators=(",", ":"))
+    return json.dumps(wrappers.to_lists(wrapper), separators=(",", ":"))
 
 
 def load_wrapper(stored: str) -> Term:
@@ -63,7 +63,7 @@ def _align_wrappers(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     partials = (row for batch in rows for row in zip(batch["host"], batch["wrapper"]))
     for host, own in groupby(partials, key=lambda row: row[0].as_py()):
         each = (load_wrapper(stored.as_py()) for _, stored in own)
-        merged = reduce(lambda one, other: wrappers.bounded(wrappers.generalise(one, other)), each)
+        merged = reduce(wrappers.generalise, each)
         yield pa.record_batch({"host": [host], "wrapper": [_stored(merged)]})
 
 

@@ -16,10 +16,6 @@ from zlib import crc32
 
 from claimloom.llm.markup import TEXT, Node
 
-# These bound a wrapper, whatever its host. Page parts without a term are judged by themselves.
-MAX_TERMS = 2_000
-MAX_CONSTANTS = 16
-
 # Text counts as part of the template once this many pages agree on it, and none disagrees.
 MIN_PAGES_FOR_CONSTANT = 3
 
@@ -117,19 +113,6 @@ def from_page(node: Node) -> Term:
     return term
 
 
-def bounded(wrapper: Term) -> Term:
-    """The wrapper without the terms on the fewest pages, as far as it has too many."""
-    terms = list(wrapper.walk())
-    # The sort is stable and no term is on more pages than its parent, so parents come first.
-    kept = set(sorted(terms, key=lambda term: -term.pages)[:MAX_TERMS])
-    for term in kept:
-        term.constants = set(sorted(term.constants)[:MAX_CONSTANTS])
-        for group in term.groups:
-            group.terms = [inner for inner in group.terms if inner in kept]
-        term.groups = [group for group in term.groups if group.terms]
-    return wrapper
-
-
 def pattern(term: Term) -> str:
     """The wrapper as an expression, such as ``<ul>(<li>#slot</li>)+</ul>(<p>#constant</p>)?``."""
     if term.token == TEXT:

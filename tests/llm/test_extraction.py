@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from functools import reduce
+from itertools import product
 
 import pytest
 
@@ -111,14 +112,32 @@ def test_odd_markup(page, blocks):
     assert main_blocks(page) == blocks
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_TERMS", 10)
+def test_a_wrapper_of_unlike_pages_loses_no_term_and_no_text():
     pages = [f'<article><p class="{name}">{name} text</p></article>' for name in "bcdefghijklm"]
-    wrapper = wrappers.bounded(wrapper_of(*pages))
-    assert len(list(wrapper.walk())) == 10
+    wrapper = wrapper_of(*pages)
+    assert len(list(wrapper.walk())) == 2 + 2 * len(pages)
     assert [main_blocks(page, wrapper) for page in pages] == [[f"{n} text"] for n in "bcdefghijklm"]
 
 
+def blocks_on_one_host(spark, htmls: list[str]) -> list[list[str]]:
+    rows = [(n, f"https://example.org/{n}", page) for n, page in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [row["blocks"] for row in records(extract_main_text(pages).orderBy("page_id"))]
+
+
+def test_a_notice_of_many_constant_paragraphs_does_not_displace_the_article(spark):
+    notice = paragraphs(prose(998, 800).split("\n"))
+    htmls = [f'{opaque_page(n)}<div class="legalese">{notice}</div>' for n in range(8)]
+    assert blocks_on_one_host(spark, htmls) == list(map(article, range(8)))
+
+
+def test_a_rare_template_is_learnt_beside_one_with_thousands_of_terms(spark):
+    names = map("".join, product("bcfgjk", repeat=4))
+    sprawling = "".join(f'<p class="{name}">{name}</p>' for name in names)
+    htmls = [page for n in range(8) for page in (opaque_page(n), sprawling, sprawling)]
+    assert blocks_on_one_host(spark, htmls)[::3] == list(map(article, range(8)))
+
+
 @pytest.mark.usefixtures("large_plans")
 def test_hosts_nulls_repeated_rows_long_pages_and_clashing_columns(spark):
     rows = [(n, f"https://Big.example.org:80/{n}", opaque_page(n)) for n in range(60)]
