@@ -1,9 +1,10 @@
 """Building small tables of made-up claims, and comparing results with those of DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +43,14 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(joins, "ROWS_PER_SLICE", 20)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of an action, and the bytes that a local session wrote to shuffles meanwhile."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    written = metrics.getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN()
+    before = written.getCount()
+    return action(), written.getCount() - before
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """The rows in an input table's schema. Absent columns are null, and text is cast as needed."""
     rows, schema = list(rows), to_arrow_schema(INPUT_TABLES[table])
