@@ -16,6 +16,7 @@ from claimloom.functions.parsing import iso_date
 from claimloom.operators.joins import lookup_small
 from claimloom.operators.latest import latest_per_key
 from claimloom.operators.medians import amount_sketches, exact_medians, sketched_medians
+from claimloom.operators.repeats import split_repeats
 from claimloom.schemas import BILL_KEY, DATE_COLUMNS, RECORD
 
 _SPECIALTY = "provider_specialty"
@@ -169,14 +170,22 @@ def clean_claims(
     *,
     approximate: bool = False,
     gather_months: bool = False,
+    move_only_repeats: bool = False,
 ) -> DataFrame:
     """The clean table: one corrected and enriched row per bill.
 
     Claim rows are shuffled once, to find duplicates. ``gather_months`` adds a shuffle that gives a
     table partitioned by month large files; Spark splits a large month over many tasks. The derived
     columns are added last, so that they travel through neither shuffle.
+
+    With ``move_only_repeats``, bills that were sent once take part in neither shuffle. That takes
+    two more scans of the feed, and pays when all columns are stored.
     """
-    bills = deduplicate(correct_records(raw, as_of, approximate))
+    records = correct_records(raw, as_of, approximate)
+    if move_only_repeats:
+        single, records = split_repeats(records, BILL_KEY, "ingest_seq")
+    bills = deduplicate(records)
     if gather_months:
         bills = bills.withColumn("month", claim.service_month()).hint("rebalance", "month")
-    return add_features(bills.drop("month"), as_of, sla_days)
+    bills = bills.drop("month")
+    return add_features(single.unionByName(bills) if move_only_repeats else bills, as_of, sla_days)

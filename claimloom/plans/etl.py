@@ -12,7 +12,7 @@ from claimloom.clock import now
 from claimloom.functions.measures import row_count
 from claimloom.operators import accounting, quality
 from claimloom.operators.cleaning import clean_claims
-from claimloom.session import concurrently
+from claimloom.session import concurrently, overridden
 from claimloom.sources import deliveries, files, headers
 from claimloom.sources.audit_log import load_entry
 from claimloom.sources.inputs import extraction_log
@@ -21,6 +21,13 @@ from claimloom.sources.tables import Table, partition_value
 
 logger = logging.getLogger(__name__)
 
+_WHILE_WRITING = {
+    # A task writes this many months side by side, and sorts its rows only if it meets more.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # All cleaning steps in one stage can fuse into a method too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def _extraction_section(log: DataFrame, table: Table) -> dict[str, Any]:
     """The totals, and where Spark wrote the JSON list of all sources, however many they are."""
@@ -81,8 +88,11 @@ def run_etl(
     store = ClaimStore(spark, location)
 
     def load() -> DataFrame:
-        cleaned = clean_claims(raw, as_of, approximate=approximate, gather_months=True)
-        stored = store.clean.replace(cleaned)
+        cleaned = clean_claims(
+            raw, as_of, approximate=approximate, gather_months=True, move_only_repeats=True
+        )
+        with overridden(spark, _WHILE_WRITING):
+            stored = store.clean.replace(cleaned)
         on_written(store.clean)
         return stored
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from claimloom.operators import accounting, cleaning, duplicates
+from claimloom.operators import accounting, cleaning, duplicates, repeats
 from claimloom.schemas import CLEAN_CLAIMS, RECORD
 from claimloom.sources.inputs import extract_dataframe
 from tests.support import AS_OF, feed, keyed, values
@@ -65,6 +65,19 @@ def test_the_last_arrival_of_a_bill_survives_wherever_it_lies(spark):
     assert values(clean, "ingest_seq") == [9]
 
 
+def test_moving_only_repeats_gives_the_same_table_even_with_a_crowded_filter(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BITS", 0)
+    resent = [{"patient_id": f"R{n % 300}", "provider_id": None} for n in range(700)]
+    unreadable = [{"patient_id": "U", "service_date": day} for day in ("junk", None)]
+    imputed = [{"patient_id": "I"}, {"patient_id": "I", "claim_amount": None}]
+    raw = feed(spark, *resent, *unreadable, *imputed, *[{}] * 200).repartition(3)
+    found = cleaning.clean_claims(raw, AS_OF, gather_months=True, move_only_repeats=True)
+    assert found.schema.simpleString() == CLEAN_CLAIMS.simpleString()
+    rows = sorted(values(found))
+    assert len(rows) == 502
+    assert rows == sorted(values(cleaning.clean_claims(raw, AS_OF)))
+
+
 def test_different_bills_with_one_fingerprint_both_survive(spark):
     ids = [{"patient_id": "a|b", "provider_id": "c"}, {"patient_id": "a", "provider_id": "b|c"}]
     fingerprints = values(cleaning.clean_claims(feed(spark, *ids), AS_OF), "dedup_hash")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,6 +26,7 @@ from tests.support import (
     feed,
     frame,
     keyed,
+    shuffled_bytes,
     stop,
     values,
 )
@@ -245,3 +247,12 @@ def test_the_star_schema_takes_the_latest_descriptions(spark, location):
     assert values(star["providers"], "provider_name") == ["Renamed"]
     assert keyed(star["diagnosis_codes"], "code_id", "icd10_code") == {1: "A01", 2: "I21.0"}
     assert values(built["incomplete_claims"], "reason") == ["missing service_date"]
+
+
+def test_a_load_does_not_shuffle_bills_that_were_sent_once(spark, location):
+    # Made-up diagnoses, long and hard to compress.
+    rows = [{"diagnosis": random.Random(n).randbytes(500).hex()} for n in range(2_000)]
+    raw = feed(spark, *rows, {"patient_id": "resent"}, {"patient_id": "resent"})
+    _, moved = shuffled_bytes(spark, lambda: etl.run_etl(raw, location, AS_OF))
+    assert loaded(spark, location) == [*range(2_000), 2_001]
+    assert 0 < moved < sum(len(row["diagnosis"]) for row in rows) / 4
