@@ -50,6 +50,7 @@ class Table:
     """
 
     file_format: ClassVar[str] = "parquet"
+    compression: ClassVar[str] = "zstd"
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
@@ -177,7 +178,8 @@ class Table:
 
     def _publish(self, df: DataFrame, kept: list[str], notes: dict[str, Any], level: str) -> None:
         load = f"load={level}-{uuid.uuid4().hex}"
-        df.write.save(f"{self._loads}/{load}", self.file_format, partitionBy=self.partition_by)
+        writer = df.write.option("compression", self.compression)
+        writer.save(f"{self._loads}/{load}", self.file_format, partitionBy=self.partition_by)
         number = self._version["number"] + 1
         version = {
             "number": number,
@@ -196,6 +198,7 @@ class JsonTable(Table):
     """A table of JSON lines, for readers without a Parquet library."""
 
     file_format = "json"
+    compression = "none"
 
 
 class IdTable(Table):

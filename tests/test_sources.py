@@ -233,3 +233,9 @@ def test_a_database_load_that_doubled_rows_is_repeated(spark, monkeypatch):
     rows = spark.range(3)
     assert database.replace("numbers", rows, key="id") == 3
     assert sorted(values(database.read("numbers", rows.schema, key="id"), "id")) == [0, 1, 2]
+
+
+def test_a_table_stores_digests_in_well_under_the_size_of_their_text(spark, location):
+    digests = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("digest"))
+    assert values(Table(spark, location).replace(digests), "digest") == values(digests, "digest")
+    assert 0 < sum(path.stat().st_size for path in Path(location).rglob("*.parquet")) < 20_000 * 22
